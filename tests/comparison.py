@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from waypost.sources.inputs import INPUT_COLUMNS
 from waypost.statements import with_common_tables
@@ -22,12 +23,6 @@ def duckdb_table(folder: str | Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def duckdb_rows(folder: str | Path, query: str) -> list[tuple]:
-    """The rows of a query that may use the library's common subqueries."""
-    table = duckdb_table(folder, with_common_tables(query))
-    return list(zip(*(column.to_pylist() for column in table.columns)))
-
-
 def _plain_type(kind: pa.DataType) -> pa.DataType:
     if pa.types.is_timestamp(kind):
         return pa.timestamp("us")
@@ -36,8 +31,26 @@ def _plain_type(kind: pa.DataType) -> pa.DataType:
     return pa.string() if pa.types.is_large_string(kind) or pa.types.is_string_view(kind) else kind
 
 
+def _plain(table: pa.Table) -> pa.Table:
+    return table.cast(pa.schema([(column.name, _plain_type(column.type)) for column in table.schema]))
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in _plain(table).columns)))
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    """The rows of a result as tuples, with times in UTC and without a zone."""
+    return _tuples(result.toArrow())
+
+
+def duckdb_rows(folder: str | Path, query: str) -> list[tuple]:
+    """The rows of a query that may use the library's common subqueries."""
+    return _tuples(duckdb_table(folder, with_common_tables(query)))
+
+
 def _in_order(table: pa.Table) -> pa.Table:
-    table = table.cast(pa.schema([(column.name, _plain_type(column.type)) for column in table.schema]))
+    table = _plain(table)
     keys = pa.table(
         {
             name: pc.binary_join(column, "\0") if pa.types.is_list(column.type) else column

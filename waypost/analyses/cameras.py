@@ -22,14 +22,14 @@ def camera_outages(
     """
     if min_hours < 1:
         raise ValueError(f"An outage lasts at least one hour, not {min_hours}")
-    in_hour = Window.partitionBy("monitor_id", "hour").orderBy("action_time")
+    in_hour = Window.partitionBy("monitor_id", "hour").orderBy("second")
+    earlier_seconds = F.coalesce(F.sum("count").over(in_hour.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
     hours = (
         usable_passages(passages, ["monitor_id", "action_time"], ["camera_id"])
         .groupBy(*CAMERA_KEY, "action_time")
         .count()
-        .withColumn("hour", slot("action_time", HOUR))
-        .withColumn("upto", F.sum("count").over(in_hour))
-        .withColumn("before", F.col("upto") - F.sum("count").over(in_hour.rangeBetween(0, 0)))
+        .withColumns({"hour": slot("action_time", HOUR), "second": F.unix_seconds("action_time")})
+        .withColumns({"before": earlier_seconds, "upto": F.sum("count").over(in_hour)})
         .groupBy(*CAMERA_KEY, "hour")
         .agg(
             F.expr("sum(count) AS count"),

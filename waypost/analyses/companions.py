@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypost.analyses.tracks import distinct_points
+from waypost.analyses.passages import usable_passages
+from waypost.analyses.tracks import POINT_KEY
 from waypost.operators.graphs import connected_components
 from waypost.operators.joins import join_in_tiles
 from waypost.sources.workspace import materialize
@@ -70,9 +71,8 @@ def companion_vehicles(passages: DataFrame, max_seconds: int = 5, min_checkpoint
     then looked up at the crowded checkpoints. The result is exact.
     """
     width = 2 * max_seconds + 1
-    sightings = materialize(
-        distinct_points(passages).selectExpr("car", "monitor_id", "unix_seconds(action_time) AS second")
-    ).withColumn("slot", F.expr(f"floor(second / {width})"))
+    points = usable_passages(passages, POINT_KEY).selectExpr("car", "monitor_id", "unix_seconds(action_time) AS second")
+    sightings = materialize(points.distinct()).withColumn("slot", F.expr(f"floor(second / {width})"))
     cells = materialize(sightings.groupBy("monitor_id", "slot").count().where("count > 1"))
     crowded = _crowded_checkpoints(cells, max(min_checkpoints - 2, 0))
     is_crowded = F.col("monitor_id").isin(crowded)

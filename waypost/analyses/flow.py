@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waypost.analyses.passages import usable_passages
 from waypost.functions.clock import DAY, HOUR, clock_hours, midnight, on_weekend, slot_start, utc_day, utc_hour
 from waypost.functions.speeds import IS_HIGH_SPEED
+from waypost.operators.joins import broadcast_first
 from waypost.operators.ranking import numbered
 
 
@@ -26,17 +27,15 @@ def flow_ranking(passages: DataFrame) -> DataFrame:
     return numbered(checkpoint_flow(passages), busiest_first(), "flow_rank")
 
 
-def at_checkpoints(passages: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The passages, unchanged, at the given checkpoints.
-
-    A ``limit`` on the checkpoints tells the planner their size, so it broadcasts a short list.
-    """
-    return passages.join(checkpoints.select("monitor_id"), "monitor_id", "left_semi").select(*passages.columns)
+def at_leading_checkpoints(passages: DataFrame, ordered: DataFrame, checkpoints: int) -> DataFrame:
+    """The passages, unchanged, at the first ``checkpoints`` rows of an ordered table of checkpoints."""
+    leaders = broadcast_first(ordered.select("monitor_id"), checkpoints)
+    return passages.join(leaders, "monitor_id", "left_semi").select(*passages.columns)
 
 
 def busiest_checkpoint_passages(passages: DataFrame, checkpoints: int = 3) -> DataFrame:
     """Every passage, unchanged, at the busiest checkpoints."""
-    return at_checkpoints(passages, checkpoint_flow(passages).orderBy(*busiest_first()).limit(checkpoints))
+    return at_leading_checkpoints(passages, checkpoint_flow(passages).orderBy(*busiest_first()), checkpoints)
 
 
 def traffic_rollup(passages: DataFrame) -> DataFrame:
@@ -56,8 +55,11 @@ def traffic_rollup(passages: DataFrame) -> DataFrame:
             F.expr("count(speed) AS speed_count"),
         )
     )
+    # A rollup of no rows has no total, so a row that counts nothing keeps the city in the report.
+    nothing = passages.sparkSession.sql("SELECT 0L AS passage_count, 0L AS high_count")
     return (
-        vehicles.rollup(*place)
+        vehicles.unionByName(nothing, allowMissingColumns=True)
+        .rollup(*place)
         .agg(
             F.expr("array('checkpoint', 'road', 'area', 'city')[bit_count(grouping_id())] AS grain"),
             F.expr("sum(passage_count) AS passage_count"),
@@ -65,6 +67,7 @@ def traffic_rollup(passages: DataFrame) -> DataFrame:
             F.expr("sum(high_count) AS high_count"),
             F.expr("try_divide(sum(speed_sum), sum(speed_count)) AS mean_speed"),
         )
+        .where("passage_count > 0 OR grain = 'city'")
         .select("grain", *place, "passage_count", "vehicle_count", "high_count", "mean_speed")
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.analyses.routes import LINK_KEY, travel_time_summary
-from waypost.analyses.tracks import distinct_points, timed_moves, track_steps
+from waypost.analyses.tracks import along_tracks, timed_moves, track_steps
 from waypost.operators.graphs import modularity_communities, page_rank, shortest_paths
 from waypost.operators.joins import broadcast_if_small
 from waypost.sources.workspace import materialize
@@ -16,7 +16,7 @@ MIN_LINK_PERCENT = 2
 def _move_graph(passages: DataFrame) -> DataFrame:
     """Weighted edges between track neighbours. A track's first point gives an edge to its own checkpoint."""
     return (
-        track_steps(distinct_points(passages))
+        along_tracks(passages, track_steps)
         .selectExpr("coalesce(prev_monitor_id, monitor_id) AS source", "monitor_id AS target")
         .groupBy("source", "target")
         .agg(F.expr("count(*) AS weight"))
@@ -46,13 +46,13 @@ def _checkpoint_pairs(moves: DataFrame) -> DataFrame:
 
 def quickest_travel_times(passages: DataFrame) -> DataFrame:
     """The least travel time over road links between all connected checkpoints, and its fewest links."""
-    links = _checkpoint_pairs(timed_moves(track_steps(distinct_points(passages)))).where("is_link")
+    links = _checkpoint_pairs(timed_moves(along_tracks(passages, track_steps))).where("is_link")
     return shortest_paths(links).drop("via").toDF(*LINK_KEY, "travel_seconds", "link_count")
 
 
 def track_gaps(passages: DataFrame) -> DataFrame:
     """Moves that follow no road link, with the checkpoints on the quickest path as ``missed_ids``."""
-    moves = materialize(timed_moves(track_steps(distinct_points(passages))).drop("to_time"))
+    moves = materialize(timed_moves(along_tracks(passages, track_steps)))
     pairs = materialize(_checkpoint_pairs(moves))
     detours = (
         shortest_paths(pairs.where("is_link"))

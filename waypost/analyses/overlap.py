@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.analyses.passages import usable_passages
-from waypost.analyses.tracks import POINT_KEY, hourly_pieces, joined_by_day
-from waypost.functions.clock import DAY, seconds_between
+from waypost.analyses.tracks import along_tracks, joined_by_day
+from waypost.functions.clock import seconds_between
 from waypost.operators.sequences import with_previous
 
 
@@ -40,7 +40,7 @@ def common_vehicle_visits(passages: DataFrame, place_a: str, place_b: str, by: s
         .groupBy("car", "action_time")
         .agg(F.expr("count_if(at_a) AS count_a"), F.expr("count_if(at_b) AS count_b"))
     )
-    steps = with_previous(moments, ["car"], ["action_time"], ["action_time", "count_a", "count_b"], slice_seconds=DAY)
+    steps = with_previous(moments, ["car"], ["action_time"], ["action_time", "count_a", "count_b"], sliced=True)
     at_once = F.expr("action_time IS NOT NULL AND count_a > 0 AND count_b > 0")
     crossed = F.expr("count_a > 0 AND prev_count_b > 0 OR count_b > 0 AND prev_count_a > 0")
     gap = F.when(at_once, 0).when(crossed, seconds_between("prev_action_time", "action_time"))
@@ -53,18 +53,13 @@ def common_vehicle_visits(passages: DataFrame, place_a: str, place_b: str, by: s
 
 def common_vehicle_tracks(passages: DataFrame, area_a: str, area_b: str) -> DataFrame:
     """The whole day's track of each plate that was in both areas that day, and its first time in each."""
-    points = (
-        usable_passages(passages, POINT_KEY, ["area_id"])
-        .groupBy(*POINT_KEY)
-        .agg(
-            F.expr("count(*) AS copies"),
-            F.min(F.when(F.col("area_id") == area_a, F.col("action_time"))).alias("first_time_a"),
-            F.min(F.when(F.col("area_id") == area_b, F.col("action_time"))).alias("first_time_b"),
-        )
-    )
-    first_times = [F.min(name).alias(name) for name in ("first_time_a", "first_time_b")]
-    days = joined_by_day(hourly_pieces(points, *first_times), *first_times)
-    return days.where("first_time_a IS NOT NULL AND first_time_b IS NOT NULL")
+    areas = {"first_time_a": area_a, "first_time_b": area_b}
+    times = {name: F.when(F.col("area_id") == area, F.col("action_time")) for name, area in areas.items()}
+
+    def days(points: DataFrame, sliced: bool) -> DataFrame:
+        return joined_by_day(points.withColumns(times), sliced, *(F.min(name).alias(name) for name in times))
+
+    return along_tracks(passages, days, ["area_id"]).dropna(subset=list(times))
 
 
 def area_overlap_matrix(passages: DataFrame) -> DataFrame:

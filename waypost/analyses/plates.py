@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waypost.analyses.passages import usable_passages
 from waypost.analyses.routes import LINK_KEY, with_rates
-from waypost.analyses.tracks import TRACK_ORDER, distinct_points, visits
+from waypost.analyses.tracks import TRACK_ORDER, along_tracks, visits
 from waypost.functions.clock import seconds_between, slot, slots_around, utc_day
 from waypost.operators.joins import broadcast_if_small
 from waypost.operators.sequences import with_previous
@@ -17,8 +17,12 @@ MASKS_PER_PLATE = 16
 def cloned_plate_suspects(passages: DataFrame, max_seconds: int = 20, min_jumps: int = 3) -> DataFrame:
     """Plates that often jump to another checkpoint in another area within ``max_seconds``."""
     place = [*TRACK_ORDER, "area_id"]
+
+    def steps(points: DataFrame, sliced: bool) -> DataFrame:
+        return with_previous(points, ["car"], place, place, sliced=sliced)
+
     return (
-        with_previous(distinct_points(passages, ["area_id"]), ["car"], place, place)
+        along_tracks(passages, steps, ["area_id"])
         .withColumn("seconds", seconds_between("prev_action_time", "action_time"))
         .where("monitor_id <> prev_monitor_id AND area_id <> prev_area_id")
         .where(F.col("seconds") <= max_seconds)
@@ -81,7 +85,7 @@ def misread_plate_matches(passages: DataFrame, min_sightings: int = 5, max_secon
 def unusual_track_scores(passages: DataFrame, min_moves: int = 5) -> DataFrame:
     """Each plate's ``surprise``: the mean of minus the logarithm of its moves' rates in all traffic."""
     own_moves = materialize(
-        visits(passages)
+        along_tracks(passages, visits)
         .where("prev_monitor_id IS NOT NULL")
         .selectExpr("car", "prev_monitor_id AS from_monitor_id", "monitor_id AS to_monitor_id")
     )

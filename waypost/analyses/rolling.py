@@ -7,13 +7,14 @@ when it enters the window and when it leaves, and a running sum of those changes
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waypost.analyses.passages import usable_passages
 from waypost.functions.clock import MINUTE, slot_start
 from waypost.operators.joins import spread
 from waypost.operators.sequences import merge_spans
+from waypost.sources.workspace import materialize
 
 WINDOWS_PER_SLICE = 36
 
@@ -44,8 +45,16 @@ def speed_panes(passages: DataFrame, window: SlidingWindow) -> DataFrame:
     )
 
 
+def _in_slice() -> WindowSpec:
+    return Window.partitionBy("monitor_id", "slice").orderBy("first_end")
+
+
 def _steps(panes: DataFrame, window: SlidingWindow) -> DataFrame:
-    """Runs of non-empty windows with the same panes, from ``first_end`` to ``last_end`` in epoch seconds."""
+    """The windows from ``first_end`` to ``last_end``, in epoch seconds, that hold the same panes or none.
+
+    Each checkpoint's time is cut into slices that are summed on their own, so a pane that stays in the
+    window beyond the end of a slice enters the next one too. Every slice ends with an empty step.
+    """
     width = window.slice_seconds
     changes = (
         panes.withColumn("enters", F.expr(f"unix_seconds(pane_start) + {window.slide}"))
@@ -59,19 +68,19 @@ def _steps(panes: DataFrame, window: SlidingWindow) -> DataFrame:
                 ) AS (first_end, count_change, sum_change)""",
         )
     )
-    in_slice = Window.partitionBy("monitor_id", "slice").orderBy("first_end")
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         spread(changes, "monitor_id", "slice")
         .select(
             "monitor_id",
+            "slice",
             "first_end",
-            (F.lead("first_end").over(in_slice) - window.slide).alias("last_end"),
+            (F.lead("first_end").over(_in_slice()) - window.slide).alias("last_end"),
             F.sum("count_change").over(so_far).alias("passage_count"),
             F.sum("sum_change").over(so_far).alias("speed_sum"),
         )
-        .where("passage_count > 0 AND first_end <= last_end")
-        .withColumn("avg_speed", F.expr("speed_sum div passage_count"))
+        .where("first_end <= last_end OR last_end IS NULL")
+        .withColumn("avg_speed", F.expr("speed_sum div nullif(passage_count, 0)"))
     )
 
 
@@ -80,6 +89,7 @@ def sliding_speeds(panes: DataFrame, window: SlidingWindow) -> DataFrame:
     ends = F.expr(f"explode(sequence(first_end, last_end, {window.slide}))")
     return (
         _steps(panes, window)
+        .where("passage_count > 0")
         .withColumn("end_second", ends)
         .selectExpr(
             "monitor_id",
@@ -98,11 +108,17 @@ def rolling_speed(passages: DataFrame, window: SlidingWindow = SlidingWindow())
 
 def rolling_speed_history(passages: DataFrame, window: SlidingWindow = SlidingWindow()) -> DataFrame:
     """The same mean speeds as ``rolling_speed``, as maximal runs of windows with one value."""
-    steps = _steps(speed_panes(passages, window), window).selectExpr(
-        "monitor_id",
-        "avg_speed",
-        "timestamp_seconds(first_end) AS start_time",
-        "timestamp_seconds(last_end) AS end_time",
+    runs = materialize(
+        _steps(speed_panes(passages, window), window)
+        .withColumn("before", F.lag("avg_speed").over(_in_slice()))
+        .where("avg_speed IS DISTINCT FROM before")
+        .withColumn("last_end", F.lead("first_end").over(_in_slice()) - window.slide)
+        .where("avg_speed IS NOT NULL")
+        .select("monitor_id", "avg_speed", "first_end", "last_end")
+    ).selectExpr("*", "timestamp_seconds(first_end) AS start_time", "timestamp_seconds(last_end) AS end_time")
+    # Only a run that touches the edge of its slice can go on in the next one.
+    at_edge = F.expr(f"first_end % {window.slice_seconds} = 0 OR (last_end + {window.slide}) % {window.slice_seconds} = 0")
+    joined = merge_spans(runs.where(at_edge), ["monitor_id", "avg_speed"], window.slide, sliced=False)
+    return joined.unionByName(runs.where(~at_edge).select(*joined.columns)).selectExpr(
+        "monitor_id", "start_time AS first_window_end", "end_time AS last_window_end", "avg_speed"
     )
-    runs = merge_spans(steps, ["monitor_id", "avg_speed"], window.slide, slice_seconds=window.slice_seconds)
-    return runs.selectExpr("monitor_id", "start_time AS first_window_end", "end_time AS last_window_end", "avg_speed")

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypost.analyses.tracks import TRACK_ORDER, counted_points, distinct_points, timed_moves, track_steps, visits
+from waypost.analyses.tracks import TRACK_ORDER, along_tracks, timed_moves, track_steps, visits
 from waypost.operators.quantiles import exact_percentiles
 from waypost.operators.ranking import top_per_group
 from waypost.operators.sequences import previous_name, with_previous
@@ -24,7 +24,7 @@ def with_rates(transitions: DataFrame) -> DataFrame:
 def checkpoint_transitions(passages: DataFrame) -> DataFrame:
     """How often one checkpoint directly follows another or itself in a track, the most frequent pair first."""
     counts = (
-        track_steps(counted_points(passages))
+        along_tracks(passages, track_steps)
         # A point is entered once, and each further copy of it is a transition to its own checkpoint.
         .selectExpr(
             "stack(2, prev_monitor_id, 1L, monitor_id, copies - 1) AS (from_monitor_id, times)",
@@ -45,35 +45,42 @@ def travel_time_summary(moves: DataFrame) -> DataFrame:
 
 def link_travel_times(passages: DataFrame) -> DataFrame:
     """How long vehicles take from each checkpoint to the next."""
-    return travel_time_summary(timed_moves(track_steps(distinct_points(passages))))
+    return travel_time_summary(timed_moves(along_tracks(passages, track_steps)))
 
 
-def with_trail(track_visits: DataFrame, length: int) -> DataFrame:
-    """Add ``trail``: the ``length`` checkpoints that end with each visit, with nulls before a track's start.
+def trails(passages: DataFrame, length: int, ending_at: Sequence[str] | None = None) -> DataFrame:
+    """For each visit, its plate and the ``length`` checkpoints that end with it, null before a track's start.
 
-    A visit already names the checkpoint before it, so only the older ones have to be looked up.
+    With ``ending_at``, visits to other checkpoints are dropped early. A detour still shows in the
+    ``trail``, as the last checkpoint that the vehicle came from, but the trail is not exact before that.
     """
-    if length > 2:
-        track_visits = with_previous(track_visits, ["car"], TRACK_ORDER, ["prev_monitor_id"], depth=length - 2)
-    earlier = (previous_name("prev_monitor_id", distance) for distance in reversed(range(length - 1)))
-    return track_visits.select("car", *TRACK_ORDER, F.array(*earlier, "monitor_id").alias("trail"))
+
+    def with_trail(points: DataFrame, sliced: bool) -> DataFrame:
+        kept = visits(points, sliced)
+        if ending_at is not None:
+            kept = kept.where(F.col("monitor_id").isin(*ending_at))
+        if length > 2:
+            kept = with_previous(kept, ["car"], TRACK_ORDER, ["prev_monitor_id"], sliced=sliced, depth=length - 2)
+        earlier = (previous_name("prev_monitor_id", distance) for distance in reversed(range(length - 1)))
+        return kept.select("car", F.array(*earlier, "monitor_id").alias("trail"))
+
+    return along_tracks(passages, with_trail)
 
 
 def route_funnel(passages: DataFrame, route: Sequence[str]) -> DataFrame:
     """For each step of ``route``, how often and by how many vehicles it was followed that far.
 
-    ``rate`` compares a step with the one before. Visits off the route are dropped early; a detour
-    still shows, because the visit after it names the checkpoint that it came from.
+    ``rate`` compares a step's count with that of the step before.
     """
     if not route:
         raise ValueError("A route needs at least one checkpoint")
     length = len(route)
-    trails = with_trail(visits(passages).where(F.col("monitor_id").isin(*route)), length)
     reached = (
         reduce(and_, (F.col("trail")[length - step + place] == stop for place, stop in enumerate(route[:step])))
         for step in range(1, length + 1)
     )
-    per_vehicle = trails.groupBy("car").agg(F.array(*(F.count_if(step) for step in reached)).alias("reaches"))
+    reaches = F.array(*(F.count_if(step) for step in reached)).alias("reaches")
+    per_vehicle = trails(passages, length, ending_at=route).groupBy("car").agg(reaches)
     totals = per_vehicle.agg(
         F.array(*(F.expr(f"coalesce(sum(reaches[{step}]), 0)") for step in range(length))).alias("reaches"),
         F.array(*(F.expr(f"count_if(reaches[{step}] > 0)") for step in range(length))).alias("vehicles"),
@@ -92,7 +99,7 @@ def frequent_routes(passages: DataFrame, shortest: int = 3, longest: int = 6, pe
     if not 1 <= shortest <= longest:
         raise ValueError(f"Route lengths must run upward from at least 1, not from {shortest} to {longest}")
     routes = (
-        with_trail(visits(passages), longest)
+        trails(passages, longest)
         .withColumn("length", F.explode(F.lit(list(range(shortest, longest + 1)))))
         .where(f"trail[{longest} - length] IS NOT NULL")
         .selectExpr("car", "slice(trail, -length, length) AS route")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from waypost.analyses.passages import usable_passages, with_parsed
-from waypost.analyses.tracks import POINT_KEY, daily_tracks
+from waypost.analyses.tracks import POINT_KEY, joined_by_day, track_points
 from waypost.functions.clock import utc_day, utc_hour
 from waypost.operators.joins import broadcast_if_small
 from waypost.operators.sampling import proportional_sample, with_quotas
@@ -39,4 +39,6 @@ def sampled_tracks(passages: DataFrame, size: int = 100, seed: int = 42) -> Data
     on_drawn_days = of_drawn_vehicles.withColumn("pass_day", utc_day("action_time")).join(
         drawn.select("car", "pass_day"), ["car", "pass_day"], "left_semi"
     )
-    return daily_tracks(on_drawn_days).join(drawn, ["car", "pass_day"]).select(*points.columns, "car_track")
+    # Frequent plates are the likeliest to be drawn, so these few tracks are always built in slices.
+    tracks = joined_by_day(track_points(on_drawn_days, sliced=True), sliced=True)
+    return tracks.join(drawn, ["car", "pass_day"]).select(*points.columns, "car_track")

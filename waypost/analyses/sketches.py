@@ -31,9 +31,18 @@ def vehicle_summaries(passages: DataFrame) -> DataFrame:
 
 def distinct_vehicle_estimates(summaries: DataFrame) -> DataFrame:
     """Distinct vehicles per checkpoint and date and over either or both, where the key is then null."""
-    return summaries.cube("monitor_id", "date").agg(
-        F.expr("sum(passage_count) AS passage_count"),
-        F.expr("hll_sketch_estimate(hll_union_agg(vehicles)) AS vehicle_estimate"),
+    # A cube of no rows has no total, so a row that counts nothing keeps the grand total in the report.
+    nothing = summaries.sparkSession.sql("SELECT 0L AS passage_count")
+    return (
+        summaries.unionByName(nothing, allowMissingColumns=True)
+        .cube("monitor_id", "date")
+        .agg(
+            F.expr("sum(passage_count) AS passage_count"),
+            F.expr("hll_sketch_estimate(hll_union_agg(vehicles)) AS vehicle_estimate"),
+            F.expr("grouping_id() = 3 AS is_total"),
+        )
+        .where("passage_count > 0 OR is_total")
+        .drop("is_total")
     )
 
 

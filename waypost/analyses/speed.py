@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypost.analyses.flow import at_checkpoints
+from waypost.analyses.flow import at_leading_checkpoints
 from waypost.analyses.passages import usable_passages, with_parsed
 from waypost.functions.clock import MINUTE, shifted, slot_start, utc_day, utc_hour
 from waypost.functions.speeds import BAND_COLUMNS, IS_HIGH_SPEED, band_counts, truncated_mean_speed
 from waypost.operators.quantiles import exact_percentiles
 from waypost.operators.ranking import numbered, top_per_group
-from waypost.operators.sequences import merge_few_spans
+from waypost.operators.sequences import merge_spans
 
 CONGESTION_SLOT_SECONDS = 10 * MINUTE
 
@@ -33,9 +33,9 @@ def fastest_passages(passages: DataFrame, checkpoints: int = 3, per_checkpoint:
 
     ``speed`` is the number and the other columns are as stored. Equal speeds put the later passage first.
     """
-    leaders = speed_bands(passages).orderBy(*_fastest_first()).limit(checkpoints)
+    at_leaders = at_leading_checkpoints(passages, speed_bands(passages).orderBy(*_fastest_first()), checkpoints)
     measured = (
-        with_parsed(at_checkpoints(passages, leaders), "speed")
+        with_parsed(at_leaders, "speed")
         .where("parsed_speed IS NOT NULL")
         .withColumn("speed", F.col("parsed_speed"))
         .drop("parsed_speed")
@@ -87,7 +87,7 @@ def congestion_episodes(passages: DataFrame) -> DataFrame:
         F.expr("sum(speed_sum) div sum(passage_count) AS avg_speed"),
         F.expr("max(usual_speed) AS usual_speed"),
     ]
-    return merge_few_spans(slow_slots, ["monitor_id"], 0, totals)
+    return merge_spans(slow_slots, ["monitor_id"], 0, totals, sliced=False)
 
 
 def repeat_speeders(passages: DataFrame, min_days: int = 3) -> DataFrame:

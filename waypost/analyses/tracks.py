@@ -1,114 +1,121 @@
 """Vehicle tracks: the checkpoints that each plate passed, by time and then by checkpoint id.
 
-Repeated rows are counted into one point first, and a track is always put together from hourly
-pieces, so no task sorts all passages of a plate.
+Everything that follows tracks goes through ``along_tracks``. Ordinary plates take one shuffle, however
+many steps follow. The few plates that are too frequent for one task are worked on hour by hour.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.analyses.passages import usable_passages
-from waypost.functions.clock import HOUR, MINUTE, seconds_between, slot_start, utc_day, utc_hour
+from waypost.functions.clock import MINUTE, seconds_between, slot, utc_day, utc_hour
 from waypost.functions.text import joined_track, point_track
-from waypost.operators.sequences import merge_spans, with_previous
+from waypost.operators.sequences import SLICE_SECONDS, merge_spans, with_previous
+from waypost.operators.skew import hot_keys, split_by_heat
 
 POINT_KEY = ["car", "action_time", "monitor_id"]
 TRACK_ORDER = ["action_time", "monitor_id"]
 TRIP_PAUSE_SECONDS = 30 * MINUTE
 
 
-def distinct_points(passages: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Each distinct plate, time and checkpoint, and value of the optional ``extra`` columns."""
-    return usable_passages(passages, POINT_KEY, extra).distinct()
+def track_points(passages: DataFrame, sliced: bool, extra: Sequence[str] = ()) -> DataFrame:
+    """The plate, time, checkpoint and optional ``extra`` columns of the passages, each row ``copies`` times.
+
+    For slicing, equal rows are counted into one point. Otherwise they stay apart with one copy each.
+    """
+    points = usable_passages(passages, POINT_KEY, extra)
+    if sliced:
+        return points.groupBy(*points.columns).agg(F.expr("count(*) AS copies"))
+    return points.selectExpr("*", "1L AS copies")
 
 
-def counted_points(passages: DataFrame) -> DataFrame:
-    """Each distinct plate, time and checkpoint, with its number of rows as ``copies``."""
-    return usable_passages(passages, POINT_KEY).groupBy(*POINT_KEY).agg(F.expr("count(*) AS copies"))
+def along_tracks(
+    passages: DataFrame, build: Callable[[DataFrame, bool], DataFrame], extra: Sequence[str] = ()
+) -> DataFrame:
+    """Apply ``build(points, sliced)`` to the track points of all plates, slicing only the hot ones."""
 
+    def from_passages(rows: DataFrame, hot: bool) -> DataFrame:
+        return build(track_points(rows, hot, extra), hot)
 
-def measured_points(passages: DataFrame) -> DataFrame:
-    """Each distinct plate, time and checkpoint, with its highest valid ``speed``, if any."""
-    return usable_passages(passages, POINT_KEY, ["speed"]).groupBy(*POINT_KEY).agg(F.expr("max(speed) AS speed"))
+    return split_by_heat(passages, "car", hot_keys(passages, "car"), from_passages)
 
 
-def track_steps(points: DataFrame) -> DataFrame:
+def track_steps(points: DataFrame, sliced: bool) -> DataFrame:
     """Add the ``prev_monitor_id`` and ``prev_action_time`` of the point before in the same track."""
-    return with_previous(points, ["car"], TRACK_ORDER, TRACK_ORDER)
+    return with_previous(points, ["car"], TRACK_ORDER, TRACK_ORDER, sliced=sliced)
 
 
-def visits(passages: DataFrame) -> DataFrame:
+def visits(points: DataFrame, sliced: bool) -> DataFrame:
     """Track steps without those that stay at a checkpoint. A visit has the time of its first passage."""
-    return track_steps(distinct_points(passages)).where("monitor_id IS DISTINCT FROM prev_monitor_id")
+    return track_steps(points, sliced).where("monitor_id IS DISTINCT FROM prev_monitor_id").drop("copies")
 
 
-def timed_moves(steps: DataFrame) -> DataFrame:
+def timed_moves(steps: DataFrame, *carried: str) -> DataFrame:
     """The track steps that reach another checkpoint within a trip and take some ``seconds``."""
     return (
         steps.withColumn("seconds", seconds_between("prev_action_time", "action_time"))
         .where(f"monitor_id <> prev_monitor_id AND seconds BETWEEN 1 AND {TRIP_PAUSE_SECONDS}")
-        .withColumnsRenamed(
-            {
-                "prev_monitor_id": "from_monitor_id",
-                "prev_action_time": "from_time",
-                "monitor_id": "to_monitor_id",
-                "action_time": "to_time",
-            }
+        .selectExpr(
+            "car",
+            "prev_action_time AS from_time",
+            "prev_monitor_id AS from_monitor_id",
+            "monitor_id AS to_monitor_id",
+            "seconds",
+            *carried,
         )
     )
 
 
-def hourly_pieces(points: DataFrame, *totals: Column) -> DataFrame:
-    """The ``car_track`` of each plate and ``hour_start``, from counted points, with further aggregates."""
-    return (
-        points.withColumn("car_track", point_track())
-        .groupBy("car", slot_start("action_time", HOUR).alias("hour_start"))
-        .agg(joined_track(*TRACK_ORDER), *totals)
-    )
+def joined_points(points: DataFrame, sliced: bool, keys: Sequence[str] = ("car",), *totals: Column) -> DataFrame:
+    """Each group's points as one ``car_track``, after ``totals`` that can also be applied to their own results."""
+    pieces = points.withColumn("car_track", point_track())
+    if not sliced:
+        return pieces.groupBy(*keys).agg(*totals, joined_track(*TRACK_ORDER))
+    slices = pieces.groupBy(*keys, slot("action_time", SLICE_SECONDS).alias("slice"))
+    return slices.agg(*totals, joined_track(*TRACK_ORDER)).groupBy(*keys).agg(*totals, joined_track("slice"))
 
 
-def joined_by_day(pieces: DataFrame, *totals: Column) -> DataFrame:
-    """Hourly pieces strung together for each plate and ``pass_day``, after further aggregates."""
-    return pieces.groupBy("car", utc_day("hour_start").alias("pass_day")).agg(*totals, joined_track("hour_start"))
+def joined_by_day(points: DataFrame, sliced: bool, *totals: Column) -> DataFrame:
+    """``joined_points`` for each plate and ``pass_day``."""
+    return joined_points(points.withColumn("pass_day", utc_day("action_time")), sliced, ["car", "pass_day"], *totals)
 
 
 def vehicle_tracks(passages: DataFrame) -> DataFrame:
     """Each plate's whole track as one text, such as ``0007-->0007-->0012``. Repeats stay."""
-    return hourly_pieces(counted_points(passages)).groupBy("car").agg(joined_track("hour_start"))
+    return along_tracks(passages, joined_points)
 
 
 def daily_tracks(passages: DataFrame) -> DataFrame:
     """Each plate's track on each ``pass_day``."""
-    return joined_by_day(hourly_pieces(counted_points(passages)))
+    return along_tracks(passages, joined_by_day)
 
 
 def _as_moments(points: DataFrame) -> DataFrame:
-    return points.withColumns({"start_time": F.col("action_time"), "end_time": F.col("action_time")})
+    return points.selectExpr("*", "action_time AS start_time", "action_time AS end_time")
 
 
 def crossings(passages: DataFrame, max_seconds: int = 5) -> DataFrame:
     """A plate's reads at one checkpoint, folded together while each follows the last within ``max_seconds``."""
-    reads = (
-        usable_passages(passages, POINT_KEY, ["camera_id", "speed"])
-        .groupBy(*POINT_KEY, "camera_id")
-        .agg(F.expr("count(*) AS read_count"), F.expr("max(speed) AS max_speed"))
-        .withColumn("cameras", F.array("camera_id"))
-    )
     totals = [
-        F.expr("sum(read_count) AS read_count"),
-        F.expr("max(max_speed) AS max_speed"),
-        F.expr("array_distinct(flatten(collect_list(cameras))) AS cameras"),
+        F.expr("sum(copies) AS copies"),
+        F.expr("max(speed) AS speed"),
+        F.expr("flatten(collect_set(cameras)) AS cameras"),
     ]
-    return merge_spans(_as_moments(reads), ["car", "monitor_id"], max_seconds, totals).selectExpr(
+
+    def folded(points: DataFrame, sliced: bool) -> DataFrame:
+        reads = _as_moments(points).withColumn("cameras", F.expr("IF(camera_id IS NULL, NULL, array(camera_id))"))
+        return merge_spans(reads, ["car", "monitor_id"], max_seconds, totals, sliced=sliced)
+
+    return along_tracks(passages, folded, ["camera_id", "speed"]).selectExpr(
         "car",
         "monitor_id",
         "start_time AS first_time",
         "end_time AS last_time",
-        "read_count",
-        "bigint(size(array_compact(cameras))) AS camera_count",
-        "max_speed",
+        "copies AS read_count",
+        "bigint(size(IF(size(cameras) > 1, array_distinct(cameras), cameras))) AS camera_count",
+        "speed AS max_speed",
     )
 
 
@@ -121,21 +128,22 @@ def trip_totals() -> list[Column]:
     ]
 
 
-def trip_spans(points: DataFrame, pause_seconds: int = TRIP_PAUSE_SECONDS) -> DataFrame:
-    """Counted points cut into trips, each with its times, ``passage_count`` and ``car_track``."""
+def trip_spans(points: DataFrame, sliced: bool, pause_seconds: int = TRIP_PAUSE_SECONDS) -> DataFrame:
+    """Track points cut into trips, each with its times, ``passage_count`` and ``car_track``."""
     moments = _as_moments(points).withColumns({"passage_count": F.col("copies"), "car_track": point_track()})
-    return merge_spans(moments, ["car"], pause_seconds, trip_totals())
+    return merge_spans(moments, ["car"], pause_seconds, trip_totals(), sliced=sliced)
 
 
 def vehicle_trips(passages: DataFrame, pause_seconds: int = TRIP_PAUSE_SECONDS) -> DataFrame:
     """Each plate's track cut into numbered trips wherever it pauses for longer than ``pause_seconds``."""
-    return trip_spans(counted_points(passages), pause_seconds).select(
-        "car",
-        F.row_number().over(Window.partitionBy("car").orderBy("start_time")).cast("bigint").alias("trip_no"),
-        "start_time",
-        "end_time",
-        "passage_count",
-        F.col("car_track").alias("trip_track"),
+    # The pauses limit even a hot plate to a few dozen trips a day, so numbering needs no slices.
+    trip_no = F.row_number().over(Window.partitionBy("car").orderBy("start_time")).cast("bigint")
+
+    def numbered_trips(points: DataFrame, sliced: bool) -> DataFrame:
+        return trip_spans(points, sliced, pause_seconds).withColumn("trip_no", trip_no)
+
+    return along_tracks(passages, numbered_trips).selectExpr(
+        "car", "trip_no", "start_time", "end_time", "passage_count", "car_track AS trip_track"
     )
 
 
@@ -144,16 +152,20 @@ def origin_destination_matrix(passages: DataFrame, pause_seconds: int = TRIP_PAU
 
     A trip counts if it passes two different checkpoints and both of its ends have an area.
     """
-    stop = F.expr("struct(action_time, monitor_id, area_id IS NULL AS no_area, area_id)")
-    moments = _as_moments(distinct_points(passages, ["area_id"])).withColumns(
-        {"origin": stop, "destination": stop, "lowest_id": F.col("monitor_id"), "highest_id": F.col("monitor_id")}
-    )
+    stop = "struct(action_time, monitor_id, area_id IS NULL AS no_area, area_id)"
     totals = [
         *(F.min(name).alias(name) for name in ("origin", "lowest_id")),
         *(F.max(name).alias(name) for name in ("destination", "highest_id")),
     ]
+
+    def trip_ends(points: DataFrame, sliced: bool) -> DataFrame:
+        moments = _as_moments(points).selectExpr(
+            "*", f"{stop} AS origin", f"{stop} AS destination", "monitor_id AS lowest_id", "monitor_id AS highest_id"
+        )
+        return merge_spans(moments, ["car"], pause_seconds, totals, sliced=sliced)
+
     return (
-        merge_spans(moments, ["car"], pause_seconds, totals)
+        along_tracks(passages, trip_ends, ["area_id"])
         .where("lowest_id <> highest_id AND NOT origin.no_area AND NOT destination.no_area")
         .groupBy(
             F.col("origin.area_id").alias("origin_area_id"),

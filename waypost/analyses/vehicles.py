@@ -10,17 +10,27 @@ from waypost.functions.clock import DAY, HOUR, slot, slot_start, utc_day
 WEEK_DAYS = 7
 
 
-def plate_lists(reads: DataFrame, *keys: str) -> DataFrame:
-    """The ascending ``plates`` of each group, repeats kept, with ``read_count`` and ``vehicle_count``.
+def hourly_plate_lists(passages: DataFrame) -> DataFrame:
+    """All plates read at each checkpoint in each clock hour, ascending and with repeats."""
+    return (
+        usable_passages(passages, POINT_KEY)
+        .groupBy("monitor_id", slot_start("action_time", HOUR).alias("hour_start"))
+        .agg(F.expr("count(*) AS plate_count"), F.expr("sort_array(collect_list(car)) AS plates"))
+    )
+
+
+def plates_containing(passages: DataFrame, fragment: str) -> DataFrame:
+    """Per checkpoint, the plates read that contain ``fragment`` literally, ascending and with repeats.
 
     Repeats travel as counts and are only spelled out in the finished list.
     """
     return (
-        reads.groupBy(*keys, "car")
+        usable_passages(passages.where(F.col("car").contains(fragment)), ["monitor_id", "car"])
+        .groupBy("monitor_id", "car")
         .count()
-        .groupBy(*keys)
+        .groupBy("monitor_id")
         .agg(
-            F.expr("sum(count) AS read_count"),
+            F.expr("sum(count) AS match_count"),
             F.expr("count(*) AS vehicle_count"),
             F.expr("sort_array(collect_list(struct(car, count))) AS plates"),
         )
@@ -28,20 +38,6 @@ def plate_lists(reads: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def hourly_plate_lists(passages: DataFrame) -> DataFrame:
-    """All plates read at each checkpoint in each clock hour."""
-    reads = usable_passages(passages, POINT_KEY).withColumn("hour_start", slot_start("action_time", HOUR))
-    return plate_lists(reads, "monitor_id", "hour_start").selectExpr(
-        "monitor_id", "hour_start", "read_count AS plate_count", "plates"
-    )
-
-
-def plates_containing(passages: DataFrame, fragment: str) -> DataFrame:
-    """Per checkpoint, the plates read that contain ``fragment`` literally."""
-    reads = usable_passages(passages.where(F.col("car").contains(fragment)), ["monitor_id", "car"])
-    return plate_lists(reads, "monitor_id").withColumnRenamed("read_count", "match_count")
-
-
 def vehicle_profiles(passages: DataFrame) -> DataFrame:
     """When and how widely each plate was seen, where its days usually start and how fast it drives."""
     days = (

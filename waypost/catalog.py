@@ -1,4 +1,4 @@
-"""All jobs by name: the public functions of the modules that define jobs."""
+"""All jobs by name, gathered from the public members of the modules that define them."""
 
 import inspect
 from collections.abc import Callable
@@ -6,6 +6,8 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from waypost.streaming.job import FeedJob
+
 JOB_MODULES = (
     "plans.loads",
     "plans.tasks",
@@ -26,9 +28,15 @@ JOB_MODULES = (
     "streaming.vehicles",
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
+_MEMBERS = [
+    member
     for module in (import_module(f"waypost.{module_name}") for module_name in JOB_MODULES)
     for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+    if getattr(member, "__module__", None) == module.__name__ and not name.startswith("_")
+]
+
+# Functions of a session and an input location. Those named *_stream replay the feed's archive.
+JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _MEMBERS if inspect.isfunction(job)}
+
+# The streaming jobs themselves, to be started on a live feed.
+LIVE_JOBS: dict[str, type[FeedJob]] = {job.name: job for job in _MEMBERS if inspect.isclass(job)}

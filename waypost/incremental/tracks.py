@@ -3,22 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.analyses.tracks import counted_points
-from waypost.functions.clock import HOUR, slot_start, utc_day
+from waypost.analyses.tracks import POINT_KEY, track_points
+from waypost.functions.clock import DAY, slot_start, utc_day
 from waypost.functions.text import TRACK_SEPARATOR, joined_track
 from waypost.operators.joins import on_days_of
+from waypost.operators.sequences import SLICE_SECONDS
+from waypost.operators.skew import hot_keys, split_by_heat
 from waypost.sources.folders import Folder
 from waypost.sources.tables import DailyTable
-from waypost.sources.workspace import materialize
 
 _SCHEMA = (
-    "pass_day date, car string, hour_start timestamp, "
+    "pass_day date, car string, piece_start timestamp, "
     "points array<struct<action_time: timestamp, monitor_id: string, copies: bigint, load: string>>"
 )
 
 
+def _pieces(points: DataFrame, hot: bool) -> DataFrame:
+    if hot:
+        points = points.groupBy(*POINT_KEY, "load").agg(F.expr("sum(copies) AS copies"))
+    return (
+        points.groupBy("car", slot_start("action_time", SLICE_SECONDS if hot else DAY).alias("piece_start"))
+        .agg(F.expr("sort_array(collect_list(struct(action_time, monitor_id, copies, load))) AS points"))
+        .withColumn("pass_day", utc_day("piece_start"))
+    )
+
+
 class StoredTracks:
-    """Tracks in hourly pieces, so that a load rewrites the days it touches and not whole tracks."""
+    """Tracks in pieces of a day, or an hour for hot plates, so that a load rewrites only the days it touches."""
 
     def __init__(self, folder: Folder):
         self.table = DailyTable(folder / "vehicle_tracks", _SCHEMA, "pass_day")
@@ -27,19 +38,11 @@ class StoredTracks:
         """Sort the passages of the named load into the pieces that they belong to."""
         if self.table.holds(load):
             return
-        added = materialize(counted_points(passages)).select(
-            utc_day("action_time").alias("pass_day"),
-            "car",
-            slot_start("action_time", HOUR).alias("hour_start"),
-            F.array(F.struct("action_time", "monitor_id", "copies", F.lit(load).alias("load"))).alias("points"),
-        )
-        merged = (
-            on_days_of(self.table.read(), added, "pass_day")
-            .unionByName(added)
-            .groupBy("pass_day", "car", "hour_start")
-            .agg(F.expr("sort_array(flatten(collect_list(points))) AS points"))
-        )
-        self.table.replace_days(merged, load)
+        added = track_points(passages, sliced=False).withColumn("load", F.lit(load))
+        touched = on_days_of(self.table.read(), added.withColumn("pass_day", utc_day("action_time")), "pass_day")
+        held = touched.select("car", F.inline("points"))
+        hot = hot_keys(passages.select("car").unionByName(held.select("car")), "car")
+        self.table.replace_days(split_by_heat(held.unionByName(added), "car", hot, _pieces), load)
 
     def read(self, latest_load: str) -> DataFrame:
         """Each plate's whole track, its passages from before and from the latest load, and its last time."""
@@ -48,7 +51,7 @@ class StoredTracks:
         return (
             pieces.selectExpr(
                 "car",
-                "hour_start",
+                "piece_start",
                 f"array_join({checkpoints}, '{TRACK_SEPARATOR}') AS car_track",
                 "aggregate(points.copies, 0L, (total, copies) -> total + copies) AS passage_count",
                 "aggregate(added.copies, 0L, (total, copies) -> total + copies) AS added_count",
@@ -56,7 +59,7 @@ class StoredTracks:
             )
             .groupBy("car")
             .agg(
-                joined_track("hour_start"),
+                joined_track("piece_start"),
                 F.expr("sum(passage_count - added_count) AS old_count"),
                 F.expr("sum(added_count) AS added_count"),
                 F.expr("max(last_seen) AS last_seen"),

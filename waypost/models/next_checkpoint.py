@@ -5,13 +5,25 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.analyses.tracks import TRACK_ORDER, visits
+from waypost.analyses.tracks import TRACK_ORDER, along_tracks, visits
 from waypost.functions.clock import midnight
 from waypost.operators.joins import broadcast_if_small
 from waypost.operators.sequences import with_position, with_previous
 from waypost.sources.workspace import materialize
 
 
+def _numbered_visits(points: DataFrame, sliced: bool) -> DataFrame:
+    """Visits with their number and the two checkpoints before. ``came_from`` is empty at a track's start."""
+    track = with_previous(visits(points, sliced), ["car"], TRACK_ORDER, ["prev_monitor_id"], sliced=sliced)
+    return with_position(track, ["car"], TRACK_ORDER, "visit_no", sliced=sliced).selectExpr(
+        "car",
+        "visit_no",
+        *TRACK_ORDER,
+        "prev_monitor_id AS from_monitor_id",
+        "coalesce(prev_prev_monitor_id, '') AS came_from",
+    )
+
+
 def _likeliest(counts: DataFrame, context: list[str], name: str) -> DataFrame:
     """The checkpoint that followed each context most often, the lowest id on ties."""
     return (
@@ -29,18 +41,13 @@ def predict_next_checkpoints(passages: DataFrame, cutoff: date) -> DataFrame:
     checkpoints, else what all vehicles did after them, else what they did after the last one, else the
     most visited checkpoint. Only visits before ``cutoff`` are learned from.
     """
-    track = materialize(
-        with_previous(visits(passages), ["car"], TRACK_ORDER, ["prev_monitor_id"]).selectExpr(
-            "car", *TRACK_ORDER, "prev_monitor_id AS from_monitor_id", "coalesce(prev_prev_monitor_id, '') AS came_from"
-        )
-    )
+    track = materialize(along_tracks(passages, _numbered_visits))
     last_two = ["came_from", "from_monitor_id"]
     training = track.where(F.col("action_time") < midnight(cutoff)).withColumn("count", F.lit(1))
     turns = materialize(training.groupBy(*last_two, "monitor_id").count())
     choice = F.coalesce("by_habit", "by_direction", "by_place", _likeliest(turns, [], "anywhere").scalar())
     return (
-        with_position(track, ["car"], TRACK_ORDER, "visit_no")
-        .where(F.col("action_time") >= midnight(cutoff))
+        track.where(F.col("action_time") >= midnight(cutoff))
         .where("from_monitor_id IS NOT NULL")
         .join(_likeliest(training, ["car", *last_two], "by_habit").hint("merge"), ["car", *last_two], "left")
         .join(broadcast_if_small(_likeliest(turns, last_two, "by_direction")), last_two, "left")

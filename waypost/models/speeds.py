@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.analyses.tracks import measured_points
+from waypost.analyses.passages import usable_passages
+from waypost.analyses.tracks import POINT_KEY
 from waypost.functions.clock import half_hour_of_day, midnight, on_weekend, utc_hour
 from waypost.functions.speeds import log_speed
 from waypost.models.effects import Grouping, with_estimates
@@ -26,7 +27,8 @@ def estimate_speeds(passages: DataFrame, cutoff: date) -> DataFrame:
     The estimate is the typical speed times factors for the time of day, the checkpoint, the
     checkpoint's own rush hours and the vehicle, all learned from speeds measured before ``cutoff``.
     """
-    sightings = materialize(measured_points(passages)).withColumns(
+    reads = usable_passages(passages, POINT_KEY, ["speed"])
+    sightings = materialize(reads.groupBy(*POINT_KEY).agg(F.expr("max(speed) AS speed"))).withColumns(
         {
             "weekend": on_weekend("action_time"),
             "hour": utc_hour("action_time"),

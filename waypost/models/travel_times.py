@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.analyses.routes import LINK_KEY
-from waypost.analyses.tracks import TRACK_ORDER, measured_points, timed_moves
+from waypost.analyses.tracks import POINT_KEY, TRACK_ORDER, along_tracks, timed_moves
 from waypost.functions.clock import half_hour_of_day, midnight, on_weekend
 from waypost.functions.speeds import log_speed
 from waypost.models.effects import Grouping, with_estimates
@@ -25,16 +25,22 @@ MAX_LOG_RESIDUAL = 0.7
 PACE_STEP = 0.1
 
 
+def _steps_with_speed(points: DataFrame, sliced: bool) -> DataFrame:
+    """Track steps with the highest speed read at the point before, as ``prev_log_speed``."""
+    if not sliced:
+        points = points.repartition("car")
+    sightings = points.groupBy(*POINT_KEY).agg(F.max(log_speed()).alias("log_speed"))
+    return with_previous(sightings, ["car"], TRACK_ORDER, [*TRACK_ORDER, "log_speed"], sliced=sliced)
+
+
 def predict_travel_times(passages: DataFrame, cutoff: date) -> DataFrame:
     """The ``predicted_seconds`` of each move that ends from ``cutoff`` on, learned from the moves before.
 
     The prediction is the pair's median time, scaled by factors for the vehicle's pace as it leaves
     and for the time of day. Nothing later than the departure enters it.
     """
-    points = measured_points(passages).withColumn("log_speed", log_speed()).drop("speed")
-    steps = with_previous(points, ["car"], TRACK_ORDER, [*TRACK_ORDER, "log_speed"])
-    moves = materialize(timed_moves(steps).drop("log_speed"))
-    for_training = F.col("to_time") < midnight(cutoff)
+    moves = materialize(timed_moves(along_tracks(passages, _steps_with_speed, ["speed"]), "prev_log_speed"))
+    for_training = F.unix_seconds("from_time") + F.col("seconds") < F.unix_seconds(midnight(cutoff))
     known = moves.where(for_training)
 
     typical = known.selectExpr("coalesce(avg(ln(seconds)), 0D)").first()[0]

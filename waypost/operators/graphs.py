@@ -4,7 +4,7 @@ Edges have the columns ``source`` and ``target``. Every algorithm runs until it
 writes its state to the shared folder between passes, so a lost executor costs one pass at most.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.operators.joins import broadcast_if_small, spread
@@ -12,6 +12,12 @@ from waypost.sources.workspace import materialize
 
 # Steps that are chained into one Spark job before the state is written and checked.
 STEPS_PER_PASS = 8
+EDGES_PER_PARTITION = 250_000
+
+
+def _partitions_for(edge_count: int) -> int:
+    """Steps over a small graph cost mostly scheduling, so the number of tasks follows the graph's size."""
+    return edge_count // EDGES_PER_PARTITION + 1
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4) -> DataFrame:
@@ -37,7 +43,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4)
     received = F.expr(f"{1 - damping}D + {damping}D * sum(rank * share) AS rank")
     before = F.expr("max(IF(node = target, rank, NULL)) AS before")
     state = nodes.selectExpr("node", "1D AS rank")
+    partitions = _partitions_for(edges.count())
     while True:
+        state = state.repartition(partitions, "node")
         for _ in range(STEPS_PER_PASS):
             state = state.join(links, "node").groupBy("target").agg(received, before)
             state = state.withColumnRenamed("target", "node")
@@ -125,49 +133,43 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     the lowest node of its group. All groups merge greedily at once, and the graph is then contracted,
     until no merge would raise the modularity. Nothing is random.
     """
-    between_nodes = _both_ways(edges.where("source <> target"), "weight")
-    graph = materialize(between_nodes.groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
-    total = graph.selectExpr("coalesce(sum(weight), 0)").first()[0]
-    nodes = _strengths(graph).selectExpr("source AS node", "strength", "source")
-    merges = []
-    while not (merge := materialize(_best_merges(graph, total))).isEmpty():
-        merges.append(merge)
-        contracted = _renamed(_renamed(graph, "source", merge), "target", merge)
-        graph = materialize(contracted.groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
-    for merge in merges:
-        nodes = _renamed(nodes, "source", merge)
-    nodes = materialize(nodes)
-    names = nodes.groupBy("source").agg(F.expr("min(node) AS community"))
-    return nodes.join(names, "source").select("node", "strength", "community")
-
-
-def _strengths(graph: DataFrame) -> DataFrame:
-    return graph.groupBy("source").agg(F.expr("sum(weight) AS strength"))
-
-
-def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    merged = rows.join(merge.toDF(column, "host"), column, "left")
-    return merged.withColumn(column, F.coalesce("host", column)).drop("host")
+    graph = materialize(_both_ways(edges.where("source <> target"), "weight"))
+    edge_count, total = graph.selectExpr("count(*)", "coalesce(sum(weight), 1)").first()
+    members = materialize(
+        graph.groupBy("source").sum("weight").toDF("node", "strength").selectExpr("*", "node AS group", "true AS moved")
+    )
+    while not members.where("moved").isEmpty():
+        contracted = (
+            graph.join(members.selectExpr("node AS source", "group"), "source")
+            .join(members.selectExpr("node AS target", "group AS host"), "target")
+            .repartition(_partitions_for(edge_count), "group", "host")
+            .groupBy("group", "host")
+            .agg(F.expr("sum(weight) AS weight"))
+        )
+        merged = members.join(_best_merges(contracted, total), "group", "left")
+        members = materialize(
+            merged.selectExpr("node", "strength", "coalesce(host, group) AS group", "host IS NOT NULL AS moved")
+        )
+    names = members.groupBy("group").agg(F.expr("min(node) AS community"))
+    return members.join(names, "group").select("node", "strength", "community")
 
 
-def _best_merges(graph: DataFrame, total: int) -> DataFrame:
-    """Each group that merges in this pass, with the group that takes it in.
+def _best_merges(ties: DataFrame, total: int) -> DataFrame:
+    """Each ``group`` that merges in this pass, with the ``host`` that takes it in.
 
     A group chooses the neighbour whose tie to it exceeds chance by most, for their sizes. It moves if
     that neighbour is the stronger of the two and stays where it is, so merges never chain. The two
-    ends of the best tie of all choose each other, so every pass merges something.
+    ends of the best tie of all choose each other, so a pass merges something as long as it can gain.
     """
-    strengths = _strengths(graph)
+    strengths = {f"{end}_strength": F.sum("weight").over(Window.partitionBy(end)) for end in ("group", "host")}
     wishes = (
-        graph.where("source <> target")
-        .join(strengths, "source")
-        .join(strengths.toDF("target", "target_strength"), "target")
-        .withColumn("sizes", F.expr("double(strength) * target_strength"))
+        ties.withColumns(strengths)
+        .withColumn("sizes", F.expr("double(group_strength) * host_strength"))
         .withColumn("gain", F.expr(f"(weight - sizes / {total}) / sqrt(sizes)"))
-        .where("gain > 0")
-        .groupBy("source", "strength")
-        .agg(F.expr("min(struct(-gain, target, target_strength)) AS best"))
-        .where("best.target_strength > strength OR best.target_strength = strength AND best.target > source")
-        .select("source", "best.target")
+        .where("group <> host AND gain > 0")
+        .groupBy("group", "group_strength")
+        .agg(F.expr("min(struct(-gain, host, host_strength)) AS best"))
+        .select("group", "group_strength", "best.host", "best.host_strength")
+        .where("host_strength > group_strength OR host_strength = group_strength AND host > group")
     )
-    return wishes.join(wishes.selectExpr("source AS target"), "target", "left_anti").select("source", "target")
+    return wishes.join(wishes.selectExpr("group AS host"), "host", "left_anti").select("group", "host")

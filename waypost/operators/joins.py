@@ -11,6 +11,7 @@ from waypost.sources.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.waypost.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+BROADCAST_KEY_ROWS = 100_000
 TILE_ROWS = 1000
 
 
@@ -25,6 +26,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= limit else stored
 
 
+def broadcast_first(keys: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` rows of an ordered table of keys, marked for broadcast unless that is very many."""
+    first = keys.limit(count)
+    return F.broadcast(first) if count <= BROADCAST_KEY_ROWS else first
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` into the full number of partitions.
 
@@ -36,6 +43,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def on_days_of(stored: DataFrame, load: DataFrame, day: str) -> DataFrame:
     """Limit a table partitioned by ``day`` to the days in ``load``, so that no other day is read."""
+    if not stored.inputFiles():
+        return stored
     days = load.selectExpr(f"unix_date({day})").dropna().distinct().collect()
     listed = ", ".join(f"date_from_unix_date({number})" for (number,) in days)
     return stored.where(f"{day} IN ({listed})" if days else "false")

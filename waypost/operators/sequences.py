@@ -1,9 +1,10 @@
-"""Operations along each key's rows in time order that never sort a whole key in one task.
+"""Operations along each key's rows in time order, for keys of any size.
 
-A plain window gives one task all rows of a key, and a dummy plate or a central checkpoint can hold
-a third of the table. These operators work inside short time slices instead. Only the few rows at
-the edges of each slice then meet in a second pass, whose size per key depends on the calendar and
-not on the traffic. Callers aggregate equal rows first, so that copies cannot fill a slice.
+A plain window gives one task all rows of a key. That takes a single shuffle and suits ordinary keys,
+but a dummy plate can hold a third of the table. With ``sliced``, an operator works inside hourly
+slices instead, and only the few rows at their edges meet in a second pass, whose size per key depends
+on the calendar and not on the traffic. Callers then aggregate equal rows first, so that copies of
+one row cannot fill a slice.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,12 @@ from pyspark.sql import functions as F
 
 from waypost.functions.clock import HOUR, slot
 
+SLICE_SECONDS = HOUR
+
+
+def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*(F.asc_nulls_last(name) for name in order))
+
 
 def previous_name(column: str, distance: int = 1) -> str:
     """The name under which ``with_previous`` gives ``column`` of the row ``distance`` rows back."""
@@ -20,21 +27,13 @@ def previous_name(column: str, distance: int = 1) -> str:
 
 
 def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    depth: int = 1,
-    slice_seconds: int = HOUR,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], *, sliced: bool, depth: int = 1
 ) -> DataFrame:
     """Give each row ``columns`` of the ``depth`` rows before it with the same ``keys``, like ``lag``.
 
-    ``order`` starts with a timestamp column, sorts ascending with nulls last and must tell a key's
-    rows apart. The new columns are ``prev_<column>``, ``prev2_<column>`` and so on.
+    ``order`` starts with a timestamp column and sorts ascending with nulls last. For slicing it must
+    tell a key's rows apart. The new columns are ``prev_<column>``, ``prev2_<column>`` and so on.
     """
-    ordering = [F.asc_nulls_last(name) for name in order]
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*ordering)
-    across_slices = Window.partitionBy(*keys).orderBy(*ordering)
 
     def lags(window: WindowSpec) -> dict[str, Column]:
         return {
@@ -43,7 +42,11 @@ def with_previous(
             for distance in range(1, depth + 1)
         }
 
-    marked = rows.withColumn("_slice", slot(order[0], slice_seconds)).withColumns(
+    if not sliced:
+        return rows.withColumns(lags(_window(keys, order)))
+
+    in_slice = _window([*keys, "_slice"], order)
+    marked = rows.withColumn("_slice", slot(order[0], SLICE_SECONDS)).withColumns(
         {
             **lags(in_slice),
             "_head": F.lag(F.lit(False), depth, True).over(in_slice),
@@ -51,59 +54,53 @@ def with_previous(
         }
     )
     # All predecessors of a slice's first rows are first rows too, or last rows of earlier slices.
-    heads = marked.where("_head OR _tail").withColumns(lags(across_slices)).where("_head")
+    heads = marked.where("_head OR _tail").withColumns(lags(_window(keys, order))).where("_head")
     return marked.where("NOT _head").unionByName(heads).drop("_slice", "_head", "_tail")
 
 
-def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, slice_seconds: int = HOUR
-) -> DataFrame:
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, *, sliced: bool) -> DataFrame:
     """Number the rows of each non-null key from 1, like ``row_number``. ``order`` is as in ``with_previous``."""
-    sliced = rows.withColumn("_slice", slot(order[0], slice_seconds))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*(F.asc_nulls_last(column) for column in order))
-    earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("count")
-    offsets = sliced.groupBy(*keys, "_slice").count().select(*keys, "_slice", earlier.alias("_earlier"))
-    return (
-        sliced.withColumn("_place", F.row_number().over(in_slice))
-        .join(offsets.hint("merge"), [*keys, "_slice"])
-        .selectExpr(*rows.columns, f"_earlier + _place AS {name}")
-    )
-
+    if not sliced:
+        return rows.withColumn(name, F.row_number().over(_window(keys, order)).cast("bigint"))
 
-def merge_few_spans(
-    spans: DataFrame, keys: Sequence[str], max_gap_seconds: int, totals: Sequence[Column]
-) -> DataFrame:
-    """``merge_spans`` in a single pass, for input that is known to have few spans per key."""
-    in_order = Window.partitionBy(*keys).orderBy("start_time")
+    slice_key = [*keys, "_slice"]
+    slices = rows.withColumn("_slice", slot(order[0], SLICE_SECONDS))
+    earlier = F.sum("count").over(_window(keys, ["_slice"])) - F.col("count")
+    offsets = slices.groupBy(*slice_key).count().select(*slice_key, earlier.alias("_earlier"))
     return (
-        spans.withColumn("_reached", F.lag("end_time").over(in_order))
-        .withColumn("_opens", F.expr(f"unix_seconds(start_time) - unix_seconds(_reached) > {max_gap_seconds}"))
-        .withColumn("_span", F.count_if("_opens").over(in_order))
-        .groupBy(*keys, "_span")
-        .agg(F.expr("min(start_time) AS start_time"), F.expr("max(end_time) AS end_time"), *totals)
-        .drop("_span")
+        slices.withColumn("_place", F.row_number().over(_window(slice_key, order)))
+        .join(offsets, slice_key)
+        .selectExpr(*rows.columns, f"_earlier + _place AS {name}")
     )
 
 
 def merge_spans(
-    spans: DataFrame,
-    keys: Sequence[str],
-    max_gap_seconds: int,
-    totals: Sequence[Column] = (),
-    slice_seconds: int = HOUR,
+    spans: DataFrame, keys: Sequence[str], max_gap_seconds: int, totals: Sequence[Column] = (), *, sliced: bool
 ) -> DataFrame:
     """Merge each key's spans, from ``start_time`` to ``end_time``, across gaps of at most the given length.
 
-    Spans are single moments, or do not overlap and end in the slice in which they start. ``totals``
-    are aggregates whose results have the names and meaning of their inputs, such as ``sum(n) AS n``,
+    Spans are single moments or do not overlap. For slicing they must be moments, and ``totals`` must be
+    aggregates whose results have the names and meaning of their inputs, such as ``sum(n) AS n``,
     because they are applied within slices and again across them.
     """
-    sliced = spans.withColumn("_slice", slot("start_time", slice_seconds))
-    at_edge = F.expr(
-        f"unix_seconds(start_time) - {max_gap_seconds} <= _slice * {slice_seconds} "
-        f"OR unix_seconds(end_time) + {max_gap_seconds} >= (_slice + 1) * {slice_seconds}"
+    if not sliced:
+        in_order = _window(keys, ["start_time"])
+        gap = F.unix_seconds("start_time") - F.unix_seconds(F.lag("end_time").over(in_order))
+        return (
+            spans.withColumn("_opens", gap > max_gap_seconds)
+            .withColumn("_span", F.count_if("_opens").over(in_order))
+            .groupBy(*keys, "_span")
+            .agg(F.expr("min(start_time) AS start_time"), F.expr("max(end_time) AS end_time"), *totals)
+            .drop("_span")
+        )
+
+    slice_key = [*keys, "_slice"]
+    slices = spans.withColumn("_slice", slot("start_time", SLICE_SECONDS))
+    pieces = merge_spans(slices, slice_key, max_gap_seconds, totals, sliced=False)
+    inside = F.expr(
+        f"unix_seconds(start_time) - {max_gap_seconds} >= _slice * {SLICE_SECONDS} "
+        f"AND unix_seconds(end_time) + {max_gap_seconds} < (_slice + 1) * {SLICE_SECONDS}"
     )
-    pieces = merge_few_spans(sliced, [*keys, "_slice"], max_gap_seconds, totals)
-    # Pieces at an edge give up their slice and so meet each other; the others stay apart.
-    regrouped = pieces.withColumn("_slice", F.when(~at_edge, F.col("_slice")))
-    return merge_few_spans(regrouped, [*keys, "_slice"], max_gap_seconds, totals).drop("_slice")
+    # Pieces near an edge give up their slice and so meet each other; the others stay apart.
+    regrouped = pieces.withColumn("_slice", F.when(inside, F.col("_slice")))
+    return merge_spans(regrouped, slice_key, max_gap_seconds, totals, sliced=False).drop("_slice")

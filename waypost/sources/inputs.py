@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.sources.database import Database
+from waypost.sources.folders import Folder
+from waypost.sources.tables import current_content
 
 # The fields of a passage in the order of a feed line, with the types they have once parsed.
 PASSAGE_TYPES = {
@@ -40,10 +42,16 @@ class Inputs:
     catalog_tables: Mapping[str, str] = field(default_factory=dict)
     database_tables: Mapping[str, tuple[Database, str]] = field(default_factory=dict)
 
+    def has(self, spark: SparkSession, name: str) -> bool:
+        """Whether a mapping names the input or the folder holds it."""
+        if any(name in mapping for mapping in (self.paths, self.catalog_tables, self.database_tables)):
+            return True
+        return self.folder is not None and Folder(spark, f"{self.folder}/{name}.parquet").exists()
+
     def scan(self, spark: SparkSession, name: str) -> DataFrame:
         """The named input as it is stored."""
         if name in self.paths:
-            return spark.read.parquet(self.paths[name])
+            return spark.read.parquet(current_content(Folder(spark, self.paths[name])).path)
         if name in self.catalog_tables:
             return spark.table(self.catalog_tables[name])
         if name in self.database_tables:

@@ -32,6 +32,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in schema))
 
 
+def current_content(folder: Folder) -> Folder:
+    """The plain Parquet folder with a snapshot table's content. Any other folder is returned as it is."""
+    versions = folder.names("version=")
+    return folder / versions[-1] if versions and ".full." in versions[-1] else folder
+
+
 def _checked(label: str | None) -> str:
     if label is None:
         return uuid4().hex

@@ -22,14 +22,15 @@ class TopCheckpoints(FeedJob):
     changed in the batch. No other row has to be ranked again.
     """
 
+    name = "top_checkpoints"
     output_mode = "update"
 
-    def __init__(self, folder: Folder, checkpoints: int = 3, window_minutes: int = 10):
-        super().__init__(folder)
+    def __init__(self, output: Folder, checkpoints: int = 3, window_minutes: int = 10):
+        super().__init__(output)
         self.checkpoints = checkpoints
         self.window_minutes = window_minutes
         self.board = KeyedTable(
-            folder / "board",
+            self.folder / "board",
             "window_start timestamp, flow_rank bigint, monitor_id string, car_count bigint, "
             "high_count bigint, middle_count bigint, low_count bigint",
             keys=["window_start", "flow_rank"],
@@ -64,4 +65,4 @@ class TopCheckpoints(FeedJob):
 
 def top_checkpoints_stream(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """A live board of the three busiest checkpoints of every ten minutes, with their speed bands."""
-    return replay(TopCheckpoints(output_folder(spark, output) / "top_checkpoints"), read_messages(spark, source))
+    return replay(TopCheckpoints(output_folder(spark, output)), read_messages(spark, source))

@@ -21,14 +21,15 @@ class CameraLiveness(FeedJob):
     group that only keeps that clock, so the state is as large as the registry.
     """
 
+    name = "camera_liveness"
     output_mode = "update"
 
-    def __init__(self, folder: Folder, cameras: DataFrame, silent_minutes: int = 60):
-        super().__init__(folder)
+    def __init__(self, output: Folder, cameras: DataFrame, silent_minutes: int = 60):
+        super().__init__(output)
         self.silent_seconds = silent_minutes * MINUTE
         self.registry = distinct_cameras(cameras)
         self.cameras = SnapshotTable(
-            folder / "cameras",
+            self.folder / "cameras",
             "monitor_id string, camera_id string, line_count bigint, last_received_at timestamp, status string",
         )
 
@@ -70,12 +71,14 @@ class CheckpointSilence(FeedJob):
     checkpoint's first and last line per slot.
     """
 
-    def __init__(self, folder: Folder, silent_minutes: int = 30):
-        super().__init__(folder)
+    name = "checkpoint_silence"
+
+    def __init__(self, output: Folder, silent_minutes: int = 30):
+        super().__init__(output)
         self.silent_seconds = silent_minutes * MINUTE
-        self.last_heard = SnapshotTable(folder / "last_heard", "monitor_id string, last_heard timestamp")
+        self.last_heard = SnapshotTable(self.folder / "last_heard", "monitor_id string, last_heard timestamp")
         self.alerts = KeyedTable(
-            folder / "alerts",
+            self.folder / "alerts",
             "monitor_id string, last_heard timestamp, alert_at timestamp, next_heard timestamp",
             keys=["monitor_id", "last_heard"],
         )
@@ -110,10 +113,10 @@ class CheckpointSilence(FeedJob):
 
 def camera_liveness_stream(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """A live health table of all registered cameras, with when each last reported."""
-    job = CameraLiveness(output_folder(spark, output) / "camera_liveness", read_cameras(spark, source))
+    job = CameraLiveness(output_folder(spark, output), read_cameras(spark, source))
     return replay(job, read_messages(spark, source))
 
 
 def checkpoint_silence_stream(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Alerts that open when a checkpoint is silent for half an hour and close when it returns."""
-    return replay(CheckpointSilence(output_folder(spark, output) / "checkpoint_silence"), read_messages(spark, source))
+    return replay(CheckpointSilence(output_folder(spark, output)), read_messages(spark, source))

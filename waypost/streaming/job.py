@@ -31,17 +31,19 @@ def timely_lines(lines: DataFrame) -> DataFrame:
 
 
 class FeedJob(ABC):
-    """A streaming query whose checkpoint and tables live together in one folder.
+    """A streaming query whose checkpoint and tables live together in the subfolder ``name`` of its output.
 
-    Starting a job on the folder of an earlier run resumes that run. Tables are written under the
+    Starting a job on the output of an earlier run resumes that run. Tables are written under the
     micro-batch's number, so a batch that is delivered again after a failure is not stored twice.
     """
 
+    name: str
     output_mode = "append"
 
-    def __init__(self, folder: Folder):
-        self.spark = folder.spark
-        self.checkpoint = folder / "checkpoint"
+    def __init__(self, output: Folder):
+        self.spark = output.spark
+        self.folder = output / self.name
+        self.checkpoint = self.folder / "checkpoint"
         disorder = max(int(self.spark.conf.get(DISORDER_SETTING, str(DEFAULT_DISORDER_SECONDS))), 1)
         self.arrival_watermark = f"{disorder} seconds"
         # An early line can be followed by a late one, so camera times stray by both allowances.

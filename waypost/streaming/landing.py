@@ -23,11 +23,13 @@ class PassageLanding(FeedJob):
     the stream's state, a batch is checked against the table's partitions for the dates that it names.
     """
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
+    name = "passage_landing"
+
+    def __init__(self, output: Folder):
+        super().__init__(output)
         schema = f"message_id bigint, received_at timestamp, {TYPED_PASSAGE_SCHEMA}, speed_text string"
-        self.passages = AppendTable(folder / "passages", schema, ["date"])
-        self.quarantine = AppendTable(folder / "quarantine", QUARANTINE_SCHEMA)
+        self.passages = AppendTable(self.folder / "passages", schema, ["date"])
+        self.quarantine = AppendTable(self.folder / "quarantine", QUARANTINE_SCHEMA)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         speed_text = F.get(F.split("line", "\t"), PASSAGE_COLUMNS.index("speed"))
@@ -50,4 +52,4 @@ class PassageLanding(FeedJob):
 
 def passage_landing_stream(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """The feed as a typed table stored by date, without resent lines and with bad ones in quarantine."""
-    return replay(PassageLanding(output_folder(spark, output) / "passage_landing"), read_messages(spark, source))
+    return replay(PassageLanding(output_folder(spark, output)), read_messages(spark, source))

@@ -10,15 +10,19 @@ from waypost.sources.streams import folder_feed
 from waypost.sources.workspace import scratch_folder, scratch_scope
 from waypost.streaming.job import FeedJob
 
+# A micro-batch holds at most this many messages per core, on average.
 MESSAGES_PER_CORE = 1_000_000
+# Every state store costs several files per micro-batch, so a small replay gets few of them.
+MESSAGES_PER_STATE_STORE = 25_000
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @contextmanager
-def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps the partition count that it starts with, and every state store costs files per batch."""
+def _state_stores(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream that starts inside the block keeps ``count`` partitions for good."""
     configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
     try:
         yield
     finally:
@@ -36,14 +40,16 @@ def replay(job: FeedJob, messages: DataFrame, min_batches: int = 3) -> DataFrame
     spark = messages.sparkSession
     arrival = "unix_micros(received_at)"
     first, last, count = messages.selectExpr(f"nvl(min({arrival}), 0)", f"nvl(max({arrival}), 0)", "count(*)").first()
-    batches = max(min_batches, math.ceil(count / (MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism)))
+    cores = spark.sparkContext.defaultParallelism
+    batches = max(min_batches, math.ceil(count / (MESSAGES_PER_CORE * cores)))
+    stores = max(2, min(cores, math.ceil(count / batches / MESSAGES_PER_STATE_STORE)))
     stretches = messages.selectExpr("*", f"({arrival} - {first}L) div {(last - first) // batches + 1}L AS stretch")
 
     with scratch_scope():
         waiting, inbox = scratch_folder(spark), scratch_folder(spark)
         stretches.write.partitionBy("stretch").parquet(waiting.path)
         inbox.create()
-        with _one_state_store_per_core(spark):
+        with _state_stores(spark, stores):
             query = job.start(folder_feed(spark, inbox.path), interval="0 seconds")
         try:
             for number in sorted(int(name.removeprefix("stretch=")) for name in waiting.names("stretch=")):

@@ -29,15 +29,15 @@ class _RollingSpeed(SettlingJob):
     Lines that do not count go to panes without a checkpoint, where they still move the clock on.
     """
 
-    def __init__(self, folder: Folder, window: SlidingWindow):
-        super().__init__(folder)
+    def __init__(self, output: Folder, window: SlidingWindow):
+        super().__init__(output)
         self.window = window
         self.windows = AppendTable(
-            folder / "windows",
+            self.folder / "windows",
             "monitor_id string, window_start timestamp, window_end timestamp, passage_count bigint, avg_speed bigint",
         )
         self.recent_panes = SnapshotTable(
-            folder / "recent_panes", "monitor_id string, pane_start timestamp, passage_count bigint, speed_sum bigint"
+            self.folder / "recent_panes", "monitor_id string, pane_start timestamp, passage_count bigint, speed_sum bigint"
         )
 
     @abstractmethod
@@ -80,8 +80,10 @@ class _RollingSpeed(SettlingJob):
 class RollingSpeedByArrival(_RollingSpeed):
     """Windows over the time of arrival, so that no line is late, for the lines filed under ``day`` or all."""
 
-    def __init__(self, folder: Folder, day: date | None = None, window: SlidingWindow = SlidingWindow()):
-        super().__init__(folder, window)
+    name = "rolling_speed"
+
+    def __init__(self, output: Folder, day: date | None = None, window_seconds: int = 600, slide_seconds: int = 5):
+        super().__init__(output, SlidingWindow(window_seconds, slide_seconds))
         self.day = day
 
     def timed(self, lines: DataFrame) -> DataFrame:
@@ -93,9 +95,11 @@ class RollingSpeedByArrival(_RollingSpeed):
 class RollingSpeedByCameraTime(_RollingSpeed):
     """Windows over the time at which vehicles passed. Bad, late and early lines are counted and left out."""
 
-    def __init__(self, folder: Folder, window: SlidingWindow = SlidingWindow()):
-        super().__init__(folder, window)
-        self.left_out = AppendTable(folder / "left_out", "left_out string, line_count bigint")
+    name = "rolling_speed_event_time"
+
+    def __init__(self, output: Folder, window_seconds: int = 600, slide_seconds: int = 5):
+        super().__init__(output, SlidingWindow(window_seconds, slide_seconds))
+        self.left_out = AppendTable(self.folder / "left_out", "left_out string, line_count bigint")
 
     def timed(self, lines: DataFrame) -> DataFrame:
         left_out = (
@@ -127,11 +131,13 @@ class RollingSpeedByCameraTime(_RollingSpeed):
 class SlowdownAlerts(SettlingJob):
     """Ten-minute windows of arrival in which a checkpoint ran at under half its usual speed for the hour."""
 
-    def __init__(self, folder: Folder, passages: DataFrame):
-        super().__init__(folder)
+    name = "slowdown_alerts"
+
+    def __init__(self, output: Folder, passages: DataFrame):
+        super().__init__(output)
         self.usual_speeds = broadcast_if_small(usual_hourly_speeds(passages))
         self.alerts = AppendTable(
-            folder / "alerts",
+            self.folder / "alerts",
             "monitor_id string, window_start timestamp, passage_count bigint, avg_speed bigint, usual_speed bigint",
         )
 
@@ -163,17 +169,15 @@ def rolling_speed_stream(
     spark: SparkSession, source: Source, *, day: date = date(2021, 2, 13), output: str | None = None
 ) -> DataFrame:
     """Each checkpoint's mean speed over the last ten minutes of one day's arrivals, every five seconds."""
-    job = RollingSpeedByArrival(output_folder(spark, output) / "rolling_speed", day)
-    return replay(job, read_messages(spark, source))
+    return replay(RollingSpeedByArrival(output_folder(spark, output), day), read_messages(spark, source))
 
 
 def rolling_speed_event_time_stream(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """The same sliding mean by the time vehicles passed, from lines at most a minute late or early."""
-    job = RollingSpeedByCameraTime(output_folder(spark, output) / "rolling_speed_event_time")
-    return replay(job, read_messages(spark, source))
+    return replay(RollingSpeedByCameraTime(output_folder(spark, output)), read_messages(spark, source))
 
 
 def slowdown_alert_stream(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Alerts for checkpoints whose live speed falls below half their historical mean for the hour."""
-    job = SlowdownAlerts(output_folder(spark, output) / "slowdown_alerts", read_passages(spark, source))
+    job = SlowdownAlerts(output_folder(spark, output), read_passages(spark, source))
     return replay(job, read_messages(spark, source))

@@ -7,7 +7,7 @@ from waypost.analyses.feed import good_lines
 from waypost.analyses.routes import LINK_KEY, with_rates
 from waypost.analyses.tracks import POINT_KEY, TRIP_PAUSE_SECONDS, track_steps, trip_spans, trip_totals
 from waypost.functions.clock import MINUTE, seconds_between, slot, slots_around
-from waypost.operators.sequences import merge_few_spans
+from waypost.operators.sequences import merge_spans
 from waypost.sources.folders import Folder
 from waypost.sources.inputs import Source, read_messages
 from waypost.sources.tables import AppendTable, KeyedTable, SnapshotTable
@@ -21,12 +21,13 @@ _TRACEABLE = "car IS NOT NULL AND monitor_id IS NOT NULL"
 class VehiclePositions(FeedJob):
     """Each plate's line with the latest camera time, so that a late line never replaces a newer one."""
 
+    name = "vehicle_positions"
     output_mode = "update"
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
+    def __init__(self, output: Folder):
+        super().__init__(output)
         self.positions = KeyedTable(
-            folder / "positions",
+            self.folder / "positions",
             "car string, message_id bigint, action_time timestamp, monitor_id string, speed bigint, "
             "road_id string, area_id string, line_count bigint",
             keys=["car"],
@@ -56,12 +57,14 @@ class _TrackJob(SettlingJob):
 class VehicleTrips(_TrackJob):
     """Stores a trip once its vehicle has paused for long enough. Until then it is one row of the open trips."""
 
-    def __init__(self, folder: Folder, pause_seconds: int = TRIP_PAUSE_SECONDS):
-        super().__init__(folder)
+    name = "vehicle_trips"
+
+    def __init__(self, output: Folder, pause_seconds: int = TRIP_PAUSE_SECONDS):
+        super().__init__(output)
         self.pause_seconds = pause_seconds
         schema = "car string, start_time timestamp, end_time timestamp, passage_count bigint, trip_track string"
-        self.finished_trips = AppendTable(folder / "finished_trips", schema)
-        self.open_trips = SnapshotTable(folder / "open_trips", schema)
+        self.finished_trips = AppendTable(self.folder / "finished_trips", schema)
+        self.open_trips = SnapshotTable(self.folder / "open_trips", schema)
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
         trips = materialize(self._extended(self.open_trips.read(before=label), rows))
@@ -75,23 +78,24 @@ class VehicleTrips(_TrackJob):
         return self.finished_trips.read().unionByName(self._extended(self.open_trips.read(), self.unsettled()))
 
     def _extended(self, open_trips: DataFrame, points: DataFrame) -> DataFrame:
-        parts = trip_spans(points.withColumn("copies", F.expr("1L")), self.pause_seconds).unionByName(
-            open_trips.withColumnRenamed("trip_track", "car_track"), allowMissingColumns=True
-        )
-        trips = merge_few_spans(parts, ["car"], self.pause_seconds, trip_totals())
+        new_parts = trip_spans(points.selectExpr("*", "1L AS copies"), sliced=True, pause_seconds=self.pause_seconds)
+        parts = new_parts.unionByName(open_trips.withColumnRenamed("trip_track", "car_track"), allowMissingColumns=True)
+        trips = merge_spans(parts, ["car"], self.pause_seconds, trip_totals(), sliced=False)
         return trips.drop("monitor_id").withColumnRenamed("car_track", "trip_track")
 
 
 class CheckpointTransitions(_TrackJob):
     """Counts and rates of consecutive checkpoints. Each plate's last passage links it to the next batch."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
+    name = "checkpoint_transitions"
+
+    def __init__(self, output: Folder):
+        super().__init__(output)
         self.transitions = SnapshotTable(
-            folder / "transitions", "from_monitor_id string, to_monitor_id string, transition_count bigint, rate double"
+            self.folder / "transitions", "from_monitor_id string, to_monitor_id string, transition_count bigint, rate double"
         )
         self.last_points = KeyedTable(
-            folder / "last_points", "car string, action_time timestamp, monitor_id string", keys=["car"]
+            self.folder / "last_points", "car string, action_time timestamp, monitor_id string", keys=["car"]
         )
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
@@ -107,7 +111,7 @@ class CheckpointTransitions(_TrackJob):
     def _counted(self, points: DataFrame) -> DataFrame:
         earlier = self.last_points.read().join(points.select("car").distinct(), "car", "left_semi")
         added = (
-            track_steps(earlier.unionByName(points.select(*POINT_KEY)))
+            track_steps(earlier.unionByName(points.select(*POINT_KEY)), sliced=True)
             .where("prev_monitor_id IS NOT NULL")
             .selectExpr("prev_monitor_id AS from_monitor_id", "monitor_id AS to_monitor_id", "1L AS transition_count")
         )
@@ -121,12 +125,14 @@ class CommonVehicles(FeedJob):
     The time slot is part of the join key, which spreads a plate that is seen all the time over tasks.
     """
 
-    def __init__(self, folder: Folder, area_a: str = "01", area_b: str = "02", max_minutes: int = 30):
-        super().__init__(folder)
+    name = "common_vehicles"
+
+    def __init__(self, output: Folder, area_a: str = "01", area_b: str = "02", max_minutes: int = 30):
+        super().__init__(output)
         self.area_a = area_a
         self.area_b = area_b
         self.max_seconds = max_minutes * MINUTE
-        self.matches = AppendTable(folder / "matches", "car string, time_a timestamp, time_b timestamp, gap_seconds bigint")
+        self.matches = AppendTable(self.folder / "matches", "car string, time_a timestamp, time_b timestamp, gap_seconds bigint")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         reach = f"INTERVAL {self.max_seconds} SECONDS"
@@ -162,23 +168,22 @@ class CommonVehicles(FeedJob):
 
 def vehicle_position_stream(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Each vehicle's last known position, kept up to date from the feed."""
-    return replay(VehiclePositions(output_folder(spark, output) / "vehicle_positions"), read_messages(spark, source))
+    return replay(VehiclePositions(output_folder(spark, output)), read_messages(spark, source))
 
 
 def vehicle_trips_stream(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Trips assembled from the feed and closed after half an hour without a sighting."""
-    return replay(VehicleTrips(output_folder(spark, output) / "vehicle_trips"), read_messages(spark, source))
+    return replay(VehicleTrips(output_folder(spark, output)), read_messages(spark, source))
 
 
 def checkpoint_transitions_stream(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Checkpoint-to-checkpoint counts and rates from the feed, in the order in which vehicles passed."""
-    job = CheckpointTransitions(output_folder(spark, output) / "checkpoint_transitions")
-    return replay(job, read_messages(spark, source))
+    return replay(CheckpointTransitions(output_folder(spark, output)), read_messages(spark, source))
 
 
 def common_vehicles_stream(
     spark: SparkSession, source: Source, *, area_a: str = "01", area_b: str = "02", output: str | None = None
 ) -> DataFrame:
     """Live reports of vehicles that are seen in both of two areas within half an hour."""
-    job = CommonVehicles(output_folder(spark, output) / "common_vehicles", area_a, area_b)
+    job = CommonVehicles(output_folder(spark, output), area_a, area_b)
     return replay(job, read_messages(spark, source))
