@@ -9,6 +9,8 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from waypost.sources.inputs import INPUT_COLUMNS
 
@@ -74,16 +76,25 @@ def passage(car: str | None, monitor_id: str, time: datetime | str, speed: int |
     return Passage(str(time)[:10], monitor_id, f"{monitor_id[-1]}001{camera}", car, str(time), str(speed), road_id, area_id)
 
 
-def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in INPUT_COLUMNS[name].items()])
+def _arrow_rows(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
+def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
+    """Rows of the named input as an Arrow table. Times without a zone are UTC."""
+    return _arrow_rows(rows, pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in INPUT_COLUMNS[name].items()]))
+
+
 def frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     """Rows of the named input as a DataFrame."""
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows with any schema as a DataFrame. Times without a zone are UTC."""
+    return spark.createDataFrame(_arrow_rows(rows, to_arrow_schema(StructType.fromDDL(schema))))
+
+
 def write_inputs(folder: Path, **tables: list[tuple]) -> str:
     """Write all inputs into ``folder``. Those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -32,7 +32,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 42) ->
     if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(0).cast("bigint"))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3).fit(vectors)
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, solver="row").fit(vectors)
     return model.transform(vectors).selectExpr(*profiles.columns, "bigint(prediction) AS cluster_no")
 
 

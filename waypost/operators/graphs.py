@@ -79,7 +79,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while not state.where("improved").isEmpty():
         state = spread(state, "source")
         for _ in range(STEPS_PER_PASS):
-            extended = state.join(links, "target").where("improved OR next = target")
+            extended = state.join(links, "target").where("next = target OR improved AND next <> source")
             state = extended.groupBy("source", "next").agg(best).selectExpr("source", "next AS target", "best.*")
         state = materialize(state)
     return state.drop("improved")
