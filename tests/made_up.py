@@ -73,7 +73,8 @@ class Passage(NamedTuple):
 
 def passage(car: str | None, monitor_id: str, time: datetime | str, speed: int | str = 50, camera: int = 0) -> Passage:
     road_id, area_id = RING.get(monitor_id, ("9", "09"))
-    return Passage(str(time)[:10], monitor_id, f"{monitor_id[-1]}001{camera}", car, str(time), str(speed), road_id, area_id)
+    camera_id = f"{monitor_id[-1]}001{camera}"
+    return Passage(str(time)[:10], monitor_id, camera_id, car, str(time), str(speed), road_id, area_id)
 
 
 def _arrow_rows(rows: list[tuple], schema: pa.Schema) -> pa.Table:
@@ -157,13 +158,14 @@ def _passages(chance: random.Random, shared: list[Passage]) -> list[Passage]:
 
 def _messages(chance: random.Random, clean: list[Passage]) -> list[tuple]:
     delays = (0, 0.25, 2, 2, 2, 3, 5, 30, 59.999, 60, 60.001, -60, -60.001, 4000)
-    arrivals = [
-        (datetime.fromisoformat(row.action_time) + timedelta(seconds=chance.choice(delays)), _soiled(chance, row).line())
-        for row in clean + chance.sample(clean, 120)
-    ]
+    arrivals = []
+    for row in clean + chance.sample(clean, 120):
+        arrival = datetime.fromisoformat(row.action_time) + timedelta(seconds=chance.choice(delays))
+        arrivals.append((arrival, _soiled(chance, row).line()))
     arrivals += [(time + timedelta(hours=9), line) for time, line in chance.sample(arrivals, 30)]
     good = clean[0].line()
-    broken = (None, "", "keep-alive", good[:30], good + "\t", good + good, good.replace("\t", ","), good + "\r", "\t" * 7)
+    damaged = (good[:30], good + "\t", good + good, good.replace("\t", ","), good + "\r")
+    broken = (None, "", "keep-alive", *damaged, "\t" * 7)
     arrivals += [(chance.choice(arrivals)[0], line) for line in broken]
     arrivals += [(arrivals[0][0], clean[0]._replace(speed=speed).line()) for speed in ("72", "072")]
     # Fresh lines at the very end are still in the streams' state when the feed stops.

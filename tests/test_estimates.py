@@ -32,7 +32,8 @@ def test_sketches_stay_accurate_beyond_their_size(spark):
         .where("id % m = 0")
         .selectExpr("string(id) AS car", "string(m) AS monitor_id", "'2021-02-01' AS date")
     )
-    for checkpoint, _, _, estimate in rows_of(sketches.distinct_vehicle_estimates(sketches.vehicle_summaries(passages))):
+    summaries = sketches.vehicle_summaries(passages)
+    for checkpoint, _, _, estimate in rows_of(sketches.distinct_vehicle_estimates(summaries)):
         assert abs(estimate * int(checkpoint or 1) / vehicles - 1) <= 0.05
     for a, b, estimate in rows_of(sketches.checkpoint_overlap_estimates(passages)):
         at_a, at_b = set(range(0, vehicles, int(a))), set(range(0, vehicles, int(b)))
@@ -84,8 +85,8 @@ def test_frequent_plates_of_small_areas_are_exact(spark, awkward):
 
 
 def test_similar_vehicles_are_verified_and_nearly_complete(spark, city):
-    stops = "SELECT car, list(DISTINCT action_time::DATE || monitor_id) AS s FROM tracked GROUP BY car HAVING len(s) >= 20"
-    sets = {car: set(itinerary) for car, itinerary in duckdb_rows(city, stops)}
+    stops = "SELECT car, list(DISTINCT action_time::DATE || monitor_id) FROM tracked GROUP BY car"
+    sets = {car: set(itinerary) for car, itinerary in duckdb_rows(city, stops) if len(itinerary) >= 20}
     scores = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2))
     expected = {score for score in scores if score[2] >= 0.6}
     found = rows_of(investigations.similar_vehicles_approx(spark, city))

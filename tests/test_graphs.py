@@ -14,7 +14,9 @@ from waypost.operators.joins import BROADCAST_LIMIT_SETTING
 from waypost.plans import investigations, network
 from waypost.statements import statement_for
 
-MOVE_WEIGHTS = "SELECT from_monitor_id, monitor_id, count(*) FROM steps WHERE from_monitor_id <> monitor_id GROUP BY ALL"
+MOVE_WEIGHTS = """
+    SELECT from_monitor_id, monitor_id, count(*) FROM steps WHERE from_monitor_id <> monitor_id GROUP BY ALL
+"""
 LINK_COSTS = """
     SELECT from_monitor_id, to_monitor_id, list_sort(list(seconds))[(count(*) + 1) // 2]
     FROM moves
@@ -43,7 +45,8 @@ def test_page_rank_with_dead_ends_and_lone_nodes(spark, as_if_large):
 
 def test_shortest_paths_follow_long_chains_and_prefer_fewer_hops(spark, as_if_large):
     chain = [f"n{place:02d}" for place in range(12)]
-    costs = dict.fromkeys(pairwise(chain), 1) | {("n00", "n11"): 12, ("n03", "n05"): 2, ("n04", "n01"): 1, ("x", "y"): 5}
+    costs = dict.fromkeys(pairwise(chain), 1)
+    costs |= {("n00", "n11"): 12, ("n03", "n05"): 2, ("n04", "n01"): 1, ("x", "y"): 5}
     edges = table(spark, [(*ends, cost) for ends, cost in costs.items()], "source string, target string, cost bigint")
     paths = rows_of(graphs.shortest_paths(edges))
     assert {(a, b): (cost, hops) for a, b, cost, hops, _ in paths} == brute_force.shortest_paths(costs)
@@ -58,7 +61,8 @@ def test_connected_components_of_a_chain_and_a_star(spark):
 
 
 def test_communities_are_the_cliques(spark, as_if_large):
-    edges = [(a, b, 10) for clique in ("abc", "wxy") for a, b in combinations(clique, 2)] + [("c", "w", 1), ("z", "z", 9)]
+    edges = [(a, b, 10) for clique in ("abc", "wxy") for a, b in combinations(clique, 2)]
+    edges += [("c", "w", 1), ("z", "z", 9)]
     result = graphs.modularity_communities(table(spark, edges, "source string, target string, weight bigint"))
     expected = [("a", 20, "a"), ("b", 20, "a"), ("c", 21, "a"), ("w", 21, "w"), ("x", 20, "w"), ("y", 20, "w")]
     assert sorted(rows_of(result)) == expected

@@ -69,7 +69,8 @@ def test_every_job_has_help(capsys):
 def test_options_follow_the_parameters_of_the_job():
     parse = cli.build_parser().parse_args
     assert parse(["run", "route_conversion_funnel", "--route", "0007,0001"]).route == ["0007", "0001"]
-    assert parse(["follow", "rolling_speed", "--day", "2021-02-14", "--inbox", "i", "--output", "o"]).day == date(2021, 2, 14)
+    live = parse(["follow", "rolling_speed", "--day", "2021-02-14", "--inbox", "in", "--output", "out"])
+    assert live.day == date(2021, 2, 14)
 
 
 def test_run_stores_and_prints(spark, tmp_path, capsys):
@@ -77,7 +78,8 @@ def test_run_stores_and_prints(spark, tmp_path, capsys):
     options = ["--task-id", "9", "--date-label", "monday", "--output", str(tmp_path), "--save", str(tmp_path / "saved")]
     cli.main(["run", "vehicle_tracks", "--data", data, *options], spark)
     assert "0001-->0004" in capsys.readouterr().out
-    assert rows_of(spark.read.parquet(str(tmp_path / "car_track")).drop("load")) == [(9, "monday", "岚A1", "0001-->0004")]
+    stored = spark.read.parquet(str(tmp_path / "car_track")).drop("load")
+    assert rows_of(stored) == [(9, "monday", "岚A1", "0001-->0004")]
     assert rows_of(spark.read.parquet(str(tmp_path / "saved"))) == [(9, "岚A1", "0001-->0004")]
 
 
@@ -89,9 +91,10 @@ def test_sql_sees_the_inputs_under_both_names(spark, tmp_path, capsys):
 
 
 def test_follow_prints_each_batch(spark, tmp_path, capsys):
-    (tmp_path / "inbox").mkdir()
-    pq.write_table(arrow_table("passage_lines", awkward_inputs()["passage_lines"]), tmp_path / "inbox" / "0.parquet")
-    cli.main(["follow", "rolling_speed", "--inbox", str(tmp_path / "inbox"), "--output", str(tmp_path), "--once"], spark)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    pq.write_table(arrow_table("passage_lines", awkward_inputs()["passage_lines"]), inbox / "0.parquet")
+    cli.main(["follow", "rolling_speed", "--inbox", str(inbox), "--output", str(tmp_path), "--once"], spark)
     assert "avg_speed" in capsys.readouterr().out
     assert not spark.read.parquet(str(tmp_path / "rolling_speed" / "windows")).isEmpty()
 

@@ -42,10 +42,12 @@ def test_flow_forecast_beats_the_flat_mean(spark, city):
             FROM typed WHERE monitor_id IS NOT NULL AND action_time::DATE BETWEEN '2021-01-30' AND '2021-02-10'
             GROUP BY monitor_id
         )
-        LEFT JOIN (SELECT monitor_id, date_trunc('hour', action_time) AS hour_start, count(*) AS n FROM typed GROUP BY ALL)
-            USING (monitor_id, hour_start)
+        LEFT JOIN (
+            SELECT monitor_id, date_trunc('hour', action_time) AS hour_start, count(*) AS n FROM typed GROUP BY ALL
+        ) USING (monitor_id, hour_start)
     """
-    actual, model, baseline = as_numbers(against_baseline(predictions.hourly_flow_forecast(spark, city), city, flat_mean))
+    result = predictions.hourly_flow_forecast(spark, city)
+    actual, model, baseline = as_numbers(against_baseline(result, city, flat_mean))
     assert (model >= 0).all()
     assert ((model - actual) ** 2).sum() <= 0.6 * ((baseline - actual) ** 2).sum()
 
@@ -55,7 +57,8 @@ def test_next_checkpoint_beats_the_usual_successor(spark, city):
         SELECT car, visit_no, from_monitor_id, monitor_id, successor
         FROM visits
         LEFT JOIN (
-            SELECT from_monitor_id, mode(monitor_id) AS successor FROM visits WHERE action_time < '2021-02-11' GROUP BY ALL
+            SELECT from_monitor_id, mode(monitor_id) AS successor
+            FROM visits WHERE action_time < '2021-02-11' GROUP BY ALL
         ) USING (from_monitor_id)
         WHERE action_time >= '2021-02-11' AND visit_no > 1
     """
@@ -79,9 +82,11 @@ def test_travel_times_beat_the_median_of_the_pair(spark, city):
 
 def test_speed_estimates_beat_the_mean_of_the_checkpoint(spark, city):
     checkpoint_mean = """
-        SELECT car, monitor_id, action_time, speed, coalesce(avg(known) OVER (PARTITION BY monitor_id), avg(known) OVER ())
+        SELECT car, monitor_id, action_time, speed,
+               coalesce(avg(known) OVER (PARTITION BY monitor_id), avg(known) OVER ())
         FROM (
-            SELECT car, monitor_id, action_time, max(speed) AS speed, max(speed) FILTER (action_time < '2021-02-11') AS known
+            SELECT car, monitor_id, action_time, max(speed) AS speed,
+                   max(speed) FILTER (action_time < '2021-02-11') AS known
             FROM tracked GROUP BY car, monitor_id, action_time
         )
         QUALIFY known IS NULL

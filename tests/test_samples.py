@@ -46,7 +46,7 @@ def test_every_copy_of_a_row_has_the_same_chance(spark, size):
     pools, copies = 3000, {0: 6, 1: 3, 2: 2, 3: 1}
     values = ", ".join(str(value) for value in Counter(copies).elements())
     rows = spark.range(pools).selectExpr("id AS pool", "0 AS stratum", f"explode(array({values})) AS value")
-    drawn = rows_of(proportional_sample(rows, ["pool"], "stratum", size, seed=1, buckets=3))
+    drawn = rows_of(proportional_sample(rows, ["pool"], "stratum", size, seed=1, bucket_by=["value"], buckets=3))
     assert Counter(pool for pool, _, _ in drawn) == dict.fromkeys(range(pools), size)
     assert all(times <= copies[value] for (_, _, value), times in Counter(drawn).items())
     expected = {value: pools * size * count / 12 for value, count in copies.items()}

@@ -1,7 +1,7 @@
 """Stored tables, result tables and incremental loads, above all when a write is repeated or fails."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.comparison import duckdb_rows, rows_of
+from tests.faults import crash_after_each_move
 from tests.made_up import frame, passage, table
 from waypost.incremental.daily_flow import DailyFlow
+from waypost.incremental.history import PassageHistory
 from waypost.incremental.tracks import StoredTracks
 from waypost.plans import flow, health, loads, speed, tasks, tracks
 from waypost.sources import tables
@@ -44,8 +46,9 @@ def test_append_table_skips_a_label_that_it_holds(spark, folder):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, folder):
     stored = SnapshotTable(folder / "t", SCHEMA)
     stored.replace(table(spark, [("a", 1)], SCHEMA), "first")
+    failing = spark.range(9).selectExpr("'b' AS key", "IF(id < 8, id, raise_error('lost')) AS value")
     with pytest.raises(PySparkException):
-        stored.replace(spark.range(9).selectExpr("'b' AS key", "IF(id < 8, id, raise_error('lost')) AS value"), "second")
+        stored.replace(failing, "second")
     assert rows_of(stored.read()) == [("a", 1)]
     assert rows_of(stored.replace(table(spark, [("b", 2)], SCHEMA), "second")) == [("b", 2)]
     assert rows_of(stored.read(before="second")) == [("a", 1)]
@@ -118,7 +121,23 @@ def test_reruns_of_loads_and_exports_do_not_double_rows(spark, awkward, folder):
         once = Counter(rows_of(job(spark, awkward, output=folder.path)))
         assert Counter(rows_of(job(spark, awkward, output=folder.path))) == once
     bad_lines = duckdb_rows(awkward, "SELECT message_id, line FROM lines ANTI JOIN good_lines USING (message_id)")
-    assert sorted(rows_of(content(folder, "passage_history_quarantine").select("message_id", "line"))) == sorted(bad_lines)
+    quarantine = content(folder, "passage_history_quarantine")
+    assert sorted(rows_of(quarantine.select("message_id", "line"))) == sorted(bad_lines)
+
+
+def test_a_merge_that_is_interrupted_half_way_can_be_repeated(spark, folder, monkeypatch):
+    old = [passage("A", "0001", f"2021-02-0{day} 08:00:00") for day in (1, 1, 2)] + [passage("A", "0001", "no date")]
+    new = [passage("B", "0001", f"2021-02-0{day} 08:00:00") for day in (2, 3)]
+    sent = [(number, datetime(2021, 2, 9), row.line()) for number, row in enumerate(old + new + new)]
+    messages = frame(spark, "passage_lines", sent)
+    history = PassageHistory(folder)
+    for step in (lambda: history.start_from(frame(spark, "passages", old)), lambda: history.merge(messages)):
+        with crash_after_each_move(monkeypatch), pytest.raises(OSError, match="simulated crash"):
+            step()
+        step()
+    expected = [(*row, "history") for row in old] + [(*row, "feed") for row in new]
+    assert Counter(rows_of(history.read())) == Counter(expected)
+    assert rows_of(history.quarantine.read().select("message_id", "reason")) == [(3, "bad_date")]
 
 
 def test_loads_set_aside_what_they_reject(spark, awkward, folder):
@@ -127,7 +146,8 @@ def test_loads_set_aside_what_they_reject(spark, awkward, folder):
     quarantine = content(folder, "quarantined_lines").where("reason IS NOT NULL")
     assert sorted(rows_of(quarantine.select("message_id", "line"))) == sorted(bad_lines)
     loads.camera_registry_load(spark, awkward, output=folder.path)
-    assert Counter(rows_of(content(folder, "incomplete_cameras"))) == Counter([("0001", ""), (None, "10010"), ("", None)])
+    set_aside = rows_of(content(folder, "incomplete_cameras"))
+    assert Counter(set_aside) == Counter([("0001", ""), (None, "10010"), ("", None)])
 
 
 def test_late_rows_correct_totals_and_tracks_once(spark, folder):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_table, duckdb_rows, duckdb_table, rows_of
+from tests.faults import crash_after_each_move
 from tests.made_up import arrow_table, passage, table
 from waypost.session import STREAM_SETTINGS
 from waypost.sources.folders import Folder
@@ -62,7 +63,7 @@ def message(second, checkpoint, car="A", speed=50, delay=0):
 
 
 @pytest.mark.parametrize(("kind", "stated", "writes"), JOBS, ids=[kind.name for kind, _, _ in JOBS])
-def test_crash_after_every_write_loses_and_doubles_nothing(spark, awkward, output, run, monkeypatch, kind, stated, writes):
+def test_crashes_lose_and_double_nothing(spark, awkward, output, run, monkeypatch, kind, stated, writes):
     parameters = inspect.signature(kind).parameters
     arguments = {name: read_input(spark, awkward, name) for name in parameters if name in INPUT_COLUMNS}
     if "day" in parameters:
@@ -72,15 +73,9 @@ def test_crash_after_every_write_loses_and_doubles_nothing(spark, awkward, outpu
     inside_a_tie = next(
         place for place in range(len(messages) // 2, len(messages)) if messages[place - 1][1] == messages[place][1]
     )
-    move_to = Folder.move_to
-
-    def move_and_crash(source, target):
-        move_to(source, target)
-        raise OSError("simulated crash")
 
     run(kind(output, **arguments), messages[:inside_a_tie])
-    with monkeypatch.context() as faulty:
-        faulty.setattr(Folder, "move_to", move_and_crash)
+    with crash_after_each_move(monkeypatch):
         for attempt in range(writes):
             with pytest.raises(StreamingQueryException, match="simulated crash"):
                 run(kind(output, **arguments), () if attempt else messages[inside_a_tie:])
@@ -97,7 +92,8 @@ def test_closed_windows_are_stored_and_odd_lines_counted(output, run, configure)
     assert job.windows.read().isEmpty()
     run(job, [message(200, "0002"), message(201, "0002", delay=900)])
     starts = [NOON - timedelta(seconds=5), NOON]
-    assert sorted(rows_of(job.windows.read())) == [("0001", start, start + timedelta(seconds=10), 2, 32) for start in starts]
+    expected = [("0001", start, start + timedelta(seconds=10), 2, 32) for start in starts]
+    assert sorted(rows_of(job.windows.read())) == expected
     assert job.result().count() == 4
     assert dict(rows_of(job.left_out_counts())) == {"bad": 1, "late": 2, "early": 1}
 

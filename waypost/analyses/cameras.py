@@ -1,8 +1,9 @@
-"""Faults of cameras that do report: outages, poor reads and miscalibrated speeds."""
+"""Faults of cameras that do report: outages, poor reads, miscalibrated speeds and delays."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waypost.analyses.feed import TIMELY_SECONDS, delay_seconds, good_lines, parse_lines
 from waypost.analyses.health import CAMERA_KEY, distinct_cameras, with_registered
 from waypost.analyses.passages import usable_passages
 from waypost.functions.clock import HOUR, seconds_between, slot, utc_day
@@ -92,3 +93,23 @@ def camera_speed_bias(passages: DataFrame) -> DataFrame:
         "others_median",
         "median - others_median AS speed_bias",
     )
+
+
+def camera_feed_delays(messages: DataFrame) -> DataFrame:
+    """Per camera, how many good lines came too late or too early for the live jobs, and the extreme delays.
+
+    Many late lines point to a poor connection, and early ones to a clock that runs ahead.
+    """
+    return (
+        good_lines(parse_lines(messages))
+        .dropna(subset=CAMERA_KEY)
+        .withColumn("delay", delay_seconds())
+        .groupBy(*CAMERA_KEY)
+        .agg(
+            F.expr("count(*) AS line_count"),
+            F.expr(f"count_if(delay > {TIMELY_SECONDS}) AS late_count"),
+            F.expr(f"count_if(delay < -{TIMELY_SECONDS}) AS early_count"),
+            F.expr("min(delay) AS min_delay_seconds"),
+            F.expr("max(delay) AS max_delay_seconds"),
+        )
+    )

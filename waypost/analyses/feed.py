@@ -3,7 +3,7 @@
 The parsing functions work alike on the archive and on the live stream.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.functions.clock import HOUR, slot_start
@@ -11,6 +11,8 @@ from waypost.functions.fields import FIELD_PARSERS, evaluated_once
 from waypost.sources.inputs import PASSAGE_COLUMNS
 
 QUARANTINE_SCHEMA = "message_id bigint, received_at timestamp, line string, reason string"
+# A line is timely if it arrives at most this long before or after its camera time.
+TIMELY_SECONDS = 60
 
 _REJECTION_REASON = f"""
     CASE WHEN line IS NULL OR line = '' THEN 'empty'
@@ -50,6 +52,16 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where("reason IS NOT NULL").select("message_id", "received_at", "line", "reason")
 
 
+def delay_seconds() -> Column:
+    """How long after its camera time a parsed line arrived; negative if the camera's clock is ahead."""
+    return F.expr("(unix_micros(received_at) - unix_micros(action_time)) / 1000000")
+
+
+def timely_lines(lines: DataFrame) -> DataFrame:
+    """The good lines that are timely. Judging a line by its own two times makes batch cuts irrelevant."""
+    return good_lines(lines).where(F.abs(delay_seconds()) <= TIMELY_SECONDS)
+
+
 def rejected_line_counts(messages: DataFrame) -> DataFrame:
     """Rejected lines per hour of arrival and reason, with their share of all that hour's messages."""
     counts = (

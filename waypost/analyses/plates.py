@@ -71,7 +71,7 @@ def misread_plate_matches(passages: DataFrame, min_sightings: int = 5, max_secon
         .where("length(car) = length(likely_car) AND levenshtein(car, likely_car, 1) = 1")
         .withColumn("slot", F.explode(slots_around("seen", max_seconds, width)))
     )
-    by_slot = sightings.select(F.col("car").alias("likely_car"), "action_time", slot("action_time", width).alias("slot"))
+    by_slot = sightings.withColumnRenamed("car", "likely_car").withColumn("slot", slot("action_time", width))
     return (
         lookalikes.join(by_slot, ["likely_car", "slot"])
         .withColumn("gap_seconds", F.abs(seconds_between("seen", "action_time")))
@@ -93,6 +93,10 @@ def unusual_track_scores(passages: DataFrame, min_moves: int = 5) -> DataFrame:
     return (
         own_moves.join(broadcast_if_small(rates.drop("transition_count")), LINK_KEY)
         .groupBy("car")
-        .agg(F.expr("count(*) AS move_count"), F.expr("avg(ln(1 / rate)) AS surprise"), F.expr("min(rate) AS lowest_rate"))
+        .agg(
+            F.expr("count(*) AS move_count"),
+            F.expr("avg(ln(1 / rate)) AS surprise"),
+            F.expr("min(rate) AS lowest_rate"),
+        )
         .where(F.col("move_count") >= min_moves)
     )

@@ -117,7 +117,8 @@ def rolling_speed_history(passages: DataFrame, window: SlidingWindow = SlidingWi
         .select("monitor_id", "avg_speed", "first_end", "last_end")
     ).selectExpr("*", "timestamp_seconds(first_end) AS start_time", "timestamp_seconds(last_end) AS end_time")
     # Only a run that touches the edge of its slice can go on in the next one.
-    at_edge = F.expr(f"first_end % {window.slice_seconds} = 0 OR (last_end + {window.slide}) % {window.slice_seconds} = 0")
+    width = window.slice_seconds
+    at_edge = F.expr(f"first_end % {width} = 0 OR (last_end + {window.slide}) % {width} = 0")
     joined = merge_spans(runs.where(at_edge), ["monitor_id", "avg_speed"], window.slide, sliced=False)
     return joined.unionByName(runs.where(~at_edge).select(*joined.columns)).selectExpr(
         "monitor_id", "start_time AS first_window_end", "end_time AS last_window_end", "avg_speed"

@@ -22,7 +22,7 @@ def hourly_sample(passages: DataFrame, size: int = 100, seed: int = 42) -> DataF
         .where("parsed_action_time IS NOT NULL")
         .select(utc_hour("parsed_action_time").alias("hour_of_day"), *passages.columns)
     )
-    return proportional_sample(timed, [], "hour_of_day", size, seed)
+    return proportional_sample(timed, [], "hour_of_day", size, seed, POINT_KEY)
 
 
 def sampled_tracks(passages: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:
@@ -34,7 +34,7 @@ def sampled_tracks(passages: DataFrame, size: int = 100, seed: int = 42) -> Data
         "monitor_id",
         "action_time",
     )
-    drawn = broadcast_if_small(proportional_sample(points, ["pass_day"], "hour_of_day", size, seed))
+    drawn = broadcast_if_small(proportional_sample(points, ["pass_day"], "hour_of_day", size, seed, POINT_KEY))
     of_drawn_vehicles = usable_passages(passages.join(drawn.select("car"), "car", "left_semi"), POINT_KEY)
     on_drawn_days = of_drawn_vehicles.withColumn("pass_day", utc_day("action_time")).join(
         drawn.select("car", "pass_day"), ["car", "pass_day"], "left_semi"

@@ -2,21 +2,19 @@
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.analyses.passages import usable_passages
 from waypost.analyses.tracks import POINT_KEY
 from waypost.functions.clock import utc_day
+from waypost.functions.fields import evaluated_once
 from waypost.operators.joins import join_in_tiles, spread
 from waypost.sources.workspace import materialize
 
 HASHES_PER_BAND = 5
 # The chance that a pair exactly at the threshold is not found. It falls quickly above the threshold.
 MISS_CHANCE = 0.01
-HASH_SEED = 42
 
 
 def band_count(threshold: float) -> int:
@@ -26,28 +24,22 @@ def band_count(threshold: float) -> int:
     return math.ceil(math.log(MISS_CHANCE) / math.log1p(-(threshold**HASHES_PER_BAND)))
 
 
-def _band_keys(stops: str, bands: int) -> Column:
-    """One key per band. Two sets agree on a key with a chance of their similarity to the fifth power."""
-    factors = np.random.default_rng(HASH_SEED).integers(2**64, size=(bands, HASHES_PER_BAND), dtype=np.uint64) | 1
-
-    @F.pandas_udf("array<bigint>")
-    def minhash_bands(sets: pd.Series) -> pd.Series:
-        members = np.concatenate(sets.to_list()).view(np.uint64)
-        starts = np.concatenate([[0], np.cumsum(sets.map(len).to_numpy())[:-1]])
-        keys = np.zeros((len(factors), len(sets)), dtype=np.uint64)
-        for band, band_factors in enumerate(factors):
-            for factor in band_factors:
-                keys[band] = keys[band] * factor + np.minimum.reduceat(members * factor, starts)
-        return pd.Series(list(np.ascontiguousarray(keys.T).view(np.int64)))
-
-    return minhash_bands(stops)
+def _band_keys(itineraries: DataFrame, bands: int) -> DataFrame:
+    """One ``key`` per itinerary and band. Two agree on it with a chance of their similarity to the fifth power."""
+    minima = ", ".join(f"min(xxhash64(stop, band * {HASHES_PER_BAND} + {row}))" for row in range(HASHES_PER_BAND))
+    return (
+        spread(itineraries, "id")
+        .selectExpr("id", "size(stops) AS size", "explode(stops) AS stop")
+        .withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
+        .groupBy("id", "size", "band")
+        .agg(F.expr(f"xxhash64({minima}) AS key"))
+        .drop("band")
+    )
 
 
 def _similar_itineraries(itineraries: DataFrame, threshold: float) -> DataFrame:
     """Pairs of distinct itineraries that share a band and prove similar enough when compared in full."""
-    keyed = materialize(
-        itineraries.select("id", F.size("stops").alias("size"), _band_keys("stops", band_count(threshold)).alias("keys"))
-    ).selectExpr("id", "size", "explode(keys) AS key")
+    keyed = materialize(_band_keys(itineraries, band_count(threshold)))
     left, right = keyed.toDF("id_a", "size_a", "key"), keyed.toDF("id_b", "size_b", "key")
     candidates = (
         join_in_tiles(left, right, keyed.groupBy("key").count(), ("id_a", "id_b"))
@@ -55,11 +47,11 @@ def _similar_itineraries(itineraries: DataFrame, threshold: float) -> DataFrame:
         .select("id_a", "id_b")
         .distinct()
     )
-    sides = [itineraries.selectExpr(*(f"{name} AS {name}_{side}" for name in ("id", "digest", "stops"))) for side in "ab"]
+    contents = itineraries.select("id", "digest", "stops")
     return (
-        candidates.join(sides[0], "id_a")
-        .join(sides[1], "id_b")
-        .withColumn("shared", F.expr("explode(array(size(array_intersect(stops_a, stops_b))))"))
+        candidates.join(contents.toDF("id_a", "digest_a", "stops_a"), "id_a")
+        .join(contents.toDF("id_b", "digest_b", "stops_b"), "id_b")
+        .select("*", evaluated_once(F.expr("size(array_intersect(stops_a, stops_b)) AS shared")))
         .selectExpr("digest_a", "digest_b", "shared / (size(stops_a) + size(stops_b) - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
@@ -80,10 +72,13 @@ def similar_vehicles(passages: DataFrame, threshold: float = 0.6, min_stops: int
         .where(F.size("stops") >= min_stops)
         .withColumn("digest", F.expr("unhex(sha2(string(stops), 256))"))
     )
-    distinct = vehicles.groupBy("digest").agg(F.expr("min(car) AS id"), F.expr("first(stops) AS stops"), F.count("*").alias("count"))
-    itineraries = materialize(spread(distinct, "digest"))
-
-    identical = itineraries.where("count > 1").selectExpr("digest AS digest_a", "digest AS digest_b", "1D AS similarity")
+    itineraries = materialize(
+        vehicles.groupBy("digest").agg(
+            F.expr("min(car) AS id"), F.expr("any_value(stops) AS stops"), F.expr("count(*) AS count")
+        )
+    )
+    shared = itineraries.where("count > 1")
+    identical = shared.selectExpr("digest AS digest_a", "digest AS digest_b", "1D AS similarity")
     with_first_plates = (
         _similar_itineraries(itineraries, threshold)
         .unionByName(identical)

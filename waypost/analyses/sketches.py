@@ -55,7 +55,7 @@ def speed_quantile_estimates(passages: DataFrame) -> DataFrame:
             F.expr("count(*) AS passage_count"),
             F.percentile_approx("speed", [0.5, 0.85, 0.99], QUANTILE_ACCURACY).alias("speeds"),
         )
-        .withColumns({name: F.col("speeds")[place] for place, name in enumerate(("p50_speed", "p85_speed", "p99_speed"))})
+        .selectExpr("*", "speeds[0] AS p50_speed", "speeds[1] AS p85_speed", "speeds[2] AS p99_speed")
         .drop("speeds")
     )
 

@@ -71,13 +71,12 @@ def congestion_episodes(passages: DataFrame) -> DataFrame:
 
     After the first aggregation a checkpoint has at most 144 rows a day, however busy it is.
     """
+    checkpoint = Window.partitionBy("monitor_id")
     slow_slots = (
         usable_passages(passages, ["monitor_id", "action_time", "speed"])
         .groupBy("monitor_id", slot_start("action_time", CONGESTION_SLOT_SECONDS).alias("start_time"))
         .agg(F.expr("count(*) AS passage_count"), F.expr("sum(speed) AS speed_sum"))
-        .withColumns(
-            {f"all_{name}": F.sum(name).over(Window.partitionBy("monitor_id")) for name in ("passage_count", "speed_sum")}
-        )
+        .withColumns({f"all_{name}": F.sum(name).over(checkpoint) for name in ("passage_count", "speed_sum")})
         .withColumn("usual_speed", F.expr("all_speed_sum div all_passage_count"))
         .where("2 * (speed_sum div passage_count) < usual_speed")
         .withColumn("end_time", shifted("start_time", CONGESTION_SLOT_SECONDS))

@@ -30,7 +30,8 @@ DEVICE_HEALTH = f"""
         FROM registered LEFT JOIN reporting USING (monitor_id, camera_id)
     ),
     devices AS (
-        SELECT monitor_id, camera_id, listagg(silent_id, '{CAMERA_SEPARATOR}') WITHIN GROUP (ORDER BY silent_id) AS faults
+        SELECT monitor_id, camera_id,
+               listagg(silent_id, '{CAMERA_SEPARATOR}') WITHIN GROUP (ORDER BY silent_id) AS faults
         FROM states
         GROUP BY GROUPING SETS ((monitor_id), (camera_id))
     )

@@ -60,12 +60,14 @@ def task_passages(passages: DataFrame, tasks: DataFrame, areas: DataFrame, task_
     return in_range.join(named, "area_id", "left_semi").select(*passages.columns)
 
 
+def _month_no(day: str) -> Column:
+    return F.expr(f"year({day}) * 12 + month({day})")
+
+
 def _within_ranges(requests: DataFrame, counts: DataFrame, *keys: str) -> DataFrame:
     """Pair each request with the daily counts in its range, by an equi-join on the months it spans."""
-    months = requests.withColumn(
-        "month", F.expr("explode(sequence(year(start_date) * 12 + month(start_date), year(end_date) * 12 + month(end_date)))")
-    )
-    by_month = counts.withColumn("month", F.expr("year(date) * 12 + month(date)"))
+    months = requests.withColumn("month", F.explode(F.sequence(_month_no("start_date"), _month_no("end_date"))))
+    by_month = counts.withColumn("month", _month_no("date"))
     return months.join(by_month, ["month", *keys]).where("date BETWEEN start_date AND end_date")
 
 

@@ -41,7 +41,8 @@ def _located_input(text: str) -> tuple[str, str]:
 def _add_input_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("inputs")
     group.add_argument("--data", metavar="FOLDER", help="folder with an <input>.parquet for each input")
-    for option, place in (("--path", "a Parquet path"), ("--table", "a catalog table"), ("--jdbc-table", "the database")):
+    places = {"--path": "a Parquet path", "--table": "a catalog table", "--jdbc-table": "a table of the database"}
+    for option, place in places.items():
         group.add_argument(
             option,
             type=_located_input,
@@ -97,7 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in LIVE_JOBS.items():
         follow = _add_job(live, name, job)
         follow.set_defaults(command=_follow)
-        follow.add_argument("--output", required=True, metavar="FOLDER", help="folder for the tables and the checkpoint")
+        follow.add_argument("--output", required=True, metavar="FOLDER", help="folder for tables and checkpoint")
         feeds = follow.add_mutually_exclusive_group(required=True)
         feeds.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read messages from Kafka")
         feeds.add_argument("--inbox", metavar="FOLDER", help="read Parquet files of messages as they appear")

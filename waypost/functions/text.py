@@ -23,4 +23,5 @@ def joined_track(*order: str) -> Column:
 
 def point_track() -> Column:
     """The piece of track that one point stands for: its ``monitor_id``, ``copies`` times."""
-    return F.expr(f"IF(copies = 1, monitor_id, monitor_id || repeat('{TRACK_SEPARATOR}' || monitor_id, int(copies) - 1))")
+    further_copies = f"repeat('{TRACK_SEPARATOR}' || monitor_id, int(copies) - 1)"
+    return F.expr(f"IF(copies = 1, monitor_id, monitor_id || {further_copies})")

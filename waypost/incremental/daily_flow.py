@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from waypost.analyses.passages import usable_passages
 from waypost.functions.clock import utc_day
 from waypost.functions.speeds import BAND_COLUMNS, band_counts
-from waypost.operators.joins import on_days_of
 from waypost.sources.folders import Folder
 from waypost.sources.tables import DailyTable
 from waypost.sources.workspace import materialize
@@ -32,7 +31,7 @@ class DailyFlow:
             .agg(F.expr("count(*) AS passage_count"), *band_counts())
         )
         merged = (
-            on_days_of(self.table.read(), added, "pass_day")
+            self.table.read(days_of=added)
             .unionByName(added.withColumn("load", F.lit(load)), allowMissingColumns=True)
             .groupBy("pass_day", "monitor_id")
             .agg(

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from waypost.analyses.feed import QUARANTINE_SCHEMA, good_lines, parse_lines, rejected_lines, split_lines
 from waypost.functions.fields import valid_date
-from waypost.operators.joins import absent_from, on_days_of
+from waypost.operators.joins import absent_from
 from waypost.sources.folders import Folder
 from waypost.sources.inputs import PASSAGE_COLUMNS, TEXT_PASSAGE_SCHEMA
-from waypost.sources.tables import AppendTable
+from waypost.sources.tables import AppendTable, DailyAppendTable
 from waypost.sources.workspace import materialize
 
 
@@ -22,7 +22,7 @@ class PassageHistory:
 
     def __init__(self, folder: Folder):
         schema = f"{TEXT_PASSAGE_SCHEMA}, origin string, filed_on date"
-        self.passages = AppendTable(folder / "passage_history", schema, ["filed_on"])
+        self.passages = DailyAppendTable(folder / "passage_history", schema, "filed_on")
         self.quarantine = AppendTable(folder / "passage_history_quarantine", QUARANTINE_SCHEMA)
 
     def start_from(self, passages: DataFrame) -> None:
@@ -36,7 +36,7 @@ class PassageHistory:
         """
         lines = materialize(parse_lines(messages).select(*messages.columns, "reason"))
         offered = materialize(_filed(split_lines(good_lines(lines).select("line").distinct()), "feed"))
-        held = on_days_of(self.passages.read(), offered, "filed_on")
+        held = self.passages.read(days_of=offered)
         self.passages.append(absent_from(offered, held, PASSAGE_COLUMNS).hint("rebalance", "filed_on"))
         self.quarantine.append(rejected_lines(lines).join(self.quarantine.read(), "message_id", "left_anti"))
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from waypost.analyses.tracks import POINT_KEY, track_points
 from waypost.functions.clock import DAY, slot_start, utc_day
 from waypost.functions.text import TRACK_SEPARATOR, joined_track
-from waypost.operators.joins import on_days_of
 from waypost.operators.sequences import SLICE_SECONDS
 from waypost.operators.skew import hot_keys, split_by_heat
 from waypost.sources.folders import Folder
@@ -39,7 +38,7 @@ class StoredTracks:
         if self.table.holds(load):
             return
         added = track_points(passages, sliced=False).withColumn("load", F.lit(load))
-        touched = on_days_of(self.table.read(), added.withColumn("pass_day", utc_day("action_time")), "pass_day")
+        touched = self.table.read(days_of=added.withColumn("pass_day", utc_day("action_time")))
         held = touched.select("car", F.inline("points"))
         hot = hot_keys(passages.select("car").unionByName(held.select("car")), "car")
         self.table.replace_days(split_by_heat(held.unionByName(added), "car", hot, _pieces), load)

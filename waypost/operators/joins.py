@@ -41,15 +41,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def on_days_of(stored: DataFrame, load: DataFrame, day: str) -> DataFrame:
-    """Limit a table partitioned by ``day`` to the days in ``load``, so that no other day is read."""
-    if not stored.inputFiles():
-        return stored
-    days = load.selectExpr(f"unix_date({day})").dropna().distinct().collect()
-    listed = ", ".join(f"date_from_unix_date({number})" for (number,) in days)
-    return stored.where(f"{day} IN ({listed})" if days else "false")
-
-
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` that no row of the much larger ``stored`` equals in ``keys``; null equals null.
 

@@ -44,18 +44,19 @@ def proportional_sample(
     stratum: str,
     size: int,
     seed: int,
+    bucket_by: Sequence[str],
     buckets: int = BUCKETS_PER_STRATUM,
 ) -> DataFrame:
     """Draw each stratum's quota of rows without replacement. Equal rows are drawn separately.
 
-    A stratum's rows are thought of as lined up by a hash bucket and then by their values. One scan
-    counts the buckets, which turns the drawn places into buckets and offsets. A second scan keeps
-    only those buckets. The table is neither shuffled nor sorted, and the sample does not depend on
-    how it is ordered or split.
+    A stratum's rows are thought of as lined up by a hash bucket of the ``bucket_by`` columns, which
+    should tell most rows apart, and then by their values. One scan counts the buckets, which turns the
+    drawn places into buckets and offsets. A second scan keeps only those buckets. The table is neither
+    shuffled nor sorted, and the sample does not depend on how it is ordered or split.
     """
     strata = [*pool, stratum]
     bucket = [*strata, "_bucket"]
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*rows.columns), buckets))
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*bucket_by), buckets))
     layout = (
         bucketed.groupBy(*bucket)
         .count()

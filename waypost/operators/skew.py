@@ -23,10 +23,10 @@ def hot_keys(rows: DataFrame, key: str) -> list[str]:
     min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     parts = PARTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(SAMPLED_ROWS_PER_HOT_KEY / min_rows, 1.0)
-    counts = rows.where(f"{key} <> ''").select(key).sample(fraction, seed=0).groupBy(key).count()
-    large = counts.where(F.col("count") >= min_rows * fraction)
-    hot = large.where(F.col("count") * parts > counts.agg(F.sum("count")).scalar())
-    return sorted(row[key] for row in hot.collect())
+    sample = rows.where(f"{key} <> ''").select(key).sample(fraction, seed=0)
+    counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).limit(parts).collect())
+    total = counts.pop(None, 0)
+    return sorted(value for value, count in counts.items() if count >= min_rows * fraction and count * parts > total)
 
 
 def split_by_heat(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.analyses import cameras, health, sql_reports
-from waypost.sources.inputs import Source, read_cameras, read_passages
+from waypost.sources.inputs import Source, read_cameras, read_messages, read_passages
 from waypost.sources.results import ResultTarget, append_result, for_task
 from waypost.sources.workspace import materialize
 
@@ -62,3 +62,8 @@ def camera_read_quality(spark: SparkSession, source: Source) -> DataFrame:
 def camera_speed_bias(spark: SparkSession, source: Source) -> DataFrame:
     """Each camera's median speed against that of its neighbours, to spot miscalibration."""
     return cameras.camera_speed_bias(read_passages(spark, source))
+
+
+def camera_feed_delays(spark: SparkSession, source: Source) -> DataFrame:
+    """How many of each camera's feed lines arrive late or early, to find bad links and wrong clocks."""
+    return cameras.camera_feed_delays(read_messages(spark, source))

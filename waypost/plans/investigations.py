@@ -6,7 +6,9 @@ from waypost.analyses import companions, plates, similarity
 from waypost.sources.inputs import Source, read_passages
 
 
-def cloned_plate_suspects(spark: SparkSession, source: Source, *, max_seconds: int = 20, min_jumps: int = 3) -> DataFrame:
+def cloned_plate_suspects(
+    spark: SparkSession, source: Source, *, max_seconds: int = 20, min_jumps: int = 3
+) -> DataFrame:
     """Plates that repeatedly show up in different areas sooner than one vehicle could travel."""
     return plates.cloned_plate_suspects(read_passages(spark, source), max_seconds, min_jumps)
 

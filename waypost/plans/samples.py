@@ -14,11 +14,19 @@ def hourly_quotas(spark: SparkSession, source: Source, *, size: int = 100) -> Da
 
 
 def hourly_sample(
-    spark: SparkSession, source: Source, *, size: int = 100, seed: int = 42, task_id: int = 1, output: ResultTarget = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    size: int = 100,
+    seed: int = 42,
+    task_id: int = 1,
+    output: ResultTarget = None,
 ) -> DataFrame:
     """Draw passages in proportion to each hour's traffic and append their plates to ``random_extract_car``."""
     sample = materialize(samples.hourly_sample(read_passages(spark, source), size, seed))
-    plates = sample.selectExpr("car AS car_info", "left(action_time, 10) AS date_d", "left(action_time, 13) AS date_hour")
+    plates = sample.selectExpr(
+        "car AS car_info", "left(action_time, 10) AS date_d", "left(action_time, 13) AS date_hour"
+    )
     append_result(for_task(plates, task_id), "random_extract_car", output)
     return sample
 

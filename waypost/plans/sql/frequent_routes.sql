@@ -1,5 +1,6 @@
 WITH onward AS (
-    SELECT car, list(monitor_id) OVER (PARTITION BY car ORDER BY visit_no ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING) AS ids
+    SELECT car,
+           list(monitor_id) OVER (PARTITION BY car ORDER BY visit_no ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING) AS ids
     FROM visits
 ),
 routes AS (

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, date_diff('second', lag(action_time) OVER (PARTITION BY car, monitor_id ORDER BY place), action_time) AS gap
+    SELECT *,
+           date_diff('second', lag(action_time) OVER (PARTITION BY car, monitor_id ORDER BY place), action_time) AS gap
     FROM tracked
 )
 SELECT car, monitor_id, min(action_time) AS first_time, max(action_time) AS last_time, count(*) AS read_count,

@@ -21,6 +21,11 @@ def vehicle_tracks(
     return append_result(labelled, "car_track", output).drop("date")
 
 
+def daily_vehicle_tracks(spark: SparkSession, source: Source) -> DataFrame:
+    """Each vehicle's track day by day, whose rows stay small however long the history grows."""
+    return tracks.daily_tracks(read_passages(spark, source))
+
+
 def repeat_read_removal(spark: SparkSession, source: Source, *, max_seconds: int = 5) -> DataFrame:
     """One row per real crossing, with repeated rows and second camera reads folded in."""
     return tracks.crossings(read_passages(spark, source), max_seconds)

@@ -6,7 +6,9 @@ from waypost.analyses import overlap, vehicles
 from waypost.sources.inputs import Source, read_passages
 
 
-def common_vehicles_by_area(spark: SparkSession, source: Source, *, area_a: str = "01", area_b: str = "02") -> DataFrame:
+def common_vehicles_by_area(
+    spark: SparkSession, source: Source, *, area_a: str = "01", area_b: str = "02"
+) -> DataFrame:
     """The vehicles seen in both of two areas."""
     return overlap.common_vehicles(read_passages(spark, source), area_a, area_b)
 

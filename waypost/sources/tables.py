@@ -8,6 +8,7 @@ renames and one writer per table.
 
 from collections.abc import Sequence
 from itertools import takewhile
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,25 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in schema))
 
 
+class _Version(NamedTuple):
+    number: int
+    kind: str
+    label: str
+
+    @property
+    def name(self) -> str:
+        return f"version={self.number:010d}.{self.kind}.{self.label}"
+
+
+def _versions(folder: Folder) -> list[_Version]:
+    parts = (name.removeprefix("version=").split(".") for name in folder.names("version=") if name.count(".") == 2)
+    return [_Version(int(number), kind, label) for number, kind, label in parts]
+
+
 def current_content(folder: Folder) -> Folder:
     """The plain Parquet folder with a snapshot table's content. Any other folder is returned as it is."""
-    versions = folder.names("version=")
-    return folder / versions[-1] if versions and ".full." in versions[-1] else folder
+    versions = _versions(folder)
+    return folder / versions[-1].name if versions and versions[-1].kind == "full" else folder
 
 
 def _checked(label: str | None) -> str:
@@ -46,16 +62,24 @@ def _checked(label: str | None) -> str:
     return label
 
 
+def _among_days_of(partitions: list[str], rows: DataFrame | None, day: str) -> list[str]:
+    """Those partitions, named ``<day>=<date>``, whose date occurs in ``rows``; all of them without ``rows``."""
+    if rows is None or not partitions:
+        return partitions
+    wanted = {f"{day}={value}" for (value,) in rows.select(day).distinct().collect()}
+    return [name for name in partitions if name in wanted]
+
+
 class _Table:
     def __init__(self, folder: Folder, schema: str, partition_by: Sequence[str] = ()):
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
 
-    def _publish(self, rows: DataFrame, target: Folder) -> None:
+    def _staged(self, rows: DataFrame) -> Folder:
         staged = self.folder / f"_staging/{uuid4().hex}"
         conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(staged.path)
-        staged.move_to(target)
+        return staged
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         paths = (f"{self.folder.path}/{name}" for name in names)
@@ -74,13 +98,45 @@ class AppendTable(_Table):
         """Add ``rows`` unless ``label`` is there already, and return the rows stored under it."""
         name = f"load={_checked(label)}"
         if not (target := self.folder / name).exists():
-            self._publish(rows, target)
+            self._staged(rows).move_to(target)
         return self._rows([name])
 
     def read(self) -> DataFrame:
         return self._rows([""] if self.folder.exists() else [])
 
 
+class DailyAppendTable(_Table):
+    """Added rows in a plain Parquet dataset partitioned by a day and then by ``load``.
+
+    Reading some days neither scans nor lists the others. In exchange a load appears day by day, and
+    repeating an interrupted one adds the days that it had not reached.
+    """
+
+    def __init__(self, folder: Folder, schema: str, day: str):
+        super().__init__(folder, schema, [day])
+        self.day = day
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add ``rows`` to each day that lacks ``label``, and return the rows that this added."""
+        load = f"load={_checked(label)}"
+        finished = self.folder / f"_finished/{load}"
+        added = []
+        if not finished.exists():
+            staged = self._staged(rows)
+            for day in staged.names(f"{self.day}="):
+                if not (target := self.folder / day / load).exists():
+                    (self.folder / day).create()
+                    (staged / day).move_to(target)
+                    added.append(f"{day}/{load}")
+            (self.folder / "_finished").create()
+            staged.move_to(finished)
+        return self._rows(added)
+
+    def read(self, days_of: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the days that occur in another table."""
+        return self._rows(_among_days_of(self.folder.names(f"{self.day}="), days_of, self.day))
+
+
 class _VersionedTable(_Table):
     """Keeps each write in a folder ``version=<number>.<kind>.<label>``."""
 
@@ -90,18 +146,13 @@ class _VersionedTable(_Table):
 
     def holds(self, label: str) -> bool:
         """Whether the write with this label has been applied."""
-        return any(name.endswith(f".{label}") for name in self._versions())
-
-    def _versions(self) -> list[str]:
-        return self.folder.names("version=")
+        return any(version.label == label for version in _versions(self.folder))
 
     def _add_version(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        label = _checked(label)
-        if self.holds(label):
-            return
-        numbers = (int(name.removeprefix("version=").partition(".")[0]) for name in self._versions())
-        name = f"version={max(numbers, default=0) + 1:010d}.{kind}.{label}"
-        self._publish(rows, self._written.claim(self.folder / name))
+        versions = _versions(self.folder)
+        new = _Version(versions[-1].number + 1 if versions else 1, kind, _checked(label))
+        if all(version.label != new.label for version in versions):
+            self._staged(rows).move_to(self._written.claim(self.folder / new.name))
 
 
 class SnapshotTable(_VersionedTable):
@@ -115,8 +166,8 @@ class SnapshotTable(_VersionedTable):
 
     def read(self, before: str | None = None) -> DataFrame:
         """The content, or what it was before the write labelled ``before``, for a step that is repeated."""
-        versions = list(takewhile(lambda name: name.rpartition(".")[2] != before, self._versions()))
-        return self._rows(versions[-1:])
+        earlier = takewhile(lambda version: version.label != before, _versions(self.folder))
+        return self._rows([version.name for version in earlier][-1:])
 
 
 class DailyTable(_VersionedTable):
@@ -130,13 +181,14 @@ class DailyTable(_VersionedTable):
         """Replace every day that occurs in ``rows``, unless ``label`` was applied."""
         self._add_version(rows.hint("rebalance", self.day), "days", label)
 
-    def read(self) -> DataFrame:
+    def read(self, days_of: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the days that occur in another table."""
         newest = {
-            day: f"{version}/{day}"
-            for version in self._versions()
-            for day in (self.folder / version).names(f"{self.day}=")
+            day: version.name
+            for version in _versions(self.folder)
+            for day in (self.folder / version.name).names(f"{self.day}=")
         }
-        return self._rows(list(newest.values()))
+        return self._rows([f"{newest[day]}/{day}" for day in _among_days_of(list(newest), days_of, self.day)])
 
 
 class KeyedTable(_VersionedTable):
@@ -163,10 +215,11 @@ class KeyedTable(_VersionedTable):
         versions = self._current_versions()
         if len(versions) <= 1:
             return self._rows(versions)
-        newest = (F.max_by(name, "version").alias(name) for name in self.schema.names if name not in self.keys)
-        return self._scan(versions).groupBy(*self.keys).agg(*newest).select(*self.schema.names)
+        values = [name for name in self.schema.names if name not in self.keys]
+        newest = self._scan(versions).groupBy(*self.keys).agg(F.max_by(F.struct(*values), "version").alias("_row"))
+        return newest.select(*self.keys, "_row.*").select(*self.schema.names)
 
     def _current_versions(self) -> list[str]:
-        versions = self._versions()
-        full_copies = [place for place, name in enumerate(versions) if ".full." in name]
-        return versions[max(full_copies, default=0) :]
+        versions = _versions(self.folder)
+        last_full = max((version.number for version in versions if version.kind == "full"), default=0)
+        return [version.name for version in versions if version.number >= last_full]

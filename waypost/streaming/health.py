@@ -41,27 +41,26 @@ class CameraLiveness(FeedJob):
         )
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
-        now = rows.agg(F.max("last_received_at")).scalar()
+        return self.cameras.replace(self._updated(rows), label)
+
+    def result(self) -> DataFrame:
+        stored = self.cameras.read()
+        return self._updated(stored) if stored.isEmpty() else stored
+
+    def _updated(self, changed: DataFrame) -> DataFrame:
+        """All registered cameras after the totals in ``changed``, whose latest time is the feed's clock."""
+        now = changed.agg(F.max("last_received_at")).scalar()
         status = (
             F.when(F.col("line_count") == 0, "never")
             .when(shifted("last_received_at", self.silent_seconds) < now, "silent")
             .otherwise("live")
         )
-        states = (
-            self._unheard()
-            .unionByName(self.cameras.read())
-            .unionByName(rows.where("monitor_id IS NOT NULL"), allowMissingColumns=True)
+        totals = (
+            changed.unionByName(self.cameras.read(), allowMissingColumns=True)
             .groupBy(*CAMERA_KEY)
             .agg(*(F.max(name).alias(name) for name in ("line_count", "last_received_at")))
         )
-        return self.cameras.replace(states.withColumn("status", status), label)
-
-    def result(self) -> DataFrame:
-        stored = self.cameras.read()
-        return self._unheard() if stored.isEmpty() else stored
-
-    def _unheard(self) -> DataFrame:
-        return self.registry.selectExpr("*", "0L AS line_count", "timestamp(NULL) AS last_received_at", "'never' AS status")
+        return self.registry.join(totals, CAMERA_KEY, "left").fillna({"line_count": 0}).withColumn("status", status)
 
 
 class CheckpointSilence(FeedJob):

@@ -2,12 +2,11 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from waypost.analyses.feed import good_lines, parse_lines
+from waypost.analyses.feed import TIMELY_SECONDS, parse_lines
 from waypost.sources.folders import Folder
 from waypost.sources.streams import MESSAGE_SCHEMA
 from waypost.sources.tables import no_rows
@@ -16,18 +15,6 @@ from waypost.sources.workspace import materialize, scratch_scope
 # How far messages may stray from the order of their arrival times, as they do between partitions.
 DISORDER_SETTING = "spark.waypost.feedDisorderSeconds"
 DEFAULT_DISORDER_SECONDS = 5
-# A line is timely if it arrives at most this long before or after its camera time.
-TIMELY_SECONDS = 60
-
-
-def delay_seconds() -> Column:
-    """How long after its camera time a line arrived; negative if the camera's clock is ahead."""
-    return F.expr("(unix_micros(received_at) - unix_micros(action_time)) / 1000000")
-
-
-def timely_lines(lines: DataFrame) -> DataFrame:
-    """The good lines that are timely. Judging a line by its own two times makes batch cuts irrelevant."""
-    return good_lines(lines).where(F.abs(delay_seconds()) <= TIMELY_SECONDS)
 
 
 class FeedJob(ABC):

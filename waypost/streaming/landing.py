@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.analyses.feed import QUARANTINE_SCHEMA, good_lines, rejected_lines
-from waypost.operators.joins import absent_from, on_days_of
+from waypost.operators.joins import absent_from
 from waypost.sources.folders import Folder
 from waypost.sources.inputs import PASSAGE_COLUMNS, TYPED_PASSAGE_SCHEMA, Source, read_messages
-from waypost.sources.tables import AppendTable
-from waypost.sources.workspace import output_folder
+from waypost.sources.tables import AppendTable, DailyAppendTable
+from waypost.sources.workspace import materialize, output_folder
 from waypost.streaming.job import FeedJob
 from waypost.streaming.replay import replay
 
@@ -28,7 +28,7 @@ class PassageLanding(FeedJob):
     def __init__(self, output: Folder):
         super().__init__(output)
         schema = f"message_id bigint, received_at timestamp, {TYPED_PASSAGE_SCHEMA}, speed_text string"
-        self.passages = AppendTable(self.folder / "passages", schema, ["date"])
+        self.passages = DailyAppendTable(self.folder / "passages", schema, "date")
         self.quarantine = AppendTable(self.folder / "quarantine", QUARANTINE_SCHEMA)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
@@ -37,14 +37,14 @@ class PassageLanding(FeedJob):
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
         self.quarantine.append(rejected_lines(rows), label)
-        good = good_lines(rows)
-        first_messages = (
-            absent_from(good, on_days_of(self.passages.read(), good, "date"), _LINE_KEY)
+        first_messages = materialize(
+            good_lines(rows)
             .groupBy(*_LINE_KEY)
             .agg(F.expr("min(struct(received_at, message_id)) AS first"))
             .select("first.*", *_LINE_KEY)
         )
-        return self.passages.append(first_messages.hint("rebalance", "date"), label)
+        new = absent_from(first_messages, self.passages.read(days_of=first_messages), _LINE_KEY)
+        return self.passages.append(new.hint("rebalance", "date"), label)
 
     def result(self) -> DataFrame:
         return self.passages.read().drop("speed_text")

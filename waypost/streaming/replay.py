@@ -10,8 +10,8 @@ from waypost.sources.streams import folder_feed
 from waypost.sources.workspace import scratch_folder, scratch_scope
 from waypost.streaming.job import FeedJob
 
-# A micro-batch holds at most this many messages per core, on average.
-MESSAGES_PER_CORE = 1_000_000
+# A micro-batch holds at most this many messages per shuffle partition, on average.
+MESSAGES_PER_PARTITION = 1_000_000
 # Every state store costs several files per micro-batch, so a small replay gets few of them.
 MESSAGES_PER_STATE_STORE = 25_000
 
@@ -40,9 +40,9 @@ def replay(job: FeedJob, messages: DataFrame, min_batches: int = 3) -> DataFrame
     spark = messages.sparkSession
     arrival = "unix_micros(received_at)"
     first, last, count = messages.selectExpr(f"nvl(min({arrival}), 0)", f"nvl(max({arrival}), 0)", "count(*)").first()
-    cores = spark.sparkContext.defaultParallelism
-    batches = max(min_batches, math.ceil(count / (MESSAGES_PER_CORE * cores)))
-    stores = max(2, min(cores, math.ceil(count / batches / MESSAGES_PER_STATE_STORE)))
+    partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    batches = max(min_batches, math.ceil(count / (MESSAGES_PER_PARTITION * partitions)))
+    stores = max(2, min(partitions, math.ceil(count / batches / MESSAGES_PER_STATE_STORE)))
     stretches = messages.selectExpr("*", f"({arrival} - {first}L) div {(last - first) // batches + 1}L AS stretch")
 
     with scratch_scope():

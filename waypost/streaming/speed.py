@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.analyses.feed import good_lines
+from waypost.analyses.feed import TIMELY_SECONDS, delay_seconds, good_lines
 from waypost.analyses.rolling import SlidingWindow, sliding_speeds
 from waypost.analyses.speed import CONGESTION_SLOT_SECONDS, usual_hourly_speeds
 from waypost.functions.clock import utc_hour
@@ -15,7 +15,7 @@ from waypost.sources.folders import Folder
 from waypost.sources.inputs import Source, read_messages, read_passages
 from waypost.sources.tables import AppendTable, SnapshotTable
 from waypost.sources.workspace import output_folder
-from waypost.streaming.job import TIMELY_SECONDS, SettlingJob, delay_seconds
+from waypost.streaming.job import SettlingJob
 from waypost.streaming.replay import replay
 
 
@@ -37,7 +37,8 @@ class _RollingSpeed(SettlingJob):
             "monitor_id string, window_start timestamp, window_end timestamp, passage_count bigint, avg_speed bigint",
         )
         self.recent_panes = SnapshotTable(
-            self.folder / "recent_panes", "monitor_id string, pane_start timestamp, passage_count bigint, speed_sum bigint"
+            self.folder / "recent_panes",
+            "monitor_id string, pane_start timestamp, passage_count bigint, speed_sum bigint",
         )
 
     @abstractmethod
@@ -157,7 +158,7 @@ class SlowdownAlerts(SettlingJob):
 
     def _slow(self, groups: DataFrame) -> DataFrame:
         return (
-            groups.withColumns({"window_start": F.col("window.start"), "avg_speed": F.expr("speed_sum div passage_count")})
+            groups.selectExpr("*", "window.start AS window_start", "speed_sum div passage_count AS avg_speed")
             .withColumn("hour_of_day", utc_hour("window_start"))
             .join(self.usual_speeds, ["monitor_id", "hour_of_day"])
             .where("2 * avg_speed < usual_speed")

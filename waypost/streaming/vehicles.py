@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.analyses.feed import good_lines
+from waypost.analyses.feed import good_lines, timely_lines
 from waypost.analyses.routes import LINK_KEY, with_rates
 from waypost.analyses.tracks import POINT_KEY, TRIP_PAUSE_SECONDS, track_steps, trip_spans, trip_totals
 from waypost.functions.clock import MINUTE, seconds_between, slot, slots_around
@@ -12,7 +12,7 @@ from waypost.sources.folders import Folder
 from waypost.sources.inputs import Source, read_messages
 from waypost.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from waypost.sources.workspace import materialize, output_folder
-from waypost.streaming.job import FeedJob, SettlingJob, timely_lines
+from waypost.streaming.job import FeedJob, SettlingJob
 from waypost.streaming.replay import replay
 
 _TRACEABLE = "car IS NOT NULL AND monitor_id IS NOT NULL"
@@ -92,7 +92,8 @@ class CheckpointTransitions(_TrackJob):
     def __init__(self, output: Folder):
         super().__init__(output)
         self.transitions = SnapshotTable(
-            self.folder / "transitions", "from_monitor_id string, to_monitor_id string, transition_count bigint, rate double"
+            self.folder / "transitions",
+            "from_monitor_id string, to_monitor_id string, transition_count bigint, rate double",
         )
         self.last_points = KeyedTable(
             self.folder / "last_points", "car string, action_time timestamp, monitor_id string", keys=["car"]
@@ -132,7 +133,9 @@ class CommonVehicles(FeedJob):
         self.area_a = area_a
         self.area_b = area_b
         self.max_seconds = max_minutes * MINUTE
-        self.matches = AppendTable(self.folder / "matches", "car string, time_a timestamp, time_b timestamp, gap_seconds bigint")
+        self.matches = AppendTable(
+            self.folder / "matches", "car string, time_a timestamp, time_b timestamp, gap_seconds bigint"
+        )
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         reach = f"INTERVAL {self.max_seconds} SECONDS"
