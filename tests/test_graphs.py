@@ -34,7 +34,7 @@ def as_if_large(configure, monkeypatch):
     """Make small graphs take the plans of large ones: several partitions and no broadcast."""
     configure(BROADCAST_LIMIT_SETTING, "0")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(graphs, "EDGES_PER_PARTITION", 4)
+    monkeypatch.setattr(graphs, "ROWS_PER_PARTITION", 4)
 
 
 def test_page_rank_with_dead_ends_and_lone_nodes(spark, as_if_large):

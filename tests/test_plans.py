@@ -9,7 +9,7 @@ from waypost.analyses import flow, overlap, routes, speed, tracks
 from waypost.analyses.passages import between_dates, usable_passages
 from waypost.operators.skew import MIN_HOT_ROWS_SETTING
 from waypost.plans.loads import passages_typed_load
-from waypost.sources.inputs import read_passages
+from waypost.sources.inputs import Inputs, read_passages
 
 
 @pytest.fixture
@@ -56,5 +56,12 @@ def test_ordinary_plates_take_one_shuffle(passages, plan_of, configure):
         assert plan_of(result).count("Exchange") == 1
 
 
+def test_a_table_bucketed_by_plate_needs_no_shuffle(spark, passages, plan_of, configure, tmp_path):
+    configure(MIN_HOT_ROWS_SETTING, "1000000")
+    passages.write.bucketBy(4, "car").saveAsTable("bucketed_passages", path=str(tmp_path / "bucketed"))
+    bucketed = read_passages(spark, Inputs(catalog_tables={"passages": "bucketed_passages"}))
+    assert "Exchange" not in plan_of(tracks.vehicle_trips(bucketed))
+
+
 def test_a_hot_plate_is_spread_over_slices(passages, plan_of):
     assert re.search(r"hashpartitioning\(car#\d+, _slice#", plan_of(routes.checkpoint_transitions(passages)))

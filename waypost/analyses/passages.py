@@ -25,7 +25,8 @@ def usable_passages(passages: DataFrame, required: Sequence[str], optional: Sequ
         if name in text:
             passages = passages.where(f"{name} <> ''")
     to_parse = [name for name in names if name in text and name in FIELD_PARSERS]
-    columns = [text_or_null(name) if name in text else name for name in names if name not in to_parse]
+    may_be_empty = text.difference(required)
+    columns = [text_or_null(name) if name in may_be_empty else name for name in names if name not in to_parse]
     if to_parse:
         columns.append(evaluated_once(*(FIELD_PARSERS[name](F.col(name)).alias(name) for name in to_parse)))
     return passages.select(*columns).dropna(subset=list(required)).select(*names)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from waypost.analyses.passages import usable_passages
 from waypost.functions.clock import MINUTE, slot_start
-from waypost.operators.joins import spread
 from waypost.operators.sequences import merge_spans
 from waypost.sources.workspace import materialize
 
@@ -70,8 +69,7 @@ def _steps(panes: DataFrame, window: SlidingWindow) -> DataFrame:
     )
     so_far = _in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        spread(changes, "monitor_id", "slice")
-        .select(
+        changes.select(
             "monitor_id",
             "slice",
             "first_end",

@@ -26,7 +26,7 @@ def band_count(threshold: float) -> int:
 
 def _band_keys(itineraries: DataFrame, bands: int) -> DataFrame:
     """One ``key`` per itinerary and band. Two agree on it with a chance of their similarity to the fifth power."""
-    minima = ", ".join(f"min(xxhash64(stop, band * {HASHES_PER_BAND} + {row}))" for row in range(HASHES_PER_BAND))
+    minima = ", ".join(f"min(xxhash64(stop ^ (band * {HASHES_PER_BAND} + {row})))" for row in range(HASHES_PER_BAND))
     return (
         spread(itineraries, "id")
         .selectExpr("id", "size(stops) AS size", "explode(stops) AS stop")

@@ -39,4 +39,6 @@ _MEMBERS = [
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _MEMBERS if inspect.isfunction(job)}
 
 # The streaming jobs themselves, to be started on a live feed.
-LIVE_JOBS: dict[str, type[FeedJob]] = {job.name: job for job in _MEMBERS if inspect.isclass(job)}
+LIVE_JOBS: dict[str, type[FeedJob]] = {
+    job.name: job for job in _MEMBERS if inspect.isclass(job) and issubclass(job, FeedJob)
+}

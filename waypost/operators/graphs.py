@@ -12,12 +12,12 @@ from waypost.sources.workspace import materialize
 
 # Steps that are chained into one Spark job before the state is written and checked.
 STEPS_PER_PASS = 8
-EDGES_PER_PARTITION = 250_000
+ROWS_PER_PARTITION = 250_000
 
 
-def _partitions_for(edge_count: int) -> int:
+def _partitions_for(rows: int) -> int:
     """Steps over a small graph cost mostly scheduling, so the number of tasks follows the graph's size."""
-    return edge_count // EDGES_PER_PARTITION + 1
+    return rows // ROWS_PER_PARTITION + 1
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4) -> DataFrame:
@@ -45,7 +45,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4)
     state = nodes.selectExpr("node", "1D AS rank")
     partitions = _partitions_for(edges.count())
     while True:
-        state = state.repartition(partitions, "node")
+        state = spread(state, "node", at_most=partitions)
         for _ in range(STEPS_PER_PASS):
             state = state.join(links, "node").groupBy("target").agg(received, before)
             state = state.withColumnRenamed("target", "node")
@@ -76,8 +76,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     state = edges.selectExpr(
         "source", "target", "cost", "1L AS hops", "slice(array(source), 1, 0) AS via", "true AS improved"
     )
+    partitions = _partitions_for(edges.count() ** 2)
     while not state.where("improved").isEmpty():
-        state = spread(state, "source")
+        state = spread(state, "source", at_most=partitions)
         for _ in range(STEPS_PER_PASS):
             extended = state.join(links, "target").where("next = target OR improved AND next <> source")
             state = extended.groupBy("source", "next").agg(best).selectExpr("source", "next AS target", "best.*")

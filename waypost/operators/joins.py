@@ -32,13 +32,14 @@ def broadcast_first(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(first) if count <= BROADCAST_KEY_ROWS else first
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` into the full number of partitions.
+def spread(rows: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame:
+    """Partition by ``keys`` into the session's full number of partitions, or ``at_most`` that many.
 
     This is for steps whose work is far larger than their input. Adaptive execution looks only at
     the input and would merge their partitions into a few long tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(partitions, at_most or partitions), *keys)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -25,8 +25,15 @@ STREAM_SETTINGS = {
 def build_session(
     name: str = "waypost", settings: Mapping[str, str] | None = None, hive: bool = False
 ) -> SparkSession:
-    """Start or join a session. The master and resources are left to ``spark-submit``."""
+    """Start or join a session. The master and resources are left to ``spark-submit``.
+
+    On a single machine, the number of shuffle partitions defaults to the number of cores.
+    """
     builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     if hive:
         builder = builder.enableHiveSupport()
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark

@@ -10,7 +10,7 @@ from waypost.analyses.feed import TIMELY_SECONDS, delay_seconds, good_lines
 from waypost.analyses.rolling import SlidingWindow, sliding_speeds
 from waypost.analyses.speed import CONGESTION_SLOT_SECONDS, usual_hourly_speeds
 from waypost.functions.clock import utc_hour
-from waypost.operators.joins import broadcast_if_small
+from waypost.operators.joins import broadcast_if_small, spread
 from waypost.sources.folders import Folder
 from waypost.sources.inputs import Source, read_messages, read_passages
 from waypost.sources.tables import AppendTable, SnapshotTable
@@ -18,6 +18,9 @@ from waypost.sources.workspace import output_folder
 from waypost.streaming.job import SettlingJob
 from waypost.streaming.replay import replay
 
+# A pane can become a hundred or more windows, so a task takes only few of them.
+PANES_PER_TASK = 4000
+
 
 def _speed_totals() -> list[Column]:
     return [F.expr("count(*) AS passage_count"), F.expr("sum(speed) AS speed_sum")]
@@ -54,28 +57,31 @@ class _RollingSpeed(SettlingJob):
         )
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
-        panes, stored_until, complete_until = self._with_recent(rows, label)
-        complete = self._windows_after(panes, stored_until).where(f"unix_seconds(window_end) <= {complete_until}")
-        stored = self.windows.append(complete, label)
+        panes = self._with_recent(rows, label)
+        windows, complete_until = self._unstored_windows(panes)
+        stored = self.windows.append(windows.where(f"unix_seconds(window_end) <= {complete_until}"), label)
         still_needed = panes.where(f"unix_seconds(pane_start) + {self.window.length} >= {complete_until}")
         self.recent_panes.replace(still_needed, label)
         return stored
 
     def result(self) -> DataFrame:
-        panes, stored_until, _ = self._with_recent(self.unsettled())
-        return self.windows.read().unionByName(self._windows_after(panes, stored_until))
+        open_windows, _ = self._unstored_windows(self._with_recent(self.unsettled()))
+        return self.windows.read().unionByName(open_windows)
 
-    def _with_recent(self, groups: DataFrame, label: str | None = None) -> tuple[DataFrame, int | None, int | None]:
-        """The recent and the new panes, and the epoch seconds at which the former and all of them end."""
+    def _with_recent(self, groups: DataFrame, label: str | None = None) -> DataFrame:
+        """The ``new`` panes, and those of earlier batches that still reach into unstored windows."""
         new = groups.selectExpr("monitor_id", "window.start AS pane_start", "passage_count", "speed_sum", "true AS new")
-        panes = self.recent_panes.read(before=label).withColumn("new", F.lit(False)).unionByName(new)
-        pane_end = f"unix_seconds(pane_start) + {self.window.slide}"
-        recent_end, latest_end = panes.selectExpr(f"max(IF(new, NULL, {pane_end}))", f"max({pane_end})").first()
-        return panes.drop("new"), recent_end, latest_end
-
-    def _windows_after(self, panes: DataFrame, second: int | None) -> DataFrame:
-        windows = sliding_speeds(panes.where("monitor_id IS NOT NULL"), self.window)
-        return windows if second is None else windows.where(f"unix_seconds(window_end) > {second}")
+        return self.recent_panes.read(before=label).withColumn("new", F.lit(False)).unionByName(new)
+
+    def _unstored_windows(self, panes: DataFrame) -> tuple[DataFrame, int | None]:
+        """The windows that end after all earlier batches, and the epoch second at which the last pane ends."""
+        end = f"unix_seconds(pane_start) + {self.window.slide}"
+        count, stored_until, last = panes.selectExpr("count(*)", f"max(IF(new, NULL, {end}))", f"max({end})").first()
+        counted = spread(panes.where("monitor_id IS NOT NULL"), "monitor_id", at_most=count // PANES_PER_TASK + 1)
+        windows = sliding_speeds(counted, self.window)
+        if stored_until is not None:
+            windows = windows.where(f"unix_seconds(window_end) > {stored_until}")
+        return windows, last
 
 
 class RollingSpeedByArrival(_RollingSpeed):
