@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from tests.comparison import duckdb_rows, rows_of
 from tests.faults import crash_after_each_move
-from tests.made_up import frame, passage, table
+from tests.made_up import frame, passage, table, write_inputs
 from waypost.incremental.daily_flow import DailyFlow
 from waypost.incremental.history import PassageHistory
 from waypost.incremental.tracks import StoredTracks
@@ -164,3 +164,16 @@ def test_late_rows_correct_totals_and_tracks_once(spark, folder):
     ]
     assert rows_of(stored_tracks.read("second").drop("last_seen")) == [("A", "0001-->0002-->0001-->0003", 2, 2)]
     assert all(".first/" in file for file in totals.read().inputFiles() if "pass_day=2021-02-02" in file)
+
+
+def test_daily_runs_add_up_and_refuse_overlapping_loads(spark, tmp_path):
+    late = [passage("A", "0001", "2021-02-01 08:00:00")._replace(date=f"2021-02-0{day}") for day in (1, 2, 3)]
+    data = write_inputs(tmp_path / "data", passages=late)
+
+    def count_after(first_day, last_day):
+        days = {"new_from": date(2021, 2, first_day), "new_until": date(2021, 2, last_day)}
+        return loads.daily_flow_upsert(spark, data, **days, output=str(tmp_path)).first().passage_count
+
+    assert [count_after(2, 2), count_after(3, 3), count_after(3, 3)] == [2, 3, 3]
+    with pytest.raises(ValueError, match="overlaps"):
+        count_after(3, 4)

@@ -128,6 +128,13 @@ def test_the_join_forgets_old_sightings(spark, output, run):
     assert rows_of(kept.select("value.car")) == [("B",)]
 
 
+def test_tables_without_their_checkpoint_are_refused(output, run):
+    job = vehicles.VehiclePositions(output)
+    job.positions.folder.create()
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        run(job)
+
+
 def test_kafka_records_become_messages(spark):
     schema = "partition int, offset bigint, timestamp timestamp, value binary"
     records = table(spark, [(0, 5, NOON, "岚A\t1".encode()), (1, 5, NOON, None)], schema)

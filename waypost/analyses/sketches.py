@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from waypost.analyses.passages import usable_passages
@@ -16,10 +16,14 @@ HLL_SIZE_LOG = 14
 THETA_SIZE_LOG = 13
 # A quantile's place is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
-# Partial sketches of one area are merged in this many groups before they meet.
 MERGE_GROUPS = 64
 
 
+def _in_merge_groups(rows: DataFrame, key: str) -> GroupedData:
+    """Group by ``key`` and by a share of the scan's tasks, so that no one task merges all of a key's sketches."""
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy(key, "merge_group")
+
+
 def vehicle_summaries(passages: DataFrame) -> DataFrame:
     """Per checkpoint and date, the exact ``passage_count`` and a HyperLogLog sketch of the ``vehicles``."""
     return (
@@ -69,9 +73,7 @@ def frequent_plates(passages: DataFrame, share: float = 0.001) -> DataFrame:
         raise ValueError(f"The share must lie between 0.0001 and 1: {share}")
     tracked = math.ceil(12 / share)
     return (
-        usable_passages(passages, ["area_id", "car"])
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("area_id", "merge_group")
+        _in_merge_groups(usable_passages(passages, ["area_id", "car"]), "area_id")
         .agg(F.expr("count(*) AS passages"), F.expr(f"approx_top_k_accumulate(car, {tracked}) AS plates"))
         .groupBy("area_id")
         .agg(F.expr("sum(passages) AS area_passages"), F.expr(f"approx_top_k_combine(plates, {tracked}) AS plates"))
@@ -88,9 +90,10 @@ def checkpoint_overlap_estimates(passages: DataFrame) -> DataFrame:
     paired. Each cell of the matrix then intersects two sketches, looked up by their number.
     """
     sketches = (
-        usable_passages(passages, ["monitor_id", "car"])
-        .groupBy("monitor_id")
+        _in_merge_groups(usable_passages(passages, ["monitor_id", "car"]), "monitor_id")
         .agg(F.theta_sketch_agg("car", THETA_SIZE_LOG).alias("vehicles"))
+        .groupBy("monitor_id")
+        .agg(F.theta_union_agg("vehicles", THETA_SIZE_LOG).alias("vehicles"))
     )
     indexed = numbered(sketches, ["monitor_id"], "number")
     cells = (

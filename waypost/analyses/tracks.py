@@ -34,7 +34,10 @@ def track_points(passages: DataFrame, sliced: bool, extra: Sequence[str] = ()) -
 def along_tracks(
     passages: DataFrame, build: Callable[[DataFrame, bool], DataFrame], extra: Sequence[str] = ()
 ) -> DataFrame:
-    """Apply ``build(points, sliced)`` to the track points of all plates, slicing only the hot ones."""
+    """Apply ``build(points, sliced)`` to the track points of all plates, slicing only the hot ones.
+
+    Finding the hot plates reads the ``car`` column right away. The rest is lazy.
+    """
 
     def from_passages(rows: DataFrame, hot: bool) -> DataFrame:
         return build(track_points(rows, hot, extra), hot)

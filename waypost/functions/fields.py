@@ -24,8 +24,8 @@ def valid_date(text: Column) -> Column:
 
 def valid_time(text: Column) -> Column:
     """A real time written exactly ``yyyy-MM-dd HH:mm:ss``, read as UTC in any session zone."""
-    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.when(_spelled(text, _TIME_PATTERN), F.timestamp_seconds(since_epoch.cast("bigint")))
+    since_epoch = F.unix_timestamp(text.try_cast("timestamp_ntz"))
+    return F.when(_spelled(text, _TIME_PATTERN), F.timestamp_seconds(since_epoch))
 
 
 def valid_speed(text: Column) -> Column:

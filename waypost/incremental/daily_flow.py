@@ -23,7 +23,7 @@ class DailyFlow:
 
     def apply(self, passages: DataFrame, load: str) -> None:
         """Add the passages of the named load, rewriting only the days on which they passed."""
-        if self.table.holds(load):
+        if load in self.table.labels():
             return
         added = materialize(
             usable_passages(passages, ["monitor_id", "action_time"], ["speed"])

@@ -35,7 +35,7 @@ class StoredTracks:
 
     def apply(self, passages: DataFrame, load: str) -> None:
         """Sort the passages of the named load into the pieces that they belong to."""
-        if self.table.holds(load):
+        if load in self.table.labels():
             return
         added = track_points(passages, sliced=False).withColumn("load", F.lit(load))
         touched = self.table.read(days_of=added.withColumn("pass_day", utc_day("action_time")))

@@ -1,12 +1,13 @@
 """Jobs that validate raw inputs and keep stored tables up to date."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.analyses import feed, health
-from waypost.analyses.passages import between_dates, validated_passages
+from waypost.analyses.passages import validated_passages
 from waypost.incremental.daily_flow import DailyFlow
+from waypost.incremental.filing import apply_filed_between
 from waypost.incremental.history import PassageHistory
 from waypost.incremental.tracks import StoredTracks
 from waypost.sources.inputs import TYPED_PASSAGE_SCHEMA, Source, read_cameras, read_messages, read_passages
@@ -58,25 +59,33 @@ def passage_history_merge(spark: SparkSession, source: Source, *, output: str |
     return history.read()
 
 
-def _apply_both_loads(table: DailyFlow | StoredTracks, passages: DataFrame, new_from: date) -> str:
-    """Apply the rows filed before a day and then those filed from it on. Return the name of the second load."""
-    new_load = f"from-{new_from}"
-    table.apply(between_dates(passages, date.min, new_from - timedelta(days=1)), f"before-{new_from}")
-    table.apply(between_dates(passages, new_from, date.max), new_load)
-    return new_load
-
-
 def daily_flow_upsert(
-    spark: SparkSession, source: Source, *, new_from: date = NEW_LOAD_FROM, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    new_from: date = NEW_LOAD_FROM,
+    new_until: date = date.max,
+    output: str | None = None,
 ) -> DataFrame:
-    """Upsert a new load into the ``daily_flow`` totals, correcting earlier days for late rows."""
+    """Upsert a new load into the ``daily_flow`` totals, correcting earlier days for late rows.
+
+    The load is the rows filed in the given range. To load day after day, give both ends.
+    """
     totals = DailyFlow(output_folder(spark, output))
-    return totals.outcomes(_apply_both_loads(totals, read_passages(spark, source), new_from))
+    return totals.outcomes(apply_filed_between(totals, read_passages(spark, source), new_from, new_until))
 
 
 def vehicle_tracks_update(
-    spark: SparkSession, source: Source, *, new_from: date = NEW_LOAD_FROM, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    new_from: date = NEW_LOAD_FROM,
+    new_until: date = date.max,
+    output: str | None = None,
 ) -> DataFrame:
-    """Extend the stored ``vehicle_tracks`` with a new load, placing late passages where they belong."""
+    """Extend the stored ``vehicle_tracks`` with a new load, placing late passages where they belong.
+
+    The load is the rows filed in the given range. To load day after day, give both ends.
+    """
     tracks = StoredTracks(output_folder(spark, output))
-    return tracks.read(_apply_both_loads(tracks, read_passages(spark, source), new_from))
+    return tracks.read(apply_filed_between(tracks, read_passages(spark, source), new_from, new_until))

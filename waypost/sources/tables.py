@@ -1,12 +1,13 @@
 """Parquet tables that a failed or repeated write cannot damage.
 
 Every write goes to a staging folder and is then renamed into place under a label, such as a load's
-name or a micro-batch's number. Readers see all of a write or none of it, and a label that the table
+name or a micro-batch's number. Readers never see half-written data, and a label that the table
 already holds is skipped. Like Spark's own stream checkpoints, this needs a file system with atomic
 renames and one writer per table.
 """
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
@@ -51,12 +52,15 @@ def _versions(folder: Folder) -> list[_Version]:
 def current_content(folder: Folder) -> Folder:
     """The plain Parquet folder with a snapshot table's content. Any other folder is returned as it is."""
     versions = _versions(folder)
-    return folder / versions[-1].name if versions and versions[-1].kind == "full" else folder
+    if versions and versions[-1].kind != "full":
+        raise ValueError(f"{folder.path} holds changes that only its table class can merge")
+    return folder / versions[-1].name if versions else folder
 
 
 def _checked(label: str | None) -> str:
+    """A label that is safe in a folder's name. Without one, the write is named after this moment."""
     if label is None:
-        return uuid4().hex
+        return f"run-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
     if not label.replace("-", "").replace("_", "").isalnum():
         raise ValueError(f"A label may hold only letters, digits, '-' and '_': {label!r}")
     return label
@@ -144,9 +148,9 @@ class _VersionedTable(_Table):
         super().__init__(folder, schema, partition_by)
         self._written = OwnFolders()
 
-    def holds(self, label: str) -> bool:
-        """Whether the write with this label has been applied."""
-        return any(version.label == label for version in _versions(self.folder))
+    def labels(self) -> list[str]:
+        """The labels of the writes that have been applied, oldest first."""
+        return [version.label for version in _versions(self.folder)]
 
     def _add_version(self, rows: DataFrame, kind: str, label: str | None) -> None:
         versions = _versions(self.folder)

@@ -53,6 +53,8 @@ class FeedJob(ABC):
 
         With ``echo``, the first rows of what each micro-batch stored are printed.
         """
+        if self.folder.names("") and not self.checkpoint.exists():
+            raise FileExistsError(f"{self.folder.path} has tables but no checkpoint, so new batches would be skipped")
 
         def store_batch(batch: DataFrame, number: int) -> None:
             with scratch_scope():
