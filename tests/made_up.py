@@ -201,9 +201,9 @@ def _tasks() -> list[tuple]:
     return list(enumerate(texts, 1))
 
 
-def awkward_inputs() -> dict[str, list[tuple]]:
-    """A small city's tables, the same on every call."""
-    chance = random.Random(7)
+def awkward_inputs(seed: int = 7) -> dict[str, list[tuple]]:
+    """A small city's tables, the same for the same seed."""
+    chance = random.Random(seed)
     live = _traffic(chance, datetime(2021, 2, 12, 20), 30, 130)
     cameras = [(checkpoint, f"{checkpoint[-1]}001{camera}") for checkpoint in list(RING)[:-1] for camera in range(2)]
     cameras += [("0003", "30012"), ("0002", "2001"), ("0002", "10011"), ("0009", "90010"), ("0009", "90011")]

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from waypost.analyses import flow, overlap, routes, speed, tracks
+from waypost.analyses import cameras, flow, overlap, routes, speed, tracks
 from waypost.analyses.passages import between_dates, usable_passages
 from waypost.operators.skew import MIN_HOT_ROWS_SETTING
 from waypost.plans.loads import passages_typed_load
@@ -50,6 +50,13 @@ def test_top_checkpoints_are_broadcast_and_cut_before_the_shuffle(passages, plan
     assert "BroadcastHashJoin" in plan and re.search("WindowGroupLimit .* Partial", plan)
 
 
+@pytest.mark.parametrize(("analysis", "scans"), [(cameras.camera_speed_bias, 1), (routes.frequent_routes, 2)])
+def test_branches_share_their_scans(passages, plan_of, analysis, scans):
+    result = analysis(passages)
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan") == scans
+
+
 def test_ordinary_plates_take_one_shuffle(passages, plan_of, configure):
     configure(MIN_HOT_ROWS_SETTING, "1000000")
     for result in (tracks.vehicle_trips(passages), routes.trails(passages, 6)):

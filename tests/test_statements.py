@@ -1,45 +1,64 @@
 """Every job against the SQL statement beside it, and every job on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from tests.comparison import assert_same_table, duckdb_table
 from waypost.catalog import JOBS
+from waypost.sources.workspace import scratch_scope
 from waypost.statements import statement_for
 
 STATED = [name for name, job in JOBS.items() if statement_for(job)]
-DAILY_REPORTS = [
-    "checkpoint_health_report",
-    "checkpoint_flow_ranking",
-    "busiest_checkpoint_passages",
-    "fastest_passages",
-    "common_vehicles_by_area",
-    "vehicle_tracks",
-    "checkpoint_transitions",
-    "top_roads_per_area",
-]
 
 
-def check(spark, name, folder):
-    result = JOBS[name](spark, folder)
-    expected = duckdb_table(folder, statement_for(JOBS[name]))
-    assert_same_table(result.toArrow(), expected)
-    return expected
+@pytest.fixture(scope="module")
+def start_job(spark):
+    """Start a job on a folder, once. Jobs on tiny tables mostly plan, so several run side by side."""
+
+    def run(name, folder):
+        with scratch_scope():
+            return JOBS[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    yield cache(lambda name, folder: pool.submit(run, name, folder))
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result_of(request, start_job):
+    """A job's result, with the jobs of the same test's other cases started ahead."""
+
+    def result(name, folder):
+        for case in request.session.items:
+            if case.originalname == request.node.originalname:
+                start_job(case.callspec.params["name"], folder)
+        return start_job(name, folder).result()
+
+    return result
+
+
+def expected(name, folder):
+    return duckdb_table(folder, statement_for(JOBS[name]))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement_on_awkward_tables(spark, awkward, name):
-    assert check(spark, name, awkward).num_rows > 0
+def test_job_matches_its_statement_on_awkward_tables(result_of, awkward, name):
+    assert_same_table(result_of(name, awkward), expected(name, awkward))
+    assert result_of(name, awkward).num_rows > 0
 
 
-@pytest.mark.parametrize("name", DAILY_REPORTS)
-def test_job_matches_its_statement_on_the_city(spark, small_city, name):
-    assert check(spark, name, small_city).num_rows > 0
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_statement_on_the_city(result_of, small_city, name):
+    assert_same_table(result_of(name, small_city), expected(name, small_city))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_handles_empty_tables(spark, empty, name):
+def test_job_handles_empty_tables(result_of, empty, name):
+    result = result_of(name, empty)
     if name in STATED:
-        check(spark, name, empty)
+        assert_same_table(result, expected(name, empty))
     else:
         totals = [(None, None, 0, 0)] if name == "distinct_vehicles_approx" else []
-        assert JOBS[name](spark, empty).collect() == totals
+        assert [tuple(row.values()) for row in result.to_pylist()] == totals

@@ -79,8 +79,10 @@ def test_crashes_lose_and_double_nothing(spark, awkward, output, run, monkeypatc
         for attempt in range(writes):
             with pytest.raises(StreamingQueryException, match="simulated crash"):
                 run(kind(output, **arguments), () if attempt else messages[inside_a_tie:])
-    result = run(kind(output, **arguments)).result()
-    assert_same_table(result.toArrow(), duckdb_table(awkward, statement_for(stated)))
+    run(kind(output, **arguments)).finish()
+    job = kind(output, **arguments)
+    job.finish()
+    assert_same_table(job.result().toArrow(), duckdb_table(awkward, statement_for(stated)))
 
 
 def test_closed_windows_are_stored_and_odd_lines_counted(output, run, configure):
@@ -94,8 +96,11 @@ def test_closed_windows_are_stored_and_odd_lines_counted(output, run, configure)
     starts = [NOON - timedelta(seconds=5), NOON]
     expected = [("0001", start, start + timedelta(seconds=10), 2, 32) for start in starts]
     assert sorted(rows_of(job.windows.read())) == expected
+    job.finish()
     assert job.result().count() == 4
     assert dict(rows_of(job.left_out_counts())) == {"bad": 1, "late": 2, "early": 1}
+    with pytest.raises(FileExistsError, match="ended"):
+        run(job)
 
 
 def test_a_silence_alert_opens_and_then_closes(output, run):

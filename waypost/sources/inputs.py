@@ -77,10 +77,13 @@ def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
     columns = INPUT_COLUMNS[name]
     if missing := [column for column in columns if column not in stored_types]:
         raise ValueError(f"The input {name} lacks these columns: {', '.join(missing)}")
-    parsed = {column: kind for column, kind in PASSAGE_TYPES.items() if stored_types.get(column) == kind}
-    return stored.selectExpr(
-        *(f"CAST({column} AS {parsed.get(column, kind)}) AS {column}" for column, kind in columns.items())
-    )
+
+    def bound(column: str) -> str:
+        # A needless cast would leave an alias that keeps Spark from reusing a shuffle within a plan.
+        fits = stored_types[column] in (columns[column], PASSAGE_TYPES.get(column))
+        return column if fits else f"CAST({column} AS {columns[column]}) AS {column}"
+
+    return stored.selectExpr(*map(bound, columns))
 
 
 def read_passages(spark: SparkSession, source: Source) -> DataFrame:

@@ -44,6 +44,7 @@ class CameraLiveness(FeedJob):
         return self.cameras.replace(self._updated(rows), label)
 
     def result(self) -> DataFrame:
+        """The stored states, or before the first message the whole registry as never heard."""
         stored = self.cameras.read()
         return self._updated(stored) if stored.isEmpty() else stored
 

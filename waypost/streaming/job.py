@@ -16,6 +16,8 @@ from waypost.sources.workspace import materialize, scratch_scope
 DISORDER_SETTING = "spark.waypost.feedDisorderSeconds"
 DEFAULT_DISORDER_SECONDS = 5
 
+END_OF_FEED = "end-of-feed"
+
 
 class FeedJob(ABC):
     """A streaming query whose checkpoint and tables live together in the subfolder ``name`` of its output.
@@ -31,6 +33,7 @@ class FeedJob(ABC):
         self.spark = output.spark
         self.folder = output / self.name
         self.checkpoint = self.folder / "checkpoint"
+        self._end_marker = self.folder / f"_{END_OF_FEED}"
         disorder = max(int(self.spark.conf.get(DISORDER_SETTING, str(DEFAULT_DISORDER_SECONDS))), 1)
         self.arrival_watermark = f"{disorder} seconds"
         # An early line can be followed by a late one, so camera times stray by both allowances.
@@ -46,13 +49,19 @@ class FeedJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The answer for all messages so far. Ask when the stream has caught up or stopped cleanly."""
+        """What the job has stored so far."""
+
+    def finish(self) -> None:
+        """Declare that the feed has ended, after the stream has caught up and stopped. It cannot resume."""
+        self._end_marker.create()
 
     def start(self, messages: DataFrame, interval: str | None = "5 seconds", echo: bool = False) -> StreamingQuery:
         """Process ``messages`` at every ``interval``, or without one process what is there and stop.
 
         With ``echo``, the first rows of what each micro-batch stored are printed.
         """
+        if self._end_marker.exists():
+            raise FileExistsError(f"The feed of {self.folder.path} was declared ended")
         if self.folder.names("") and not self.checkpoint.exists():
             raise FileExistsError(f"{self.folder.path} has tables but no checkpoint, so new batches would be skipped")
 
@@ -83,8 +92,18 @@ class SettlingJob(FeedJob):
     later in time than the one before.
     """
 
-    def unsettled(self) -> DataFrame:
-        """The groups that still wait for the watermark, read from the stream's state without disturbing it."""
+    def store_last(self, rows: DataFrame, label: str) -> None:
+        """Like ``store`` for the groups, if any, after which no more will come."""
+        self.store(rows, label)
+
+    def finish(self) -> None:
+        """Also store the groups that no later message will ever settle."""
+        super().finish()
+        with scratch_scope():
+            self.store_last(self._unsettled(), END_OF_FEED)
+
+    def _unsettled(self) -> DataFrame:
+        """The groups that still wait for the watermark, read from the stream's state."""
         layout = self.prepare(parse_lines(no_rows(self.spark, StructType.fromDDL(MESSAGE_SCHEMA))))
         if not any(name.isdigit() for name in (self.checkpoint / "commits").names("")):
             return layout

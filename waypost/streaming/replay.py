@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ MESSAGES_PER_PARTITION = 1_000_000
 MESSAGES_PER_STATE_STORE = 25_000
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
 
 
 @contextmanager
@@ -30,7 +32,7 @@ def _state_stores(spark: SparkSession, count: int) -> Iterator[None]:
 
 
 def replay(job: FeedJob, messages: DataFrame, min_batches: int = 3) -> DataFrame:
-    """Stream all archived ``messages`` through a new job in order of arrival, and return its result.
+    """Stream all archived ``messages`` through a new job in order of arrival, finish it and return its result.
 
     The archive is cut into equal stretches of time, more of them the larger it is. Each is written in
     parallel and then moved into the stream's folder in one step, where it becomes one micro-batch.
@@ -49,7 +51,7 @@ def replay(job: FeedJob, messages: DataFrame, min_batches: int = 3) -> DataFrame
         waiting, inbox = scratch_folder(spark), scratch_folder(spark)
         stretches.write.partitionBy("stretch").parquet(waiting.path)
         inbox.create()
-        with _state_stores(spark, stores):
+        with _starting, _state_stores(spark, stores):
             query = job.start(folder_feed(spark, inbox.path), interval="0 seconds")
         try:
             for number in sorted(int(name.removeprefix("stretch=")) for name in waiting.names("stretch=")):
@@ -57,4 +59,5 @@ def replay(job: FeedJob, messages: DataFrame, min_batches: int = 3) -> DataFrame
                 query.processAllAvailable()
         finally:
             query.stop()
+    job.finish()
     return job.result()

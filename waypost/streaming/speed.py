@@ -64,11 +64,14 @@ class _RollingSpeed(SettlingJob):
         self.recent_panes.replace(still_needed, label)
         return stored
 
+    def store_last(self, rows: DataFrame, label: str) -> None:
+        windows, _ = self._unstored_windows(self._with_recent(rows, label))
+        self.windows.append(windows, label)
+
     def result(self) -> DataFrame:
-        open_windows, _ = self._unstored_windows(self._with_recent(self.unsettled()))
-        return self.windows.read().unionByName(open_windows)
+        return self.windows.read()
 
-    def _with_recent(self, groups: DataFrame, label: str | None = None) -> DataFrame:
+    def _with_recent(self, groups: DataFrame, label: str) -> DataFrame:
         """The ``new`` panes, and those of earlier batches that still reach into unstored windows."""
         new = groups.selectExpr("monitor_id", "window.start AS pane_start", "passage_count", "speed_sum", "true AS new")
         return self.recent_panes.read(before=label).withColumn("new", F.lit(False)).unionByName(new)
@@ -122,17 +125,20 @@ class RollingSpeedByCameraTime(_RollingSpeed):
         )
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
-        self.left_out.append(self._left_out_of(rows), label)
+        self._count_left_out(rows, label)
         return super().store(rows, label)
 
+    def store_last(self, rows: DataFrame, label: str) -> None:
+        self._count_left_out(rows, label)
+        super().store_last(rows, label)
+
     def left_out_counts(self) -> DataFrame:
         """The number of lines left out so far, for each reason."""
-        counts = self.left_out.read().unionByName(self._left_out_of(self.unsettled()))
-        return counts.groupBy("left_out").agg(F.expr("sum(line_count) AS line_count"))
+        return self.left_out.read().groupBy("left_out").agg(F.expr("sum(line_count) AS line_count"))
 
-    @staticmethod
-    def _left_out_of(groups: DataFrame) -> DataFrame:
-        return groups.where("left_out IS NOT NULL").groupBy("left_out").agg(F.expr("sum(passage_count) AS line_count"))
+    def _count_left_out(self, groups: DataFrame, label: str) -> None:
+        reasons = groups.where("left_out IS NOT NULL").groupBy("left_out")
+        self.left_out.append(reasons.agg(F.expr("sum(passage_count) AS line_count")), label)
 
 
 class SlowdownAlerts(SettlingJob):
@@ -157,19 +163,16 @@ class SlowdownAlerts(SettlingJob):
         )
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
-        return self.alerts.append(self._slow(rows), label)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read().unionByName(self._slow(self.unsettled()))
-
-    def _slow(self, groups: DataFrame) -> DataFrame:
-        return (
-            groups.selectExpr("*", "window.start AS window_start", "speed_sum div passage_count AS avg_speed")
+        slow = (
+            rows.selectExpr("*", "window.start AS window_start", "speed_sum div passage_count AS avg_speed")
             .withColumn("hour_of_day", utc_hour("window_start"))
             .join(self.usual_speeds, ["monitor_id", "hour_of_day"])
             .where("2 * avg_speed < usual_speed")
-            .select(*self.alerts.schema.names)
         )
+        return self.alerts.append(slow, label)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
 
 
 def rolling_speed_stream(

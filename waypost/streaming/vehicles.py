@@ -74,8 +74,12 @@ class VehicleTrips(_TrackJob):
         self.open_trips.replace(trips.where(~finished), label)
         return stored
 
+    def store_last(self, rows: DataFrame, label: str) -> None:
+        stored = self.finished_trips.append(self._extended(self.open_trips.read(before=label), rows), label)
+        self.open_trips.replace(stored.limit(0), label)
+
     def result(self) -> DataFrame:
-        return self.finished_trips.read().unionByName(self._extended(self.open_trips.read(), self.unsettled()))
+        return self.finished_trips.read()
 
     def _extended(self, open_trips: DataFrame, points: DataFrame) -> DataFrame:
         new_parts = trip_spans(points.selectExpr("*", "1L AS copies"), sliced=True, pause_seconds=self.pause_seconds)
@@ -107,7 +111,7 @@ class CheckpointTransitions(_TrackJob):
         return stored
 
     def result(self) -> DataFrame:
-        return self._counted(self.unsettled())
+        return self.transitions.read()
 
     def _counted(self, points: DataFrame) -> DataFrame:
         earlier = self.last_points.read().join(points.select("car").distinct(), "car", "left_semi")
