@@ -85,6 +85,21 @@ def test_crashes_lose_and_double_nothing(spark, awkward, output, run, monkeypatc
     assert_same_table(job.result().toArrow(), duckdb_table(awkward, statement_for(stated)))
 
 
+@pytest.mark.parametrize("step", ["store", "store_last"])
+def test_an_interrupted_replay_resumes(spark, awkward, output, monkeypatch, step):
+    job = vehicles.vehicle_trips_stream
+    write = getattr(vehicles.VehicleTrips, step)
+
+    def write_and_crash(*arguments):
+        write(*arguments)
+        raise OSError("simulated crash")
+
+    with monkeypatch.context() as faulty, pytest.raises((OSError, StreamingQueryException), match="simulated crash"):
+        faulty.setattr(vehicles.VehicleTrips, step, write_and_crash)
+        job(spark, awkward, output=output.path)
+    assert_same_table(job(spark, awkward, output=output.path).toArrow(), duckdb_table(awkward, statement_for(job)))
+
+
 def test_closed_windows_are_stored_and_odd_lines_counted(output, run, configure):
     for name, value in STREAM_SETTINGS.items():
         configure(name, value)

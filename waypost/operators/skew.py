@@ -22,7 +22,7 @@ def hot_keys(rows: DataFrame, key: str) -> list[str]:
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     parts = PARTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    fraction = min(SAMPLED_ROWS_PER_HOT_KEY / min_rows, 1.0)
+    fraction = min(SAMPLED_ROWS_PER_HOT_KEY / max(min_rows, 1), 1.0)
     sample = rows.where(f"{key} <> ''").select(key).sample(fraction, seed=0)
     counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).limit(parts).collect())
     total = counts.pop(None, 0)

@@ -37,7 +37,7 @@ def output_folder(spark: SparkSession, output: str | None) -> Folder:
     return Folder(spark, output or unused_path(spark, "output"))
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def _scratch_folder(spark: SparkSession) -> Folder:
     """A folder that does not exist yet and that the enclosing ``scratch_scope``, if any, removes."""
     folder = Folder(spark, unused_path(spark, "scratch"))
     scope = _scope.get()
@@ -51,7 +51,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     The scan belongs to ``reader``, or else to the session of ``rows``.
     """
     spark = reader or rows.sparkSession
-    path = scratch_folder(spark).path
+    path = _scratch_folder(spark).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -55,14 +55,17 @@ class FeedJob(ABC):
         """Declare that the feed has ended, after the stream has caught up and stopped. It cannot resume."""
         self._end_marker.create()
 
+    def has_ended(self) -> bool:
+        return self._end_marker.exists()
+
     def start(self, messages: DataFrame, interval: str | None = "5 seconds", echo: bool = False) -> StreamingQuery:
         """Process ``messages`` at every ``interval``, or without one process what is there and stop.
 
         With ``echo``, the first rows of what each micro-batch stored are printed.
         """
-        if self._end_marker.exists():
+        if self.has_ended():
             raise FileExistsError(f"The feed of {self.folder.path} was declared ended")
-        if self.folder.names("") and not self.checkpoint.exists():
+        if not self.checkpoint.exists() and any(not name.startswith("_") for name in self.folder.names("")):
             raise FileExistsError(f"{self.folder.path} has tables but no checkpoint, so new batches would be skipped")
 
         def store_batch(batch: DataFrame, number: int) -> None:

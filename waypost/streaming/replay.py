@@ -4,11 +4,12 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waypost.sources.folders import Folder, OwnFolders
 from waypost.sources.streams import folder_feed
-from waypost.sources.workspace import scratch_folder, scratch_scope
 from waypost.streaming.job import FeedJob
 
 # A micro-batch holds at most this many messages per shuffle partition, on average.
@@ -31,33 +32,44 @@ def _state_stores(spark: SparkSession, count: int) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
 
+def _stream_stretches(job: FeedJob, feed: Folder, stores: int) -> None:
+    """Move the waiting stretches into the inbox one by one, so that each becomes a micro-batch."""
+    waiting, inbox = feed / "waiting", feed / "inbox"
+    inbox.create()
+    with _starting, _state_stores(job.spark, stores):
+        query = job.start(folder_feed(job.spark, inbox.path), interval="0 seconds")
+    try:
+        # An interrupted replay may have left a stretch in the inbox.
+        query.processAllAvailable()
+        for number in sorted(int(name.removeprefix("stretch=")) for name in waiting.names("stretch=")):
+            (waiting / f"stretch={number}").move_to(inbox / str(number))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def replay(job: FeedJob, messages: DataFrame, min_batches: int = 3) -> DataFrame:
-    """Stream all archived ``messages`` through a new job in order of arrival, finish it and return its result.
+    """Stream all archived ``messages`` through a job in order of arrival, finish it and return its result.
 
-    The archive is cut into equal stretches of time, more of them the larger it is. Each is written in
-    parallel and then moved into the stream's folder in one step, where it becomes one micro-batch.
+    A copy of the archive is cut into equal stretches of time, more of them the larger it is. It stays
+    with the job until the end, so calling again on the same output resumes an interrupted replay.
     """
-    if job.checkpoint.exists():
-        raise FileExistsError(f"A replay needs a folder without an earlier run: {job.checkpoint.path}")
-    spark = messages.sparkSession
+    feed = job.folder / "_replay"
+    if job.checkpoint.exists() and not feed.exists():
+        raise FileExistsError(f"{job.folder.path} already holds a live run or a complete replay")
     arrival = "unix_micros(received_at)"
     first, last, count = messages.selectExpr(f"nvl(min({arrival}), 0)", f"nvl(max({arrival}), 0)", "count(*)").first()
-    partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    partitions = int(job.spark.conf.get(_SHUFFLE_PARTITIONS))
     batches = max(min_batches, math.ceil(count / (MESSAGES_PER_PARTITION * partitions)))
-    stores = max(2, min(partitions, math.ceil(count / batches / MESSAGES_PER_STATE_STORE)))
-    stretches = messages.selectExpr("*", f"({arrival} - {first}L) div {(last - first) // batches + 1}L AS stretch")
-
-    with scratch_scope():
-        waiting, inbox = scratch_folder(spark), scratch_folder(spark)
-        stretches.write.partitionBy("stretch").parquet(waiting.path)
-        inbox.create()
-        with _starting, _state_stores(spark, stores):
-            query = job.start(folder_feed(spark, inbox.path), interval="0 seconds")
-        try:
-            for number in sorted(int(name.removeprefix("stretch=")) for name in waiting.names("stretch=")):
-                (waiting / f"stretch={number}").move_to(inbox / str(number))
-                query.processAllAvailable()
-        finally:
-            query.stop()
+
+    own_copy = OwnFolders()
+    if not feed.exists():
+        staged = job.folder / f"_cutting-{uuid4().hex}"
+        stretch = f"({arrival} - {first}L) div {(last - first) // batches + 1}L AS stretch"
+        messages.selectExpr("*", stretch).write.partitionBy("stretch").parquet((staged / "waiting").path)
+        staged.move_to(own_copy.claim(feed))
+    if not job.has_ended():
+        _stream_stretches(job, feed, max(2, min(partitions, math.ceil(count / batches / MESSAGES_PER_STATE_STORE))))
     job.finish()
+    own_copy.remove()
     return job.result()
