@@ -68,7 +68,7 @@ class Chunker:
         return np.flatnonzero(is_cut)
 
     def chunks(self, docs: DataFrame) -> DataFrame:
-        """The ``doc_id``, ``start``, ``length`` and ``digest`` of every chunk, counted in UTF-8 bytes.
+        """The ``doc_id``, ``start``, ``length`` and ``digest`` of each document's distinct chunks, in UTF-8 bytes.
 
         A chunk of length 0, whose digest no other document has, marks the end of each text.
         """
@@ -84,12 +84,13 @@ class Chunker:
             origins = texts.offsets[owners]
             digests = _digests(raw, np.clip(stops - self.digest_bytes, origins, starts), stops)
             ends = _digests(raw, texts.offsets[:-1], texts.offsets[1:]) ^ scramble(ids)
+            _, new = np.unique(digests ^ scramble(owners << 32 | (stops - starts)), return_index=True)
             yield pa.record_batch(
                 {
-                    "doc_id": np.append(ids[owners], ids),
-                    "start": np.append(starts - origins, np.diff(texts.offsets)).astype(np.int32),
-                    "length": np.pad(stops - starts, (0, len(ids))).astype(np.int32),
-                    "digest": np.append(digests, ends).view(np.int64),
+                    "doc_id": np.append(ids[owners[new]], ids),
+                    "start": np.append((starts - origins)[new], np.diff(texts.offsets)).astype(np.int32),
+                    "length": np.pad((stops - starts)[new], (0, len(ids))).astype(np.int32),
+                    "digest": np.append(digests[new], ends).view(np.int64),
                 }
             )
 
@@ -116,9 +117,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 128, chunker: Chunker = Chu
     firsts = (
         chunker.chunks(docs)
         .groupBy("digest", "length")
-        .agg(F.expr("min(cast(doc_id AS decimal(19)) + cast(start AS decimal(10)) * 0.0000000001) AS place"))
-        # The id and the start are packed into one number, which unlike a struct allows a hash aggregation.
-        .selectExpr("bigint(floor(place)) AS doc_id", "int(pmod(place, 1) * 10000000000) AS start", "length")
+        .agg(F.expr("min(doc_id) AS doc_id"), F.expr("min_by(start, doc_id) AS start"))
     )
     covered = F.lag(F.col("start") + F.col("length"), default=0).over(Window.partitionBy("doc_id").orderBy("start"))
     is_repeat = F.col("start") - F.col("covered") >= max(min_bytes, 1)
