@@ -13,6 +13,8 @@ SOLID_BYTES = ~np.isin(np.arange(256), list(WHITE_SPACE))
 # The increment and the two multipliers of the SplitMix64 generator.
 SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
+SLICE_ROWS = 1 << 16
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -45,7 +47,7 @@ def ranges_of(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into whole rows that hold about ``size`` bytes of ``column``, which bounds a task's memory."""
     for batch in batches:
-        parts = Texts.of(batch[column]).offsets[:-1] // size
+        parts = Texts.of(batch[column]).offsets[:-1] // size + np.arange(len(batch)) // SLICE_ROWS
         _, firsts, counts = np.unique(parts, return_index=True, return_counts=True)
         yield from map(batch.slice, firsts, counts)
 

@@ -1,11 +1,16 @@
 """The corpus jobs. Each takes a session and the folder of the Parquet tables, and covers its whole table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waypost.llm.chunk_dedup import remove_repeats
+from waypost.llm.extraction import train_labeller
 from waypost.llm.kd_search import quantised, top_inner_products
+from waypost.llm.language_model import in_fold, train_language_model
 from waypost.llm.mixing import Mix, Recipe, cycling_weights
+from waypost.llm.sentence_pieces import PieceCodec, load_vocabulary
 from waypost.llm.simhash import SimHash
+from waypost.llm.toxicity import SeverityModel, fit_severity
 from waypost.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 
 # The production settings, which the jobs and the corpus pipeline share.
@@ -18,6 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def severity_model(spark: SparkSession, folder: str) -> SeverityModel:
+    """The toxicity model of a folder's labelled documents, with three grades above harmless."""
+    labels = read_table(spark, folder, "labels").selectExpr("doc_id", "toxic AS grade")
+    return fit_severity(read_table(spark, folder, "documents"), labels, subgrades=3)
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that occur earlier in the corpus, and what was removed from it."""
     return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -28,6 +39,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return Mix(read_table(spark, folder, "documents"), MIX_RECIPE).usage()
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without its markup and the furniture around it."""
+    pages = read_table(spark, folder, "pages")
+    return train_labeller(pages).extract(pages)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected severity from 0 to 3, and whether that makes it toxic."""
+    scored = severity_model(spark, folder).score(read_table(spark, folder, "documents"))
+    return scored.select("doc_id", "severity", "toxic")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a model that has learnt from six sevenths of them."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 7)
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
+        *(F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product in steps of 1/256."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", quantised("embedding", 256).alias("vector"))
@@ -39,6 +72,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(read_table(spark, folder, "pages"), rule_table(spark, URL_RULES))
 
 
+def sampled_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """A sampled SentencePiece segmentation of every document, checked by decoding it again."""
+    return PieceCodec(load_vocabulary(model_path)).encode(read_table(spark, folder, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the lowest id in its group of near duplicates."""
     return NEAR_DUPLICATES.components(read_table(spark, folder, "documents"))
