@@ -31,6 +31,11 @@ def utc_day(time: str) -> Column:
     return F.date_from_unix_date(slot(time, DAY).cast("int"))
 
 
+def utc_text(time: str) -> Column:
+    """``time`` as the cameras write it, ``yyyy-MM-dd HH:mm:ss``. A plain cast would use the session's zone."""
+    return F.expr(f"string(TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds({time})))")
+
+
 def utc_hour(time: str) -> Column:
     """The hour of the day of ``time``, from 0 to 23."""
     return F.pmod(slot(time, HOUR), 24)

@@ -2,13 +2,14 @@
 
 Edges have the columns ``source`` and ``target``. Every algorithm runs until it has converged, and
 writes its state to the shared folder between passes, so a lost executor costs one pass at most.
+Only the last state outlives the call.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.operators.joins import broadcast_if_small, spread
-from waypost.sources.workspace import materialize
+from waypost.sources.workspace import materialize, tidied
 
 # Steps that are chained into one Spark job before the state is written and checked.
 STEPS_PER_PASS = 8
@@ -20,6 +21,7 @@ def _partitions_for(rows: int) -> int:
     return rows // ROWS_PER_PARTITION + 1
 
 
+@tidied
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4) -> DataFrame:
     """The ``rank`` of each ``node`` under edges with a ``weight``. The ranks sum to 1.
 
@@ -55,11 +57,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4)
             return state.select("node", (F.col("rank") / (total or 1.0)).alias("rank"))
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
+@tidied
+def shortest_paths(edges: DataFrame, with_via: bool = True) -> DataFrame:
     """The cheapest path from each ``source`` to every other ``target`` that it reaches.
 
     Edges have a positive ``cost``. The result has the path's ``cost``, its number of ``hops`` and,
-    in ``via``, the nodes between its ends. Ties go to fewer hops and then to the lower ``via``.
+    unless that is not wanted, in ``via`` the nodes between its ends. Ties go to fewer hops and then to the lower ``via``.
     Only paths that improved in the step before are extended. The state is partitioned by source, so
     with broadcast edges the steps of a pass run without a shuffle.
     """
@@ -69,9 +72,10 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     links = broadcast_if_small(
         edges.selectExpr("source AS target", "target AS next", "cost AS step_cost").unionByName(stays)
     )
+    via = "IF(next = target, via, array_append(via, target)) AS via, " if with_via else ""
     best = F.expr(
         "min(struct(cost + step_cost AS cost, hops + int(next <> target) AS hops, "
-        "IF(next = target, via, array_append(via, target)) AS via, next <> target AS improved)) AS best"
+        f"{via}next <> target AS improved)) AS best"
     )
     state = edges.selectExpr(
         "source", "target", "cost", "1L AS hops", "slice(array(source), 1, 0) AS via", "true AS improved"
@@ -83,7 +87,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             extended = state.join(links, "target").where("next = target OR improved AND next <> source")
             state = extended.groupBy("source", "next").agg(best).selectExpr("source", "next AS target", "best.*")
         state = materialize(state)
-    return state.drop("improved")
+    return state.drop("improved") if with_via else state.drop("improved", "via")
 
 
 def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:
@@ -95,6 +99,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("source").agg(F.expr("least(source, min(target)) AS lowest"))
 
 
+@tidied
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with an edge to another, and as its ``component`` the lowest node it is connected to.
 
@@ -127,6 +132,7 @@ def _is_stars(edges: DataFrame) -> bool:
     return degrees.where("open").isEmpty()
 
 
+@tidied
 def modularity_communities(edges: DataFrame) -> DataFrame:
     """Group the nodes of an undirected graph so that much of the edges' ``weight`` stays inside groups.
 

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.sources.workspace import materialize
+from waypost.sources.workspace import materialize, stored_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.waypost.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -22,6 +22,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     stored = materialize(rows)
+    if stored_bytes(stored) > limit:
+        return stored
     size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     return F.broadcast(stored) if size <= limit else stored
 

@@ -30,12 +30,13 @@ def _drawn_places(strata: Sequence[str], seed: int) -> Column:
     """``quota`` distinct places below ``count``, or all of them, each set being equally likely.
 
     A small stratum is shuffled whole. In a large one, fewer than one draw in four repeats an earlier
-    one, so twice the quota and a margin always leave enough after the repeats are dropped.
+    one, so twice the quota and a margin all but surely leave enough. If they do not, the job fails.
     """
     draw = f"xxhash64({seed}L, {', '.join(strata)}, i)"
     shuffled = f"sort_array(transform(sequence(0, count - 1), i -> struct({draw} AS lot, i AS place))).place"
     drawn = f"array_distinct(transform(sequence(0, 2 * quota + 64), i -> pmod({draw}, count)))"
-    return F.expr(f"slice(IF(count <= 4 * quota, {shuffled}, {drawn}), 1, int(quota))")
+    enough = f"IF(size({drawn}) >= quota, {drawn}, raise_error('Too many draws repeat; choose another seed'))"
+    return F.expr(f"slice(IF(count <= 4 * quota, {shuffled}, {enough}), 1, int(quota))")
 
 
 def proportional_sample(

@@ -1,7 +1,13 @@
 """Folder operations on whichever file system a path names, such as HDFS or an object store."""
 
+import json
+from collections.abc import Container
+
 from pyspark.sql import SparkSession
 
+# Parquet readers skip files whose names start with an underscore.
+_NOTE = "_note.json"
+
 
 class Folder:
     """A path together with the session whose Hadoop settings reach it."""
@@ -15,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -28,6 +38,25 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def write_note(self, note: dict) -> None:
+        """Put a few facts about the folder's data beside it."""
+        stream = self._files.create((self / _NOTE)._location, False)
+        try:
+            stream.write(json.dumps(note).encode())
+        finally:
+            stream.close()
+
+    def read_note(self) -> dict:
+        stream = self._files.open((self / _NOTE)._location)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder, so that all of its files appear at ``target`` at once."""
         if target.exists() or not self._files.rename(self._location, target._location):
@@ -47,8 +76,14 @@ class OwnFolders:
         self._folders.append(folder)
         return folder
 
-    def remove(self, keep_latest: int = 0) -> None:
-        """Remove the recorded folders, oldest first, except for the ``keep_latest`` newest."""
-        while len(self._folders) > keep_latest:
-            folder = self._folders.pop(0)
-            folder._files.delete(folder._location, True)
+    def remove(self, keep_latest: int = 0, in_use: Container[str] = ()) -> None:
+        """Remove the recorded folders, except for the ``keep_latest`` newest and those whose names are ``in_use``."""
+        for folder in self._folders[: max(len(self._folders) - keep_latest, 0)]:
+            if folder.name not in in_use:
+                folder._files.delete(folder._location, True)
+                self._folders.remove(folder)
+
+    def hand_over(self, heir: "OwnFolders") -> None:
+        """Leave the removal of the recorded folders to another record of this run."""
+        heir._folders += self._folders
+        self._folders = []

@@ -30,6 +30,12 @@ INPUT_COLUMNS = {
     "cameras": {"monitor_id": "string", "camera_id": "string"},
     "analysis_tasks": {"task_id": "bigint", "task_param": "string"},
     "areas": {"area_id": "string", "area_name": "string"},
+    "road_links": {
+        "from_monitor_id": "string",
+        "to_monitor_id": "string",
+        "length_m": "bigint",
+        "speed_limit": "bigint",
+    },
 }
 
 
@@ -109,3 +115,8 @@ def read_tasks(spark: SparkSession, source: Source) -> DataFrame:
 def read_areas(spark: SparkSession, source: Source) -> DataFrame:
     """The lookup from area names to area ids."""
     return read_input(spark, source, "areas")
+
+
+def read_road_links(spark: SparkSession, source: Source) -> DataFrame:
+    """The stretches of road that lead from one checkpoint straight to the next, one row per direction."""
+    return read_input(spark, source, "road_links")

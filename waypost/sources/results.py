@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waypost.sources.database import Database
-from waypost.sources.tables import AppendTable, conform
+from waypost.sources.tables import AppendTable, conform, times_as_text
 from waypost.sources.workspace import materialize, output_folder
 
 _PASSAGE_DETAIL = "task_id bigint, date string, monitor_id string, camera_id string, car string, action_time string"
@@ -23,7 +23,7 @@ RESULT_TABLES = {
     "random_extract_car": "task_id bigint, car_info string, date_d string, date_hour string",
 }
 
-# A folder, a database, or None for a new folder under the cluster's shared one.
+# A folder, a database, or None for the session's default output.
 ResultTarget = str | Database | None
 
 
@@ -41,3 +41,11 @@ def append_result(rows: DataFrame, table: str, target: ResultTarget) -> DataFram
         target.append(shaped, table)
         return shaped
     return AppendTable(output_folder(rows.sparkSession, target) / table, schema).append(rows)
+
+
+def print_all(rows: DataFrame) -> None:
+    """Print a header and every row, separated by tabs and with times in UTC, fetching one partition at a time."""
+    for number, row in enumerate(times_as_text(rows).toLocalIterator()):
+        if not number:
+            print(*rows.columns, sep="\t")
+        print(*("" if value is None else value for value in row), sep="\t")

@@ -9,13 +9,18 @@ from waypost.sources.inputs import INPUT_COLUMNS
 MESSAGE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in INPUT_COLUMNS["passage_lines"].items())
 
 _OFFSET_BITS = 48
+# Kafka's timestamp types are 1 for the broker's time of appending and 0 for the producer's clock.
+_ARRIVAL = "CASE timestampType WHEN 1 THEN timestamp WHEN 0 THEN least(timestamp, now()) ELSE now() END"
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. The id combines partition and offset, and the time is the record's."""
+    """Kafka records as messages. The id combines partition and offset.
+
+    A producer's time counts only up to the time of intake, so one fast clock cannot move the feed's clock ahead.
+    """
     return records.selectExpr(
         f"shiftleft(bigint(partition), {_OFFSET_BITS}) + offset AS message_id",
-        "timestamp AS received_at",
+        f"{_ARRIVAL} AS received_at",
         "string(value) AS line",
     )
 
@@ -30,3 +35,9 @@ def folder_feed(spark: SparkSession, path: str, options: Mapping[str, str] | Non
     """Follow the Parquet files of messages that appear anywhere under a folder."""
     settings = {"recursiveFileLookup": "true", **(options or {})}
     return spark.readStream.schema(MESSAGE_SCHEMA).options(**settings).parquet(path)
+
+
+def with_ticks(messages: DataFrame) -> DataFrame:
+    """The same messages from a stream that has a micro-batch at every trigger, even if none has arrived."""
+    ticks = messages.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return messages.unionByName(ticks.where("value < 0").selectExpr("value AS message_id"), allowMissingColumns=True)

@@ -6,6 +6,7 @@ already holds is skipped. Like Spark's own stream checkpoints, this needs a file
 renames and one writer per table.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from itertools import takewhile
@@ -16,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waypost.functions.clock import DAY, utc_day, utc_text
 from waypost.sources.folders import Folder, OwnFolders
 
 # A long-running writer keeps this many of its own versions, for readers that are still on them.
 RETAINED_VERSIONS = 64
 CHANGES_PER_COMPACTION = 16
+# A look-up of more distinct seconds than this reads their whole days instead.
+LOOKED_UP_SECONDS = 5000
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -29,9 +33,26 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def times_as_text(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """``rows`` with their timestamps, or those among the named columns, as text in UTC."""
+    times = [name for name, kind in rows.dtypes if kind == "timestamp" and (names is None or name in names)]
+    return rows.withColumns({name: utc_text(name) for name in times}) if times else rows
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``rows`` that ``schema`` names, in its order and with its types."""
-    return rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in schema))
+    kinds = {column.name: column.dataType.simpleString() for column in schema}
+    rows = times_as_text(rows, [name for name, kind in kinds.items() if kind == "string"])
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in kinds.items()))
+
+
+def first_to_fold(folders: Sequence[Folder]) -> int:
+    """The place from which folders, oldest first, are worth folding into one.
+
+    A folder joins only once those after it have half its size, so a row is rewritten a logarithmic number of times.
+    """
+    sizes = [folder.size() for folder in folders]
+    return next((place for place, size in enumerate(sizes) if size <= 2 * sum(sizes[place + 1 :])), len(sizes) - 2)
 
 
 class _Version(NamedTuple):
@@ -80,8 +101,10 @@ class _Table:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
 
-    def _staged(self, rows: DataFrame) -> Folder:
+    def _staged(self, rows: DataFrame, owner: OwnFolders | None = None) -> Folder:
         staged = self.folder / f"_staging/{uuid4().hex}"
+        if owner:
+            owner.claim(staged)
         conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(staged.path)
         return staged
 
@@ -141,6 +164,86 @@ class DailyAppendTable(_Table):
         return self._rows(_among_days_of(self.folder.names(f"{self.day}="), days_of, self.day))
 
 
+class StreamTable(_Table):
+    """Rows that a stream adds, in folders ``<day>=<date>/batches=<first>-<last>``.
+
+    The day is a column of the rows, or else that of their ``time``. The small batches of a day are folded together,
+    sorted by time, so the number of folders follows the days and look-ups by time skip most of a folder. A fold
+    appears before its parts go, so read the table through this class, which never counts both.
+    """
+
+    def __init__(self, folder: Folder, schema: str, time: str, day: str | None = None):
+        self.columns = StructType.fromDDL(schema).names
+        self.day = day or "day"
+        # Unlike a timestamp, a number has statistics in every Parquet encoding.
+        self._added = {"epoch_second": F.unix_seconds(time)} | ({} if day else {"day": utc_day(time)})
+        super().__init__(folder, f"{schema}, epoch_second bigint" + ("" if day else ", day date"), [self.day])
+        self._written: dict[str, OwnFolders] = defaultdict(OwnFolders)
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add ``rows`` to each day that lacks the batch, and return what those days hold for it."""
+        staging = OwnFolders()
+        staged, name = self._staged(rows.withColumns(self._added), staging), _batches_name(batch, batch)
+        days = staged.names(f"{self.day}=")
+        for day in days:
+            held = self._batches(day)
+            if not held or held[-1][1] < batch:
+                if len(held) >= CHANGES_PER_COMPACTION:
+                    self._fold(day, held, staging)
+                (self.folder / day).create()
+                (staged / day).move_to(self._written[day].claim(self.folder / day / name))
+        staging.remove()
+        return self._rows([f"{day}/{name}" for day in days]).select(*self.columns)
+
+    def is_empty(self) -> bool:
+        return not self._days()
+
+    def read(self) -> DataFrame:
+        return self._of_days(self._days()).select(*self.columns)
+
+    def between(self, first_second: int, last_second: int, before_batch: int | None = None) -> DataFrame:
+        """The rows in an inclusive range of epoch seconds, for a table whose day is that of its ``time``."""
+        days = [day for day in self._days() if first_second - DAY < _first_second(day) <= last_second]
+        rows = self._of_days(days, before_batch).where(F.col("epoch_second").between(first_second, last_second))
+        return rows.select(*self.columns)
+
+    def at_times_of(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that share their day and second with one of ``rows``."""
+        stored = self._of_days(_among_days_of(self._days(), rows, self.day))
+        seconds = rows.select(self._added["epoch_second"]).distinct().take(LOOKED_UP_SECONDS + 1)
+        if 0 < len(seconds) <= LOOKED_UP_SECONDS:
+            stored = stored.where(f"epoch_second IN ({', '.join(f'{second}L' for (second,) in seconds)})")
+        return stored.select(*self.columns)
+
+    def _days(self) -> list[str]:
+        return self.folder.names(f"{self.day}=")
+
+    def _batches(self, day: str) -> list[tuple[int, int]]:
+        """The first and last batch of each of a day's folders that no other covers, in order."""
+        names = (self.folder / day).names("batches=")
+        spans = [tuple(map(int, name.removeprefix("batches=").split("-"))) for name in names]
+        return [own for own in spans if sum(first <= own[0] and own[1] <= last for first, last in spans) == 1]
+
+    def _of_days(self, days: Sequence[str], before_batch: int | None = None) -> DataFrame:
+        held = ((day, *span) for day in days for span in self._batches(day))
+        return self._rows([f"{day}/{_batches_name(first, last)}" for day, first, last in held if last != before_batch])
+
+    def _fold(self, day: str, held: list[tuple[int, int]], staging: OwnFolders) -> None:
+        names = [f"{day}/{_batches_name(*span)}" for span in held]
+        first = first_to_fold([self.folder / name for name in names])
+        staged = self._staged(self._rows(names[first:]).orderBy(self.day, "epoch_second"), staging)
+        (staged / day).move_to(self._written[day].claim(self.folder / day / _batches_name(held[first][0], held[-1][1])))
+        self._written[day].remove(in_use=[_batches_name(*span) for span in self._batches(day)])
+
+
+def _batches_name(first: int, last: int) -> str:
+    return f"batches={first:010d}-{last:010d}"
+
+
+def _first_second(partition: str) -> float:
+    return datetime.fromisoformat(partition.partition("=")[2]).replace(tzinfo=UTC).timestamp()
+
+
 class _VersionedTable(_Table):
     """Keeps each write in a folder ``version=<number>.<kind>.<label>``."""
 
@@ -152,26 +255,36 @@ class _VersionedTable(_Table):
         """The labels of the writes that have been applied, oldest first."""
         return [version.label for version in _versions(self.folder)]
 
-    def _add_version(self, rows: DataFrame, kind: str, label: str | None) -> None:
+    def _add_version(self, rows: DataFrame, kind: str, label: str | None, note: dict | None = None) -> None:
         versions = _versions(self.folder)
         new = _Version(versions[-1].number + 1 if versions else 1, kind, _checked(label))
         if all(version.label != new.label for version in versions):
-            self._staged(rows).move_to(self._written.claim(self.folder / new.name))
+            staged = self._staged(rows)
+            if note is not None:
+                staged.write_note(note)
+            staged.move_to(self._written.claim(self.folder / new.name))
+
+    def _latest(self, before: str | None) -> list[str]:
+        earlier = takewhile(lambda version: version.label != before, _versions(self.folder))
+        return [version.name for version in earlier][-1:]
+
+    def note(self, before: str | None = None) -> dict:
+        """What was noted with the latest write, or with the one before that labelled ``before``."""
+        return next(((self.folder / name).read_note() for name in self._latest(before)), {})
 
 
 class SnapshotTable(_VersionedTable):
     """Rows that are replaced as a whole. The newest version is the table."""
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str | None = None, note: dict | None = None) -> DataFrame:
         """Make ``rows`` the table's content unless ``label`` was applied, and return the content."""
-        self._add_version(rows, "full", label)
+        self._add_version(rows, "full", label, note)
         self._written.remove(keep_latest=RETAINED_VERSIONS)
         return self.read()
 
     def read(self, before: str | None = None) -> DataFrame:
         """The content, or what it was before the write labelled ``before``, for a step that is repeated."""
-        earlier = takewhile(lambda version: version.label != before, _versions(self.folder))
-        return self._rows([version.name for version in earlier][-1:])
+        return self._rows(self._latest(before))
 
 
 class DailyTable(_VersionedTable):
@@ -181,9 +294,9 @@ class DailyTable(_VersionedTable):
         super().__init__(folder, schema, [day])
         self.day = day
 
-    def replace_days(self, rows: DataFrame, label: str) -> None:
+    def replace_days(self, rows: DataFrame, label: str, note: dict | None = None) -> None:
         """Replace every day that occurs in ``rows``, unless ``label`` was applied."""
-        self._add_version(rows.hint("rebalance", self.day), "days", label)
+        self._add_version(rows.hint("rebalance", self.day), "days", label, note)
 
     def read(self, days_of: DataFrame | None = None) -> DataFrame:
         """All rows, or those of the days that occur in another table."""
@@ -198,8 +311,8 @@ class DailyTable(_VersionedTable):
 class KeyedTable(_VersionedTable):
     """One row per key. An upsert writes only its own rows, and a read takes each key's newest.
 
-    Every ``CHANGES_PER_COMPACTION`` upserts the changes are folded into a full copy, which bounds
-    what a read has to merge.
+    A read merges at most ``CHANGES_PER_COMPACTION`` versions. Beyond that the newest are folded into one, of the
+    kind ``since<number>``. The whole table is rewritten only when the changes have grown to half its size.
     """
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str]):
@@ -208,22 +321,34 @@ class KeyedTable(_VersionedTable):
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, which have distinct non-null keys, unless ``label`` was applied."""
-        if len(self._current_versions()) < CHANGES_PER_COMPACTION:
+        current = self._current_versions()
+        if len(current) < CHANGES_PER_COMPACTION:
             self._add_version(rows, "changes", label)
-        else:
-            untouched = self.read().join(rows, self.keys, "left_anti")
-            self._add_version(untouched.unionByName(rows.select(*self.schema.names)), "full", label)
-            self._written.remove(keep_latest=RETAINED_VERSIONS)
-
-    def read(self) -> DataFrame:
-        versions = self._current_versions()
-        if len(versions) <= 1:
-            return self._rows(versions)
-        values = [name for name in self.schema.names if name not in self.keys]
-        newest = self._scan(versions).groupBy(*self.keys).agg(F.max_by(F.struct(*values), "version").alias("_row"))
-        return newest.select(*self.keys, "_row.*").select(*self.schema.names)
-
-    def _current_versions(self) -> list[str]:
-        versions = _versions(self.folder)
-        last_full = max((version.number for version in versions if version.kind == "full"), default=0)
-        return [version.name for version in versions if version.number >= last_full]
+            return
+        first = first_to_fold([self.folder / version.name for version in current])
+        untouched = self._merged(current[first:]).join(rows, self.keys, "left_anti")
+        kind = f"since{current[first].number}" if first else "full"
+        self._add_version(untouched.unionByName(rows.select(*self.schema.names)), kind, label)
+        self._written.remove(RETAINED_VERSIONS, in_use=[version.name for version in self._current_versions()])
+
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """All rows, or those whose keys occur in another table, which are picked out before versions are merged."""
+        return self._merged(self._current_versions(), keys_of)
+
+    def _merged(self, versions: Sequence[_Version], keys_of: DataFrame | None = None) -> DataFrame:
+        rows = self._scan([version.name for version in versions]) if versions else self._rows([])
+        if keys_of is not None:
+            rows = rows.join(keys_of, self.keys, "left_semi")
+        if len(versions) > 1:
+            values = F.struct(*(name for name in self.schema.names if name not in self.keys))
+            rows = rows.groupBy(*self.keys).agg(F.max_by(values, "version").alias("_row")).select(*self.keys, "_row.*")
+        return rows.select(*self.schema.names)
+
+    def _current_versions(self) -> list[_Version]:
+        current: list[_Version] = []
+        for version in _versions(self.folder):
+            if version.kind != "changes":
+                folded_from = 0 if version.kind == "full" else int(version.kind.removeprefix("since"))
+                current = [earlier for earlier in current if earlier.number < folded_from]
+            current.append(version)
+        return current

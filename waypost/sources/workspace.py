@@ -1,9 +1,12 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from waypost.sources.folders import Folder, OwnFolders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.waypost.outputDir"
 
+_log = logging.getLogger(__name__)
+_Arguments = ParamSpec("_Arguments")
 _scope: ContextVar[OwnFolders | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -33,8 +39,12 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> Folder:
-    """The folder for a job's tables: ``output``, or a new one in the shared folder."""
-    return Folder(spark, output or unused_path(spark, "output"))
+    """The folder for a job's tables: ``output``, else the one in ``OUTPUT_SETTING``, else a new one that is logged."""
+    path = output or spark.conf.get(OUTPUT_SETTING, None)
+    if not path:
+        path = unused_path(spark, "output")
+        _log.warning("Neither an output nor %s is given, so tables go to %s", OUTPUT_SETTING, path)
+    return Folder(spark, path)
 
 
 def _scratch_folder(spark: SparkSession) -> Folder:
@@ -56,6 +66,11 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan of a stored table, which Spark knows without reading them."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends. Consume results inside it."""
@@ -66,3 +81,25 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _scope.reset(token)
         made.remove()
+
+
+def tidied(build: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a function remove, when it returns, those of its own scratch tables that its result does not read.
+
+    Spark does not report what a scalar subquery reads, so the result must not have one on a scratch table.
+    """
+
+    @wraps(build)
+    def build_and_tidy(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> DataFrame:
+        made, in_use = OwnFolders(), set()
+        token = _scope.set(made)
+        try:
+            result = build(*arguments, **options)
+            in_use = {file.rsplit("/", 2)[1] for file in result.inputFiles()}
+            return result
+        finally:
+            _scope.reset(token)
+            made.remove(in_use=in_use)
+            made.hand_over(_scope.get() or OwnFolders())
+
+    return build_and_tidy
