@@ -201,6 +201,15 @@ def _tasks() -> list[tuple]:
     return list(enumerate(texts, 1))
 
 
+def _road_links() -> list[tuple]:
+    """The ring in one direction but for its last link, a few links back, and a dirty survey's leftovers."""
+    ring = list(RING)
+    links = [(start, end, 1000 + 100 * place, 50) for place, (start, end) in enumerate(zip(ring, ring[1:]))]
+    links += [links[0], ("0002", "0003", 1000, 30), ("0003", "0004", 9000, 60), ("0004", "0001", 700, None)]
+    links += [("0005", "0007", None, 50), ("0006", "0005", 0, 50), ("0007", "0004", 2500, 0), ("0002", "0002", 5, 50)]
+    return links + [("0003", "0001", -5, 50), ("", "0001", 9, 50), ("0001", None, 9, 50), ("0008", "0009 ", 900, 50)]
+
+
 def awkward_inputs(seed: int = 7) -> dict[str, list[tuple]]:
     """A small city's tables, the same for the same seed."""
     chance = random.Random(seed)
@@ -215,4 +224,5 @@ def awkward_inputs(seed: int = 7) -> dict[str, list[tuple]]:
         "cameras": cameras,
         "analysis_tasks": _tasks(),
         "areas": areas,
+        "road_links": _road_links(),
     }

@@ -38,6 +38,36 @@ def test_jobs_give_the_same_answers_on_the_typed_table(spark, awkward, tmp_path)
         assert_same_table(JOBS[name](spark, typed).toArrow(), duckdb_table(awkward, statement_for(JOBS[name])))
 
 
+def test_typed_times_are_stored_in_utc_or_refused(spark, tmp_path):
+    evening = passage("A", "0001", "2021-02-11 01:00:00")
+    data = write_inputs(tmp_path / "data", **(awkward_inputs() | {"passages": [evening]}))
+    loads.passages_typed_load(spark, data, output=str(tmp_path))
+    typed = Inputs(data, paths={"passages": str(tmp_path / "typed_passages")})
+    for name, stored, column in [
+        ("busiest_checkpoint_passages", "topn_monitor_detail_info", "action_time"),
+        ("fastest_passages", "top10_speed_detail", "action_time"),
+        ("task_passages_export", "exports/task-1", "action_time"),
+        ("passage_location_repair", "repaired_passages", "action_time"),
+        ("hourly_sample", "random_extract_car", "date_hour || ':00:00'"),
+    ]:
+        JOBS[name](spark, typed, output=str(tmp_path))
+        assert rows_of(spark.read.parquet(str(tmp_path / stored)).selectExpr(column)) == [(evening.action_time,)]
+    with pytest.raises(ValueError, match="exact text"):
+        loads.passage_history_merge(spark, typed)
+
+
+def test_task_values_are_judged_one_by_one_and_by_their_text(spark):
+    cases = {
+        '{"topNum": -0, "areaName": -0}': (None, "-0"),
+        f'{{"areaName": {"1234567890" * 4}12345}}': (None, "1234567890" * 4 + "12345"),
+        '{"areaName": 1000000000000000000000.0, "topNum": [3, 4.5e-1]}': (3, None),
+        '{"topNum": 5, "areaName": {"a": 1, "a": 2}}': (5, None),
+        '{"startDate": {"a": 1, "a": 2}, "areaName": "7 \\" 8\\\\", "x": 1E+2, "topNum": 9}': (9, '7 " 8\\'),
+    }
+    decoded = task_parameters(frame(spark, "analysis_tasks", list(enumerate(cases)))).orderBy("task_id")
+    assert rows_of(decoded.select("top_num", "area_name")) == list(cases.values())
+
+
 def test_task_json_is_read_strictly(spark):
     cases = {
         '{"topNum": ["12"]}': 12,

@@ -146,6 +146,20 @@ def test_held_out_speeds_and_counts_do_not_change_predictions(spark, awkward, pr
     assert {row[:-2]: row[-1] for row in after} == pytest.approx({row[:-2]: row[-1] for row in before})
 
 
+@pytest.mark.parametrize("predict", [predict_travel_times, predict_next_checkpoints])
+def test_a_prediction_ignores_its_own_outcome_and_other_held_out_traffic(spark, awkward, predict):
+    def predicted(arrival, speed, destination, others):
+        rows = [passage("own", "0002", "2021-02-11 08:00:00"), passage("own", destination, arrival, speed)]
+        rows += [row._replace(car=f"other-{number}") for number in range(others) for row in rows]
+        passages = read_passages(spark, awkward).unionByName(frame(spark, "passages", rows))
+        return predict(passages, CUTOFF).where("car = 'own'").first()[-2:]
+
+    # A travel time is predicted for a given destination, so only there the destination stays.
+    elsewhere = "0003" if predict is predict_travel_times else "0008"
+    usual, unusual = predicted("2021-02-11 08:01:00", 50, "0003", 0), predicted("2021-02-11 08:29:00", 5, elsewhere, 900)
+    assert usual[0] != unusual[0] and usual[1] == pytest.approx(unusual[1])
+
+
 def test_next_checkpoint_backs_off_from_habit_to_traffic(spark):
     def drive(car, day, *checkpoints):
         return [passage(car, stop, f"2021-02-{day} 08:0{minute}:00") for minute, stop in enumerate(checkpoints)]

@@ -50,7 +50,15 @@ def test_top_checkpoints_are_broadcast_and_cut_before_the_shuffle(passages, plan
     assert "BroadcastHashJoin" in plan and re.search("WindowGroupLimit .* Partial", plan)
 
 
-@pytest.mark.parametrize(("analysis", "scans"), [(cameras.camera_speed_bias, 1), (routes.frequent_routes, 2)])
+@pytest.mark.parametrize(
+    ("analysis", "scans"),
+    [
+        (cameras.camera_speed_bias, 1),
+        (tracks.vehicle_tracks, 1),
+        (routes.checkpoint_transitions, 1),
+        (routes.frequent_routes, 2),
+    ],
+)
 def test_branches_share_their_scans(passages, plan_of, analysis, scans):
     result = analysis(passages)
     result.collect()

@@ -15,12 +15,12 @@ from tests.made_up import frame, passage, table, write_inputs
 from waypost.incremental.daily_flow import DailyFlow
 from waypost.incremental.history import PassageHistory
 from waypost.incremental.tracks import StoredTracks
-from waypost.plans import flow, health, loads, speed, tasks, tracks
+from waypost.plans import flow, health, loads, network, speed, tasks, tracks
 from waypost.sources import tables
 from waypost.sources.folders import Folder, OwnFolders
 from waypost.sources.results import RESULT_TABLES
-from waypost.sources.tables import AppendTable, DailyTable, KeyedTable, SnapshotTable, current_content
-from waypost.sources.workspace import materialize, scratch_scope, shared_folder
+from waypost.sources.tables import AppendTable, DailyTable, KeyedTable, SnapshotTable, StreamTable, current_content
+from waypost.sources.workspace import OUTPUT_SETTING, materialize, scratch_scope, shared_folder
 
 SCHEMA = "key string, value bigint"
 
@@ -166,14 +166,81 @@ def test_late_rows_correct_totals_and_tracks_once(spark, folder):
     assert all(".first/" in file for file in totals.read().inputFiles() if "pass_day=2021-02-02" in file)
 
 
-def test_daily_runs_add_up_and_refuse_overlapping_loads(spark, tmp_path):
-    late = [passage("A", "0001", "2021-02-01 08:00:00")._replace(date=f"2021-02-0{day}") for day in (1, 2, 3)]
+def test_daily_runs_add_up_even_if_their_ranges_overlap(spark, tmp_path):
+    late = [passage("A", "0001", "2021-02-01 08:00:00")._replace(date=f"2021-02-0{day}") for day in (1, 2, 3, 4)]
     data = write_inputs(tmp_path / "data", passages=late)
 
     def count_after(first_day, last_day):
         days = {"new_from": date(2021, 2, first_day), "new_until": date(2021, 2, last_day)}
         return loads.daily_flow_upsert(spark, data, **days, output=str(tmp_path)).first().passage_count
 
-    assert [count_after(2, 2), count_after(3, 3), count_after(3, 3)] == [2, 3, 3]
-    with pytest.raises(ValueError, match="overlaps"):
-        count_after(3, 4)
+    assert [count_after(2, 2), count_after(3, 3), count_after(3, 3), count_after(3, 4)] == [2, 3, 3, 4]
+
+
+@pytest.mark.parametrize(("job", "changing"), [(loads.daily_flow_upsert, 1), (loads.vehicle_tracks_update, 3)])
+def test_a_third_load_equals_a_rebuild_and_a_changed_day_is_refused(spark, tmp_path, job, changing):
+    rows = [passage("A", f"000{day - 9}", f"2021-02-{day} 08:00:00") for day in (11, 12)]
+    third = [passage("A", "0002", "2021-02-11 07:00:00")._replace(date=day) for day in ("2021-02-13", "2021-02-10")]
+
+    def run(data, passages, output):
+        return sorted(rows_of(job(spark, write_inputs(tmp_path / data, passages=passages), output=str(tmp_path / output))))
+
+    run("two", rows, "kept")
+    extended, repeated = (run("three", rows + third, "kept") for _ in range(2))
+    assert extended == repeated
+    assert [row[:-changing] for row in extended] == [row[:-changing] for row in run("three", rows + third, "rebuilt")]
+    with pytest.raises(ValueError, match="2021-02-12 have changed"):
+        run("changed", rows + third + rows[1:], "kept")
+
+
+def test_keyed_table_leaves_a_large_base_alone_until_the_changes_have_grown(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "CHANGES_PER_COMPACTION", 3)
+    monkeypatch.setattr(tables, "RETAINED_VERSIONS", 1)
+    stored = KeyedTable(folder / "t", SCHEMA, ["key"])
+    stored.upsert(spark.range(20_000).selectExpr("string(id) AS key", "id AS value"), "base")
+    for number in range(6):
+        stored.upsert(table(spark, [(str(number % 2), -number)], SCHEMA), f"batch-{number}")
+    assert stored.labels()[0] == "base" and len(stored.labels()) <= 3
+    assert sorted(rows_of(stored.read().where("value < 3"))) == [("0", -4), ("1", -5), ("2", 2)]
+    for number in range(3):
+        stored.upsert(spark.range(20_000).selectExpr("string(id) AS key", "id + 7 AS value"), f"large-{number}")
+    assert "base" not in stored.labels() and stored.read().where("value = key + 7").count() == 20_000
+
+
+def test_stream_table_never_counts_a_fold_and_its_parts_both(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "CHANGES_PER_COMPACTION", 2)
+    schema = "time timestamp, value bigint"
+    rows = [(datetime(2021, 2, 1, 23, 59, second), second) for second in range(3)]
+
+    def append_after_restart(batch):
+        return StreamTable(folder / "t", schema, "time").append(table(spark, [rows[batch]], schema), batch)
+
+    append_after_restart(0)
+    append_after_restart(1)
+    with crash_after_each_move(monkeypatch), pytest.raises(OSError, match="simulated crash"):
+        append_after_restart(2)
+    assert rows_of(append_after_restart(2)) == rows_of(append_after_restart(2)) == rows[2:]
+    assert sorted(rows_of(StreamTable(folder / "t", schema, "time").read())) == rows
+
+
+def test_a_graph_job_leaves_only_the_scratch_that_its_result_reads(spark, awkward):
+    earlier = materialize(spark.range(3))
+    shared = Folder(spark, f"{shared_folder(spark)}/waypost")
+    before = set(shared.names("scratch-"))
+    result = network.checkpoint_importance(spark, awkward)
+    assert set(shared.names("scratch-")) == before | {file.split("/")[-2] for file in result.inputFiles()}
+    assert earlier.count() == 3 and result.count() > 0
+
+
+def test_runs_without_an_output_append_to_the_configured_one(spark, awkward, folder, configure):
+    configure(OUTPUT_SETTING, folder.path)
+    counts = [flow.checkpoint_flow_ranking(spark, awkward).count() for _ in range(2)]
+    assert content(folder, "topn_monitor_car_count").count() == sum(counts)
+
+
+def test_a_task_run_fills_all_result_tables_unless_it_is_invalid(spark, awkward, folder, capsys):
+    assert tasks.task_analysis_run(spark, awkward, task_id=5, output=folder.path).isEmpty() and not folder.names("")
+    tasks.task_analysis_run(spark, awkward, task_id=2, output=folder.path)
+    assert all(rows_of(content(folder, name).select("task_id").distinct()) == [(2,)] for name in RESULT_TABLES)
+    printed = capsys.readouterr().out
+    assert "dummy-c\n" in printed and "transition_count" in printed

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from waypost.analyses.passages import usable_passages
 from waypost.analyses.tracks import POINT_KEY
 from waypost.operators.graphs import connected_components
-from waypost.operators.joins import join_in_tiles
-from waypost.sources.workspace import materialize
+from waypost.operators.joins import broadcast_if_small, join_in_tiles
+from waypost.sources.workspace import materialize, tidied
 
 PAIR = ["car_a", "car_b"]
 
-# A checkpoint is crowded if it alone would give more than this share of all meetings.
-CROWDED_SHARE = 0.2
+# A pair is a candidate once it has met at this many checkpoints.
+CANDIDATE_CHECKPOINTS = 2
 
 
 def _slots(first_second: str, last_second: str, width: int) -> Column:
@@ -32,14 +32,27 @@ def _pair_totals(meetings: DataFrame) -> DataFrame:
     )
 
 
-def _crowded_checkpoints(cells: DataFrame, at_most: int) -> list[str]:
-    work = cells.groupBy("monitor_id").agg(F.expr("sum(double(count) * (count - 1)) AS work"))
-    crowded = work.where(F.col("work") > work.agg(F.sum("work")).scalar() * CROWDED_SHARE)
-    return [row.monitor_id for row in crowded.orderBy(F.desc("work")).limit(at_most).collect()]
+def _telling_sightings(sightings: DataFrame, min_checkpoints: int, spared: int) -> DataFrame:
+    """The sightings of plates seen at ``min_checkpoints`` or more, except at each plate's ``spared`` busiest.
+
+    All plates rank checkpoints alike. Of those where a pair meets, all but the ``spared`` busiest therefore have
+    that many busier ones in both plates' lists, and both keep them.
+    """
+    traffic = broadcast_if_small(sightings.groupBy("monitor_id").count())
+    busiest = (
+        sightings.join(traffic, "monitor_id")
+        .groupBy("car")
+        .agg(F.expr("sort_array(collect_set(struct(count, monitor_id)), false).monitor_id AS stops"))
+        .where(F.size("stops") >= min_checkpoints)
+        .select("car", F.slice("stops", 1, spared).alias("spared"))
+    )
+    kept = sightings.join(broadcast_if_small(busiest), "car").where("NOT array_contains(spared, monitor_id)")
+    return materialize(kept.drop("spared"))
 
 
-def _meetings(sightings: DataFrame, cells: DataFrame, max_seconds: int, width: int) -> DataFrame:
+def _meetings(sightings: DataFrame, max_seconds: int, width: int) -> DataFrame:
     """Each sighting joined to those of other plates that follow it closely at its checkpoint."""
+    cells = sightings.groupBy("monitor_id", "slot").count()
     leaders = sightings.select("car", "monitor_id", "second", _slots("second", f"second + {max_seconds}", width))
     return join_in_tiles(leaders, _as_other(sightings), cells, ("car", "other_car")).where(
         f"car <> other_car AND other_second - second BETWEEN 0 AND {max_seconds} "
@@ -62,38 +75,27 @@ def _meetings_of(pairs: DataFrame, sightings: DataFrame, max_seconds: int, width
     )
 
 
+@tidied
 def companion_vehicles(passages: DataFrame, max_seconds: int = 5, min_checkpoints: int = 5) -> DataFrame:
     """Pairs of plates that pass at least ``min_checkpoints`` checkpoints at most ``max_seconds`` apart.
 
     Sightings are matched only within a short time slot of one checkpoint. Chance meetings still grow
-    with the square of a checkpoint's traffic, so up to ``min_checkpoints - 2`` crowded checkpoints are
-    left out at first. A true pair must reach the remaining number elsewhere, and only those pairs are
-    then looked up at the crowded checkpoints. The result is exact.
+    with the square of a checkpoint's traffic, so each plate's busiest checkpoints are left out at first.
+    A true pair still meets at two of the others, and only such pairs are then looked up everywhere.
+    The result is exact.
     """
     width = 2 * max_seconds + 1
     points = usable_passages(passages, POINT_KEY).selectExpr("car", "monitor_id", "unix_seconds(action_time) AS second")
     sightings = materialize(points.distinct()).withColumn("slot", F.expr(f"floor(second / {width})"))
-    cells = materialize(sightings.groupBy("monitor_id", "slot").count().where("count > 1"))
-    crowded = _crowded_checkpoints(cells, max(min_checkpoints - 2, 0))
-    is_crowded = F.col("monitor_id").isin(crowded)
-
-    pairs = _pair_totals(_meetings(sightings.where(~is_crowded), cells.where(~is_crowded), max_seconds, width))
-    if crowded:
-        likely = materialize(pairs.where(F.col("checkpoint_count") >= min_checkpoints - len(crowded)))
-        rest = _pair_totals(_meetings_of(likely, sightings.where(is_crowded), max_seconds, width))
-        pairs = (
-            likely.unionByName(rest)
-            .groupBy(*PAIR)
-            .agg(
-                F.expr("sum(checkpoint_count) AS checkpoint_count"),
-                F.expr("sum(meeting_count) AS meeting_count"),
-                F.expr("min(first_meeting) AS first_meeting"),
-                F.expr("max(last_meeting) AS last_meeting"),
-            )
-        )
+    spared = max(min_checkpoints - CANDIDATE_CHECKPOINTS, 0)
+    met = _pair_totals(_meetings(_telling_sightings(sightings, min_checkpoints, spared), max_seconds, width))
+    candidates = materialize(met.where(F.col("checkpoint_count") >= min_checkpoints - spared).select(*PAIR))
+    plates = broadcast_if_small(candidates.selectExpr("explode(array(car_a, car_b)) AS car").distinct())
+    pairs = _pair_totals(_meetings_of(candidates, materialize(sightings.join(plates, "car", "left_semi")), max_seconds, width))
     return pairs.where(F.col("checkpoint_count") >= min_checkpoints)
 
 
+@tidied
 def convoy_groups(passages: DataFrame, max_seconds: int = 5, min_checkpoints: int = 5) -> DataFrame:
     """Plates connected by chains of companions. A group is named by its lowest plate."""
     pairs = companion_vehicles(passages, max_seconds, min_checkpoints)

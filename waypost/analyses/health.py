@@ -68,8 +68,13 @@ def checkpoint_status(passages: DataFrame, cameras: DataFrame) -> DataFrame:
 
 def health_report(passages: DataFrame, cameras: DataFrame) -> DataFrame:
     """One row that counts normal and abnormal checkpoints and cameras and lists the silent cameras."""
+    return summarised(checkpoint_status(passages, cameras))
+
+
+def summarised(status: DataFrame) -> DataFrame:
+    """The health report for the rows of ``checkpoint_status``."""
     faults = F.expr(f"IF(status = 'normal', NULL, monitor_id || '{CAMERA_LIST_PREFIX}' || abnormal_cameras)")
-    return checkpoint_status(passages, cameras).agg(
+    return status.agg(
         F.expr("count_if(status = 'normal') AS normal_monitor_count"),
         F.expr("coalesce(sum(camera_count - abnormal_camera_count), 0) AS normal_camera_count"),
         F.expr("count_if(status <> 'normal') AS abnormal_monitor_count"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypost.analyses.routes import LINK_KEY, travel_time_summary
+from waypost.analyses.routes import LINK_KEY, transition_counts, travel_time_summary
 from waypost.analyses.tracks import along_tracks, timed_moves, track_steps
 from waypost.operators.graphs import modularity_communities, page_rank, shortest_paths
 from waypost.operators.joins import broadcast_if_small
@@ -15,12 +15,8 @@ MIN_LINK_PERCENT = 2
 
 def _move_graph(passages: DataFrame) -> DataFrame:
     """Weighted edges between track neighbours. A track's first point gives an edge to its own checkpoint."""
-    return (
-        along_tracks(passages, track_steps)
-        .selectExpr("coalesce(prev_monitor_id, monitor_id) AS source", "monitor_id AS target")
-        .groupBy("source", "target")
-        .agg(F.expr("count(*) AS weight"))
-    )
+    ends = F.expr("coalesce(from_monitor_id, to_monitor_id) AS source"), F.expr("to_monitor_id AS target")
+    return transition_counts(passages).groupBy(*ends).agg(F.expr("sum(transition_count) AS weight"))
 
 
 def checkpoint_importance(passages: DataFrame) -> DataFrame:
@@ -47,7 +43,7 @@ def _checkpoint_pairs(moves: DataFrame) -> DataFrame:
 def quickest_travel_times(passages: DataFrame) -> DataFrame:
     """The least travel time over road links between all connected checkpoints, and its fewest links."""
     links = _checkpoint_pairs(timed_moves(along_tracks(passages, track_steps))).where("is_link")
-    return shortest_paths(links).drop("via").toDF(*LINK_KEY, "travel_seconds", "link_count")
+    return shortest_paths(links, with_via=False).toDF(*LINK_KEY, "travel_seconds", "link_count")
 
 
 def track_gaps(passages: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from waypost.analyses.passages import usable_passages
 from waypost.analyses.routes import LINK_KEY, with_rates
-from waypost.analyses.tracks import TRACK_ORDER, along_tracks, visits
+from waypost.analyses.tracks import TRACK_ORDER, along_tracks, as_moments, by_plate, joined_points, visits
 from waypost.functions.clock import seconds_between, slot, slots_around, utc_day
 from waypost.operators.joins import broadcast_if_small
-from waypost.operators.sequences import with_previous
-from waypost.sources.workspace import materialize
+from waypost.operators.sequences import merge_spans, with_previous
+from waypost.sources.workspace import materialize, tidied
 
 MASKS_PER_PLATE = 16
 
@@ -54,6 +54,7 @@ def _masked(plates: DataFrame, plate: str) -> DataFrame:
     )
 
 
+@tidied
 def misread_plate_matches(passages: DataFrame, min_sightings: int = 5, max_seconds: int = 600) -> DataFrame:
     """For plates seen only once, the known plate one character away that was seen nearest in time.
 
@@ -72,7 +73,7 @@ def misread_plate_matches(passages: DataFrame, min_sightings: int = 5, max_secon
         .withColumn("slot", F.explode(slots_around("seen", max_seconds, width)))
     )
     by_slot = sightings.withColumnRenamed("car", "likely_car").withColumn("slot", slot("action_time", width))
-    return (
+    return materialize(
         lookalikes.join(by_slot, ["likely_car", "slot"])
         .withColumn("gap_seconds", F.abs(seconds_between("seen", "action_time")))
         .where(F.col("gap_seconds") <= max_seconds)
@@ -82,6 +83,31 @@ def misread_plate_matches(passages: DataFrame, min_sightings: int = 5, max_secon
     )
 
 
+def repaired_tracks(passages: DataFrame, min_sightings: int = 5, max_seconds: int = 600, read_seconds: int = 5) -> DataFrame:
+    """Each plate's track of crossings, after the rows of misread plates have moved to their likely vehicle.
+
+    Reads at one checkpoint are one crossing while each follows the last within ``read_seconds``.
+    """
+    likely = broadcast_if_small(misread_plate_matches(passages, min_sightings, max_seconds).select("car", "likely_car"))
+    repaired = passages.join(likely, "car", "left").selectExpr(
+        "coalesce(likely_car, car) AS car", *TRACK_ORDER, "likely_car IS NOT NULL AS moved"
+    )
+    read_totals = [F.expr("sum(read_count) AS read_count"), F.expr("sum(moved_count) AS moved_count")]
+
+    def joined_crossings(points: DataFrame, sliced: bool) -> DataFrame:
+        reads = as_moments(by_plate(points, sliced)).selectExpr(
+            "*", "copies AS read_count", "IF(moved, copies, 0) AS moved_count"
+        )
+        crossings = merge_spans(reads, ["car", "monitor_id"], read_seconds, read_totals, sliced=sliced).selectExpr(
+            "*", "start_time AS action_time", "1L AS copies", "1L AS crossing_count"
+        )
+        return joined_points(crossings, sliced, ["car"], F.expr("sum(crossing_count) AS crossing_count"), *read_totals)
+
+    tracks = along_tracks(repaired, joined_crossings, ["moved"])
+    return tracks.select("car", "car_track", "crossing_count", "read_count", "moved_count")
+
+
+@tidied
 def unusual_track_scores(passages: DataFrame, min_moves: int = 5) -> DataFrame:
     """Each plate's ``surprise``: the mean of minus the logarithm of its moves' rates in all traffic."""
     own_moves = materialize(
@@ -90,7 +116,7 @@ def unusual_track_scores(passages: DataFrame, min_moves: int = 5) -> DataFrame:
         .selectExpr("car", "prev_monitor_id AS from_monitor_id", "monitor_id AS to_monitor_id")
     )
     rates = with_rates(own_moves.groupBy(*LINK_KEY).agg(F.expr("count(*) AS transition_count")))
-    return (
+    return materialize(
         own_moves.join(broadcast_if_small(rates.drop("transition_count")), LINK_KEY)
         .groupBy("car")
         .agg(

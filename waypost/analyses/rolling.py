@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waypost.analyses.passages import usable_passages
-from waypost.functions.clock import MINUTE, slot_start
+from waypost.functions.clock import MINUTE, shifted, slot_start
 from waypost.operators.sequences import merge_spans
 from waypost.sources.workspace import materialize
 
@@ -82,26 +82,27 @@ def _steps(panes: DataFrame, window: SlidingWindow) -> DataFrame:
     )
 
 
-def sliding_speeds(panes: DataFrame, window: SlidingWindow) -> DataFrame:
-    """One row for each checkpoint and window that holds a pane, with its count and truncated mean speed."""
+def sliding_totals(panes: DataFrame, window: SlidingWindow) -> DataFrame:
+    """The ``passage_count`` and ``speed_sum`` for each checkpoint and ``window_end`` whose window holds a pane."""
     ends = F.expr(f"explode(sequence(first_end, last_end, {window.slide}))")
     return (
         _steps(panes, window)
         .where("passage_count > 0")
         .withColumn("end_second", ends)
-        .selectExpr(
-            "monitor_id",
-            f"timestamp_seconds(end_second - {window.length}) AS window_start",
-            "timestamp_seconds(end_second) AS window_end",
-            "passage_count",
-            "avg_speed",
-        )
+        .selectExpr("monitor_id", "timestamp_seconds(end_second) AS window_end", "passage_count", "speed_sum")
     )
 
 
+def with_mean_speed(totals: DataFrame, window: SlidingWindow) -> DataFrame:
+    """Sliding totals as they are reported: with both ends of the window and the truncated mean speed."""
+    start = shifted("window_end", -window.length).alias("window_start")
+    mean = F.expr("speed_sum div passage_count AS avg_speed")
+    return totals.select("monitor_id", start, "window_end", "passage_count", mean)
+
+
 def rolling_speed(passages: DataFrame, window: SlidingWindow = SlidingWindow()) -> DataFrame:
     """Every sliding window over the times of stored passages."""
-    return sliding_speeds(speed_panes(passages, window), window)
+    return with_mean_speed(sliding_totals(speed_panes(passages, window), window), window)
 
 
 def rolling_speed_history(passages: DataFrame, window: SlidingWindow = SlidingWindow()) -> DataFrame:

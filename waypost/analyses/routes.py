@@ -7,10 +7,21 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypost.analyses.tracks import TRACK_ORDER, along_tracks, timed_moves, track_steps, visits
+from waypost.analyses.tracks import (
+    POINT_KEY,
+    TRACK_ORDER,
+    along_tracks,
+    gathered_tracks,
+    timed_moves,
+    track_points,
+    track_steps,
+    visits,
+)
+from waypost.functions.fields import evaluated_once
 from waypost.operators.quantiles import exact_percentiles
 from waypost.operators.ranking import top_per_group
 from waypost.operators.sequences import previous_name, with_previous
+from waypost.operators.skew import hot_keys
 
 LINK_KEY = ["from_monitor_id", "to_monitor_id"]
 
@@ -21,19 +32,38 @@ def with_rates(transitions: DataFrame) -> DataFrame:
     return transitions.withColumn("rate", F.col("transition_count") / leaving)
 
 
+def _transitions(steps: DataFrame) -> DataFrame:
+    """A point is entered once, and each further copy of it is a transition to its own checkpoint."""
+    pairs = steps.selectExpr(
+        "stack(2, prev_monitor_id, 1L, monitor_id, copies - 1) AS (from_monitor_id, times)", "monitor_id AS to_monitor_id"
+    )
+    return pairs.where("times > 0")
+
+
+def transition_counts(passages: DataFrame) -> DataFrame:
+    """The ``transition_count`` of each pair of track neighbours, from one scan. A track starts from null."""
+    hot = hot_keys(passages, "car")
+    if hot:
+        pairs = "transform(points, (point, i) -> struct(get(points, i - 1).monitor_id AS source, point.monitor_id AS target))"
+        # Both kinds of plate shrink in one aggregation, and part only after it so that they share its shuffle.
+        counted = (
+            gathered_tracks(passages, hot)
+            .selectExpr("IF(hot_point IS NULL, NULL, car) AS car", "hot_point.*", "copies", f"inline_outer({pairs})")
+            .groupBy(*POINT_KEY, "source", "target")
+            .agg(F.expr("sum(IF(car IS NULL, 1, copies)) AS copies"))
+        )
+        shared = counted.select(evaluated_once(*map(F.col, counted.columns)))
+        ordinary = shared.where("car IS NULL").select("source", "target", "copies").toDF(*LINK_KEY, "times")
+        hot_points = shared.where("car IS NOT NULL").select(*POINT_KEY, "copies")
+        moves = ordinary.unionByName(_transitions(track_steps(hot_points, sliced=True)))
+    else:
+        moves = _transitions(track_steps(track_points(passages, sliced=False), sliced=False))
+    return moves.groupBy(*LINK_KEY).agg(F.expr("sum(times) AS transition_count"))
+
+
 def checkpoint_transitions(passages: DataFrame) -> DataFrame:
     """How often one checkpoint directly follows another or itself in a track, the most frequent pair first."""
-    counts = (
-        along_tracks(passages, track_steps)
-        # A point is entered once, and each further copy of it is a transition to its own checkpoint.
-        .selectExpr(
-            "stack(2, prev_monitor_id, 1L, monitor_id, copies - 1) AS (from_monitor_id, times)",
-            "monitor_id AS to_monitor_id",
-        )
-        .where("from_monitor_id IS NOT NULL AND times > 0")
-        .groupBy(*LINK_KEY)
-        .agg(F.expr("sum(times) AS transition_count"))
-    )
+    counts = transition_counts(passages).where("from_monitor_id IS NOT NULL")
     return with_rates(counts).orderBy(F.desc("transition_count"), *LINK_KEY)
 
 

@@ -7,6 +7,7 @@ from waypost.analyses.tracks import POINT_KEY, joined_by_day, track_points
 from waypost.functions.clock import utc_day, utc_hour
 from waypost.operators.joins import broadcast_if_small
 from waypost.operators.sampling import proportional_sample, with_quotas
+from waypost.sources.tables import times_as_text
 
 
 def hourly_quotas(passages: DataFrame, size: int = 100) -> DataFrame:
@@ -25,6 +26,13 @@ def hourly_sample(passages: DataFrame, size: int = 100, seed: int = 42) -> DataF
     return proportional_sample(timed, [], "hour_of_day", size, seed, POINT_KEY)
 
 
+def sampled_plates(sample: DataFrame) -> DataFrame:
+    """The plate, day and hour of each sampled passage, as the result table has them."""
+    return times_as_text(sample).selectExpr(
+        "car AS car_info", "left(action_time, 10) AS date_d", "left(action_time, 13) AS date_hour"
+    )
+
+
 def sampled_tracks(passages: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:
     """About ``size`` passages of every day, by hourly quota, each with its vehicle's track of that day."""
     points = usable_passages(passages, POINT_KEY).select(

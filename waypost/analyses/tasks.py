@@ -9,7 +9,6 @@ from waypost.functions.fields import evaluated_once, valid_count, valid_date
 # The keys of a task's JSON object.
 PARAMETER_KEYS = ("startDate", "endDate", "topNum", "areaName")
 
-_DOCUMENT_SCHEMA = ", ".join([*(f"{key} variant" for key in PARAMETER_KEYS), "_malformed string"])
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -20,13 +19,18 @@ _NOTHING_FOLLOWS = (
     "json_array_length('[' || task_param || ']') = 1 "
     """AND array_size(json_object_keys('{"value":' || task_param || '}')) = 1"""
 )
-_STRING_OR_INTEGER = r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
+# What lies before the next integer in valid JSON (strings, fractions and punctuation), and that integer.
+_NEXT_INTEGER = r'\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++[.eE][\d.eE+-]++|[^"\d-]++)*+)(-?\d++)'
 
 
 def _parameter(key: str) -> Column:
-    """The text of a string or an integer that stands under ``key``, bare or first in an array."""
-    value = F.expr(f"coalesce(try_variant_get(document.{key}, '$[0]'), document.{key})")
-    return F.when(F.col("well_formed") & F.schema_of_variant(value).rlike(_STRING_OR_INTEGER), value.cast("string"))
+    """The text of a string that stands under ``key`` in ``quoted``, bare or first in an array.
+
+    Each key is decoded on its own, so that a value which Spark cannot hold spoils no other.
+    """
+    under_key = F.from_json("quoted", f"{key} variant")[key]
+    value = F.coalesce(F.try_variant_get(under_key, "$[0]", "variant"), under_key)
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")).alias(key)
 
 
 def task_parameters(tasks: DataFrame) -> DataFrame:
@@ -34,17 +38,19 @@ def task_parameters(tasks: DataFrame) -> DataFrame:
 
     A task is ``runnable`` if its range is complete and in order and it asks for at least one row.
     """
+    parsed = F.from_json("task_param", f"{PARAMETER_KEYS[0]} string, _malformed string", _STRICT_JSON)
+    # In quotes, an integer keeps its written text whatever its size or sign.
+    quoted = F.regexp_replace("task_param", _NEXT_INTEGER, '$1"$2"')
     return (
-        tasks.withColumn("document", F.from_json("task_param", _DOCUMENT_SCHEMA, _STRICT_JSON))
-        .withColumn("well_formed", F.expr(f"document._malformed IS NULL AND {_NOTHING_FOLLOWS}"))
+        tasks.select("task_id", "task_param", evaluated_once(parsed.alias("document")))
+        .withColumn("quoted", F.when(F.expr(f"document._malformed IS NULL AND {_NOTHING_FOLLOWS}"), quoted))
+        .select("task_id", evaluated_once(*map(_parameter, PARAMETER_KEYS)))
         .select(
             "task_id",
-            evaluated_once(
-                valid_date(_parameter("startDate")).alias("start_date"),
-                valid_date(_parameter("endDate")).alias("end_date"),
-                valid_count(_parameter("topNum")).alias("top_num"),
-                F.nullif(_parameter("areaName"), F.lit("")).alias("area_name"),
-            ),
+            valid_date(F.col("startDate")).alias("start_date"),
+            valid_date(F.col("endDate")).alias("end_date"),
+            valid_count(F.col("topNum")).alias("top_num"),
+            F.expr("nullif(areaName, '') AS area_name"),
         )
         .withColumn("runnable", F.expr("(start_date <= end_date AND top_num >= 1) IS TRUE"))
     )

@@ -1,7 +1,8 @@
 """Vehicle tracks: the checkpoints that each plate passed, by time and then by checkpoint id.
 
-Everything that follows tracks goes through ``along_tracks``. Ordinary plates take one shuffle, however
-many steps follow. The few plates that are too frequent for one task are worked on hour by hour.
+Ordinary plates take one shuffle, however many steps follow. The few plates that are too frequent for one task
+are worked on hour by hour. ``along_tracks`` scans for those separately, which suits any window; whole tracks and
+transitions come from ``gathered_tracks``, which serves both kinds of plate from one scan.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from waypost.analyses.passages import usable_passages
 from waypost.functions.clock import MINUTE, seconds_between, slot, utc_day, utc_hour
-from waypost.functions.text import joined_track, point_track
+from waypost.functions.text import TRACK_SEPARATOR, joined_track, point_track
 from waypost.operators.sequences import SLICE_SECONDS, merge_spans, with_previous
 from waypost.operators.skew import hot_keys, split_by_heat
 
@@ -45,11 +46,32 @@ def along_tracks(
     return split_by_heat(passages, "car", hot_keys(passages, "car"), from_passages)
 
 
+def gathered_tracks(passages: DataFrame, hot: Sequence[str]) -> DataFrame:
+    """One row per ordinary plate with its ``points`` in order, and one per distinct ``hot_point`` with its ``copies``."""
+    is_hot, point = F.col("car").isin(*hot), F.struct(*TRACK_ORDER)
+    return (
+        usable_passages(passages, POINT_KEY)
+        .groupBy("car", F.when(is_hot, point).alias("hot_point"))
+        .agg(F.sort_array(F.collect_list(F.when(~is_hot, point))).alias("points"), F.expr("count(*) AS copies"))
+    )
+
+
+def by_plate(points: DataFrame, sliced: bool) -> DataFrame:
+    """Partition ordinary plates once, ahead of steps whose keys are finer than the plate."""
+    return points if sliced else points.repartition("car")
+
+
 def track_steps(points: DataFrame, sliced: bool) -> DataFrame:
     """Add the ``prev_monitor_id`` and ``prev_action_time`` of the point before in the same track."""
     return with_previous(points, ["car"], TRACK_ORDER, TRACK_ORDER, sliced=sliced)
 
 
+def steps_with_speed(points: DataFrame, sliced: bool) -> DataFrame:
+    """Track steps between distinct points, with the highest ``speed`` read at each and the ``prev_speed``."""
+    sightings = by_plate(points, sliced).groupBy(*POINT_KEY).agg(F.expr("max(speed) AS speed"))
+    return with_previous(sightings, ["car"], TRACK_ORDER, [*TRACK_ORDER, "speed"], sliced=sliced)
+
+
 def visits(points: DataFrame, sliced: bool) -> DataFrame:
     """Track steps without those that stay at a checkpoint. A visit has the time of its first passage."""
     return track_steps(points, sliced).where("monitor_id IS DISTINCT FROM prev_monitor_id").drop("copies")
@@ -76,6 +98,10 @@ def joined_points(points: DataFrame, sliced: bool, keys: Sequence[str] = ("car",
     pieces = points.withColumn("car_track", point_track())
     if not sliced:
         return pieces.groupBy(*keys).agg(*totals, joined_track(*TRACK_ORDER))
+    return _joined_in_slices(pieces, keys, *totals)
+
+
+def _joined_in_slices(pieces: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     slices = pieces.groupBy(*keys, slot("action_time", SLICE_SECONDS).alias("slice"))
     return slices.agg(*totals, joined_track(*TRACK_ORDER)).groupBy(*keys).agg(*totals, joined_track("slice"))
 
@@ -87,7 +113,17 @@ def joined_by_day(points: DataFrame, sliced: bool, *totals: Column) -> DataFrame
 
 def vehicle_tracks(passages: DataFrame) -> DataFrame:
     """Each plate's whole track as one text, such as ``0007-->0007-->0012``. Repeats stay."""
-    return along_tracks(passages, joined_points)
+    hot = hot_keys(passages, "car")
+    if not hot:
+        return joined_points(track_points(passages, sliced=False), sliced=False)
+    piece = F.coalesce(point_track(), F.array_join("points.monitor_id", TRACK_SEPARATOR))
+    return _joined_in_slices(gathered_tracks(passages, hot).select("*", "hot_point.*").withColumn("car_track", piece), ["car"])
+
+
+def counted_tracks(passages: DataFrame) -> DataFrame:
+    """Each plate's whole track, and as ``copies`` the number of passages in it."""
+    total = F.expr("sum(copies) AS copies")
+    return along_tracks(passages, lambda points, sliced: joined_points(points, sliced, ["car"], total))
 
 
 def daily_tracks(passages: DataFrame) -> DataFrame:
@@ -95,7 +131,8 @@ def daily_tracks(passages: DataFrame) -> DataFrame:
     return along_tracks(passages, joined_by_day)
 
 
-def _as_moments(points: DataFrame) -> DataFrame:
+def as_moments(points: DataFrame) -> DataFrame:
+    """Points as spans without a duration."""
     return points.selectExpr("*", "action_time AS start_time", "action_time AS end_time")
 
 
@@ -108,7 +145,7 @@ def crossings(passages: DataFrame, max_seconds: int = 5) -> DataFrame:
     ]
 
     def folded(points: DataFrame, sliced: bool) -> DataFrame:
-        reads = _as_moments(points).withColumn("cameras", F.expr("IF(camera_id IS NULL, NULL, array(camera_id))"))
+        reads = as_moments(points).withColumn("cameras", F.expr("IF(camera_id IS NULL, NULL, array(camera_id))"))
         return merge_spans(reads, ["car", "monitor_id"], max_seconds, totals, sliced=sliced)
 
     return along_tracks(passages, folded, ["camera_id", "speed"]).selectExpr(
@@ -133,7 +170,7 @@ def trip_totals() -> list[Column]:
 
 def trip_spans(points: DataFrame, sliced: bool, pause_seconds: int = TRIP_PAUSE_SECONDS) -> DataFrame:
     """Track points cut into trips, each with its times, ``passage_count`` and ``car_track``."""
-    moments = _as_moments(points).withColumns({"passage_count": F.col("copies"), "car_track": point_track()})
+    moments = as_moments(points).withColumns({"passage_count": F.col("copies"), "car_track": point_track()})
     return merge_spans(moments, ["car"], pause_seconds, trip_totals(), sliced=sliced)
 
 
@@ -162,7 +199,7 @@ def origin_destination_matrix(passages: DataFrame, pause_seconds: int = TRIP_PAU
     ]
 
     def trip_ends(points: DataFrame, sliced: bool) -> DataFrame:
-        moments = _as_moments(points).selectExpr(
+        moments = as_moments(points).selectExpr(
             "*", f"{stop} AS origin", f"{stop} AS destination", "monitor_id AS lowest_id", "monitor_id AS highest_id"
         )
         return merge_spans(moments, ["car"], pause_seconds, totals, sliced=sliced)

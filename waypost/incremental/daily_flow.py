@@ -21,7 +21,7 @@ class DailyFlow:
         schema = f"pass_day date, monitor_id string, {totals}, first_load string, last_load string"
         self.table = DailyTable(folder / "daily_flow", schema, "pass_day")
 
-    def apply(self, passages: DataFrame, load: str) -> None:
+    def apply(self, passages: DataFrame, load: str, note: dict | None = None) -> None:
         """Add the passages of the named load, rewriting only the days on which they passed."""
         if load in self.table.labels():
             return
@@ -40,7 +40,7 @@ class DailyFlow:
                 F.expr("coalesce(max(load), max(last_load)) AS last_load"),
             )
         )
-        self.table.replace_days(merged, load)
+        self.table.replace_days(merged, load, note)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,41 +1,39 @@
 """Loads that are cut from the passages by the date under which rows were filed."""
 
-from datetime import date, timedelta
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from waypost.analyses.passages import between_dates
+from waypost.analyses.passages import between_dates, daily_counts
 from waypost.sources.tables import DailyTable
 
-_PREFIX = "filed_"
-
 
 class LoadTarget(Protocol):
     table: DailyTable
 
-    def apply(self, passages: DataFrame, load: str) -> None: ...
-
-
-def _load_name(first_day: date, last_day: date) -> str:
-    return f"{_PREFIX}{first_day}_{last_day}"
+    def apply(self, passages: DataFrame, load: str, note: dict | None = None) -> None: ...
 
 
 def apply_filed_between(target: LoadTarget, passages: DataFrame, first_day: date, last_day: date) -> str:
-    """Apply the rows filed in an inclusive range of dates as one load, and return its name.
+    """Apply as one load those filing days in an inclusive range that the table lacks, and return the load's name.
 
-    An empty table first gets all earlier rows as a load of their own. A range that overlaps another
-    one applied before is refused, because its rows would count twice.
+    Earlier days that it lacks come first, as a load of their own. If nothing is new, the name is that of the range's
+    latest load, or empty. The table notes how many rows each day had. If that has changed, the run is refused,
+    because rows have no key by which the new ones could be told from the old.
     """
-    load = _load_name(first_day, last_day)
-    applied = target.table.labels()
-    for other in applied:
-        if other.startswith(_PREFIX) and other != load:
-            other_first, other_last = map(date.fromisoformat, other.removeprefix(_PREFIX).split("_"))
-            if other_first <= last_day and first_day <= other_last:
-                raise ValueError(f"The load {load} overlaps {other}, which the table already holds")
-    if not applied:
-        day_before = first_day - timedelta(days=1)
-        target.apply(between_dates(passages, date.min, day_before), _load_name(date.min, day_before))
-    target.apply(between_dates(passages, first_day, last_day), load)
-    return load
+    counts = daily_counts(passages).where(F.col("date") <= last_day).collect()
+    offered = {day.isoformat(): count for day, count in sorted(counts)}
+    held = target.table.note()
+    if changed := [day for day in offered if day in held and held[day]["rows"] != offered[day]]:
+        raise ValueError(f"The rows filed under {', '.join(changed)} have changed since they were loaded")
+
+    for in_range in (False, True):
+        if days := [day for day in offered if day not in held and (day >= first_day.isoformat()) == in_range]:
+            load = f"filed_{days[0]}_{days[-1]}"
+            held |= {day: {"rows": offered[day], "load": load} for day in days}
+            rows = between_dates(passages, *map(date.fromisoformat, (days[0], days[-1])))
+            target.apply(rows.where(F.col("date").isin(days)), load, held)
+    loads = [entry["load"] for day, entry in held.items() if first_day.isoformat() <= day <= last_day.isoformat()]
+    return loads[-1] if loads else ""

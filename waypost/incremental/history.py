@@ -13,7 +13,7 @@ from waypost.sources.workspace import materialize
 
 
 def _filed(passages: DataFrame, origin: str) -> DataFrame:
-    fields = passages.selectExpr(*(f"nullif(string({name}), '') AS {name}" for name in PASSAGE_COLUMNS))
+    fields = passages.selectExpr(*(f"nullif({name}, '') AS {name}" for name in PASSAGE_COLUMNS))
     return fields.withColumns({"origin": F.lit(origin), "filed_on": valid_date(F.col("date"))})
 
 
@@ -27,6 +27,8 @@ class PassageHistory:
 
     def start_from(self, passages: DataFrame) -> None:
         """Store the existing history in full, repeated and invalid rows included. Later calls do nothing."""
+        if any(kind != "string" for _, kind in passages.select(*PASSAGE_COLUMNS).dtypes):
+            raise ValueError("Feed lines are compared with the history by their exact text, which typed passages lack")
         self.passages.append(_filed(passages, "history"), "history")
 
     def merge(self, messages: DataFrame) -> None:

@@ -33,7 +33,7 @@ class StoredTracks:
     def __init__(self, folder: Folder):
         self.table = DailyTable(folder / "vehicle_tracks", _SCHEMA, "pass_day")
 
-    def apply(self, passages: DataFrame, load: str) -> None:
+    def apply(self, passages: DataFrame, load: str, note: dict | None = None) -> None:
         """Sort the passages of the named load into the pieces that they belong to."""
         if load in self.table.labels():
             return
@@ -41,7 +41,7 @@ class StoredTracks:
         touched = self.table.read(days_of=added.withColumn("pass_day", utc_day("action_time")))
         held = touched.select("car", F.inline("points"))
         hot = hot_keys(passages.select("car").unionByName(held.select("car")), "car")
-        self.table.replace_days(split_by_heat(held.unionByName(added), "car", hot, _pieces), load)
+        self.table.replace_days(split_by_heat(held.unionByName(added), "car", hot, _pieces), load, note)
 
     def read(self, latest_load: str) -> DataFrame:
         """Each plate's whole track, its passages from before and from the latest load, and its last time."""

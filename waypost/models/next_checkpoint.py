@@ -9,7 +9,7 @@ from waypost.analyses.tracks import TRACK_ORDER, along_tracks, visits
 from waypost.functions.clock import midnight
 from waypost.operators.joins import broadcast_if_small
 from waypost.operators.sequences import with_position, with_previous
-from waypost.sources.workspace import materialize
+from waypost.sources.workspace import materialize, tidied
 
 
 def _numbered_visits(points: DataFrame, sliced: bool) -> DataFrame:
@@ -34,6 +34,7 @@ def _likeliest(counts: DataFrame, context: list[str], name: str) -> DataFrame:
     )
 
 
+@tidied
 def predict_next_checkpoints(passages: DataFrame, cutoff: date) -> DataFrame:
     """A prediction for each visit from ``cutoff`` on that is not the first of its track.
 
@@ -46,7 +47,7 @@ def predict_next_checkpoints(passages: DataFrame, cutoff: date) -> DataFrame:
     training = track.where(F.col("action_time") < midnight(cutoff)).withColumn("count", F.lit(1))
     turns = materialize(training.groupBy(*last_two, "monitor_id").count())
     choice = F.coalesce("by_habit", "by_direction", "by_place", _likeliest(turns, [], "anywhere").scalar())
-    return (
+    return materialize(
         track.where(F.col("action_time") >= midnight(cutoff))
         .where("from_monitor_id IS NOT NULL")
         .join(_likeliest(training, ["car", *last_two], "by_habit").hint("merge"), ["car", *last_two], "left")

@@ -1,5 +1,6 @@
 """Each vehicle's chance of passing at high speed in the coming days."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,6 +15,8 @@ from waypost.sources.workspace import materialize
 
 NEARLY_HIGH_SPEED = MIDDLE_SPEED_LIMIT - 10
 
+_log = logging.getLogger(__name__)
+
 
 def _vehicle_days(passages: DataFrame) -> DataFrame:
     return (
@@ -66,6 +69,7 @@ def speeding_risks(passages: DataFrame, cutoff: date, horizon_days: int = 2, min
     training = materialize(earlier.selectExpr("features", "double(did_speed) AS label"))
     vehicles = _examples(days, cutoff, horizon_days, min_passages)
     if training.select("label").distinct().count() < 2:
+        _log.warning("The history lacks examples of both outcomes, so risks are the vehicles' own rates")
         return vehicles.selectExpr("car", "history_count", "did_speed", "own_rate AS risk")
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
     risk = vector_to_array(F.col("probability"))[1].alias("risk")

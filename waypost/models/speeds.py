@@ -10,7 +10,7 @@ from waypost.analyses.tracks import POINT_KEY
 from waypost.functions.clock import half_hour_of_day, midnight, on_weekend, utc_hour
 from waypost.functions.speeds import log_speed
 from waypost.models.effects import Grouping, with_estimates
-from waypost.sources.workspace import materialize
+from waypost.sources.workspace import materialize, tidied
 
 GROUPINGS = (
     Grouping(["weekend", "half_hour"], prior_rows=5),
@@ -21,6 +21,7 @@ GROUPINGS = (
 MAX_LOG_RESIDUAL = 0.7
 
 
+@tidied
 def estimate_speeds(passages: DataFrame, cutoff: date) -> DataFrame:
     """An ``estimated_speed`` for every unmeasured sighting and, as a test, for all from ``cutoff`` on.
 
@@ -44,6 +45,5 @@ def estimate_speeds(passages: DataFrame, cutoff: date) -> DataFrame:
         GROUPINGS,
         MAX_LOG_RESIDUAL,
     )
-    return estimated.selectExpr(
-        "car", "monitor_id", "action_time", "speed AS measured_speed", "exp(estimate) AS estimated_speed"
-    )
+    speeds = "speed AS measured_speed", "exp(estimate) AS estimated_speed"
+    return materialize(estimated.selectExpr("car", "monitor_id", "action_time", *speeds))

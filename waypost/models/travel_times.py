@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.analyses.routes import LINK_KEY
-from waypost.analyses.tracks import POINT_KEY, TRACK_ORDER, along_tracks, timed_moves
+from waypost.analyses.tracks import along_tracks, steps_with_speed, timed_moves
 from waypost.functions.clock import half_hour_of_day, midnight, on_weekend
 from waypost.functions.speeds import log_speed
 from waypost.models.effects import Grouping, with_estimates
 from waypost.operators.joins import broadcast_if_small
 from waypost.operators.quantiles import exact_percentiles
-from waypost.operators.sequences import with_previous
-from waypost.sources.workspace import materialize
+from waypost.sources.workspace import materialize, tidied
 
 GROUPINGS = (
     Grouping(["pace"], prior_rows=5),
@@ -25,21 +24,15 @@ MAX_LOG_RESIDUAL = 0.7
 PACE_STEP = 0.1
 
 
-def _steps_with_speed(points: DataFrame, sliced: bool) -> DataFrame:
-    """Track steps with the highest speed read at the point before, as ``prev_log_speed``."""
-    if not sliced:
-        points = points.repartition("car")
-    sightings = points.groupBy(*POINT_KEY).agg(F.max(log_speed()).alias("log_speed"))
-    return with_previous(sightings, ["car"], TRACK_ORDER, [*TRACK_ORDER, "log_speed"], sliced=sliced)
-
-
+@tidied
 def predict_travel_times(passages: DataFrame, cutoff: date) -> DataFrame:
     """The ``predicted_seconds`` of each move that ends from ``cutoff`` on, learned from the moves before.
 
     The prediction is the pair's median time, scaled by factors for the vehicle's pace as it leaves
     and for the time of day. Nothing later than the departure enters it.
     """
-    moves = materialize(timed_moves(along_tracks(passages, _steps_with_speed, ["speed"]), "prev_log_speed"))
+    timed = timed_moves(along_tracks(passages, steps_with_speed, ["speed"]), "prev_speed AS speed")
+    moves = materialize(timed).withColumn("prev_log_speed", log_speed())
     for_training = F.unix_seconds("from_time") + F.col("seconds") < F.unix_seconds(midnight(cutoff))
     known = moves.where(for_training)
 
@@ -59,6 +52,7 @@ def predict_travel_times(passages: DataFrame, cutoff: date) -> DataFrame:
         )
     )
     training = described.where(for_training).withColumn("label", F.ln("seconds"))
-    return with_estimates(training, described.where(~for_training), GROUPINGS, MAX_LOG_RESIDUAL).selectExpr(
+    predicted = with_estimates(training, described.where(~for_training), GROUPINGS, MAX_LOG_RESIDUAL).selectExpr(
         "car", "from_time", *LINK_KEY, "seconds AS actual_seconds", "exp(estimate) AS predicted_seconds"
     )
+    return materialize(predicted)

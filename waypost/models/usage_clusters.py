@@ -1,5 +1,7 @@
 """Groups of vehicles that drive at the same times of day."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,6 +14,9 @@ from waypost.sources.workspace import materialize
 HOURS_PER_PERIOD = 3
 PERIODS = 24 // HOURS_PER_PERIOD
 CENTRE_SCHEMA = "cluster_no bigint, vehicle_count bigint, centre array<double>"
+MAX_ITERATIONS = 40
+
+_log = logging.getLogger(__name__)
 
 
 def usage_profiles(passages: DataFrame, min_passages: int = 20) -> DataFrame:
@@ -33,7 +38,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 42) ->
         return profiles.withColumn("cluster_no", F.lit(0).cast("bigint"))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # The block solver fails when there are fewer distinct profiles than clusters.
-    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, solver="row").fit(vectors)
+    model = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3, solver="row").fit(vectors)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        _log.warning("k-means stopped after %d iterations and may not have converged", MAX_ITERATIONS)
     return model.transform(vectors).selectExpr(*profiles.columns, "bigint(prediction) AS cluster_no")
 
 

@@ -3,15 +3,23 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from waypost.analyses import feed, health
+from waypost.analyses import feed, health, repair
 from waypost.analyses.passages import validated_passages
 from waypost.incremental.daily_flow import DailyFlow
 from waypost.incremental.filing import apply_filed_between
 from waypost.incremental.history import PassageHistory
 from waypost.incremental.tracks import StoredTracks
-from waypost.sources.inputs import TYPED_PASSAGE_SCHEMA, Source, read_cameras, read_messages, read_passages
-from waypost.sources.tables import SnapshotTable
+from waypost.sources.inputs import (
+    TEXT_PASSAGE_SCHEMA,
+    TYPED_PASSAGE_SCHEMA,
+    Source,
+    read_cameras,
+    read_messages,
+    read_passages,
+)
+from waypost.sources.tables import SnapshotTable, conform
 from waypost.sources.workspace import output_folder
 
 NEW_LOAD_FROM = date(2021, 2, 12)
@@ -27,6 +35,14 @@ def passages_typed_load(spark: SparkSession, source: Source, *, output: str | No
     return table.replace(validated_passages(read_passages(spark, source)))
 
 
+def passage_location_repair(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+    """Write ``repaired_passages``, with lost checkpoints, roads and areas recovered. A rerun replaces the table."""
+    passages = conform(read_passages(spark, source), StructType.fromDDL(TEXT_PASSAGE_SCHEMA))
+    folder = output_folder(spark, output) / "repaired_passages"
+    table = SnapshotTable(folder, f"{TEXT_PASSAGE_SCHEMA}, repaired_fields string")
+    return table.replace(repair.repaired_locations(passages, read_cameras(spark, source)))
+
+
 def camera_registry_load(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Write the clean ``camera_registry``, showing repeated and shared ids, and set aside rows without an id."""
     folder = output_folder(spark, output)
@@ -69,7 +85,7 @@ def daily_flow_upsert(
 ) -> DataFrame:
     """Upsert a new load into the ``daily_flow`` totals, correcting earlier days for late rows.
 
-    The load is the rows filed in the given range. To load day after day, give both ends.
+    The load is the rows of those filing days in the given range that the table does not hold yet.
     """
     totals = DailyFlow(output_folder(spark, output))
     return totals.outcomes(apply_filed_between(totals, read_passages(spark, source), new_from, new_until))
@@ -85,7 +101,7 @@ def vehicle_tracks_update(
 ) -> DataFrame:
     """Extend the stored ``vehicle_tracks`` with a new load, placing late passages where they belong.
 
-    The load is the rows filed in the given range. To load day after day, give both ends.
+    The load is the rows of those filing days in the given range that the table does not hold yet.
     """
     tracks = StoredTracks(output_folder(spark, output))
     return tracks.read(apply_filed_between(tracks, read_passages(spark, source), new_from, new_until))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypost.analyses import network
+from waypost.analyses import coverage, network
 from waypost.sources.inputs import Source, read_passages
 
 
@@ -24,3 +24,8 @@ def track_gap_filling(spark: SparkSession, source: Source) -> DataFrame:
 def traffic_zones(spark: SparkSession, source: Source) -> DataFrame:
     """Zones of checkpoints that keep most moves inside, found without the official areas."""
     return network.traffic_zones(read_passages(spark, source))
+
+
+def checkpoint_coverage_plan(spark: SparkSession, source: Source, *, checkpoints: int = 20) -> DataFrame:
+    """Checkpoints for roadside checks, each adding the most vehicles that the ones before it never see."""
+    return coverage.coverage_plan(read_passages(spark, source), checkpoints)

@@ -24,10 +24,7 @@ def hourly_sample(
 ) -> DataFrame:
     """Draw passages in proportion to each hour's traffic and append their plates to ``random_extract_car``."""
     sample = materialize(samples.hourly_sample(read_passages(spark, source), size, seed))
-    plates = sample.selectExpr(
-        "car AS car_info", "left(action_time, 10) AS date_d", "left(action_time, 13) AS date_hour"
-    )
-    append_result(for_task(plates, task_id), "random_extract_car", output)
+    append_result(for_task(samples.sampled_plates(sample), task_id), "random_extract_car", output)
     return sample
 
 

@@ -53,6 +53,22 @@ trip_steps AS (
     SELECT *, 1 + count(*) FILTER (seconds > 1800) OVER (PARTITION BY car ORDER BY place) AS trip_no
     FROM steps
 ),
+plate_times AS (
+    SELECT *, count(*) OVER (PARTITION BY car) AS times
+    FROM (SELECT DISTINCT car, action_time FROM typed WHERE car IS NOT NULL AND action_time IS NOT NULL)
+),
+spellings AS (
+    SELECT car, times, car[:place - 1] AS head, car[place + 1:] AS tail
+    FROM (SELECT *, unnest(range(1, length(car) + 1)) AS place FROM (SELECT DISTINCT car, times FROM plate_times))
+),
+lookalikes AS (
+    SELECT rare.car, known.car AS known_car, abs(date_diff('second', once.action_time, often.action_time)) AS gap
+    FROM spellings rare
+    JOIN spellings known USING (head, tail)
+    JOIN plate_times once ON once.car = rare.car
+    JOIN plate_times often ON often.car = known.car
+    WHERE rare.times = 1 AND known.times >= 5 AND gap <= 600
+),
 task_values AS (
     SELECT task_id, name, CASE WHEN json_type(value) IN ('VARCHAR', 'BIGINT', 'UBIGINT') THEN value ->> '$' END AS text
     FROM (

@@ -1,20 +1,4 @@
-WITH sightings AS (
-    SELECT *, count(*) OVER (PARTITION BY car) AS times
-    FROM (SELECT DISTINCT car, action_time FROM typed WHERE car IS NOT NULL AND action_time IS NOT NULL)
-),
-spellings AS (
-    SELECT car, times, car[:place - 1] AS head, car[place + 1:] AS tail
-    FROM (SELECT *, unnest(range(1, length(car) + 1)) AS place FROM (SELECT DISTINCT car, times FROM sightings))
-),
-near AS (
-    SELECT rare.car, known.car AS known_car, abs(date_diff('second', once.action_time, often.action_time)) AS gap
-    FROM spellings rare
-    JOIN spellings known USING (head, tail)
-    JOIN sightings once ON once.car = rare.car
-    JOIN sightings often ON often.car = known.car
-    WHERE rare.times = 1 AND known.times >= 5 AND gap <= 600
-)
 SELECT car, first(known_car ORDER BY gap, known_car) AS likely_car, min(gap) AS gap_seconds,
        count(DISTINCT known_car) AS candidate_count
-FROM near
+FROM lookalikes
 GROUP BY car

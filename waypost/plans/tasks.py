@@ -1,12 +1,31 @@
 """Jobs that answer the requests in the task table."""
 
+import logging
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from waypost.analyses import flow, health, overlap, routes, samples, speed, tasks, tracks
+from waypost.analyses.passages import between_dates
+from waypost.sources.inputs import TEXT_PASSAGE_SCHEMA, Source, read_areas, read_cameras, read_passages, read_tasks
+from waypost.sources.results import ResultTarget, append_result, for_task, print_all
+from waypost.sources.tables import SnapshotTable, no_rows
+from waypost.sources.workspace import materialize, output_folder, tidied
+
+# For each result table, the item that its control totals are kept by, and what a row adds to them.
+_CONTROL_TOTALS = {
+    "monitor_state": ("monitor_id", "abnormal_camera_count"),
+    "topn_monitor_car_count": ("monitor_id", "car_count"),
+    "topn_monitor_detail_info": ("monitor_id", "1"),
+    "top10_speed_detail": ("monitor_id", "speed"),
+    "car_track": ("car", "copies"),
+    "random_extract_car": ("right(date_hour, 2)", "1"),
+}
 
-from waypost.analyses import tasks
-from waypost.sources.inputs import TEXT_PASSAGE_SCHEMA, Source, read_areas, read_passages, read_tasks
-from waypost.sources.results import for_task
-from waypost.sources.tables import SnapshotTable
-from waypost.sources.workspace import output_folder
+_log = logging.getLogger(__name__)
 
 
 def task_parameters(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,3 +52,52 @@ def task_top_checkpoints(spark: SparkSession, source: Source) -> DataFrame:
 def task_area_top_roads(spark: SparkSession, source: Source) -> DataFrame:
     """For all tasks at once, the busiest roads in each task's date range and area."""
     return tasks.task_area_top_roads(read_passages(spark, source), read_tasks(spark, source), read_areas(spark, source))
+
+
+@tidied
+def task_analysis_run(
+    spark: SparkSession,
+    source: Source,
+    *,
+    task_id: int = 1,
+    area_a: str = "01",
+    area_b: str = "02",
+    output: ResultTarget = None,
+) -> DataFrame:
+    """Run all eight batch analyses on a task's days, append to the six result tables and return control totals.
+
+    The common vehicles of the two areas and the checkpoint transitions are printed. A task without a valid
+    range of dates and a valid ``topNum`` stores nothing.
+    """
+    task = tasks.task_parameters(read_tasks(spark, source).where(F.col("task_id") == task_id)).first()
+    if task is None or None in (task.start_date, task.end_date, task.top_num):
+        _log.warning("Task %d is missing or has invalid parameters, so nothing was run", task_id)
+        return no_rows(spark, StructType.fromDDL("result_table string, item string, total bigint"))
+    passages = between_dates(read_passages(spark, source), task.start_date, task.end_date)
+    target = output or output_folder(spark, None).path
+
+    status = materialize(health.checkpoint_status(passages, read_cameras(spark, source)))
+    counts = materialize(flow.checkpoint_flow(passages))
+    car_tracks = materialize(tracks.counted_tracks(passages))
+    results = {
+        "monitor_state": health.summarised(status),
+        "topn_monitor_car_count": counts,
+        "topn_monitor_detail_info": flow.at_leading_checkpoints(
+            passages, counts.orderBy(*flow.busiest_first()), task.top_num
+        ),
+        "top10_speed_detail": speed.fastest_passages(passages, task.top_num),
+        "car_track": car_tracks.withColumn("date", F.lit(datetime.now(UTC).date())),
+        "random_extract_car": samples.sampled_plates(samples.hourly_sample(passages)),
+    }
+    stored = {table: append_result(for_task(rows, task_id), table, target) for table, rows in results.items()}
+    print_all(overlap.common_vehicles(passages, area_a, area_b))
+    print_all(routes.checkpoint_transitions(passages))
+
+    # Two tables hold their details as text, so they are counted from the rows that the text was made of.
+    counted = stored | {"monitor_state": status, "car_track": car_tracks}
+    entries = (
+        counted[table].selectExpr(f"'{table}' AS result_table", f"{item} AS item", f"bigint({amount}) AS amount")
+        for table, (item, amount) in _CONTROL_TOTALS.items()
+    )
+    totals = reduce(DataFrame.union, entries).groupBy("result_table", "item").agg(F.expr("sum(amount) AS total"))
+    return materialize(totals.where("total > 0 OR result_table = 'top10_speed_detail'"))

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.analyses import routes, tracks
+from waypost.analyses import plates, routes, tracks
 from waypost.analyses.tracks import TRIP_PAUSE_SECONDS
 from waypost.sources.inputs import Source, read_passages
 from waypost.sources.results import ResultTarget, append_result, for_task
@@ -26,6 +26,11 @@ def daily_vehicle_tracks(spark: SparkSession, source: Source) -> DataFrame:
     return tracks.daily_tracks(read_passages(spark, source))
 
 
+def repaired_vehicle_tracks(spark: SparkSession, source: Source) -> DataFrame:
+    """Each vehicle's track after moving misread plates to it and folding second reads into single crossings."""
+    return plates.repaired_tracks(read_passages(spark, source))
+
+
 def repeat_read_removal(spark: SparkSession, source: Source, *, max_seconds: int = 5) -> DataFrame:
     """One row per real crossing, with repeated rows and second camera reads folded in."""
     return tracks.crossings(read_passages(spark, source), max_seconds)
