@@ -1,7 +1,9 @@
 """Streams under failures, restarts and awkward batch cuts, and what they store while still running."""
 
 import inspect
-from datetime import date, datetime, timedelta
+import time
+from datetime import UTC, date, datetime, timedelta
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,17 +11,20 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_table, duckdb_rows, duckdb_table, rows_of
 from tests.faults import crash_after_each_move
-from tests.made_up import arrow_table, passage, table
+from tests.made_up import arrow_table, frame, passage, table, write_inputs
 from waypost.session import STREAM_SETTINGS
+from waypost.sources import tables
 from waypost.sources.folders import Folder
 from waypost.sources.inputs import INPUT_COLUMNS, read_input
-from waypost.sources.streams import folder_feed, kafka_messages
+from waypost.sources.streams import folder_feed, kafka_feed, kafka_messages
 from waypost.statements import statement_for
-from waypost.streaming import flow, health, landing, speed, vehicles
+from waypost.streaming import flow, health, landing, occupancy, speed, vehicles
+from waypost.streaming.replay import replay
+from waypost.streaming.settling import CameraTimeJob
 
 NOON = datetime(2021, 2, 13, 12)
 
-# Each job with the function that has its SQL statement, and how many tables it writes per batch.
+# Each job with the function that has its SQL statement, and how many tables it writes per batch at least.
 JOBS = [
     (speed.RollingSpeedByArrival, speed.rolling_speed_stream, 2),
     (speed.RollingSpeedByCameraTime, speed.rolling_speed_event_time_stream, 3),
@@ -31,8 +36,11 @@ JOBS = [
     (vehicles.VehiclePositions, vehicles.vehicle_position_stream, 1),
     (vehicles.VehicleTrips, vehicles.vehicle_trips_stream, 2),
     (vehicles.CheckpointTransitions, vehicles.checkpoint_transitions_stream, 2),
-    (vehicles.CommonVehicles, vehicles.common_vehicles_stream, 1),
+    (vehicles.CommonVehicles, vehicles.common_vehicles_stream, 2),
+    (occupancy.AreaOccupancy, occupancy.area_occupancy_stream, 3),
 ]
+# These two keep what came first, so the order of delivery is part of their result.
+ANY_ORDER = [job[:2] for job in JOBS if job[0] not in (health.CheckpointSilence, landing.PassageLanding)]
 
 
 @pytest.fixture
@@ -62,12 +70,15 @@ def message(second, checkpoint, car="A", speed=50, delay=0):
     return (second, arrival, passage(car, checkpoint, arrival - timedelta(seconds=delay), speed).line())
 
 
+def arguments_for(kind, spark, folder):
+    parameters = inspect.signature(kind).parameters
+    arguments = {name: read_input(spark, folder, name) for name in parameters if name in INPUT_COLUMNS}
+    return arguments | ({"day": date(2021, 2, 13)} if "day" in parameters else {})
+
+
 @pytest.mark.parametrize(("kind", "stated", "writes"), JOBS, ids=[kind.name for kind, _, _ in JOBS])
 def test_crashes_lose_and_double_nothing(spark, awkward, output, run, monkeypatch, kind, stated, writes):
-    parameters = inspect.signature(kind).parameters
-    arguments = {name: read_input(spark, awkward, name) for name in parameters if name in INPUT_COLUMNS}
-    if "day" in parameters:
-        arguments["day"] = date(2021, 2, 13)
+    arguments = arguments_for(kind, spark, awkward)
     messages = duckdb_rows(awkward, "SELECT message_id, received_at, line FROM lines")
     messages.sort(key=lambda row: (row[1], row[0]))
     inside_a_tie = next(
@@ -76,16 +87,80 @@ def test_crashes_lose_and_double_nothing(spark, awkward, output, run, monkeypatc
 
     run(kind(output, **arguments), messages[:inside_a_tie])
     with crash_after_each_move(monkeypatch):
-        for attempt in range(writes):
-            with pytest.raises(StreamingQueryException, match="simulated crash"):
-                run(kind(output, **arguments), () if attempt else messages[inside_a_tie:])
+        for crashes in range(30):
+            try:
+                run(kind(output, **arguments), () if crashes else messages[inside_a_tie:])
+                break
+            except StreamingQueryException as failure:
+                assert "simulated crash" in str(failure)
+    assert crashes >= writes
     run(kind(output, **arguments)).finish()
     job = kind(output, **arguments)
     job.finish()
     assert_same_table(job.result().toArrow(), duckdb_table(awkward, statement_for(stated)))
 
 
-@pytest.mark.parametrize("step", ["store", "store_last"])
+@pytest.mark.parametrize(("kind", "stated"), ANY_ORDER, ids=[kind.name for kind, _ in ANY_ORDER])
+def test_batches_behind_the_clock_are_counted_or_kept(spark, output, run, tmp_path, kind, stated):
+    on_time = [message(0, "0001", speed=20), message(5, "0002", "B"), message(590, "0004"), message(610, "0005")]
+    seconds_behind = [message(595, "0002", "C", speed=5), message(596, "0003", "D", speed=5, delay=60)]
+    minutes_behind = [message(10, "0001", "E", speed=120), message(11, "0004", "B"), message(12, "0003")]
+    history = [passage("H", checkpoint, NOON - timedelta(days=1), 80) for checkpoint in ("0001", "0002", "0003")]
+    job = kind(output, **arguments_for(kind, spark, write_inputs(tmp_path / "history", passages=history)))
+    for batch in (on_time, seconds_behind, minutes_behind):
+        run(job, batch)
+    job.finish()
+
+    set_aside = rows_of(job.stragglers.read()) if isinstance(job, CameraTimeJob) else []
+    assert not set_aside or set(minutes_behind) <= set(set_aside) <= {*minutes_behind, seconds_behind[1]}
+    counted = [row for row in on_time + seconds_behind + minutes_behind if row not in set_aside]
+    in_order = write_inputs(tmp_path / "in_order", passages=history, passage_lines=counted)
+    assert_same_table(job.result().toArrow(), duckdb_table(in_order, statement_for(stated)))
+    if kind is speed.RollingSpeedByCameraTime:
+        assert rows_of(job.left_out_counts()) == [("straggler", 4)]
+
+
+@pytest.mark.parametrize("kind", [speed.RollingSpeedByArrival, occupancy.AreaOccupancy])
+def test_results_keep_coming_for_every_place_while_the_feed_pauses(spark, output, tmp_path, capsys, kind):
+    places = [f"place-{number}" for number in range(60)]
+    lines = [passage(place, place, NOON)._replace(area_id=place).line() for place in places]
+    (tmp_path / "feed").mkdir()
+    pq.write_table(arrow_table("passage_lines", [(1, NOON, line) for line in lines]), tmp_path / "feed" / "0.parquet")
+    query = kind(output).start(folder_feed(spark, str(tmp_path / "feed")), "5 seconds", echo=True)
+    printed, deadline = [], time.time() + 120
+    try:
+        while sum(line.startswith("place-") for line in printed) < 3 * len(places) and time.time() < deadline:
+            query.awaitTermination(1)
+            printed += capsys.readouterr().out.splitlines()
+    finally:
+        query.stop()
+    assert all(len({line for line in printed if line.startswith(f"{place}\t")}) >= 3 for place in places)
+
+
+@pytest.mark.parametrize(
+    ("kind", "stated"),
+    [
+        (speed.RollingSpeedByArrival, speed.rolling_speed_stream),
+        (vehicles.VehicleTrips, vehicles.vehicle_trips_stream),
+        (vehicles.CheckpointTransitions, vehicles.checkpoint_transitions_stream),
+    ],
+)
+def test_many_small_batches_fold_their_folders_and_keep_their_result(spark, output, tmp_path, monkeypatch, kind, stated):
+    monkeypatch.setattr(tables, "CHANGES_PER_COMPACTION", 3)
+    monkeypatch.setattr(vehicles, "OPEN_TRACK_BYTES", 30)
+    steady = [message(second, f"000{second % 7 + 1}") for second in range(0, 2800, 100)]
+    rare = [message(second, f"000{second % 5 + 1}", "B") for second in (1, 1302, 2603)]
+    messages = [*steady, *rare, message(10**9, "0001")]
+    job = kind(output, **arguments_for(kind, spark, None))
+    result = replay(job, frame(spark, "passage_lines", messages), min_batches=8)
+    archive = write_inputs(tmp_path / "archive", passage_lines=messages)
+    assert_same_table(result.toArrow(), duckdb_table(archive, statement_for(stated)))
+    # One arrival decades after the rest does not squeeze those into a single batch.
+    assert len([name for name in (job.checkpoint / "commits").names("") if name.isdigit()]) == 8
+    assert all(len(list(day.glob("batches=*"))) <= 3 for day in tmp_path.rglob("day=*"))
+
+
+@pytest.mark.parametrize("step", ["follow", "finish"])
 def test_an_interrupted_replay_resumes(spark, awkward, output, monkeypatch, step):
     job = vehicles.vehicle_trips_stream
     write = getattr(vehicles.VehicleTrips, step)
@@ -106,11 +181,11 @@ def test_closed_windows_are_stored_and_odd_lines_counted(output, run, configure)
     job = speed.RollingSpeedByCameraTime(output, window_seconds=10)
     odd = [message(4, "0001", delay=61), message(5, "0001", delay=-61), (6, NOON + timedelta(seconds=6), "keep-alive")]
     run(job, [message(0, "0001", speed=30), message(3, "0001", speed=35), *odd])
-    assert job.windows.read().isEmpty()
+    assert job.result().isEmpty()
     run(job, [message(200, "0002"), message(201, "0002", delay=900)])
     starts = [NOON - timedelta(seconds=5), NOON]
     expected = [("0001", start, start + timedelta(seconds=10), 2, 32) for start in starts]
-    assert sorted(rows_of(job.windows.read())) == expected
+    assert sorted(rows_of(job.result())) == expected
     job.finish()
     assert job.result().count() == 4
     assert dict(rows_of(job.left_out_counts())) == {"bad": 1, "late": 2, "early": 1}
@@ -139,13 +214,15 @@ def test_a_trip_is_put_in_order_and_stored_once_it_is_over(output, run):
     assert rows_of(job.finished_trips.read()) == [trip]
 
 
-def test_the_join_forgets_old_sightings(spark, output, run):
+def test_a_batch_is_matched_only_with_sightings_around_its_times(output, run):
     job = vehicles.CommonVehicles(output)
     run(job, [message(0, "0001"), message(1800, "0004"), message(1801, "0004")])
     run(job, [message(90_000, "0001", car="B"), message(90_001, "0004", car="C")])
     assert rows_of(job.result()) == [("A", NOON, NOON + timedelta(seconds=1800), 1800)]
-    kept = spark.read.format("statestore").option("joinSide", "left").load(job.checkpoint.path)
-    assert rows_of(kept.select("value.car")) == [("B",)]
+    second = int(NOON.replace(tzinfo=UTC).timestamp()) + 90_000
+    consulted = job.sightings.between(second - 1800, second)
+    assert rows_of(consulted.select("car")) == [("B",)]
+    assert all("day=2021-02-14" in file for file in consulted.inputFiles())
 
 
 def test_tables_without_their_checkpoint_are_refused(output, run):
@@ -155,7 +232,18 @@ def test_tables_without_their_checkpoint_are_refused(output, run):
         run(job)
 
 
-def test_kafka_records_become_messages(spark):
-    schema = "partition int, offset bigint, timestamp timestamp, value binary"
-    records = table(spark, [(0, 5, NOON, "岚A\t1".encode()), (1, 5, NOON, None)], schema)
-    assert sorted(rows_of(kafka_messages(records))) == [(5, NOON, "岚A\t1"), (2**48 + 5, NOON, None)]
+def test_kafka_records_become_messages_that_never_lie_ahead(spark):
+    far_ahead = datetime(2999, 1, 1)
+    schema = "partition int, offset bigint, timestamp timestamp, timestampType int, value binary"
+    rows = [(0, 5, NOON, 1, "岚A\t1".encode()), (1, 5, NOON, 0, None), (2, 0, far_ahead, 0, None)]
+    records = table(spark, rows, schema)
+    *sound, stamped = sorted(rows_of(kafka_messages(records)))
+    assert sound == [(5, NOON, "岚A\t1"), (2**48 + 5, NOON, None)] and NOON < stamped[1] < far_ahead
+
+    session = Mock()
+    reader = session.readStream.format
+    reader.return_value.options.return_value.load.return_value = records
+    assert kafka_feed(session, "broker:9092", "passages", {"startingOffsets": "earliest"}).count() == 3
+    reader.assert_called_once_with("kafka")
+    settings = {"kafka.bootstrap.servers": "broker:9092", "subscribe": "passages", "startingOffsets": "earliest"}
+    reader.return_value.options.assert_called_once_with(**settings)

@@ -18,12 +18,14 @@ JOB_MODULES = (
     "plans.vehicles",
     "plans.investigations",
     "plans.network",
+    "plans.roads",
     "plans.samples",
     "plans.estimates",
     "plans.predictions",
     "streaming.landing",
     "streaming.health",
     "streaming.flow",
+    "streaming.occupancy",
     "streaming.speed",
     "streaming.vehicles",
 )

@@ -3,32 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.analyses.feed import good_lines
 from waypost.analyses.flow import busiest_first
-from waypost.functions.speeds import band_counts
+from waypost.functions.clock import MINUTE
+from waypost.functions.speeds import BAND_COLUMNS, band_counts
 from waypost.operators.ranking import top_per_group
 from waypost.sources.folders import Folder
 from waypost.sources.inputs import Source, read_messages
 from waypost.sources.tables import KeyedTable
 from waypost.sources.workspace import output_folder
-from waypost.streaming.job import FeedJob
+from waypost.streaming.job import label_of
 from waypost.streaming.replay import replay
+from waypost.streaming.settling import Advance, WindowJob
 
 
-class TopCheckpoints(FeedJob):
+class TopCheckpoints(WindowJob):
     """The busiest checkpoints of each window of arrival, with their speed bands.
 
-    Counts only grow, so a window's new leaders are among its old leaders and the checkpoints that
-    changed in the batch. No other row has to be ranked again.
+    The open window is ranked with every micro-batch, and a closed one again if a straggler adds to it.
     """
 
     name = "top_checkpoints"
-    output_mode = "update"
 
     def __init__(self, output: Folder, checkpoints: int = 3, window_minutes: int = 10):
-        super().__init__(output)
+        counts = {"car_count": F.count("*"), **dict(zip(BAND_COLUMNS, band_counts()))}
+        super().__init__(output, counts, window_minutes * MINUTE)
         self.checkpoints = checkpoints
-        self.window_minutes = window_minutes
         self.board = KeyedTable(
             self.folder / "board",
             "window_start timestamp, flow_rank bigint, monitor_id string, car_count bigint, "
@@ -36,27 +35,10 @@ class TopCheckpoints(FeedJob):
             keys=["window_start", "flow_rank"],
         )
 
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        return (
-            good_lines(lines)
-            .where("monitor_id IS NOT NULL")
-            .withWatermark("received_at", self.arrival_watermark)
-            .groupBy(F.window("received_at", f"{self.window_minutes} minutes"), "monitor_id")
-            .agg(F.expr("count(*) AS car_count"), *band_counts())
-            .withColumn("window_start", F.col("window.start"))
-            .drop("window")
-        )
-
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
-        unchanged_leaders = (
-            self.board.read()
-            .join(rows, "window_start", "left_semi")
-            .join(rows, ["window_start", "monitor_id"], "left_anti")
-            .drop("flow_rank")
-        )
-        contenders = rows.unionByName(unchanged_leaders)
+    def settle(self, pending: DataFrame, advance: Advance) -> DataFrame:
+        contenders = self.updated_windows(pending, advance)
         leaders = top_per_group(contenders, ["window_start"], busiest_first(), self.checkpoints, "flow_rank")
-        self.board.upsert(leaders, label)
+        self.board.upsert(leaders, label_of(advance.batch))
         return leaders.select(*self.board.schema.names)
 
     def result(self) -> DataFrame:

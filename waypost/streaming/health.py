@@ -10,11 +10,11 @@ from waypost.sources.folders import Folder
 from waypost.sources.inputs import Source, read_cameras, read_messages
 from waypost.sources.tables import KeyedTable, SnapshotTable
 from waypost.sources.workspace import materialize, output_folder
-from waypost.streaming.job import FeedJob
+from waypost.streaming.job import PromptJob, label_of
 from waypost.streaming.replay import replay
 
 
-class CameraLiveness(FeedJob):
+class CameraLiveness(PromptJob):
     """A table of all registered cameras that says whether each is ``live``, ``silent`` or was ``never`` heard.
 
     Time is the feed's own: the arrival of its latest message. Bad lines and unknown cameras share one
@@ -40,8 +40,8 @@ class CameraLiveness(FeedJob):
             .agg(F.expr("count(*) AS line_count"), F.expr("max(received_at) AS last_received_at"))
         )
 
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
-        return self.cameras.replace(self._updated(rows), label)
+    def store(self, rows: DataFrame, batch: int) -> DataFrame:
+        return self.cameras.replace(self._updated(rows), label_of(batch))
 
     def result(self) -> DataFrame:
         """The stored states, or before the first message the whole registry as never heard."""
@@ -64,7 +64,7 @@ class CameraLiveness(FeedJob):
         return self.registry.join(totals, CAMERA_KEY, "left").fillna({"line_count": 0}).withColumn("status", status)
 
 
-class CheckpointSilence(FeedJob):
+class CheckpointSilence(PromptJob):
     """Alerts for checkpoints that send nothing for too long. An open alert has no ``next_heard`` yet.
 
     A long silence cannot lie inside a slot of the same length, so a batch is first reduced to each
@@ -86,7 +86,8 @@ class CheckpointSilence(FeedJob):
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines.selectExpr("IF(reason IS NULL, monitor_id, NULL) AS monitor_id", "received_at")
 
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
+    def store(self, rows: DataFrame, batch: int) -> DataFrame:
+        label = label_of(batch)
         in_order = Window.partitionBy("monitor_id").orderBy("first_heard", "last_heard")
         spells = materialize(
             rows.groupBy("monitor_id", slot("received_at", self.silent_seconds).alias("slot"))

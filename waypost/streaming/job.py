@@ -1,22 +1,32 @@
-"""What all jobs on the live feed share: parsing, checkpoints and storing each micro-batch once."""
+"""What all jobs on the live feed share: checkpoints, the live view and storing each micro-batch once."""
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from waypost.analyses.feed import TIMELY_SECONDS, parse_lines
+from waypost.analyses.feed import parse_lines
+from waypost.operators.joins import broadcast_if_small
 from waypost.sources.folders import Folder
-from waypost.sources.streams import MESSAGE_SCHEMA
-from waypost.sources.tables import no_rows
+from waypost.sources.results import print_all
+from waypost.sources.tables import StreamTable
 from waypost.sources.workspace import materialize, scratch_scope
 
-# How far messages may stray from the order of their arrival times, as they do between partitions.
-DISORDER_SETTING = "spark.waypost.feedDisorderSeconds"
-DEFAULT_DISORDER_SECONDS = 5
 
-END_OF_FEED = "end-of-feed"
+def label_of(batch: int) -> str:
+    """The label under which a versioned table holds a micro-batch."""
+    return f"batch-{batch}"
+
+
+def with_earlier_sightings(new: DataFrame, stored: StreamTable, time: str, reach: int, batch: int) -> DataFrame:
+    """A batch's sightings, marked as ``new``, and those of its plates from earlier batches within ``reach`` seconds."""
+    marked = new.selectExpr("*", "true AS new")
+    first, last = new.selectExpr(f"unix_seconds(min({time}))", f"unix_seconds(max({time}))").first()
+    if first is None:
+        return marked
+    plates = broadcast_if_small(new.select("car").distinct())
+    earlier = stored.between(first - reach, last + reach, before_batch=batch).join(plates, "car", "left_semi")
+    return marked.unionByName(earlier.selectExpr("*", "false AS new"))
 
 
 class FeedJob(ABC):
@@ -33,19 +43,15 @@ class FeedJob(ABC):
         self.spark = output.spark
         self.folder = output / self.name
         self.checkpoint = self.folder / "checkpoint"
-        self._end_marker = self.folder / f"_{END_OF_FEED}"
-        disorder = max(int(self.spark.conf.get(DISORDER_SETTING, str(DEFAULT_DISORDER_SECONDS))), 1)
-        self.arrival_watermark = f"{disorder} seconds"
-        # An early line can be followed by a late one, so camera times stray by both allowances.
-        self.camera_watermark = f"{2 * TIMELY_SECONDS + disorder} seconds"
+        self._end_marker = self.folder / "_end-of-feed"
 
     @abstractmethod
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        """The streaming plan over the parsed lines, good and bad."""
+    def plan(self, messages: DataFrame, archived: bool) -> DataFrame:
+        """The streaming plan over the messages of the live feed, or over ``archived`` ones."""
 
     @abstractmethod
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
-        """Write a non-empty micro-batch of the plan's output under ``label``, and return what is new."""
+    def process(self, rows: DataFrame, batch: int, on_schedule: bool) -> DataFrame | None:
+        """Store a micro-batch of the plan's output, and return what the live view should show of it, if anything."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -58,28 +64,27 @@ class FeedJob(ABC):
     def has_ended(self) -> bool:
         return self._end_marker.exists()
 
-    def start(self, messages: DataFrame, interval: str | None = "5 seconds", echo: bool = False) -> StreamingQuery:
+    def start(
+        self, messages: DataFrame, interval: str | None = "5 seconds", echo: bool = False, archived: bool = False
+    ) -> StreamingQuery:
         """Process ``messages`` at every ``interval``, or without one process what is there and stop.
 
-        With ``echo``, the first rows of what each micro-batch stored are printed.
+        With ``echo``, the live view of each micro-batch is printed in full.
         """
         if self.has_ended():
             raise FileExistsError(f"The feed of {self.folder.path} was declared ended")
         if not self.checkpoint.exists() and any(not name.startswith("_") for name in self.folder.names("")):
             raise FileExistsError(f"{self.folder.path} has tables but no checkpoint, so new batches would be skipped")
 
-        def store_batch(batch: DataFrame, number: int) -> None:
+        def store_batch(rows: DataFrame, batch: int) -> None:
             with scratch_scope():
-                # The stateful plan runs once, however often the batch is read afterwards.
-                rows = materialize(batch, reader=self.spark)
-                if not rows.isEmpty():
-                    news = self.store(rows, f"batch-{number}")
-                    if echo:
-                        news.show(truncate=False)
+                news = self.process(rows, batch, on_schedule=bool(interval) and not archived)
+                if echo and news is not None:
+                    print_all(news)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(parse_lines(messages))
+            self.plan(messages, archived)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint.path)
             .trigger(**trigger)
@@ -88,27 +93,21 @@ class FeedJob(ABC):
         )
 
 
-class SettlingJob(FeedJob):
-    """A job whose plan ends in a watermarked aggregation of counts and sums.
+class PromptJob(FeedJob):
+    """A job that updates its tables with every line as it comes, and has nothing to do while none does."""
 
-    Spark hands each group to ``store`` once, when the watermark has passed it, so every batch lies
-    later in time than the one before.
-    """
+    @abstractmethod
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        """The streaming plan over the parsed lines, good and bad."""
 
-    def store_last(self, rows: DataFrame, label: str) -> None:
-        """Like ``store`` for the groups, if any, after which no more will come."""
-        self.store(rows, label)
+    @abstractmethod
+    def store(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Write a non-empty micro-batch of the plan's output, and return what is new."""
 
-    def finish(self) -> None:
-        """Also store the groups that no later message will ever settle."""
-        super().finish()
-        with scratch_scope():
-            self.store_last(self._unsettled(), END_OF_FEED)
-
-    def _unsettled(self) -> DataFrame:
-        """The groups that still wait for the watermark, read from the stream's state."""
-        layout = self.prepare(parse_lines(no_rows(self.spark, StructType.fromDDL(MESSAGE_SCHEMA))))
-        if not any(name.isdigit() for name in (self.checkpoint / "commits").names("")):
-            return layout
-        state = self.spark.read.format("statestore").load(self.checkpoint.path)
-        return materialize(state.select("key.*", "value.*").toDF(*layout.columns))
+    def plan(self, messages: DataFrame, archived: bool) -> DataFrame:
+        return self.prepare(parse_lines(messages))
+
+    def process(self, rows: DataFrame, batch: int, on_schedule: bool) -> DataFrame | None:
+        # The plan runs once, however often the batch is read afterwards.
+        stored = materialize(rows, reader=self.spark)
+        return None if stored.isEmpty() else self.store(stored, batch)

@@ -7,20 +7,20 @@ from waypost.analyses.feed import QUARANTINE_SCHEMA, good_lines, rejected_lines
 from waypost.operators.joins import absent_from
 from waypost.sources.folders import Folder
 from waypost.sources.inputs import PASSAGE_COLUMNS, TYPED_PASSAGE_SCHEMA, Source, read_messages
-from waypost.sources.tables import AppendTable, DailyAppendTable
+from waypost.sources.tables import StreamTable
 from waypost.sources.workspace import materialize, output_folder
-from waypost.streaming.job import FeedJob
+from waypost.streaming.job import PromptJob
 from waypost.streaming.replay import replay
 
 # Only a speed can be spelled in several ways, so these columns tell good lines apart as their text does.
 _LINE_KEY = [*PASSAGE_COLUMNS, "speed_text"]
 
 
-class PassageLanding(FeedJob):
+class PassageLanding(PromptJob):
     """Stores each distinct good line once, by date and with its first message, and quarantines bad lines.
 
     A line can be resent after any delay, which no watermark covers. Instead of keeping every line in
-    the stream's state, a batch is checked against the table's partitions for the dates that it names.
+    the stream's state, a batch is checked against the stored lines of just the dates and seconds that it names.
     """
 
     name = "passage_landing"
@@ -28,23 +28,23 @@ class PassageLanding(FeedJob):
     def __init__(self, output: Folder):
         super().__init__(output)
         schema = f"message_id bigint, received_at timestamp, {TYPED_PASSAGE_SCHEMA}, speed_text string"
-        self.passages = DailyAppendTable(self.folder / "passages", schema, "date")
-        self.quarantine = AppendTable(self.folder / "quarantine", QUARANTINE_SCHEMA)
+        self.passages = StreamTable(self.folder / "passages", schema, "action_time", day="date")
+        self.quarantine = StreamTable(self.folder / "quarantine", QUARANTINE_SCHEMA, "received_at")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         speed_text = F.get(F.split("line", "\t"), PASSAGE_COLUMNS.index("speed"))
         return lines.withColumns({"speed_text": speed_text, "line": F.expr("IF(reason IS NULL, NULL, line)")})
 
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
-        self.quarantine.append(rejected_lines(rows), label)
+    def store(self, rows: DataFrame, batch: int) -> DataFrame:
+        self.quarantine.append(rejected_lines(rows), batch)
         first_messages = materialize(
             good_lines(rows)
             .groupBy(*_LINE_KEY)
             .agg(F.expr("min(struct(received_at, message_id)) AS first"))
             .select("first.*", *_LINE_KEY)
         )
-        new = absent_from(first_messages, self.passages.read(days_of=first_messages), _LINE_KEY)
-        return self.passages.append(new.hint("rebalance", "date"), label)
+        new = absent_from(first_messages, self.passages.at_times_of(first_messages), _LINE_KEY)
+        return self.passages.append(new.hint("rebalance", "date").sortWithinPartitions("date", "action_time"), batch)
 
     def result(self) -> DataFrame:
         return self.passages.read().drop("speed_text")

@@ -1,9 +1,7 @@
 """Runs a streaming job over the feed's archive, to backfill its tables or to try it out."""
 
+import logging
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,26 +16,31 @@ MESSAGES_PER_PARTITION = 1_000_000
 MESSAGES_PER_STATE_STORE = 25_000
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = Lock()
+_log = logging.getLogger(__name__)
 
 
-@contextmanager
-def _state_stores(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream that starts inside the block keeps ``count`` partitions for good."""
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+def _stream_session(spark: SparkSession, stores: int) -> SparkSession:
+    """A session like ``spark`` whose streams keep ``stores`` partitions, so that nobody else's setting changes."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set(_SHUFFLE_PARTITIONS, stores)
+    return session
+
+
+def _with_stretches(messages: DataFrame, count: int) -> DataFrame:
+    """Number the messages by ``stretch`` of arrival. Cuts at quantiles keep an outlying time from unbalancing them."""
+    arrival = "unix_millis(received_at)"
+    shares = ", ".join(f"{(number + 1) / count}D" for number in range(count))
+    ends = messages.selectExpr(f"percentile_approx({arrival}, array({shares}))").first()[0] or [0]
+    return messages.selectExpr("*", f"size(filter(array({', '.join(map(str, ends))}), e -> e < {arrival})) AS stretch")
 
 
 def _stream_stretches(job: FeedJob, feed: Folder, stores: int) -> None:
     """Move the waiting stretches into the inbox one by one, so that each becomes a micro-batch."""
     waiting, inbox = feed / "waiting", feed / "inbox"
     inbox.create()
-    with _starting, _state_stores(job.spark, stores):
-        query = job.start(folder_feed(job.spark, inbox.path), interval="0 seconds")
+    query = job.start(folder_feed(_stream_session(job.spark, stores), inbox.path), "0 seconds", archived=True)
     try:
         # An interrupted replay may have left a stretch in the inbox.
         query.processAllAvailable()
@@ -51,22 +54,22 @@ def _stream_stretches(job: FeedJob, feed: Folder, stores: int) -> None:
 def replay(job: FeedJob, messages: DataFrame, min_batches: int = 3) -> DataFrame:
     """Stream all archived ``messages`` through a job in order of arrival, finish it and return its result.
 
-    A copy of the archive is cut into equal stretches of time, more of them the larger it is. It stays
+    A copy of the archive is cut into stretches of about equal size, more of them the larger it is. It stays
     with the job until the end, so calling again on the same output resumes an interrupted replay.
     """
     feed = job.folder / "_replay"
     if job.checkpoint.exists() and not feed.exists():
         raise FileExistsError(f"{job.folder.path} already holds a live run or a complete replay")
-    arrival = "unix_micros(received_at)"
-    first, last, count = messages.selectExpr(f"nvl(min({arrival}), 0)", f"nvl(max({arrival}), 0)", "count(*)").first()
+    count = messages.count()
     partitions = int(job.spark.conf.get(_SHUFFLE_PARTITIONS))
     batches = max(min_batches, math.ceil(count / (MESSAGES_PER_PARTITION * partitions)))
 
     own_copy = OwnFolders()
-    if not feed.exists():
+    if feed.exists():
+        _log.warning("Resuming from %s. An earlier run made that copy, so it is left for you to remove", feed.path)
+    else:
         staged = job.folder / f"_cutting-{uuid4().hex}"
-        stretch = f"({arrival} - {first}L) div {(last - first) // batches + 1}L AS stretch"
-        messages.selectExpr("*", stretch).write.partitionBy("stretch").parquet((staged / "waiting").path)
+        _with_stretches(messages, batches).write.partitionBy("stretch").parquet((staged / "waiting").path)
         staged.move_to(own_copy.claim(feed))
     if not job.has_ended():
         _stream_stretches(job, feed, max(2, min(partitions, math.ceil(count / batches / MESSAGES_PER_STATE_STORE))))

@@ -7,84 +7,66 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.analyses.feed import TIMELY_SECONDS, delay_seconds, good_lines
-from waypost.analyses.rolling import SlidingWindow, sliding_speeds
+from waypost.analyses.rolling import SlidingWindow, sliding_totals, with_mean_speed
 from waypost.analyses.speed import CONGESTION_SLOT_SECONDS, usual_hourly_speeds
-from waypost.functions.clock import utc_hour
+from waypost.functions.clock import HOUR, slot_start, utc_hour
 from waypost.operators.joins import broadcast_if_small, spread
+from waypost.operators.ranking import top_per_group
 from waypost.sources.folders import Folder
 from waypost.sources.inputs import Source, read_messages, read_passages
-from waypost.sources.tables import AppendTable, SnapshotTable
-from waypost.sources.workspace import output_folder
-from waypost.streaming.job import SettlingJob
+from waypost.sources.tables import KeyedTable, StreamTable
+from waypost.sources.workspace import output_folder, stored_bytes
+from waypost.streaming.job import label_of
 from waypost.streaming.replay import replay
+from waypost.streaming.settling import Advance, CameraTimeJob, CorrectedTotals, SettlingJob, WindowJob
 
 # A pane can become a hundred or more windows, so a task takes only few of them.
-PANES_PER_TASK = 4000
+PANE_BYTES_PER_TASK = 40_000
 
 
-def _speed_totals() -> list[Column]:
-    return [F.expr("count(*) AS passage_count"), F.expr("sum(speed) AS speed_sum")]
+def _speed_totals() -> dict[str, Column]:
+    return {"passage_count": F.count("*"), "speed_sum": F.sum("speed")}
 
 
 class _RollingSpeed(SettlingJob):
-    """Sliding mean speeds from panes of one slide, so that the state holds a line once and not per window.
-
-    Lines that do not count go to panes without a checkpoint, where they still move the clock on.
-    """
+    """Sliding mean speeds from panes of one slide, so that a line is held once and not per window."""
 
     def __init__(self, output: Folder, window: SlidingWindow):
-        super().__init__(output)
+        totals = "passage_count bigint, speed_sum bigint"
+        panes = f"monitor_id string, left_out string, pane_start timestamp, {totals}, new boolean"
+        super().__init__(output, panes, window.slide)
         self.window = window
-        self.windows = AppendTable(
-            self.folder / "windows",
-            "monitor_id string, window_start timestamp, window_end timestamp, passage_count bigint, avg_speed bigint",
-        )
-        self.recent_panes = SnapshotTable(
-            self.folder / "recent_panes",
-            "monitor_id string, pane_start timestamp, passage_count bigint, speed_sum bigint",
-        )
+        schema = f"monitor_id string, window_end timestamp, {totals}"
+        self.windows = CorrectedTotals(self.folder, "windows", schema, "window_end", list(_speed_totals()))
 
     @abstractmethod
-    def timed(self, lines: DataFrame) -> DataFrame:
-        """Add the watermarked time ``counted_at`` and, for a line that does not count, why it is ``left_out``."""
+    def timed(self, lines: DataFrame, advance: Advance) -> DataFrame:
+        """The lines to count, with the time ``counted_at`` and, if they are only tallied, why they are ``left_out``."""
 
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        return (
-            self.timed(lines)
+    def gather(self, lines: DataFrame, earlier: DataFrame, advance: Advance) -> DataFrame:
+        new = (
+            self.timed(lines, advance)
             .withColumn("monitor_id", F.expr("IF(left_out IS NULL, monitor_id, NULL)"))
-            .groupBy(F.window("counted_at", f"{self.window.slide} seconds"), "monitor_id", "left_out")
-            .agg(*_speed_totals())
+            .groupBy("monitor_id", "left_out", slot_start("counted_at", self.window.slide).alias("pane_start"))
+            .agg(*(total.alias(name) for name, total in _speed_totals().items()), F.expr("true AS new"))
         )
+        needed = f"left_out IS NULL AND unix_seconds(pane_start) + {self.window.length} > {advance.since}"
+        return earlier.where(needed).withColumn("new", F.lit(False)).unionByName(new)
 
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
-        panes = self._with_recent(rows, label)
-        windows, complete_until = self._unstored_windows(panes)
-        stored = self.windows.append(windows.where(f"unix_seconds(window_end) <= {complete_until}"), label)
-        still_needed = panes.where(f"unix_seconds(pane_start) + {self.window.length} >= {complete_until}")
-        self.recent_panes.replace(still_needed, label)
-        return stored
-
-    def store_last(self, rows: DataFrame, label: str) -> None:
-        windows, _ = self._unstored_windows(self._with_recent(rows, label))
-        self.windows.append(windows, label)
+    def settle(self, pending: DataFrame, advance: Advance) -> DataFrame:
+        """The live view has the newest of the stored windows for every checkpoint."""
+        tasks = stored_bytes(pending) // PANE_BYTES_PER_TASK + 1
 
-    def result(self) -> DataFrame:
-        return self.windows.read()
+        def windows(panes: DataFrame) -> DataFrame:
+            totals = sliding_totals(spread(panes.where("left_out IS NULL"), "monitor_id", at_most=tasks), self.window)
+            return totals.withColumn("second", F.unix_seconds("window_end") - self.window.slide)
 
-    def _with_recent(self, groups: DataFrame, label: str) -> DataFrame:
-        """The ``new`` panes, and those of earlier batches that still reach into unstored windows."""
-        new = groups.selectExpr("monitor_id", "window.start AS pane_start", "passage_count", "speed_sum", "true AS new")
-        return self.recent_panes.read(before=label).withColumn("new", F.lit(False)).unionByName(new)
+        stored = self.windows.store(windows(pending), advance, lambda: windows(pending.where("new")))
+        newest = top_per_group(stored, ["monitor_id"], [F.desc("window_end")], 1, "age")
+        return with_mean_speed(newest, self.window).coalesce(1).sortWithinPartitions("monitor_id")
 
-    def _unstored_windows(self, panes: DataFrame) -> tuple[DataFrame, int | None]:
-        """The windows that end after all earlier batches, and the epoch second at which the last pane ends."""
-        end = f"unix_seconds(pane_start) + {self.window.slide}"
-        count, stored_until, last = panes.selectExpr("count(*)", f"max(IF(new, NULL, {end}))", f"max({end})").first()
-        counted = spread(panes.where("monitor_id IS NOT NULL"), "monitor_id", at_most=count // PANES_PER_TASK + 1)
-        windows = sliding_speeds(counted, self.window)
-        if stored_until is not None:
-            windows = windows.where(f"unix_seconds(window_end) > {stored_until}")
-        return windows, last
+    def result(self) -> DataFrame:
+        return with_mean_speed(self.windows.read(), self.window)
 
 
 class RollingSpeedByArrival(_RollingSpeed):
@@ -96,83 +78,79 @@ class RollingSpeedByArrival(_RollingSpeed):
         super().__init__(output, SlidingWindow(window_seconds, slide_seconds))
         self.day = day
 
-    def timed(self, lines: DataFrame) -> DataFrame:
-        left_out = F.when(F.col("reason").isNotNull(), "bad").when(F.col("date") != F.lit(self.day), "other_day")
-        timed = lines.withColumns({"left_out": left_out, "counted_at": F.col("received_at")})
-        return timed.withWatermark("counted_at", self.arrival_watermark)
+    def timed(self, lines: DataFrame, advance: Advance) -> DataFrame:
+        wanted = good_lines(lines).where("monitor_id IS NOT NULL")
+        if self.day:
+            wanted = wanted.where(F.col("date") == self.day)
+        return wanted.selectExpr("*", "string(NULL) AS left_out", "received_at AS counted_at")
 
 
-class RollingSpeedByCameraTime(_RollingSpeed):
-    """Windows over the time at which vehicles passed. Bad, late and early lines are counted and left out."""
+class RollingSpeedByCameraTime(_RollingSpeed, CameraTimeJob):
+    """Windows over the time at which vehicles passed. Bad, late, early and straggling lines are counted apart."""
 
     name = "rolling_speed_event_time"
 
     def __init__(self, output: Folder, window_seconds: int = 600, slide_seconds: int = 5):
         super().__init__(output, SlidingWindow(window_seconds, slide_seconds))
-        self.left_out = AppendTable(self.folder / "left_out", "left_out string, line_count bigint")
+        schema = "hour_start timestamp, left_out string, line_count bigint"
+        self.left_out = StreamTable(self.folder / "left_out", schema, "hour_start")
 
-    def timed(self, lines: DataFrame) -> DataFrame:
+    def timed(self, lines: DataFrame, advance: Advance) -> DataFrame:
         left_out = (
             F.when(F.col("reason").isNotNull(), "bad")
             .when(delay_seconds() > TIMELY_SECONDS, "late")
             .when(delay_seconds() < -TIMELY_SECONDS, "early")
             .when(F.col("monitor_id").isNull(), "no_checkpoint")
+            .when(self.set_stragglers_aside(lines.where("monitor_id IS NOT NULL"), advance), "straggler")
         )
-        return (
-            lines.withColumn("left_out", left_out)
-            .withColumn("counted_at", F.expr("IF(left_out IS NULL, action_time, received_at)"))
-            .withWatermark("counted_at", self.camera_watermark)
-        )
-
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
-        self._count_left_out(rows, label)
-        return super().store(rows, label)
+        marked = lines.withColumn("left_out", left_out)
+        return marked.withColumn("counted_at", F.expr("IF(left_out IS NULL, action_time, received_at)"))
 
-    def store_last(self, rows: DataFrame, label: str) -> None:
-        self._count_left_out(rows, label)
-        super().store_last(rows, label)
+    def settle(self, pending: DataFrame, advance: Advance) -> DataFrame:
+        hour = slot_start("pane_start", HOUR).alias("hour_start")
+        reasons = pending.where("left_out IS NOT NULL").groupBy(hour, "left_out")
+        self.left_out.append(reasons.agg(F.expr("sum(passage_count) AS line_count")), advance.batch)
+        return super().settle(pending, advance)
 
     def left_out_counts(self) -> DataFrame:
         """The number of lines left out so far, for each reason."""
         return self.left_out.read().groupBy("left_out").agg(F.expr("sum(line_count) AS line_count"))
 
-    def _count_left_out(self, groups: DataFrame, label: str) -> None:
-        reasons = groups.where("left_out IS NOT NULL").groupBy("left_out")
-        self.left_out.append(reasons.agg(F.expr("sum(passage_count) AS line_count")), label)
 
+class SlowdownAlerts(WindowJob):
+    """Ten-minute windows of arrival in which a checkpoint ran at under half its usual speed for the hour.
 
-class SlowdownAlerts(SettlingJob):
-    """Ten-minute windows of arrival in which a checkpoint ran at under half its usual speed for the hour."""
+    A window is judged when it closes, and again after a straggler, which can raise, change or withdraw its alert.
+    """
 
     name = "slowdown_alerts"
 
     def __init__(self, output: Folder, passages: DataFrame):
-        super().__init__(output)
+        super().__init__(output, _speed_totals(), CONGESTION_SLOT_SECONDS)
         self.usual_speeds = broadcast_if_small(usual_hourly_speeds(passages))
-        self.alerts = AppendTable(
+        self.alerts = KeyedTable(
             self.folder / "alerts",
-            "monitor_id string, window_start timestamp, passage_count bigint, avg_speed bigint, usual_speed bigint",
-        )
-
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        return (
-            good_lines(lines)
-            .withWatermark("received_at", self.arrival_watermark)
-            .groupBy(F.window("received_at", f"{CONGESTION_SLOT_SECONDS} seconds"), "monitor_id")
-            .agg(*_speed_totals())
+            "monitor_id string, window_start timestamp, passage_count bigint, avg_speed bigint, usual_speed bigint, "
+            "slow boolean",
+            keys=["monitor_id", "window_start"],
         )
 
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
-        slow = (
-            rows.selectExpr("*", "window.start AS window_start", "speed_sum div passage_count AS avg_speed")
-            .withColumn("hour_of_day", utc_hour("window_start"))
+    def settle(self, pending: DataFrame, advance: Advance) -> DataFrame | None:
+        if advance.since == advance.until and not advance.may_straggle:
+            return None
+        judged = (
+            self.updated_windows(pending, advance)
+            .withColumns({"avg_speed": F.expr("speed_sum div passage_count"), "hour_of_day": utc_hour("window_start")})
             .join(self.usual_speeds, ["monitor_id", "hour_of_day"])
-            .where("2 * avg_speed < usual_speed")
+            .withColumn("slow", F.expr("2 * avg_speed < usual_speed"))
+            .where(advance.covers() & F.col("slow") | advance.has_passed())
+            .select(*self.alerts.schema.names)
         )
-        return self.alerts.append(slow, label)
+        self.alerts.upsert(judged, label_of(advance.batch))
+        return judged.where("slow").drop("slow")
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().where("slow").drop("slow")
 
 
 def rolling_speed_stream(

@@ -1,5 +1,7 @@
 """Following vehicles live: positions, trips, transitions and sightings in two areas."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,18 +9,25 @@ from waypost.analyses.feed import good_lines, timely_lines
 from waypost.analyses.routes import LINK_KEY, with_rates
 from waypost.analyses.tracks import POINT_KEY, TRIP_PAUSE_SECONDS, track_steps, trip_spans, trip_totals
 from waypost.functions.clock import MINUTE, seconds_between, slot, slots_around
+from waypost.functions.text import TRACK_SEPARATOR, joined_track
+from waypost.operators.joins import broadcast_if_small
 from waypost.operators.sequences import merge_spans
 from waypost.sources.folders import Folder
 from waypost.sources.inputs import Source, read_messages
-from waypost.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from waypost.sources.tables import KeyedTable, SnapshotTable, StreamTable
 from waypost.sources.workspace import materialize, output_folder
-from waypost.streaming.job import FeedJob, SettlingJob
+from waypost.streaming.job import PromptJob, label_of, with_earlier_sightings
 from waypost.streaming.replay import replay
+from waypost.streaming.settling import Advance, CameraTimeJob
+
+# Once the text of an open trip is this long, it is set aside until the trip ends, so it is not rewritten all the time.
+OPEN_TRACK_BYTES = 4096
 
+_POINT_SCHEMA = "car string, action_time timestamp, monitor_id string"
 _TRACEABLE = "car IS NOT NULL AND monitor_id IS NOT NULL"
 
 
-class VehiclePositions(FeedJob):
+class VehiclePositions(PromptJob):
     """Each plate's line with the latest camera time, so that a late line never replaces a newer one."""
 
     name = "vehicle_positions"
@@ -38,96 +47,141 @@ class VehiclePositions(FeedJob):
         positions = good_lines(lines).where(_TRACEABLE).groupBy("car").agg(latest, F.expr("count(*) AS line_count"))
         return positions.select("car", "latest.*", "line_count")
 
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
-        self.positions.upsert(rows, label)
+    def store(self, rows: DataFrame, batch: int) -> DataFrame:
+        self.positions.upsert(rows, label_of(batch))
         return rows
 
     def result(self) -> DataFrame:
         return self.positions.read()
 
 
-class _TrackJob(SettlingJob):
-    """Receives each distinct timely passage once, after no earlier one can arrive any more."""
+class _TrackJob(CameraTimeJob):
+    """Receives each distinct timely passage once, a step of time at once, when no earlier one is to be expected."""
 
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        passages = timely_lines(lines).where(_TRACEABLE)
-        return passages.withWatermark("action_time", self.camera_watermark).groupBy(*POINT_KEY).count()
+    def __init__(self, output: Folder, step_seconds: int):
+        super().__init__(output, _POINT_SCHEMA, step_seconds)
+
+    @abstractmethod
+    def follow(self, points: DataFrame, advance: Advance) -> DataFrame:
+        """Extend the stored tracks by points that are later than all before, and return what is new."""
+
+    def gather(self, lines: DataFrame, earlier: DataFrame, advance: Advance) -> DataFrame:
+        traceable = lines.where(_TRACEABLE)
+        is_passed = self.set_stragglers_aside(traceable, advance)
+        return earlier.unionByName(timely_lines(traceable).select(*POINT_KEY)).where(~is_passed).distinct()
+
+    def settle(self, pending: DataFrame, advance: Advance) -> DataFrame | None:
+        if advance.since == advance.until:
+            return None
+        return self.follow(pending.where(advance.covers("unix_seconds(action_time)")), advance)
 
 
 class VehicleTrips(_TrackJob):
-    """Stores a trip once its vehicle has paused for long enough. Until then it is one row of the open trips."""
+    """Stores a trip once its vehicle has paused for long enough. Until then it is one short row of the open trips."""
 
     name = "vehicle_trips"
 
-    def __init__(self, output: Folder, pause_seconds: int = TRIP_PAUSE_SECONDS):
-        super().__init__(output)
+    def __init__(self, output: Folder, pause_seconds: int = TRIP_PAUSE_SECONDS, step_seconds: int = MINUTE):
+        super().__init__(output, step_seconds)
         self.pause_seconds = pause_seconds
-        schema = "car string, start_time timestamp, end_time timestamp, passage_count bigint, trip_track string"
-        self.finished_trips = AppendTable(self.folder / "finished_trips", schema)
-        self.open_trips = SnapshotTable(self.folder / "open_trips", schema)
-
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
-        trips = materialize(self._extended(self.open_trips.read(before=label), rows))
-        settled_until = rows.selectExpr("unix_seconds(max(action_time))").first()[0]
-        finished = F.expr(f"unix_seconds(end_time) + {self.pause_seconds} <= {settled_until}")
-        stored = self.finished_trips.append(trips.where(finished), label)
-        self.open_trips.replace(trips.where(~finished), label)
+        span = "car string, start_time timestamp, end_time timestamp"
+        trip = f"{span}, passage_count bigint"
+        self.finished_trips = StreamTable(self.folder / "finished_trips", f"{trip}, trip_track string", "end_time")
+        self.open_trips = SnapshotTable(self.folder / "open_trips", f"{trip}, car_track string, has_pieces boolean")
+        self.pieces = StreamTable(self.folder / "pieces", f"{span}, car_track string", "start_time")
+
+    def follow(self, points: DataFrame, advance: Advance) -> DataFrame:
+        label = label_of(advance.batch)
+        trips = materialize(self._extended(self.open_trips.read(before=label), points)).selectExpr(
+            "*",
+            f"unix_seconds(end_time) + {self.pause_seconds} < {advance.until} AS finished",
+            f"NOT finished AND octet_length(nvl(car_track, '')) >= {OPEN_TRACK_BYTES} AS long",
+        )
+        any_long, pieces_from = trips.selectExpr(
+            "bool_or(long)", "min(unix_seconds(start_time)) FILTER (WHERE finished AND has_pieces)"
+        ).first()
+        stored = self.finished_trips.append(self._whole(trips.where("finished"), pieces_from, advance), advance.batch)
+        if any_long:
+            self.pieces.append(trips.where("long"), advance.batch)
+        shortened = {"car_track": F.expr("IF(long, NULL, car_track)"), "has_pieces": F.expr("has_pieces OR long")}
+        self.open_trips.replace(trips.where("NOT finished").withColumns(shortened), label)
         return stored
 
-    def store_last(self, rows: DataFrame, label: str) -> None:
-        stored = self.finished_trips.append(self._extended(self.open_trips.read(before=label), rows), label)
-        self.open_trips.replace(stored.limit(0), label)
-
     def result(self) -> DataFrame:
         return self.finished_trips.read()
 
     def _extended(self, open_trips: DataFrame, points: DataFrame) -> DataFrame:
         new_parts = trip_spans(points.selectExpr("*", "1L AS copies"), sliced=True, pause_seconds=self.pause_seconds)
-        parts = new_parts.unionByName(open_trips.withColumnRenamed("trip_track", "car_track"), allowMissingColumns=True)
-        trips = merge_spans(parts, ["car"], self.pause_seconds, trip_totals(), sliced=False)
-        return trips.drop("monitor_id").withColumnRenamed("car_track", "trip_track")
+        parts = new_parts.unionByName(open_trips, allowMissingColumns=True)
+        totals = [*trip_totals(), F.expr("bool_or(has_pieces) IS TRUE AS has_pieces")]
+        trips = merge_spans(parts, ["car"], self.pause_seconds, totals, sliced=False)
+        return trips.withColumn("car_track", F.expr("nullif(car_track, '')"))
+
+    def _whole(self, trips: DataFrame, pieces_from: int | None, advance: Advance) -> DataFrame:
+        """Finished trips with their ``trip_track``, which begins with the pieces that were set aside."""
+        if pieces_from is None:
+            return trips.withColumnRenamed("car_track", "trip_track")
+        key = ["car", "start_time"]
+        pieces = self.pieces.between(pieces_from, advance.until).join(trips.where("has_pieces"), key, "left_semi")
+        beginnings = pieces.groupBy(*key).agg(joined_track("end_time").alias("beginning"))
+        whole = F.concat_ws(TRACK_SEPARATOR, "beginning", "car_track")
+        return trips.join(beginnings, key, "left").withColumn("trip_track", whole)
 
 
 class CheckpointTransitions(_TrackJob):
-    """Counts and rates of consecutive checkpoints. Each plate's last passage links it to the next batch."""
+    """Counts and rates of consecutive checkpoints. Each plate's last passage links it to its next one.
+
+    A step reads only the plates that were seen recently. One that returns after a longer absence is linked to
+    the table of all plates every ``relink_minutes``, so that one move of it is counted up to so much later.
+    """
 
     name = "checkpoint_transitions"
 
-    def __init__(self, output: Folder):
-        super().__init__(output)
+    def __init__(self, output: Folder, step_seconds: int = 30, relink_minutes: int = 15):
+        super().__init__(output, step_seconds)
+        self.relink_seconds = relink_minutes * MINUTE
         self.transitions = SnapshotTable(
             self.folder / "transitions",
             "from_monitor_id string, to_monitor_id string, transition_count bigint, rate double",
         )
-        self.last_points = KeyedTable(
-            self.folder / "last_points", "car string, action_time timestamp, monitor_id string", keys=["car"]
-        )
-
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        self.recent_points = SnapshotTable(self.folder / "recent_points", f"{_POINT_SCHEMA}, returned_at string")
+        self.last_points = KeyedTable(self.folder / "last_points", _POINT_SCHEMA, keys=["car"])
+
+    def follow(self, points: DataFrame, advance: Advance) -> DataFrame:
+        label = label_of(advance.batch)
+        known = self.recent_points.read(before=label).unionByName(points.selectExpr("*", "monitor_id AS returned_at"))
+        moves = track_steps(known.select(*POINT_KEY), sliced=True).select("prev_monitor_id", "monitor_id").dropna()
+        ends = (F.expr(f"{end}(struct(action_time, monitor_id, returned_at)) AS {end}") for end in ("min", "max"))
+        recent = known.groupBy("car").agg(*ends).select("car", "max.action_time", "max.monitor_id", "min.returned_at")
+
+        relinks = advance.until // self.relink_seconds > advance.since // self.relink_seconds
+        if relinks:
+            recent = materialize(recent)
+            returning = broadcast_if_small(recent.select("car", "returned_at").dropna())
+            before = self.last_points.read(keys_of=returning).join(returning, "car")
+            moves = moves.union(before.select("monitor_id", "returned_at"))
         # The counts go first: if the batch is delivered again, they are either done or see the old points.
-        stored = self.transitions.replace(self._counted(rows), label)
-        latest = rows.groupBy("car").agg(F.expr("max(struct(action_time, monitor_id)) AS point"))
-        self.last_points.upsert(latest.select("car", "point.*"), label)
+        stored = self.transitions.replace(self._counted(moves), label)
+        if relinks:
+            self.last_points.upsert(recent, label)
+            still_recent = recent.where(f"unix_seconds(action_time) >= {advance.until - self.relink_seconds}")
+            recent = still_recent.withColumn("returned_at", F.lit(None))
+        self.recent_points.replace(recent, label)
         return stored
 
     def result(self) -> DataFrame:
         return self.transitions.read()
 
-    def _counted(self, points: DataFrame) -> DataFrame:
-        earlier = self.last_points.read().join(points.select("car").distinct(), "car", "left_semi")
-        added = (
-            track_steps(earlier.unionByName(points.select(*POINT_KEY)), sliced=True)
-            .where("prev_monitor_id IS NOT NULL")
-            .selectExpr("prev_monitor_id AS from_monitor_id", "monitor_id AS to_monitor_id", "1L AS transition_count")
-        )
-        totals = self.transitions.read().drop("rate").unionByName(added)
+    def _counted(self, moves: DataFrame) -> DataFrame:
+        totals = self.transitions.read().drop("rate").union(moves.selectExpr("*", "1L"))
         return with_rates(totals.groupBy(*LINK_KEY).agg(F.expr("sum(transition_count) AS transition_count")))
 
 
-class CommonVehicles(FeedJob):
-    """Pairs of one plate's sightings in two areas within ``max_minutes``, from a stream-to-stream join.
+class CommonVehicles(PromptJob):
+    """Pairs of one plate's sightings in two areas within ``max_minutes``.
 
-    The time slot is part of the join key, which spreads a plate that is seen all the time over tasks.
+    A batch is matched with the stored sightings of its own plates around its own times. A straggler therefore
+    finds its partners however late it comes. The time slot in the join key spreads a plate that is seen all the time.
     """
 
     name = "common_vehicles"
@@ -137,41 +191,35 @@ class CommonVehicles(FeedJob):
         self.area_a = area_a
         self.area_b = area_b
         self.max_seconds = max_minutes * MINUTE
-        self.matches = AppendTable(
-            self.folder / "matches", "car string, time_a timestamp, time_b timestamp, gap_seconds bigint"
-        )
+        sighting = "car string, area_id string, action_time timestamp"
+        self.sightings = StreamTable(self.folder / "sightings", sighting, "action_time")
+        match = "car string, time_a timestamp, time_b timestamp, gap_seconds bigint"
+        self.matches = StreamTable(self.folder / "matches", match, "time_a")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        reach = f"INTERVAL {self.max_seconds} SECONDS"
+        wanted = F.col("car").isNotNull() & F.col("area_id").isin(self.area_a, self.area_b)
+        return timely_lines(lines).where(wanted).select(*self.sightings.columns)
+
+    def store(self, rows: DataFrame, batch: int) -> DataFrame:
+        offered = self.sightings.append(rows.distinct(), batch)
+        around = with_earlier_sightings(offered, self.sightings, "action_time", self.max_seconds, batch)
+        seen = around.groupBy(*self.sightings.columns).agg(F.expr("bool_and(new) AS new"))
         width = 2 * self.max_seconds + 1
-        in_a = self._sightings(lines, self.area_a).select(
-            "car", F.col("action_time").alias("time_a"), slot("action_time", width).alias("slot_a")
-        )
-        in_b = self._sightings(lines, self.area_b).select(
-            F.col("car").alias("car_b"),
-            F.col("action_time").alias("time_b"),
-            F.explode(slots_around("action_time", self.max_seconds, width)).alias("slot_b"),
+        in_a, in_b = (
+            seen.where(F.col("area_id") == area).selectExpr("car", f"action_time AS time_{side}", f"new AS new_{side}")
+            for side, area in (("a", self.area_a), ("b", self.area_b))
         )
-        close = F.expr(f"car = car_b AND slot_a = slot_b AND time_b >= time_a - {reach} AND time_b <= time_a + {reach}")
-        return in_a.join(in_b, close).select(
-            "car", "time_a", "time_b", seconds_between("time_a", "time_b").alias("gap_seconds")
+        matches = (
+            in_a.withColumn("slot", slot("time_a", width))
+            .join(in_b.withColumn("slot", F.explode(slots_around("time_b", self.max_seconds, width))), ["car", "slot"])
+            .withColumn("gap_seconds", seconds_between("time_a", "time_b"))
+            .where(f"(new_a OR new_b) AND abs(gap_seconds) <= {self.max_seconds}")
         )
-
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
-        return self.matches.append(rows, label)
+        return self.matches.append(matches, batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
-    def _sightings(self, lines: DataFrame, area: str) -> DataFrame:
-        return (
-            timely_lines(lines)
-            .where(F.col("car").isNotNull() & (F.col("area_id") == area))
-            .select("car", "action_time")
-            .withWatermark("action_time", self.camera_watermark)
-            .dropDuplicates()
-        )
-
 
 def vehicle_position_stream(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Each vehicle's last known position, kept up to date from the feed."""
