@@ -8,7 +8,7 @@ also set in generated layouts, some without any landmark, so that the network le
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import compress
+from itertools import compress, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +33,7 @@ PAGES_PER_STEP = 24
 RATE = 0.02
 # Larger pages are labelled like all others but not learnt from, which bounds the sample's bytes.
 TRAINING_PAGE_BYTES = 200_000
+LAYOUT_WORDS = 200_000
 
 
 def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
@@ -93,7 +94,7 @@ def train_labeller(pages: DataFrame, max_pages: int = 300, layouts: int = 600, s
 def fit_labeller(pages: Sequence[str], layouts: int, seed: int) -> BlockLabeller:
     random = np.random.default_rng(seed)
     split = [split_blocks(html) for html in pages]
-    words = [word for blocks in split for block in blocks for word in block.text.split()]
+    words = list(islice((word for blocks in split for block in blocks for word in block.text.split()), LAYOUT_WORDS))
     examples = [(blocks, [block.path & (CONTENT | FURNITURE) == CONTENT for block in blocks]) for blocks in split]
     examples = [example for example in examples if any(example[1])] + [laid_out(words, random) for _ in range(layouts)]
     prepared = [(block_vectors(blocks), np.array(labels, np.float32)) for blocks, labels in examples]

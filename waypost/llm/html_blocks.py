@@ -50,6 +50,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses numbers of thousands of digits. Any eight significant ones are as far beyond Unicode.
+_LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # After these words a class describes the page's layout, as in "has-sidebar", and not the element itself.
 _LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
@@ -84,7 +86,7 @@ class _Page:
         self._texts, self._linked, self._in_link = [], 0, False
 
     def add(self, text: str) -> None:
-        self._texts.append(unescape(text))
+        self._texts.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
         if self._in_link:
             self._linked += len(self._texts[-1].strip())
 
@@ -93,13 +95,13 @@ class _Page:
             self._in_link = not closing and "href" in attributes.lower()
         elif tag == "br":
             self._texts.append(" ")
-        elif tag not in INLINE_TAGS:
+        elif closing and (self._open.get(tag) or tag == "p"):
             self.end_block()
-            if not closing:
-                self._enter(tag, attributes)
-            elif self._open.get(tag):
-                while self._leave() != tag:
-                    continue
+            while self._open.get(tag) and self._leave() != tag:
+                continue
+        elif not closing and tag not in INLINE_TAGS and tag not in RAW_TAGS:
+            self.end_block()
+            self._enter(tag, attributes)
 
     def end_block(self) -> None:
         if self._texts:
@@ -108,7 +110,7 @@ class _Page:
             self._texts, self._linked = [], 0
 
     def _enter(self, tag: str, attributes: str) -> None:
-        if tag in VOID_TAGS or tag in RAW_TAGS:
+        if tag in VOID_TAGS:
             return
         while self._tags[-1] in ("p", "head") or tag in ENDED_BY.get(self._tags[-1], ()):
             self._leave()

@@ -28,9 +28,9 @@ WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 STEM_BYTES = (4, 5, 6)
 # A feature is the upper bits of a hash. The lower bits have room for the number of a text in its slice.
 ROW_BITS = (SLICE_ROWS - 1).bit_length()
-# A feature is a candidate if it is so many times as common in toxic texts, and significant at the 0.1% level.
+# A feature is a candidate if it is so many times as common in toxic texts, and significant at the 1% level.
 MIN_LIFT = 2
-MIN_EVIDENCE = 10.83
+MIN_EVIDENCE = 6.63
 
 _EVERY_TEXT = -1
 
@@ -96,7 +96,7 @@ def fit_severity(
     subgrades: int = 1,
     max_examples: int = 40_000,
     max_features: int = 4096,
-    penalty: float = 0.5,
+    penalty: float = 0.15,
 ) -> SeverityModel:
     """Learn from the ``text`` of the documents to whose ``doc_id`` the ``labels`` give a ``grade``, 0 being harmless.
 
@@ -108,7 +108,7 @@ def fit_severity(
     one example. Without labels every text gets the grade 0, and with labels of one grade it gets that one.
     """
     sample, importance = _labelled_sample(labels, max_examples)
-    examples = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "grade", readable("text").alias("text"))
+    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("text", readable("text"))
     features = _telling_features(examples, max_features)
     matrix, grades = _collect_matrix(examples, features)
     weights = np.where(grades > 0, importance[True], importance[False])
