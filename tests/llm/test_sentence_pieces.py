@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.made_up import odd_rows, plan_of, prose, table, with_clashes
+from waypost.llm import piece_lattice
 from waypost.llm.arrays import Texts
 from waypost.llm.sentence_pieces import DEFAULT_MODEL, PieceCodec, load_vocabulary
 
@@ -51,6 +52,13 @@ def test_samples_follow_the_exact_distribution(vocabulary, codec, text):
         assert abs(seen[way] - expected) < 4.5 * math.sqrt(expected) + 2
 
 
+def test_stretches_get_the_same_pieces_alone_as_side_by_side(codec, monkeypatch):
+    texts = Texts.of(pa.array([prose(200, 1), prose(30, 2).replace(" ", "")]))
+    together, _ = codec.sampler.sample(texts, np.arange(2))
+    monkeypatch.setattr(piece_lattice, "LONG_STRETCH_BYTES", 0)
+    assert codec.sampler.sample(texts, np.arange(2))[0].tolist() == together.tolist()
+
+
 @given(st.lists(st.text() | st.binary(), max_size=5))
 @settings(deadline=None, database=None)
 def test_any_bytes_are_spelt_exactly(vocabulary, codec, values):
@@ -60,7 +68,7 @@ def test_any_bytes_are_spelt_exactly(vocabulary, codec, values):
 
 
 def test_odd_rows_decode_exactly_here_and_in_sentencepiece(spark, codec):
-    rows = [*odd_rows(), (1, "<s> <0x41> </s>"), (2, "a" * 20_000), (3, " ")]
+    rows = [*odd_rows(), (1, "<s> <0x41> </s>"), (2, "a" * 300_000), (3, " ")]
     encoded = codec.encode(with_clashes(table(spark, rows), "seed piece_ids lossless"))
     result = encoded.withColumn("text", codec.decode("piece_ids")).collect()
     assert Counter((row.doc_id, row.text) for row in result) == Counter(rows) and "Exchange" not in plan_of(encoded)

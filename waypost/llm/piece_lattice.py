@@ -2,12 +2,14 @@
 
 The forward pass sums, for every position, the weights of all segmentations up to it. Walking back from the
 end, each last piece is then drawn in proportion to its weight times the sum at its start. A segmentation
-comes out with a probability in proportion to the product of its weights (Kudo, "Subword Regularization", 2018).
+comes out with a probability in proportion to the product of its weights (Kudo, 2018).
 
 Texts fall apart into stretches wherever no piece can cross, mostly at spaces. Each distinct stretch of a batch
-is filtered once, and all occurrences are sampled side by side.
+is filtered once, and all occurrences are sampled side by side. The rare long stretches, which would leave the
+arrays nearly empty for many steps, go through the same two passes one at a time.
 """
 
+from math import exp, log1p
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,7 @@ import pandas as pd
 from waypost.llm.arrays import Texts, offsets_of, owners_of, ranges_of, scramble
 
 NO_PIECE = -1
+LONG_STRETCH_BYTES = 256
 
 
 class Vocabulary(NamedTuple):
@@ -69,9 +72,16 @@ class LatticeSampler:
         # Every stretch has a position before its first byte and one after each byte.
         origins = offsets_of(lengths + 1)[:-1]
         longest = self._longest_pieces(stretches, origins)
-        sums = self._filter_forward(longest, origins, lengths)
         tickets = scramble(seeds)[owners] + (borders[:-1] - texts.offsets[owners]).astype(np.uint64)
-        ids, offsets = self._sample_backward(longest, sums, (origins + lengths)[kinds], tickets)
+
+        is_short, ends = lengths <= LONG_STRETCH_BYTES, (origins + lengths)[kinds]
+        sums = self._filter_forward(longest, origins[is_short], lengths[is_short])
+        trail = self._sample_backward(longest, sums, np.flatnonzero(is_short[kinds]), ends, tickets)
+        alone = {
+            walker: self._sample_alone(longest[origins[kinds[walker]] : ends[walker] + 1], tickets[walker])
+            for walker in np.flatnonzero(~is_short[kinds])
+        }
+        ids, offsets = _in_text_order(trail, alone, len(kinds))
         return ids, offsets[first_stretches]
 
     def _longest_pieces(self, stretches: Texts, origins: np.ndarray) -> np.ndarray:
@@ -108,23 +118,17 @@ class LatticeSampler:
         return sums
 
     def _sample_backward(
-        self, longest: np.ndarray, sums: np.ndarray, places: np.ndarray, tickets: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Walk from ``places`` back to the origins. A walker's draws are hashes of its ticket plus its steps so far."""
-        walkers, counts, trail = np.arange(len(places)), np.zeros(len(places), np.int64), []
+        self, longest: np.ndarray, sums: np.ndarray, walkers: np.ndarray, ends: np.ndarray, tickets: np.ndarray
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Walk from the ends back to the origins. For each step, the walkers that took it and their pieces."""
+        places, trail = ends[walkers], []
         while len(walkers):
-            chances = (scramble(tickets[walkers] + len(trail)) >> 11).view(np.int64) * 2.0**-53
-            pieces = self._draw(longest[places], sums, places, chances)
+            pieces = self._draw(longest[places], sums, places, _uniform(tickets[walkers] + len(trail)))
             trail.append((walkers, pieces))
-            counts[walkers] = len(trail)
             places = places - self.sizes[pieces]
             unfinished = np.flatnonzero(longest[places] != NO_PIECE)
             walkers, places = walkers[unfinished], places[unfinished]
-        offsets = offsets_of(counts)
-        ids = np.empty(offsets[-1], np.int32)
-        for step, (walkers, pieces) in enumerate(trail):
-            ids[offsets[walkers + 1] - 1 - step] = pieces
-        return ids, offsets
+        return trail
 
     def _draw(self, chosen: np.ndarray, sums: np.ndarray, places: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """Pass on from the longest pieces to shorter ones until their probabilities have used up the ``chances``."""
@@ -137,3 +141,47 @@ class LatticeSampler:
             chosen[undecided], chances[undecided] = pieces, left[passed]
             undecided = undecided[self.shorter[pieces] != NO_PIECE]
         return chosen
+
+    def _sample_alone(self, longest: np.ndarray, ticket: np.uint64) -> list[int]:
+        """Both passes over a single stretch."""
+        chances = _uniform(ticket + np.arange(len(longest), dtype=np.uint64)).data
+        longest, sizes, weights, shorter = longest.data, self.sizes.data, self.weights.data, self.shorter.data
+        sums = [0.0]
+        for piece in longest[1:]:
+            total = sums[-sizes[piece]] + weights[piece]
+            while (piece := shorter[piece]) != NO_PIECE:
+                other = sums[-sizes[piece]] + weights[piece]
+                total = max(total, other) + log1p(exp(-abs(total - other)))
+            sums.append(total)
+        place, pieces = len(longest) - 1, []
+        while place:
+            piece, chance = longest[place], chances[len(pieces)]
+            while shorter[piece] != NO_PIECE:
+                chance -= exp(sums[place - sizes[piece]] + weights[piece] - sums[place])
+                if chance < 0:
+                    break
+                piece = shorter[piece]
+            pieces.append(piece)
+            place -= sizes[piece]
+        return pieces[::-1]
+
+
+def _uniform(tickets: np.ndarray) -> np.ndarray:
+    """A number from 0 up to 1 for each ticket."""
+    return (scramble(tickets) >> 11).view(np.int64) * 2.0**-53
+
+
+def _in_text_order(
+    trail: list[tuple[np.ndarray, np.ndarray]], alone: dict[int, list[int]], stretches: int
+) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.zeros(stretches, np.int64)
+    for steps, (walkers, _) in enumerate(trail, 1):
+        counts[walkers] = steps
+    counts[list(alone)] = list(map(len, alone.values()))
+    offsets = offsets_of(counts)
+    ids = np.empty(offsets[-1], np.int32)
+    for steps, (walkers, pieces) in enumerate(trail, 1):
+        ids[offsets[walkers + 1] - steps] = pieces
+    for walker, pieces in alone.items():
+        ids[offsets[walker] : offsets[walker + 1]] = pieces
+    return ids, offsets
