@@ -1,5 +1,6 @@
 """Comparing Spark's results with DuckDB's over the same Parquet files."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -12,10 +13,10 @@ from waypost.sources.inputs import INPUT_COLUMNS
 from waypost.statements import with_common_tables
 
 
-def duckdb_table(folder: str | Path, statement: str) -> pa.Table:
+def duckdb_table(folder: str | Path, statement: str, tables: Iterable[str] = INPUT_COLUMNS) -> pa.Table:
     """The result of a complete statement over the inputs in ``folder``."""
     with duckdb.connect() as connection:
-        for name in INPUT_COLUMNS:
+        for name in tables:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path

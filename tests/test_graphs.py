@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.comparison import duckdb_rows, rows_of
 from tests.made_up import table
-from waypost.operators import graphs
+from waypost.operators import graphs, joins
 from waypost.operators.joins import BROADCAST_LIMIT_SETTING
 from waypost.plans import investigations, network
 from waypost.statements import statement_for
@@ -111,3 +111,11 @@ def test_convoy_groups_join_chains_of_companions(spark, awkward):
     expected = [(car, group, sizes[group], companions[car]) for car, group in groups.items()]
     assert max(sizes.values()) > 2
     assert sorted(rows_of(investigations.convoy_groups(spark, awkward))) == sorted(expected)
+
+
+def test_components_of_hubs_are_the_same_when_their_edges_are_spread(spark, monkeypatch, configure):
+    monkeypatch.setattr(joins, "LANE_ROWS", 10)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    edges = [(f"{hub:03d}", f"{leaf:03d}") for hub in (50, 140, 400) for leaf in range(hub - 45, hub + 46) if leaf != hub]
+    found = graphs.connected_components(table(spark, edges, "source string, target string"))
+    assert dict(rows_of(found)) == brute_force.components(edges)

@@ -8,7 +8,7 @@ Only the last state outlives the call.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypost.operators.joins import broadcast_if_small, spread
+from waypost.operators.joins import broadcast_if_small, salted_join, spread
 from waypost.sources.workspace import materialize, tidied
 
 # Steps that are chained into one Spark job before the state is written and checked.
@@ -95,8 +95,9 @@ def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:
     return edges.selectExpr(f"inline({ends})", *carried)
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("source").agg(F.expr("least(source, min(target)) AS lowest"))
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """For each ``source``, the ``count`` of its edges and the ``lowest`` of itself and their targets."""
+    return materialize(edges.groupBy("source").agg(F.expr("least(source, min(target)) AS lowest"), F.expr("count(*) AS count")))
 
 
 @tidied
@@ -105,33 +106,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), so even a long chain needs only a few passes. No step gathers a
-    node's neighbours.
+    node's neighbours, and the edges of a hub are spread over tasks.
     """
     state = materialize(
         edges.where("source <> target")
         .selectExpr("greatest(source, target) AS source", "least(source, target) AS target")
         .distinct()
     )
-    while not _is_stars(state):
-        around = _both_ways(state)
-        large = (
-            around.where("target > source")
-            .join(_lowest_neighbours(around), "source")
-            .selectExpr("target AS source", "lowest AS target")
+    while True:
+        around = _neighbourhoods(_both_ways(state))
+        # The graph consists of stars once every node that has a lower neighbour has no other.
+        if around.where("count > 1 AND lowest < source").isEmpty():
+            break
+        large = salted_join(_both_ways(state).where("target > source"), around, "source", around).selectExpr(
+            "target AS source", "lowest AS target"
         )
-        small = large.join(_lowest_neighbours(large), "source").selectExpr(
+        below = _neighbourhoods(large)
+        small = salted_join(large, below, "source", below).selectExpr(
             "IF(target = lowest, source, target) AS source", "lowest AS target"
         )
         state = materialize(small.distinct())
     return state.selectExpr("explode(array(source, target)) AS node", "target AS component").distinct()
 
 
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    degrees = _both_ways(edges).groupBy("source").agg(F.expr("count(*) > 1 AND bool_or(target < source) AS open"))
-    return degrees.where("open").isEmpty()
-
-
 @tidied
 def modularity_communities(edges: DataFrame) -> DataFrame:
     """Group the nodes of an undirected graph so that much of the edges' ``weight`` stays inside groups.

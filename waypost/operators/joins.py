@@ -13,6 +13,14 @@ BROADCAST_LIMIT_SETTING = "spark.waypost.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 BROADCAST_KEY_ROWS = 100_000
 TILE_ROWS = 1000
+LANE_ROWS = 100_000
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table's uncompressed size is within the limit. One whose files exceed it is not even read."""
+    limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    size = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+    return stored_bytes(stored) <= limit and stored.selectExpr(size).first()[0] <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -20,12 +28,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Larger tables are left to a shuffle join, whose hot partitions adaptive execution splits.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     stored = materialize(rows)
-    if stored_bytes(stored) > limit:
-        return stored
-    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if size <= limit else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def broadcast_first(keys: DataFrame, count: int) -> DataFrame:
@@ -57,6 +61,21 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(held, reduce(and_, (F.expr(f"{key} <=> _held_{key}") for key in keys)), "left_anti")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+    """Inner join of ``rows``, in which a key can be very frequent, to a ``table`` with few rows per key.
+
+    ``sizes`` has each ``key`` with its ``count`` in ``rows``. A key's rows are dealt out to one lane per
+    ``LANE_ROWS``, and its rows of the table are copied to each lane.
+    """
+    crowded = sizes.where(f"count > {LANE_ROWS}").selectExpr(key, f"ceil(count / {LANE_ROWS}) AS _lanes")
+    if crowded.isEmpty():
+        return rows.join(table, key)
+    crowded, lanes = broadcast_if_small(crowded), F.coalesce("_lanes", F.lit(1))
+    dealt = rows.join(crowded, key, "left").select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), lanes).alias("_lane"))
+    copied = table.join(crowded, key, "left").select(*table.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane"))
+    return dealt.join(copied, [key, "_lane"]).drop("_lane")
+
+
 def join_in_tiles(
     left: DataFrame,
     right: DataFrame,
