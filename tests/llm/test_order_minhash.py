@@ -53,7 +53,8 @@ def test_likeness_falls_with_edits_moves_and_repeats(spark):
     }
     texts = table(spark, [(name, " ".join(text)) for name, text in variants.items()], "name string, text string")
     both = method.with_fingerprints(texts).withColumn("original", method.fingerprint(F.lit(" ".join(words))))
-    near = dict(both.select("name", method.likeness("fingerprint", "original")).collect())
+    compared = both.select(F.hex("original").alias("original"), "name", method.likeness("fingerprint", "original"))
+    near = dict(row[1:] for row in compared.collect())
     assert 1 == near["same"] > near["tenth"] > near["third"] > 0.1 > near["other"]
     assert near["moved"] == pytest.approx(0.5, abs=0.1) and near["doubled"] == pytest.approx(0.25, abs=0.1)
 

@@ -7,6 +7,7 @@ order. Unlike plain MinHash, this notices text that was moved or repeated.
 """
 
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +52,12 @@ class OrderMinHash:
     def likeness(self, first: str | Column, second: str | Column) -> Column:
         """The share of slots in which two fingerprints agree, from 0 to 1."""
         starts = F.sequence(F.lit(1), F.lit(self.slots * SLOT_BYTES), F.lit(SLOT_BYTES))
-        agreeing = F.filter(starts, lambda at: F.substring(first, at, SLOT_BYTES) == F.substring(second, at, SLOT_BYTES))
-        return F.size(agreeing) / self.slots
+
+        def agreeing(pair: Column) -> Column:
+            return F.filter(starts, lambda at: eq(*(F.substring(pair[side], at, SLOT_BYTES) for side in (0, 1))))
+
+        # The fingerprints enter as arguments: inside a lambda, Spark would prefer aliases of the same select.
+        return F.size(F.transform(F.array(F.array(first, second)), agreeing)[0]) / self.slots
 
     def with_fingerprints(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs``, repeated or not, with the ``fingerprint`` of its ``text``. Nothing is shuffled.
