@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.made_up import plan_of, table, with_clashes
+from waypost.llm import kd_search
 from waypost.llm.kd_search import NO_SCORE, Best, KDTree, quantised, top_inner_products
 from waypost.llm.queries import nearest_embeddings
 
@@ -20,7 +21,8 @@ def all_products(queries: dict, vectors: dict, k: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(("dimensions", "spread"), [(3, 2), (16, 100), (4, 10**9)])
-def test_search_equals_all_products_across_shards_and_ties(spark, dimensions, spread):
+def test_search_equals_all_products_across_shards_and_ties(spark, monkeypatch, dimensions, spread):
+    monkeypatch.setattr(kd_search, "BLOCKS_PER_TASK", 8)
     points = np.random.default_rng(1).integers(-spread, spread + 1, (600, dimensions))
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist(), -300))

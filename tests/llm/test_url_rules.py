@@ -7,7 +7,7 @@ import pytest
 from tests.llm.made_up import plan_of, table, with_clashes
 from waypost.llm.queries import URL_RULES
 from waypost.llm.url_rules import index_rules, judge_urls, rule_table
-from waypost.operators.joins import BROADCAST_LIMIT_SETTING
+from waypost.operators import joins
 
 PAGES = "page_id long, url string"
 # Made-up addresses: every host with every path.
@@ -35,8 +35,9 @@ def every_rule_in_turn(url: str | None, rules: dict[str, str]) -> tuple:
 
 
 @pytest.mark.parametrize(("rules", "broadcast_limit"), [(URL_RULES, "1000000"), (URL_RULES | PATTERNS, "0"), ({}, "0")])
-def test_verdicts_equal_trying_every_rule(spark, configure, rules, broadcast_limit):
-    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+def test_verdicts_equal_trying_every_rule(spark, configure, monkeypatch, rules, broadcast_limit):
+    monkeypatch.setattr(joins, "LANE_ROWS", 20)
+    configure(joins.BROADCAST_LIMIT_SETTING, broadcast_limit)
     rows = [*enumerate(URLS + ODD_URLS), (3, URLS[3]), (None, URLS[3]), (3, URLS[1])]
     result = judge_urls(with_clashes(table(spark, rows, PAGES), "host path rule verdict token"), rule_table(spark, rules))
     assert Counter(map(tuple, result.collect())) == Counter((key, *every_rule_in_turn(url, rules)) for key, url in rows)
@@ -52,7 +53,7 @@ def test_the_longest_rule_wins_and_then_a_block(spark):
 
 
 def test_rules_are_filed_under_their_rarest_whole_token(spark):
-    tokens = table(spark, zip(["com"] * 5 + ["shop"] * 3 + ["/en"] * 4 + ["/cart"]), "token string")
+    tokens = table(spark, [("com", 5), ("shop", 3), ("/en", 4), ("/cart", 1)], "token string, count long")
     rules = rule_table(spark, dict.fromkeys(["shop.com/en/", "shop.com/cart/", "shop.com/cart", "sh*.com", "*/a*"], "block"))
     assert dict(index_rules(rules, tokens).select("rule", "token").collect()) == {
         "shop.com/en/": "shop",

@@ -12,25 +12,28 @@ import heapq
 from collections.abc import Iterator
 from functools import partial
 from io import BytesIO
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from waypost.llm.arrays import owners_of, ranges_of
+from waypost.llm.frames import shuffle_partitions
 from waypost.operators.joins import spread
 from waypost.operators.ranking import top_per_group
-from waypost.sources.workspace import materialize
+from waypost.sources.workspace import materialize, tidied
 
 NO_SCORE, NO_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 # With squared lengths below this, every inner product fits in a long.
 MAX_SQUARED_LENGTH = 9.2e18
 # Integers up to this are exact as doubles, whose matrix products are much faster.
 EXACT_DOUBLES = 2.0**52
-# A copy of a tree serves so many blocks of queries in one task.
-BLOCKS_PER_TASK = 16
+# One task takes at most so many blocks of queries through so many trees, and receives each of them once.
+BLOCKS_PER_TASK = 128
+SHARDS_PER_TASK = 32
 
 _HITS = "query_id long, vec_id long, score long"
 
@@ -122,6 +125,7 @@ def quantised(vector: str | Column, scale: float) -> Column:
     return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
 
 
+@tidied
 def top_inner_products(
     queries: DataFrame,
     vectors: DataFrame,
@@ -144,19 +148,25 @@ def top_inner_products(
     blocks, block_count = _dealt_out(queries, block_size)
     trees = materialize(shards.applyInArrow(lambda rows: _build(rows, leaf_size), "shard long, tree binary"))
     blocks = blocks.applyInArrow(_gather, "block long, queries binary")
-    lanes = -(-block_count // BLOCKS_PER_TASK)
 
     first_visits = blocks.withColumn("shard", F.col("block") % shard_count).join(trees, "shard", "left")
     floored = materialize(first_visits.mapInArrow(partial(_raise_floors, k), "block long, queries binary"))
-    visitors = floored.selectExpr("queries", f"block % {lanes} AS lane", f"explode(sequence(0L, {shard_count - 1})) AS shard")
-    copies = trees.selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS lane")
-    visits = spread(visitors, "shard", "lane").join(spread(copies, "shard", "lane").hint("merge"), ["shard", "lane"])
-    hits = visits.select("tree", "queries").mapInArrow(partial(_find, k), _HITS)
+    hits = _visits(trees, shard_count, floored, block_count).mapInArrow(partial(_find, k), _HITS)
     ranked = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")
 
 
-def _dealt_out(rows: DataFrame, size: int):
+def _visits(trees: DataFrame, shard_count: int, blocks: DataFrame, block_count: int) -> DataFrame:
+    """Each ``tree`` with each block of ``queries``. They meet on a grid whose cells are spread over the tasks."""
+    columns = ceil(block_count / BLOCKS_PER_TASK)
+    rows = min(shard_count, max(ceil(shard_count / SHARDS_PER_TASK), ceil(shuffle_partitions(trees) / columns)))
+    along = trees.selectExpr("tree", f"shard % {rows} AS row", f"explode(sequence(0L, {columns - 1})) AS column")
+    down = blocks.selectExpr("queries", f"explode(sequence(0L, {rows - 1})) AS row", f"block % {columns} AS column")
+    cell = ["row", "column"]
+    return spread(along, *cell).join(spread(down, *cell).hint("merge"), cell).select("tree", "queries")
+
+
+def _dealt_out(rows: DataFrame, size: int) -> tuple[GroupedData, int]:
     """The usable vectors grouped into lots of about ``size``, and the number of lots."""
     usable = materialize(
         rows.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<bigint>) AS vector")

@@ -16,8 +16,8 @@ from xxhash import xxh64_intdigest
 from waypost.llm.bk_trees import BITS, TREE_SIZE, hamming_links
 from waypost.llm.frames import row_key, shuffle_partitions, spare_name
 from waypost.operators.graphs import connected_components
-from waypost.operators.joins import broadcast_if_small
-from waypost.sources.workspace import materialize
+from waypost.operators.joins import broadcast_if_small, salted_join
+from waypost.sources.workspace import materialize, tidied
 
 HASH_SEED = 42
 # Shingles vote so many at a time, which keeps the counts of a lot within 16 bits.
@@ -63,6 +63,7 @@ class SimHash:
 
         return simhash(F.col(text).cast("binary"))
 
+    @tidied
     def components(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, its ``fingerprint`` in hex and as ``component_id`` the lowest id of its group.
 
@@ -73,6 +74,7 @@ class SimHash:
             "member AS doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "leader AS component_id"
         )
 
+    @tidied
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each group with all its columns: that with the lowest id, rows without one coming last."""
         key = spare_name(docs, "member")
@@ -103,9 +105,10 @@ class SimHash:
         distinct = materialize(cells.groupBy("fingerprint").agg(F.min("leader").alias("leader")))
 
         links = hamming_links(distinct.select("fingerprint"), self.max_distance, self.tree_size)
-        linked = materialize(distinct.join(connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint"))
-        lowest = materialize(linked.groupBy("component").agg(F.min("leader").alias("lowest")))
-        leaders = distinct.join(linked.join(lowest, "component").select("fingerprint", "lowest"), "fingerprint", "left")
+        linked = materialize(connected_components(links).toDF("fingerprint", "group").join(distinct, "fingerprint"))
+        groups = materialize(linked.groupBy("group").agg(F.expr("min(leader) AS lowest"), F.expr("count(*) AS count")))
+        lowest = salted_join(linked, groups, "group", groups).select("fingerprint", "lowest")
+        leaders = distinct.join(lowest, "fingerprint", "left")
         answers = cells.drop("leader").join(leaders, "fingerprint")
         return rows.join(
             answers.selectExpr("fingerprint", "salt", "coalesce(lowest, leader) AS leader"), ["fingerprint", "salt"]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from waypost.llm.arrays import SLICE_ROWS, Texts, offsets_of, owners_of, slices
 from waypost.llm.frames import bounded_sample, readable
 from waypost.llm.ordinal import CumulativeLink, Presence
-from waypost.sources.workspace import materialize
+from waypost.sources.workspace import materialize, scratch_scope
 
 # The bytes of words once they are in lower case: ASCII letters and digits, and everything beyond ASCII.
 LETTERS = np.isin(np.arange(256), [*(ascii_lowercase + digits).encode(), *range(128, 256)])
@@ -90,6 +90,7 @@ class SeverityModel(NamedTuple):
         return docs.where(self.severity("text") <= limit)
 
 
+@scratch_scope()
 def fit_severity(
     docs: DataFrame,
     labels: DataFrame,

@@ -15,8 +15,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.operators.joins import broadcast_if_small
-from waypost.sources.workspace import materialize
+from waypost.operators.joins import fits_broadcast, salted_join
+from waypost.sources.workspace import materialize, tidied
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -55,8 +55,8 @@ def _expression(pattern: Column, wildcard: str) -> Column:
     return F.regexp_replace(quoted, r"\*+", wildcard)
 
 
-def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
-    """Each ``rule`` with its ``verdict``, its regular ``expression`` and its ``token`` that fewest URLs have."""
+def index_rules(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
+    """Each ``rule`` with its ``verdict``, its regular ``expression`` and its ``token`` with the lowest ``count``."""
     rules = rules.where("rule <> ''").where(F.col("verdict").isin(ALLOW, BLOCK)).select("rule", "verdict")
     host, path = _lower(F.substring_index("rule", "/", 1)), F.regexp_extract("rule", "(?s)/.*", 0)
     expression = F.concat(
@@ -67,12 +67,13 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     choices = rules.select("*", expression.alias("expression"), F.explode(tokens).alias("token"))
     rarity = F.struct(F.col("token") == _ANY_URL, F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return (
-        choices.join(url_tokens.groupBy("token").count(), "token", "left")
+        choices.join(token_counts, "token", "left")
         .groupBy("rule", "verdict", "expression")
         .agg(F.min_by("token", rarity).alias("token"))
     )
 
 
+@tidied
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """For each row of ``pages``: ``page_id``, ``host``, ``path``, the winning ``rule`` and the ``verdict``.
 
@@ -87,10 +88,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         raise ValueError(f"The default must be {ALLOW} or {BLOCK}: {default}")
     urls = materialize(pages.select(F.struct("page_id", *url_parts("url")).alias("url")))
     tokens = urls.select("url", F.explode(_tokens(F.col("url.host"), F.col("url.path"), _TOKEN)).alias("token"))
+    token_counts = materialize(tokens.groupBy("token").count())
+    index = materialize(index_rules(rules, token_counts))
+    if fits_broadcast(index):
+        candidates = tokens.join(F.broadcast(index), "token")
+    else:
+        candidates = salted_join(tokens, index, "token", token_counts)
     precedence = F.struct(-F.length("rule"), F.col("verdict") != BLOCK, "rule", "verdict")
     winners = (
-        tokens.join(broadcast_if_small(index_rules(rules, tokens)), "token")
-        .where(F.regexp_like(F.concat("url.host", "url.path"), "expression"))
+        candidates.where(F.regexp_like(F.concat("url.host", "url.path"), "expression"))
         .groupBy("url")
         .agg(F.min(precedence).alias("winner"))
     )
