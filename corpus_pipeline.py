@@ -12,7 +12,7 @@ from waypost.llm.chunk_dedup import remove_repeats
 from waypost.llm.mixing import Mix
 from waypost.llm.queries import MIX_RECIPE, NEAR_DUPLICATES, read_table, severity_model
 from waypost.llm.sentence_pieces import PieceCodec, load_vocabulary
-from waypost.sources.workspace import materialize
+from waypost.sources.workspace import materialize, tidied
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -55,6 +55,7 @@ STAGES = [
 ]
 
 
+@tidied
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
