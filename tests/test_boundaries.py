@@ -12,8 +12,21 @@ import pytest
 
 from tests.comparison import duckdb_rows, rows_of
 from tests.made_up import frame, passage
-from waypost.analyses import cameras, companions, coverage, flow, health, plates, repair, roads, rolling, routes
-from waypost.analyses import speed, tracks, vehicles
+from waypost.analyses import (
+    cameras,
+    companions,
+    coverage,
+    flow,
+    health,
+    plates,
+    repair,
+    roads,
+    rolling,
+    routes,
+    speed,
+    tracks,
+    vehicles,
+)
 from waypost.operators.skew import MIN_HOT_ROWS_SETTING
 from waypost.sources.inputs import read_passages
 
@@ -87,7 +100,8 @@ def test_runs_of_one_rolling_speed(answer):
 
 def test_a_peak_hour_excludes_its_end_and_the_next_day(answer):
     rows = drive("A", *((1, second) for second in (0, HOUR, 2 * HOUR - 1, DAY - 1, DAY - 1, DAY)))
-    assert answer(flow.peak_hours, rows) == [("0001", day(1), 5, at(HOUR), 2, 0.4), ("0001", day(2), 1, at(DAY), 1, 1.0)]
+    peaks = answer(flow.peak_hours, rows)
+    assert peaks == [("0001", day(1), 5, at(HOUR), 2, 0.4), ("0001", day(2), 1, at(DAY), 1, 1.0)]
 
 
 def test_new_returning_and_weekly_vehicles(answer):
@@ -130,8 +144,9 @@ def test_a_clone_jumps_between_areas_three_times_within_twenty_seconds(track_ans
 
 
 def test_trips_between_areas_end_after_thirty_minutes(track_answer):
-    rows = drive("A", (1, 0), (4, 1800), (5, 3601), (5, 3700), (2, DAY + 3599), (6, DAY + 3600)) + drive("B", (2, HOUR), (1, HOUR))
-    assert track_answer(tracks.origin_destination_matrix, rows) == [("01", "01", 1, 1, 1, 0.0), ("01", "02", 0, 2, 1, 900.5)]
+    rows = drive("A", (1, 0), (4, 1800), (5, 3601), (5, 3700), (2, DAY + 3599), (6, DAY + 3600))
+    matrix = track_answer(tracks.origin_destination_matrix, rows + drive("B", (2, HOUR), (1, HOUR)))
+    assert matrix == [("01", "01", 1, 1, 1, 0.0), ("01", "02", 0, 2, 1, 900.5)]
 
 
 def test_routes_rank_by_vehicles_and_then_by_occurrences(track_answer):
@@ -145,7 +160,8 @@ def test_routes_rank_by_vehicles_and_then_by_occurrences(track_answer):
 
 def test_daily_tracks_part_at_midnight(track_answer):
     rows = drive("A", (2, DAY - 1), (1, DAY - 1), (3, 0), (4, DAY), (4, DAY))
-    assert track_answer(tracks.daily_tracks, rows) == [("A", day(1), "0003-->0001-->0002"), ("A", day(2), "0004-->0004")]
+    expected = [("A", day(1), "0003-->0001-->0002"), ("A", day(2), "0004-->0004")]
+    assert track_answer(tracks.daily_tracks, rows) == expected
 
 
 def test_a_line_is_late_or_early_only_beyond_a_minute(spark):
@@ -184,7 +200,7 @@ def test_detours_follow_the_shortest_ways_between_sightings(track_answer):
 
 
 def test_locations_are_repaired_from_the_registry_and_a_strict_majority(answer):
-    places = [("1", "a", "r", "x"), ("1", "a", "r", "y"), ("9", "a", "s", ""), ("", "shared", "s", "x"), ("2", "a", "", "z")]
+    places = [place.split(",") for place in ("1,a,r,x", "1,a,r,y", "9,a,s,", ",shared,s,x", "2,a,,z")]
     rows = [("d", checkpoint, camera, "", "t", "v", road, area) for checkpoint, camera, road, area in places]
     registry = [("1", "a"), ("1", "a"), ("1", "shared"), ("2", "shared")]
     repaired = answer(repair.repaired_locations, rows, cameras=registry)
@@ -201,7 +217,8 @@ def test_locations_are_repaired_from_the_registry_and_a_strict_majority(answer):
 @pytest.mark.parametrize("checkpoints", [2, 20])
 def test_the_coverage_plan_equals_a_plain_greedy_choice(spark, awkward, checkpoints):
     seen = defaultdict(set)
-    for checkpoint, car in duckdb_rows(awkward, "SELECT monitor_id, car FROM plain WHERE monitor_id || car IS NOT NULL"):
+    sightings = "SELECT monitor_id, car FROM plain WHERE monitor_id IS NOT NULL AND car IS NOT NULL"
+    for checkpoint, car in duckdb_rows(awkward, sightings):
         seen[checkpoint].add(car)
     everyone, covered, expected = set.union(*seen.values()), set(), []
     while covered != everyone and len(expected) < checkpoints:

@@ -116,6 +116,6 @@ def test_convoy_groups_join_chains_of_companions(spark, awkward):
 def test_components_of_hubs_are_the_same_when_their_edges_are_spread(spark, monkeypatch, configure):
     monkeypatch.setattr(joins, "LANE_ROWS", 10)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    edges = [(f"{hub:03d}", f"{leaf:03d}") for hub in (50, 140, 400) for leaf in range(hub - 45, hub + 46) if leaf != hub]
+    edges = [(f"{hub:03d}", f"{hub + step:03d}") for hub in (50, 140, 400) for step in range(-45, 46) if step]
     found = graphs.connected_components(table(spark, edges, "source string, target string"))
     assert dict(rows_of(found)) == brute_force.components(edges)

@@ -156,7 +156,8 @@ def test_a_prediction_ignores_its_own_outcome_and_other_held_out_traffic(spark,
 
     # A travel time is predicted for a given destination, so only there the destination stays.
     elsewhere = "0003" if predict is predict_travel_times else "0008"
-    usual, unusual = predicted("2021-02-11 08:01:00", 50, "0003", 0), predicted("2021-02-11 08:29:00", 5, elsewhere, 900)
+    usual = predicted("2021-02-11 08:01:00", 50, "0003", 0)
+    unusual = predicted("2021-02-11 08:29:00", 5, elsewhere, 900)
     assert usual[0] != unusual[0] and usual[1] == pytest.approx(unusual[1])
 
 

@@ -183,7 +183,8 @@ def test_a_third_load_equals_a_rebuild_and_a_changed_day_is_refused(spark, tmp_p
     third = [passage("A", "0002", "2021-02-11 07:00:00")._replace(date=day) for day in ("2021-02-13", "2021-02-10")]
 
     def run(data, passages, output):
-        return sorted(rows_of(job(spark, write_inputs(tmp_path / data, passages=passages), output=str(tmp_path / output))))
+        source = write_inputs(tmp_path / data, passages=passages)
+        return sorted(rows_of(job(spark, source, output=str(tmp_path / output))))
 
     run("two", rows, "kept")
     extended, repeated = (run("three", rows + third, "kept") for _ in range(2))

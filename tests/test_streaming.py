@@ -145,7 +145,7 @@ def test_results_keep_coming_for_every_place_while_the_feed_pauses(spark, output
         (vehicles.CheckpointTransitions, vehicles.checkpoint_transitions_stream),
     ],
 )
-def test_many_small_batches_fold_their_folders_and_keep_their_result(spark, output, tmp_path, monkeypatch, kind, stated):
+def test_small_batches_fold_their_folders_and_keep_their_result(spark, output, tmp_path, monkeypatch, kind, stated):
     monkeypatch.setattr(tables, "CHANGES_PER_COMPACTION", 3)
     monkeypatch.setattr(vehicles, "OPEN_TRACK_BYTES", 30)
     steady = [message(second, f"000{second % 7 + 1}") for second in range(0, 2800, 100)]

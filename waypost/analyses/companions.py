@@ -91,7 +91,8 @@ def companion_vehicles(passages: DataFrame, max_seconds: int = 5, min_checkpoint
     met = _pair_totals(_meetings(_telling_sightings(sightings, min_checkpoints, spared), max_seconds, width))
     candidates = materialize(met.where(F.col("checkpoint_count") >= min_checkpoints - spared).select(*PAIR))
     plates = broadcast_if_small(candidates.selectExpr("explode(array(car_a, car_b)) AS car").distinct())
-    pairs = _pair_totals(_meetings_of(candidates, materialize(sightings.join(plates, "car", "left_semi")), max_seconds, width))
+    of_candidates = materialize(sightings.join(plates, "car", "left_semi"))
+    pairs = _pair_totals(_meetings_of(candidates, of_candidates, max_seconds, width))
     return pairs.where(F.col("checkpoint_count") >= min_checkpoints)
 
 

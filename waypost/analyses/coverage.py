@@ -21,7 +21,8 @@ def coverage_plan(passages: DataFrame, checkpoints: int = 20) -> DataFrame:
     The passages are read once, into the distinct sets of checkpoints that plates have. After a choice, only the
     sets that it newly covers are taken off the other checkpoints' gains, so each set is counted down once.
     """
-    stops = usable_passages(passages, ["car", "monitor_id"]).groupBy("car").agg(F.collect_set("monitor_id").alias("stops"))
+    sightings = usable_passages(passages, ["car", "monitor_id"])
+    stops = sightings.groupBy("car").agg(F.collect_set("monitor_id").alias("stops"))
     uncovered = materialize(stops.groupBy(F.sort_array("stops").alias("stops")).count())
     vehicles = uncovered.selectExpr("coalesce(sum(count), 0)").first()[0]
     reach = gains = materialize(_vehicle_counts(uncovered))
@@ -37,8 +38,9 @@ def coverage_plan(passages: DataFrame, checkpoints: int = 20) -> DataFrame:
     def of_pick(counts: list[int]) -> Column:
         return F.get(F.lit(counts).cast("array<bigint>"), F.expr("int(pick_no) - 1"))
 
+    pick_no = F.array_position(F.lit(list(picks)).cast("array<string>"), F.col("monitor_id"))
     return (
-        reach.select(F.array_position(F.lit(list(picks)).cast("array<string>"), F.col("monitor_id")).alias("pick_no"), "*")
+        reach.select(pick_no.alias("pick_no"), "*")
         .where("pick_no > 0")
         .withColumn("added_count", of_pick(list(picks.values())))
         .withColumn("covered_count", of_pick(list(accumulate(picks.values()))))

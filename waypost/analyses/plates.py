@@ -83,7 +83,9 @@ def misread_plate_matches(passages: DataFrame, min_sightings: int = 5, max_secon
     )
 
 
-def repaired_tracks(passages: DataFrame, min_sightings: int = 5, max_seconds: int = 600, read_seconds: int = 5) -> DataFrame:
+def repaired_tracks(
+    passages: DataFrame, min_sightings: int = 5, max_seconds: int = 600, read_seconds: int = 5
+) -> DataFrame:
     """Each plate's track of crossings, after the rows of misread plates have moved to their likely vehicle.
 
     Reads at one checkpoint are one crossing while each follows the last within ``read_seconds``.

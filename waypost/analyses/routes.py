@@ -35,7 +35,8 @@ def with_rates(transitions: DataFrame) -> DataFrame:
 def _transitions(steps: DataFrame) -> DataFrame:
     """A point is entered once, and each further copy of it is a transition to its own checkpoint."""
     pairs = steps.selectExpr(
-        "stack(2, prev_monitor_id, 1L, monitor_id, copies - 1) AS (from_monitor_id, times)", "monitor_id AS to_monitor_id"
+        "stack(2, prev_monitor_id, 1L, monitor_id, copies - 1) AS (from_monitor_id, times)",
+        "monitor_id AS to_monitor_id",
     )
     return pairs.where("times > 0")
 
@@ -44,7 +45,7 @@ def transition_counts(passages: DataFrame) -> DataFrame:
     """The ``transition_count`` of each pair of track neighbours, from one scan. A track starts from null."""
     hot = hot_keys(passages, "car")
     if hot:
-        pairs = "transform(points, (point, i) -> struct(get(points, i - 1).monitor_id AS source, point.monitor_id AS target))"
+        pairs = "transform(points, (p, i) -> struct(get(points, i - 1).monitor_id AS source, p.monitor_id AS target))"
         # Both kinds of plate shrink in one aggregation, and part only after it so that they share its shuffle.
         counted = (
             gathered_tracks(passages, hot)

@@ -47,7 +47,7 @@ def along_tracks(
 
 
 def gathered_tracks(passages: DataFrame, hot: Sequence[str]) -> DataFrame:
-    """One row per ordinary plate with its ``points`` in order, and one per distinct ``hot_point`` with its ``copies``."""
+    """A row per ordinary plate with its sorted ``points``, and one per distinct ``hot_point`` with its ``copies``."""
     is_hot, point = F.col("car").isin(*hot), F.struct(*TRACK_ORDER)
     return (
         usable_passages(passages, POINT_KEY)
@@ -117,7 +117,8 @@ def vehicle_tracks(passages: DataFrame) -> DataFrame:
     if not hot:
         return joined_points(track_points(passages, sliced=False), sliced=False)
     piece = F.coalesce(point_track(), F.array_join("points.monitor_id", TRACK_SEPARATOR))
-    return _joined_in_slices(gathered_tracks(passages, hot).select("*", "hot_point.*").withColumn("car_track", piece), ["car"])
+    pieces = gathered_tracks(passages, hot).select("*", "hot_point.*").withColumn("car_track", piece)
+    return _joined_in_slices(pieces, ["car"])
 
 
 def counted_tracks(passages: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def shortest_paths(edges: DataFrame, with_via: bool = True) -> DataFrame:
     """The cheapest path from each ``source`` to every other ``target`` that it reaches.
 
     Edges have a positive ``cost``. The result has the path's ``cost``, its number of ``hops`` and,
-    unless that is not wanted, in ``via`` the nodes between its ends. Ties go to fewer hops and then to the lower ``via``.
+    if wanted, the nodes between its ends in ``via``. Ties go to fewer hops and then to the lower ``via``.
     Only paths that improved in the step before are extended. The state is partitioned by source, so
     with broadcast edges the steps of a pass run without a shuffle.
     """
@@ -97,7 +97,8 @@ def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     """For each ``source``, the ``count`` of its edges and the ``lowest`` of itself and their targets."""
-    return materialize(edges.groupBy("source").agg(F.expr("least(source, min(target)) AS lowest"), F.expr("count(*) AS count")))
+    totals = F.expr("least(source, min(target)) AS lowest"), F.expr("count(*) AS count")
+    return materialize(edges.groupBy("source").agg(*totals))
 
 
 @tidied

@@ -71,8 +71,9 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, sizes: DataFrame) -
     if crowded.isEmpty():
         return rows.join(table, key)
     crowded, lanes = broadcast_if_small(crowded), F.coalesce("_lanes", F.lit(1))
-    dealt = rows.join(crowded, key, "left").select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), lanes).alias("_lane"))
-    copied = table.join(crowded, key, "left").select(*table.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane"))
+    one_lane, all_lanes = F.pmod(F.xxhash64(*rows.columns), lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
+    dealt = rows.join(crowded, key, "left").select(*rows.columns, one_lane.alias("_lane"))
+    copied = table.join(crowded, key, "left").select(*table.columns, all_lanes.alias("_lane"))
     return dealt.join(copied, [key, "_lane"]).drop("_lane")
 
 

@@ -51,7 +51,8 @@ class AreaOccupancy(TotalsJob):
                 f"least(enters + {stay}, lead(enters) {in_order}) AS leaves",
                 f"least(enters + {stay}, lead(IF(new, NULL, enters)) IGNORE NULLS {in_order}) AS would_leave",
             )
-            .groupBy("area_id", F.expr("IF(new, enters, leaves) AS start"), F.expr("IF(new, leaves, would_leave) AS stop"))
+            .selectExpr("*", "IF(new, enters, leaves) AS start", "IF(new, leaves, would_leave) AS stop")
+            .groupBy("area_id", "start", "stop")
             .agg(F.expr("sum(IF(new, 1, -1)) AS vehicle_count"))
             .where("start < stop")
             .selectExpr("area_id", "vehicle_count", f"explode(sequence(start, stop - {tick}, {tick})) AS second")

@@ -200,4 +200,5 @@ class WindowJob(TotalsJob):
         oldest = corrected.agg(F.min("second")).first()[0] if advance.may_straggle else None
         if oldest is None:
             return pending
-        return pending.where(~advance.has_passed()).unionByName(self.totals.read(oldest).join(corrected, "window_start"))
+        reopened = self.totals.read(oldest).join(corrected, "window_start")
+        return pending.where(~advance.has_passed()).unionByName(reopened)
