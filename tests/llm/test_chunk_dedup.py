@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -68,17 +69,18 @@ def test_passages_of_51_words_go_and_clean_text_stays(spark):
 def test_text_without_spaces_is_cut_between_characters(spark):
     draw = random.Random(4)
     first, shared, last = ("".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(400)) for _ in range(3))
-    texts = dict(remove_repeats(table(spark, [(1, shared), (2, first + shared + last)])).select("doc_id", "text").collect())
+    docs = table(spark, [(1, shared), (2, first + shared + last)])
+    texts = dict(remove_repeats(docs).select("doc_id", "text").collect())
     assert texts[1] == shared and texts[2].startswith(first) and texts[2].endswith(last) and len(texts[2]) < 1000
 
 
 def test_odd_rows_and_clashing_columns(spark):
     passage = prose(100, 5)
     untouched = [*odd_rows(), (1, passage), (None, passage), (3, f"one {passage}"), (3, f"other {passage}")]
-    docs = with_clashes(table(spark, [*untouched, (2, passage), (2, passage)]), "spans SPANS_ digest start removed_bytes")
+    docs = with_clashes(table(spark, untouched + [(2, passage)] * 2), "spans SPANS_ digest start removed_bytes")
     result = remove_repeats(docs)
     assert set(result.columns) == {*docs.columns, "removed_spans"}
     rows = result.collect()
-    assert sorted(((row.doc_id, row.text) for row in rows), key=repr) == sorted([*untouched, (2, ""), (2, "")], key=repr)
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(untouched + [(2, "")] * 2)
     assert {row.spans for row in rows} == {"extra"}
     assert remove_repeats(table(spark, [])).collect() == []

@@ -70,7 +70,8 @@ def test_a_label_depends_on_its_whole_page_and_no_other():
     network, vectors, lengths = BiLSTM.untrained(3, 4, random), random.normal(size=(10, 3)), np.array([2, 5, 3])
     changed = vectors.copy()
     changed[4] += 1
-    assert np.flatnonzero(network.logits(changed, lengths) != network.logits(vectors, lengths)).tolist() == [2, 3, 4, 5, 6]
+    affected = network.logits(changed, lengths) != network.logits(vectors, lengths)
+    assert np.flatnonzero(affected).tolist() == [2, 3, 4, 5, 6]
 
 
 def test_held_out_sample_pages_give_their_articles(spark, city, labeller):

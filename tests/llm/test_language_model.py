@@ -40,13 +40,15 @@ def next_token_probabilities(model: LanguageModel, counts: Counter, before: list
 def counting(seed: int) -> str:
     """A made-up language in which w3 is nearly always followed by w4, and so on."""
     draw = random.Random(seed)
-    return " ".join(f"w{step % 10}" if draw.random() < 0.9 else f"R{draw.randrange(40)}" for step in range(seed, seed + 60))
+    steps = range(seed, seed + 60)
+    return " ".join(f"w{step % 10}" if draw.random() < 0.9 else f"R{draw.randrange(40)}" for step in steps)
 
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(1)
     model = LogBilinear(*(random.normal(0, 0.5, shape) for shape in [(5, 3), (6, 3), (4, 3), 4]))
-    contexts, classes, noise = random.integers(5, size=(6, 2)), random.integers(4, size=6), random.integers(4, size=(2, 3))
+    contexts, classes = random.integers(5, size=(6, 2)), random.integers(4, size=6)
+    noise = random.integers(4, size=(2, 3))
 
     def loss() -> float:
         odds = model.inputs[contexts].reshape(6, -1) @ model.positions @ model.outputs.T + model.biases - np.log(3)
@@ -80,7 +82,8 @@ def test_odd_rows_and_clashing_columns(spark):
     counts = Counter(token for doc_id, text in rows if doc_id != 2 for token in tokens_of(text))
     model = train_language_model(docs.where("NOT doc_id <=> 2"), SMALL)
     scored = model.score(docs).collect()
-    assert model.train_tokens == counts.total() and Counter(row.doc_id for row in scored) == Counter(row[0] for row in rows)
+    assert model.train_tokens == counts.total()
+    assert Counter(row.doc_id for row in scored) == Counter(row[0] for row in rows)
     assert all(row[1:4] == unigram_figures(dict(rows)[row.doc_id], counts) and row.score < 0 for row in scored)
 
 

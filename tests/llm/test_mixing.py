@@ -59,7 +59,7 @@ def test_blocks_are_full_and_documents_hold_their_words(spark):
     mix = Mix(table(spark, ROWS, SOURCED), RECIPE)
     blocks, words = defaultdict(list), Counter()
     for piece in mix.blocks().collect():
-        blocks[piece.source, piece.draw] += range(piece.position, piece.position + piece.stop - piece.start)
+        blocks[piece.shard, piece.slot] += range(piece.position, piece.position + piece.stop - piece.start)
         words.update((piece.doc_id, word) for word in ROWS[piece.doc_id][1].split()[piece.start : piece.stop])
     assert all(sorted(places) == list(range(len(places))) and len(places) <= 16 for places in blocks.values())
     assert sum(len(places) < 16 for places in blocks.values()) <= 3 * len(SHARES)

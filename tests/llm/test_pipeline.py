@@ -17,8 +17,9 @@ QUOTING = [(4000 + number, f"{prose(150, 4000 + number)} {PASSAGE} {prose(150, 5
 
 
 def write_corpus(spark, folder: Path, rows: list[tuple], labels: list[tuple]) -> str:
-    documents = [(key, text, None, ("web", "books", None)[(key or 0) % 3], text and len(text) or None) for key, text in rows]
-    with_clashes(table(spark, documents, DOCUMENTS), "severity key spans").write.parquet(str(folder / "documents.parquet"))
+    sources = ("web", "books", None)
+    documents = [(key, text, None, sources[(key or 0) % 3], len(text) if text else None) for key, text in rows]
+    with_clashes(table(spark, documents, DOCUMENTS), "severity key grade").write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 

@@ -81,9 +81,10 @@ def test_odd_rows_decode_exactly_here_and_in_sentencepiece(spark, codec):
 
 def test_draws_depend_on_the_key_and_the_seed_alone(spark, codec):
     rows = [(doc_id, prose(50, doc_id % 2)) for doc_id in range(30)]
+    shuffled = table(spark, rows[::-1]).repartition(7)
     first, again, reseeded = (
         {row.doc_id: tuple(row.piece_ids) for row in codec.encode(docs, seed).collect()}
-        for docs, seed in [(table(spark, rows), 0), (table(spark, rows[::-1]).repartition(7), 0), (table(spark, rows), 1)]
+        for docs, seed in [(table(spark, rows), 0), (shuffled, 0), (shuffled, 1)]
     )
     assert first == again and len({*first.values(), *reseeded.values()}) == 60
 

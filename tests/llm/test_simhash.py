@@ -21,7 +21,8 @@ def fingerprint_of(text: str | None) -> int:
 
 
 def groups_of(values: set[int], radius: int) -> dict[int, int]:
-    return brute_force.components([(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= radius])
+    links = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= radius]
+    return brute_force.components(links)
 
 
 def clustered_fingerprints() -> list[int]:
@@ -47,7 +48,9 @@ def test_a_tree_is_keyed_by_distance_and_finds_every_neighbour():
         assert found == list(zip(*np.nonzero(distances <= radius)))
 
 
-@pytest.mark.parametrize(("radius", "tree_size", "broadcast_limit"), [(2, 2048, "9000000"), (2, 40, "0"), (3, 100, "0")])
+@pytest.mark.parametrize(
+    ("radius", "tree_size", "broadcast_limit"), [(2, 2048, "9000000"), (2, 40, "0"), (3, 100, "0")]
+)
 def test_links_connect_what_all_pairs_connect(spark, configure, radius, tree_size, broadcast_limit):
     configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
     values = clustered_fingerprints()
@@ -60,8 +63,9 @@ def corpus() -> list[tuple]:
     """Rows of id, text, fingerprint and group: odd ones, a chain of small edits and a third of copies."""
     words = prose(3000, 2).split()
     chain = [(1000 - step, " ".join(words[12 * step : 2000 + 12 * step])) for step in range(60)]
-    copies = [(2000 + number, ("Made-up COPY of a text", "made-up copy\nof a  text")[number % 2]) for number in range(40)]
-    rows = [(*row, fingerprint_of(row[1])) for row in [*odd_rows(40_000), *chain, *copies, (None, "made-up copy of a text")]]
+    copies = [*enumerate(["Made-up COPY of a text", "made-up copy\nof a  text"] * 20, 2000)]
+    texts = [*odd_rows(40_000), *chain, *copies, (None, "made-up copy of a text")]
+    rows = [(*row, fingerprint_of(row[1])) for row in texts]
     groups = groups_of({row[2] for row in rows}, 2)
     assert len(set(groups.values())) < len(groups)
     return [(*row, groups.get(row[2], row[2])) for row in rows]

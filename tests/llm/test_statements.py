@@ -1,12 +1,15 @@
-"""The corpus jobs that SQL can state, against their statements."""
+"""The corpus jobs that SQL can state, against their statements, run from the command line."""
 
 import pytest
 
 from tests.comparison import assert_same_table, duckdb_table
+from waypost.llm.__main__ import main
 from waypost.llm.queries import nearest_embeddings, url_verdicts
 from waypost.statements import statement_for
 
 
 @pytest.mark.parametrize("job", [nearest_embeddings, url_verdicts])
-def test_job_matches_its_statement(spark, city, job):
-    assert_same_table(job(spark, city).toArrow(), duckdb_table(city, statement_for(job), ["embeddings", "pages"]))
+def test_job_matches_its_statement(spark, city, tmp_path, job):
+    main([job.__name__, "--data", city, "--save", f"{tmp_path}/result"], spark)
+    expected = duckdb_table(city, statement_for(job), ["embeddings", "pages"])
+    assert_same_table(spark.read.parquet(f"{tmp_path}/result").toArrow(), expected)

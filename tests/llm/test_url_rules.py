@@ -11,11 +11,13 @@ from waypost.operators import joins
 
 PAGES = "page_id long, url string"
 # Made-up addresses: every host with every path.
-HOSTS = "example.net A.Example.NET net xnet example.net:80 u@example.net example.com badexample.com É.org ads1.cdn.io x."
+HOSTS = (
+    "example.net A.Example.NET net xnet example.net:80 u@example.net example.com badexample.com É.org ads1.cdn.io x."
+)
 PATHS = ["", "/", "/en", "/en/", "/EN/x", "/de/1?x=/en/", "/fr/#/", "?/en/", "/a+b(c)/x", "/x/ads/\ny", "/english/"]
 URLS = [f"https://{host}{path}" for host, path in product(HOSTS.split(), PATHS)]
 ODD_URLS = [None, "", "example.net/en/", "://", "a?b://net/x://org/fr/", "x://example.net/en/" + "long/" * 50_000]
-PATTERNS = {"*/*/ads/": "block", "ads*.cdn.io": "block", "Example.COM/a+b(c)": "block", "net/eng": "allow", "*/E*": "block"}
+PATTERNS = dict.fromkeys(["*/*/ads/", "ads*.cdn.io", "Example.COM/a+b(c)", "*/E*"], "block") | {"net/eng": "allow"}
 
 
 def every_rule_in_turn(url: str | None, rules: dict[str, str]) -> tuple:
@@ -39,7 +41,8 @@ def test_verdicts_equal_trying_every_rule(spark, configure, monkeypatch, rules,
     monkeypatch.setattr(joins, "LANE_ROWS", 20)
     configure(joins.BROADCAST_LIMIT_SETTING, broadcast_limit)
     rows = [*enumerate(URLS + ODD_URLS), (3, URLS[3]), (None, URLS[3]), (3, URLS[1])]
-    result = judge_urls(with_clashes(table(spark, rows, PAGES), "host path rule verdict token"), rule_table(spark, rules))
+    pages = with_clashes(table(spark, rows, PAGES), "host path rule verdict token")
+    result = judge_urls(pages, rule_table(spark, rules))
     assert Counter(map(tuple, result.collect())) == Counter((key, *every_rule_in_turn(url, rules)) for key, url in rows)
     assert not any(step in plan_of(result) for step in ("Python", "Arrow", "NestedLoop", "Cartesian"))
 
@@ -49,12 +52,14 @@ def test_the_longest_rule_wins_and_then_a_block(spark):
     rules += [(None, "block"), ("", "block"), ("b.org/xyz", None)]
     pages = table(spark, enumerate(["x://b.org/xy", "x://b.org/xyz", "x://c.com/"]), PAGES)
     verdicts = judge_urls(pages, table(spark, rules, "rule string, verdict string"), default="block")
-    assert [row[3:] for row in sorted(verdicts.collect())] == [("org/xy", "block"), ("org/xyz", "allow"), (None, "block")]
+    expected = [("org/xy", "block"), ("org/xyz", "allow"), (None, "block")]
+    assert [row[3:] for row in sorted(verdicts.collect())] == expected
 
 
 def test_rules_are_filed_under_their_rarest_whole_token(spark):
     tokens = table(spark, [("com", 5), ("shop", 3), ("/en", 4), ("/cart", 1)], "token string, count long")
-    rules = rule_table(spark, dict.fromkeys(["shop.com/en/", "shop.com/cart/", "shop.com/cart", "sh*.com", "*/a*"], "block"))
+    patterns = ["shop.com/en/", "shop.com/cart/", "shop.com/cart", "sh*.com", "*/a*"]
+    rules = rule_table(spark, dict.fromkeys(patterns, "block"))
     assert dict(index_rules(rules, tokens).select("rule", "token").collect()) == {
         "shop.com/en/": "shop",
         "shop.com/cart/": "/cart",

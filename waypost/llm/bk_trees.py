@@ -101,7 +101,8 @@ def _shard_parts(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFr
         value = f"shiftrightunsigned(shiftleft(fingerprint, {BITS - high}), {BITS - high + low})"
         return f"pmod(xxhash64({value}), {shards}) * {bands} + {band}"
 
-    members = fingerprints.selectExpr("fingerprint", f"explode(array({', '.join(map(shard_in, range(bands)))})) AS shard")
+    own_shards = ", ".join(map(shard_in, range(bands)))
+    members = fingerprints.selectExpr("fingerprint", f"explode(array({own_shards})) AS shard")
     crowded = members.groupBy("shard").agg(F.expr(f"ceil(count(*) / {tree_size}) AS parts")).where("parts > 1")
     return (
         members.join(broadcast_if_small(crowded), "shard", "left")

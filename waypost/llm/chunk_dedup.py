@@ -126,7 +126,10 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 128, chunker: Chunker = Chu
         firsts.withColumn("covered", covered)
         .where(is_repeat | (F.col("length") == 0))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.when(is_repeat, span))).alias("spans"), F.expr("count_if(length = 0) AS ends"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_repeat, span))).alias("spans"),
+            F.expr("count_if(length = 0) AS ends"),
+        )
         .where("size(spans) > 0 AND ends = 1")
         .drop("ends")
     )

@@ -76,10 +76,11 @@ class LogBilinear(NamedTuple):
         by_true = sigmoid(np.einsum("ij,ij->i", predicted, true_vectors) + odds[classes])[:, None] - 1
         by_noise = sigmoid(grouped @ noise_vectors.mT + odds[noise][:, None, :])
         by_predicted = by_true * true_vectors + (by_noise @ noise_vectors).reshape(predicted.shape)
+        by_noise_vectors = by_noise.mT @ grouped
         return LogBilinear(
             _scattered(self.inputs, contexts, by_predicted @ self.positions.T),
             gathered.T @ by_predicted,
-            _scattered(self.outputs, classes, by_true * predicted) + _scattered(self.outputs, noise, by_noise.mT @ grouped),
+            _scattered(self.outputs, classes, by_true * predicted) + _scattered(self.outputs, noise, by_noise_vectors),
             _scattered(self.biases, classes, by_true) + _scattered(self.biases, noise, by_noise.sum(axis=1)),
         )
 

@@ -100,7 +100,8 @@ class Mix:
         the lowest ceilings per weight are full gives a level that is never too high, and the highest is right.
         """
         recipe, block = self.recipe, self.recipe.block_tokens
-        totals = materialize(sizes.groupBy("source").agg(F.expr("sum(size) AS source_size"), F.expr("count(*) AS docs")))
+        counts = F.expr("sum(size) AS source_size"), F.expr("count(*) AS docs")
+        totals = materialize(sizes.groupBy("source").agg(*counts))
         if totals.count() > MAX_SOURCES:
             raise ValueError(f"A mix takes at most {MAX_SOURCES} sources; group them first")
         everything = Window.partitionBy()
@@ -138,7 +139,8 @@ class Mix:
             .selectExpr("number", "bucket", "sum(size) OVER (PARTITION BY number ORDER BY bucket) - size AS start")
         )
         before = "sum(size) OVER (PARTITION BY number, bucket ORDER BY key ROWS UNBOUNDED PRECEDING) - size"
-        return rows.join(starts, ["number", "bucket"]).selectExpr("key", "size", "number", f"start + {before} AS offset")
+        placed = rows.join(starts, ["number", "bucket"])
+        return placed.selectExpr("key", "size", "number", f"start + {before} AS offset")
 
     def _shard_counts(self) -> DataFrame:
         """The draws ``first`` to ``last`` of each source that each shard takes.
@@ -201,10 +203,12 @@ class Mix:
     def blocks(self) -> DataFrame:
         """The content of the shards, one row for each document in each drawn block.
 
-        The tokens from ``start`` up to ``stop`` of ``doc_id`` stand at ``position`` in the block that
-        ``shard`` takes as ``draw`` of ``source``.
+        The tokens from ``start`` up to ``stop`` of ``doc_id`` stand at ``position`` in the block that fills
+        a ``slot`` of a ``shard``. The sources alternate at random through the slots.
         """
-        return self._pieces().select("shard", "source", "draw", "epoch", "block", "position", "key.doc_id", "start", "stop")
+        slot = F.dense_rank().over(Window.partitionBy("shard").orderBy(F.xxhash64("number", "draw"), "number", "draw"))
+        place = "shard", (slot - 1).alias("slot"), "position"
+        return self._pieces().select(*place, "source", "epoch", "block", "key.doc_id", "start", "stop")
 
     def usage(self) -> DataFrame:
         """Every document's ``size``, its ``source_size`` and ``target``, and the tokens ``taken``, repeats counted."""

@@ -8,6 +8,7 @@ from waypost.llm.extraction import train_labeller
 from waypost.llm.kd_search import quantised, top_inner_products
 from waypost.llm.language_model import in_fold, train_language_model
 from waypost.llm.mixing import Mix, Recipe, cycling_weights
+from waypost.llm.order_minhash import OrderMinHash
 from waypost.llm.sentence_pieces import PieceCodec, load_vocabulary
 from waypost.llm.simhash import SimHash
 from waypost.llm.toxicity import SeverityModel, fit_severity
@@ -45,6 +46,11 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return train_labeller(pages).extract(pages)
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's Order MinHash fingerprint, whose agreement with another falls with their edit distance."""
+    return OrderMinHash().with_fingerprints(read_table(spark, folder, "documents")).select("doc_id", "fingerprint")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's expected severity from 0 to 3, and whether that makes it toxic."""
     scored = severity_model(spark, folder).score(read_table(spark, folder, "documents"))
@@ -80,3 +86,17 @@ def sampled_pieces(spark: SparkSession, folder: str, model_path: str | None = No
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the lowest id in its group of near duplicates."""
     return NEAR_DUPLICATES.components(read_table(spark, folder, "documents"))
+
+
+JOBS = (
+    substring_dedup,
+    source_mix,
+    main_texts,
+    document_fingerprints,
+    toxicity_scores,
+    language_model_scores,
+    nearest_embeddings,
+    url_verdicts,
+    sampled_pieces,
+    near_duplicate_groups,
+)

@@ -82,7 +82,8 @@ class PieceCodec:
             texts = Texts.of(batch["text"])
             # A space goes before every text that is not empty, so that its first word is cut like any other.
             starts = texts.offsets[:-1][np.diff(texts.offsets) > 0]
-            spaced = Texts(np.insert(texts.data, starts, ord(" ")), texts.offsets + np.searchsorted(starts, texts.offsets))
+            shifts = np.searchsorted(starts, texts.offsets)
+            spaced = Texts(np.insert(texts.data, starts, ord(" ")), texts.offsets + shifts)
             ids, offsets = self.sampler.sample(spaced, batch["seed"].to_numpy())
             lists = pa.ListArray.from_arrays(offsets, ids, mask=batch["text"].is_null())
             lossless = pc.equal(self._decode(lists), texts.to_arrow()).fill_null(True)

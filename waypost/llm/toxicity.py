@@ -126,7 +126,7 @@ def fit_severity(
 def _labelled_sample(labels: DataFrame, size: int) -> tuple[DataFrame, dict[bool, float]]:
     """Up to ``size`` toxic and ``size`` harmless labels, and for each kind how many labels one of them stands for."""
     grades = materialize(
-        labels.where("doc_id IS NOT NULL AND grade IS NOT NULL").groupBy("doc_id").agg(F.expr("int(max(grade)) AS grade"))
+        labels.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.expr("int(max(grade)) AS grade"))
     )
     kinds = {toxic: grades.where((F.col("grade") > 0) == toxic) for toxic in (False, True)}
     sample = reduce(DataFrame.union, (bounded_sample(rows, size, "doc_id") for rows in kinds.values()))
