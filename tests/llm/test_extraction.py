@@ -105,6 +105,7 @@ def test_held_out_layouts(labeller):
 def test_odd_rows_and_clashing_columns(spark, labeller):
     lines = [prose(20, seed) for seed in range(8000)]
     rows = [(1, None, None, ""), (2, "u", "", ""), (3, "u", "<nav>Home</nav><footer>End</footer>", "")]
+    rows += [(5, "u", "hello", "hello"), (6, "u", "<p>Hi there</p>", "Hi there")]
     rows += [(None, "u", "<article><p>😀 once</article>", "😀 once")] * 2
     rows += [(4, "u", f"<article><p>{'<p>'.join(lines)}</article><footer>End", " ".join(lines))]
     result = labeller.extract(with_clashes(table(spark, rows, PAGES), "text n_chars")).collect()

@@ -24,9 +24,11 @@ from waypost.llm.optimisers import Adam
 from waypost.llm.page_layouts import laid_out
 
 WORD_BUCKETS = 32
-SHAPE_MEASURES = 4
+SHAPE_MEASURES = 6
 FEATURES = PATH_BITS + WORD_BUCKETS + SHAPE_MEASURES
 HIDDEN = 16
+# The bits of the landmarks are far more telling than the hashed ones, so they enter with more weight.
+PATH_WEIGHTS = np.array([3 if 1 << bit in (CONTENT, FURNITURE) else 0.5 for bit in range(PATH_BITS)], np.float32)
 
 TRAINING_STEPS = 400
 PAGES_PER_STEP = 24
@@ -47,9 +49,11 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
         np.log1p(words) / 4,
         1 / words,
         np.array([block.linked for block in blocks]),
+        np.log1p([block.up for block in blocks]),
+        np.log1p([block.down for block in blocks]),
         np.isin(texts.data[texts.offsets[1:] - 1], list(b".!?")),
     ]
-    parts = [paths.reshape(-1, PATH_BITS), bags / words[:, None], np.column_stack(shape)]
+    parts = [paths.reshape(-1, PATH_BITS) * PATH_WEIGHTS, bags / words[:, None], np.column_stack(shape)]
     return np.hstack(parts, dtype=np.float32)
 
 
@@ -84,7 +88,7 @@ class BlockLabeller(NamedTuple):
             yield batch.drop_columns("text").append_column("text", texts)
 
 
-def train_labeller(pages: DataFrame, max_pages: int = 300, layouts: int = 600, seed: int = 0) -> BlockLabeller:
+def train_labeller(pages: DataFrame, max_pages: int = 300, layouts: int = 1000, seed: int = 0) -> BlockLabeller:
     """Learn from at most ``max_pages`` of the table and from so many generated ``layouts`` filled with their text."""
     sample = bounded_sample(pages.select("page_id", readable("html").alias("html")), max_pages, "page_id")
     small = sample.where(F.octet_length("html") <= TRAINING_PAGE_BYTES)

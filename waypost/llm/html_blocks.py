@@ -58,11 +58,16 @@ _LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries, the bits of its ``path`` and the share of it that is ``linked``."""
+    """Text between two block boundaries, the bits of its ``path`` and the share of it that is ``linked``.
+
+    From the block before, the path leads ``up`` and then ``down`` so many elements.
+    """
 
     text: str
     path: int
     linked: float
+    up: int
+    down: int
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -84,6 +89,7 @@ class _Page:
         self.blocks: list[Block] = []
         self._tags, self._paths, self._open = [""], [0], {}
         self._texts, self._linked, self._in_link = [], 0, False
+        self._up = self._down = 0
 
     def add(self, text: str) -> None:
         self._texts.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
@@ -106,7 +112,9 @@ class _Page:
     def end_block(self) -> None:
         if self._texts:
             if text := " ".join("".join(self._texts).split()):
-                self.blocks.append(Block(text, self._paths[-1], min(self._linked / len(text), 1.0)))
+                linked = min(self._linked / len(text), 1.0)
+                self.blocks.append(Block(text, self._paths[-1], linked, self._up, self._down))
+                self._up = self._down = 0
             self._texts, self._linked = [], 0
 
     def _enter(self, tag: str, attributes: str) -> None:
@@ -117,12 +125,17 @@ class _Page:
         self._tags.append(tag)
         self._paths.append(_extended(self._paths[-1], tag, attributes))
         self._open[tag] = self._open.get(tag, 0) + 1
+        self._down += 1
 
     def _leave(self) -> str:
         tag = self._tags.pop()
         self._paths.pop()
         self._open[tag] -= 1
         self._in_link = False
+        if self._down:
+            self._down -= 1
+        else:
+            self._up += 1
         return tag
 
 

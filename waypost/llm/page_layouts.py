@@ -28,8 +28,10 @@ TEXT_FRAMES = (
 )
 NEUTRAL_WORDS = "area block body box col container grid inner item layout page panel row text wrap wrapper".split()
 # The shares of pages on which the furniture is marked, and of those on which the article is marked too.
-MARKED_FURNITURE = 0.8
+MARKED_FURNITURE = 0.65
 MARKED_ARTICLE = 0.8
+# The share of pages that are just a line or two, with nothing around them.
+BARE_PAGES = 0.15
 
 # A private-use character starts the article's blocks until the page has been split.
 _FLAG = "\ue000"
@@ -92,6 +94,17 @@ class _Layout:
         tags, words = ([name for name in names if name != unfit] for names in (FURNITURE_TAGS, FURNITURE_WORDS))
         return self.landmark(inner, tags, words)
 
+    def notice(self) -> str:
+        tag, button = self.pick(["div", "p"]), f"<div>{self.text(1, linked=1)}</div>" * self.chance(0.6)
+        return f"<div><{tag}>{self.text(18)}</{tag}>{button}</div>"
+
+    def comments(self) -> str:
+        """Readers' remarks without a landmark, each in a box of its own and perhaps under its author's name."""
+        tag, signed = self.pick(["div", "li"]), self.chance(0.7)
+        remarks = (f"<div>{self.text(2)}</div>" * signed + f"<p>{self.text(22)}</p>" for _ in self.several(1, 5))
+        boxes = "".join(f"<{tag}>{remark}</{tag}>" for remark in remarks)
+        return f"<div>{f'<h3>{self.text(1)}</h3>' * self.chance(0.7)}{boxes}</div>"
+
     def article(self) -> str:
         title = f"<h1>{_FLAG}{self.text(7)}</h1>" * self.chance(0.8)
         body = ""
@@ -103,8 +116,12 @@ class _Layout:
         return f"<div>{title}{body}</div>" if self.chance(0.7) else title + body
 
     def page(self) -> str:
-        if self.chance(0.05):
-            return _FLAG + self.text(4)
+        if self.chance(BARE_PAGES):
+            frame = self.pick(["{}<hr>", "<p>{}</p>", "<div>{}</div>"])
+            return "".join(frame.format(_FLAG + self.text(2)) for _ in self.several(1, 2))
         before, after = ("".join(self.boxed(self.furniture()) for _ in self.several(0, 3)) for _ in range(2))
         middle = self.furniture() if self.marked and self.chance(0.08) else self.article()
+        if not self.marked or self.chance(0.2):
+            before = self.notice() * self.chance(0.3) + before
+            after = self.comments() * self.chance(0.4) + after + self.notice() * self.chance(0.2)
         return self.boxed(before + self.boxed(middle) + after)
