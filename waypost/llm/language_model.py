@@ -30,7 +30,7 @@ LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 HEAD_WORD_BYTES = 64
 WARM_UP_TEXT_BYTES = 32_768
 WARM_UP_PASSES = 2
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1_500_000
 # Changes to parameters are summed as integers in these units, so the order of the tasks does not matter.
 FIXED_POINT = 1 << 16
 
@@ -131,8 +131,7 @@ def train_language_model(docs: DataFrame, size: ModelSize = ModelSize(), seed: i
     counted = texts.mapInArrow(_count, "word binary, count long")
     counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     tokens, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    frequent = counts.where(F.length("word") <= HEAD_WORD_BYTES).orderBy(F.desc("count"), "word")
-    top = frequent.limit(size.head_words).toArrow()
+    top = _most_frequent(counts.where(F.length("word") <= HEAD_WORD_BYTES), size.head_words)
     head = Head(top["word"].combine_chunks().cast(pa.binary()), top["count"].to_numpy(), tokens + distinct + 1, size)
 
     start = _warm_up(texts, head, seed)
@@ -152,10 +151,18 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 2 * SLICE_BYTES):
+    for batch in slices(batches, "text", SLICE_BYTES):
         yield pa.record_batch(tokenise(batch["text"])[0].value_counts().flatten(), names=["word", "count"])
 
 
+def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
+    """The first ``size`` words by count. A histogram finds the lowest count among them, so few others are sorted."""
+    levels = counts.groupBy("count").agg(F.expr("count(*) AS words")).orderBy(F.desc("count")).limit(size).toArrow()
+    reached = levels["count"].to_numpy()[levels["words"].to_numpy().cumsum() >= size]
+    frequent = counts.where(F.col("count") >= int(reached.max(initial=0)))
+    return frequent.orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
 def _warm_up(texts: DataFrame, head: Head, seed: int) -> LogBilinear:
     size, prior = head.size, head.prior()
     short = texts.where(F.length("text") <= WARM_UP_TEXT_BYTES)
