@@ -4,8 +4,9 @@ Texts are read once, and after that only ids and fingerprints move. Copies colla
 before the search, BK-trees link the distinct fingerprints, and a group is whatever those links connect.
 """
 
+import re
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +24,21 @@ HASH_SEED = 42
 # Shingles vote so many at a time, which keeps the counts of a lot within 16 bits.
 VOTE_BLOCK = 32_768
 
+# A long text is split into words a part at a time.
+_WHOLE_WORDS = re.compile(rb"(?s).{1,65536}\S*")
+
 
 def simhash_of(text: bytes, shingle_words: int) -> int:
     """The majority of each bit over the hashes of all shingles, as a signed 64-bit number."""
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, shift, None) for shift in range(width))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.zeros(BITS, np.int64)
-    for start in range(0, len(hashes), VOTE_BLOCK):
-        bits = np.unpackbits(hashes[start : start + VOTE_BLOCK].view(np.uint8))
-        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
+    words = chain.from_iterable(part[0].lower().split() for part in _WHOLE_WORDS.finditer(text))
+    opening = list(islice(words, shingle_words))
+    shifted = (islice(copy, shift, None) for shift, copy in enumerate(tee(chain(opening, words), len(opening))))
+    hashes = map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED))
+    votes, voters = np.zeros(BITS, np.int64), 0
+    while len(block := np.fromiter(islice(hashes, VOTE_BLOCK), np.uint64)):
+        votes += np.unpackbits(block.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+        voters += len(block)
+    return np.packbits(2 * votes > voters).view(np.int64).item()
 
 
 @dataclass(frozen=True)
@@ -96,10 +100,10 @@ class SimHash:
     def _with_leaders(self, members: DataFrame) -> DataFrame:
         """Each ``member`` with its ``fingerprint`` and as ``leader`` the lowest member of its group.
 
-        Rows are salted, and only one row per fingerprint and salt looks its group up. The copies of a very
-        common text therefore stay spread over all tasks.
+        Rows are stored with a salt, and only one row per fingerprint and salt looks its group up. The copies
+        of a very common text therefore stay spread over all tasks.
         """
-        salt = F.pmod(F.xxhash64("member"), F.lit(shuffle_partitions(members)))
+        salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shuffle_partitions(members)))
         rows = materialize(members.select("member", self.fingerprint("text").alias("fingerprint"), salt.alias("salt")))
         cells = materialize(rows.groupBy("fingerprint", "salt").agg(F.min("member").alias("leader")))
         distinct = materialize(cells.groupBy("fingerprint").agg(F.min("leader").alias("leader")))
