@@ -202,7 +202,7 @@ def _tasks() -> list[tuple]:
 
 
 def _road_links() -> list[tuple]:
-    """The ring in one direction but for its last link, a few links back, and a dirty survey's leftovers."""
+    """The ring in one direction but for its last link, a few links back, and dirty entries."""
     ring = list(RING)
     links = [(start, end, 1000 + 100 * place, 50) for place, (start, end) in enumerate(zip(ring, ring[1:]))]
     links += [links[0], ("0002", "0003", 1000, 30), ("0003", "0004", 9000, 60), ("0004", "0001", 700, None)]

@@ -171,28 +171,29 @@ def test_a_line_is_late_or_early_only_beyond_a_minute(spark):
 
 
 def test_section_speeds_right_at_the_tolerance_pass(track_answer):
-    survey = [("0001", "0002", 1000, 30), ("0001", "0002", 2000, 50), ("0001", "0002", 10, 0)]
+    road_map = [("0001", "0002", 1000, 30), ("0001", "0002", 2000, 50), ("0001", "0002", 10, 0)]
     rows = drive("A", (1, 0), (2, 60)) + drive("B", (1, 0, 60), (2, 50, "ERR"), (1, 51), (2, 51))
     rows += drive("C", (1, 0, 10), (1, 0, 61), (2, 40, 10))
-    assert track_answer(roads.section_speeding, rows, road_links=survey) == [
+    assert track_answer(roads.section_speeding, rows, road_links=road_map) == [
         ("B", at(0), at(50), "0001", "0002", 1000, 50, 72.0, 60, True),
         ("C", at(0), at(40), "0001", "0002", 1000, 50, 90.0, 61, False),
     ]
 
 
 def test_capture_is_judged_where_only_one_way_leads(track_answer):
-    survey = [(f"000{a}", f"000{b}", None, None) for a, b in ("12", "23", "34", "35", "46", "56")]
+    road_map = [(f"000{a}", f"000{b}", None, None) for a, b in ("12", "23", "34", "35", "46", "56")]
     rows = drive("A", (1, DAY - 1), (2, DAY), (2, DAY + 1), (3, DAY + 1799), (6, DAY + 1800))
     rows += drive("B", (1, 0), (3, 9), (1, 20), (3, 30)) + drive("C", (1, 0), (1, 100), (3, 1801))
-    assert track_answer(roads.capture_rates, rows, road_links=survey) == [("0002", day(1), 1, 2, 1 / 3)]
+    assert track_answer(roads.capture_rates, rows, road_links=road_map) == [("0002", day(1), 1, 2, 1 / 3)]
 
 
 def test_detours_follow_the_shortest_ways_between_sightings(track_answer):
     lengths = {"12": 100, "23": 200, "13": 250, "34": 50, "41": 1000, "45": 0}
-    survey = [(f"000{a}", f"000{b}", length, None) for (a, b), length in lengths.items()] + [("0001", "0002", 900, 50)]
+    road_map = [(f"000{a}", f"000{b}", length, None) for (a, b), length in lengths.items()]
+    road_map.append(("0001", "0002", 900, 50))
     rows = drive("A", (1, 0), (2, 1800), (2, 1800), (4, HOUR), (1, HOUR + 1801), (3, HOUR + 1802), (1, 2 * HOUR + 2))
     rows += drive("B", (1, 0), (5, 1), (2, 2), (2, DAY), (2, DAY + 1))
-    assert track_answer(roads.trip_detours, rows, road_links=survey) == [
+    assert track_answer(roads.trip_detours, rows, road_links=road_map) == [
         ("A", at(0), "0001", "0004", 350, 300, 50),
         ("A", at(HOUR + 1801), "0001", "0001", 1300, 0, 1300),
         ("B", at(0), "0001", "0002", None, 100, None),

@@ -1,6 +1,6 @@
-"""Tracks held against the road survey: speeds between checkpoints, missed vehicles and detours.
+"""Tracks held against the road map: speeds between checkpoints, missed vehicles and detours.
 
-The survey is as large as the road network, so what is derived from it is broadcast once its size is checked.
+The map is as large as the road network, so what is derived from it is broadcast once its size is checked.
 """
 
 from pyspark.sql import DataFrame
@@ -29,7 +29,7 @@ def _links(road_links: DataFrame) -> DataFrame:
 def section_speeding(passages: DataFrame, road_links: DataFrame, tolerance_percent: int = 20) -> DataFrame:
     """Moves along a link at more than the tolerance above its limit, and whether the cameras at its ends missed that.
 
-    A link that was surveyed twice counts in the vehicle's favour, with its least length and highest limit.
+    A link that is listed twice counts in the vehicle's favour, with its least length and highest limit.
     """
     limits = (
         _links(road_links)
@@ -100,7 +100,7 @@ def capture_rates(passages: DataFrame, road_links: DataFrame, max_seconds: int =
 def trip_detours(passages: DataFrame, road_links: DataFrame, pause_seconds: int = TRIP_PAUSE_SECONDS) -> DataFrame:
     """For each trip over two or more checkpoints, the metres driven, the shortest way and their difference.
 
-    Between two sightings a vehicle is taken to have gone the shortest way. Where the survey has none, that is null.
+    Between two sightings a vehicle is taken to have gone the shortest way. Where the map has none, that is null.
     """
     edges = _links(road_links).where("length_m > 0").groupBy(*LINK_KEY).min("length_m").toDF("source", "target", "cost")
     distances = broadcast_if_small(shortest_paths(edges, with_via=False).drop("hops"))
@@ -108,7 +108,7 @@ def trip_detours(passages: DataFrame, road_links: DataFrame, pause_seconds: int
         F.expr("min(origin) AS origin"),
         F.expr("max(destination) AS destination"),
         F.expr("sum(metres) AS metres"),
-        *(F.bool_or(name).alias(name) for name in ("moves", "off_survey")),
+        *(F.bool_or(name).alias(name) for name in ("moves", "off_map")),
     ]
 
     def with_distance(rows: DataFrame, start: str, end: str, name: str) -> DataFrame:
@@ -123,7 +123,7 @@ def trip_detours(passages: DataFrame, road_links: DataFrame, pause_seconds: int
             "*",
             *(f"struct(action_time, monitor_id) AS {end}" for end in ("origin", "destination")),
             "came_from <> monitor_id AS moves",
-            "metres IS NULL AS off_survey",
+            "metres IS NULL AS off_map",
         )
         return merge_spans(legs, ["car"], pause_seconds, totals, sliced=sliced)
 
@@ -132,7 +132,7 @@ def trip_detours(passages: DataFrame, road_links: DataFrame, pause_seconds: int
         "start_time",
         "origin.monitor_id AS from_monitor_id",
         "destination.monitor_id AS to_monitor_id",
-        "IF(off_survey, NULL, metres) AS driven_m",
+        "IF(off_map, NULL, metres) AS driven_m",
     )
     return with_distance(trips, *LINK_KEY, "direct_m").selectExpr(
         *trips.columns, "direct_m", "driven_m - direct_m AS detour_m"

@@ -52,8 +52,8 @@ def proportional_sample(
 
     A stratum's rows are thought of as lined up by a hash bucket of the ``bucket_by`` columns, which
     should tell most rows apart, and then by their values. One scan counts the buckets, which turns the
-    drawn places into buckets and offsets. A second scan keeps only those buckets. The table is neither
-    shuffled nor sorted, and the sample does not depend on how it is ordered or split.
+    drawn places into buckets and offsets. A second scan keeps only those buckets, at most ``size``
+    per pool, and they alone are shuffled. The sample does not depend on how the table is ordered or split.
     """
     strata = [*pool, stratum]
     bucket = [*strata, "_bucket"]

@@ -1,4 +1,4 @@
-"""Jobs that hold the tracks against the road survey."""
+"""Jobs that hold the tracks against the road map."""
 
 from pyspark.sql import DataFrame, SparkSession
 
