@@ -11,6 +11,8 @@ from waypost.sources.workspace import materialize, stored_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.waypost.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# Each Parquet file is allowed so much for its metadata.
+FOOTER_BYTES = 4096
 BROADCAST_KEY_ROWS = 100_000
 TILE_ROWS = 1000
 LANE_ROWS = 100_000
@@ -20,7 +22,8 @@ def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table's uncompressed size is within the limit. One whose files exceed it is not even read."""
     limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     size = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
-    return stored_bytes(stored) <= limit and stored.selectExpr(size).first()[0] <= limit
+    least = stored_bytes(stored) - FOOTER_BYTES * len(stored.inputFiles())
+    return least <= limit and stored.selectExpr(size).first()[0] <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
