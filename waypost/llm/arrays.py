@@ -49,7 +49,9 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 << 20)
     for batch in batches:
         parts = Texts.of(batch[column]).offsets[:-1] // size + np.arange(len(batch)) // SLICE_ROWS
         _, firsts, counts = np.unique(parts, return_index=True, return_counts=True)
-        yield from map(batch.slice, firsts, counts)
+        for first, count in zip(firsts, counts):
+            yield batch.slice(first, count)
+            pa.default_memory_pool().release_unused()
 
 
 class Spans(NamedTuple):
