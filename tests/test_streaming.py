@@ -18,9 +18,8 @@ from waypost.sources.folders import Folder
 from waypost.sources.inputs import INPUT_COLUMNS, read_input
 from waypost.sources.streams import folder_feed, kafka_feed, kafka_messages
 from waypost.statements import statement_for
-from waypost.streaming import flow, health, landing, occupancy, speed, vehicles
+from waypost.streaming import flow, health, landing, occupancy, settling, speed, vehicles
 from waypost.streaming.replay import replay
-from waypost.streaming.settling import CameraTimeJob
 
 NOON = datetime(2021, 2, 13, 12)
 
@@ -111,7 +110,7 @@ def test_batches_behind_the_clock_are_counted_or_kept(spark, output, run, tmp_pa
         run(job, batch)
     job.finish()
 
-    set_aside = rows_of(job.stragglers.read()) if isinstance(job, CameraTimeJob) else []
+    set_aside = rows_of(job.stragglers.read()) if isinstance(job, settling.CameraTimeJob) else []
     assert not set_aside or set(minutes_behind) <= set(set_aside) <= {*minutes_behind, seconds_behind[1]}
     counted = [row for row in on_time + seconds_behind + minutes_behind if row not in set_aside]
     in_order = write_inputs(tmp_path / "in_order", passages=history, passage_lines=counted)
@@ -137,6 +136,17 @@ def test_results_keep_coming_for_every_place_while_the_feed_pauses(spark, output
     assert all(len({line for line in printed if line.startswith(f"{place}\t")}) >= 3 for place in places)
 
 
+def test_an_interrupted_tick_is_completed_by_a_run_without_a_schedule(spark, output, monkeypatch):
+    job, nothing = speed.RollingSpeedByArrival(output), frame(spark, "passage_lines", [])
+    job.process(frame(spark, "passage_lines", [message(0, "0001")]), 0, on_schedule=True)
+    monkeypatch.setattr(settling, "time", Mock(time=lambda: time.time() + 100))
+    with crash_after_each_move(monkeypatch), pytest.raises(OSError, match="simulated crash"):
+        job.process(nothing, 1, on_schedule=True)
+    job.process(nothing, 1, on_schedule=False)
+    job.finish()
+    assert job.result().count() == 120
+
+
 @pytest.mark.parametrize(
     ("kind", "stated"),
     [

@@ -35,7 +35,7 @@ END_OF_FEED = 9_999_999_999
 class Advance(NamedTuple):
     """What a micro-batch settles: the epoch seconds from ``since`` up to ``until``.
 
-    ``feed_time`` is the latest arrival so far, and ``heard_at`` the wall-clock time of the latest batch with messages.
+    ``feed_time`` is the latest arrival so far, and ``heard_at`` the wall-clock time at which the job saw it.
     """
 
     batch: int = -1
@@ -81,13 +81,15 @@ class SettlingJob(FeedJob):
     def process(self, rows: DataFrame, batch: int, on_schedule: bool) -> DataFrame | None:
         before, now = self._advance_before(batch), time.time()
         first, last = rows.selectExpr("unix_seconds(min(received_at))", "unix_seconds(max(received_at))").first()
-        if last is not None:
-            feed_time, heard_at = max(before.feed_time, last), now
-        elif on_schedule and before.heard_at:
-            feed_time, heard_at = before.feed_time, before.heard_at
-        else:
+        is_tick = on_schedule and before.batch >= 0
+        # An empty batch still has to be completed if it was begun as a tick and then interrupted.
+        if last is None and not is_tick and label_of(batch) not in self.pending.labels():
             return None
-        due = feed_time + int(now - heard_at) - self.lateness_seconds - self.disorder_seconds
+        feed_time, heard_at = before.feed_time, before.heard_at
+        if last is not None and last > feed_time:
+            feed_time, heard_at = last, now
+        paused = int(now - heard_at) if on_schedule else 0
+        due = feed_time + paused - self.lateness_seconds - self.disorder_seconds
         until = max(before.until, due - due % self.step_seconds)
         may_straggle = first is not None and first - self.lateness_seconds < before.until
         return self._apply(rows, Advance(batch, before.until, until, may_straggle, feed_time, heard_at))
