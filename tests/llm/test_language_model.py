@@ -12,7 +12,7 @@ from waypost.llm.language_model import LanguageModel, ModelSize, train_language_
 from waypost.llm.log_bilinear import LogBilinear
 from waypost.llm.queries import language_model_scores
 
-SMALL = ModelSize(classes=12, context_words=15, head_words=20)
+SMALL = ModelSize(word_classes=11, ending_classes=6, context_words=15, head_words=20)
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -25,16 +25,20 @@ def unigram_figures(text: str | None, counts: Counter) -> tuple:
     return len(tokens), sum(token in counts for token in tokens), pytest.approx(score, rel=1e-9)
 
 
-def next_token_probabilities(model: LanguageModel, counts: Counter, before: list[bytes]) -> dict:
-    """The whole distribution after a context, with None for an unknown word."""
+def next_token_probability(model: LanguageModel, counts: Counter, before: list[bytes], token: bytes) -> float:
+    """A token's part of the weights that all known words, and one unknown word per ending class, have in a context."""
     ranks = {word: rank for rank, word in enumerate(sorted(counts, key=lambda word: (-counts[word], word)))}
-    inputs = [min(ranks.get(word, math.inf), SMALL.context_words) + 1 for word in before[::-1]] + [0] * SMALL.context
+    endings = Counter(word[-2:] for word in list(ranks)[SMALL.word_classes :] for _ in range(counts[word] + 1))
+    common = sorted(endings, key=lambda ending: (-endings[ending], ending))[: SMALL.ending_classes - 1]
+
+    def number(word: bytes, apart: int) -> int:
+        return ranks[word] if ranks.get(word, apart) < apart else apart + [*common, word[-2:]].index(word[-2:])
+
+    inputs = [number(word, SMALL.context_words) + 1 for word in before[::-1]] + [0] * SMALL.context
     predicted = model.network.inputs[inputs[: SMALL.context]].ravel() @ model.network.positions
     boosts = np.exp((model.network.outputs @ predicted + model.network.biases).astype(float))
-    weights = {
-        word: (counts[word] + 1) * boosts[min(ranks.get(word, math.inf), SMALL.classes - 1)] for word in [*counts, None]
-    }
-    return {word: weight / sum(weights.values()) for word, weight in weights.items()}
+    weights = {word: (counts[word] + 1) * boosts[number(word, SMALL.word_classes)] for word in [*counts, token]}
+    return weights[token] / (sum(map(weights.get, counts)) + boosts[SMALL.word_classes :].sum())
 
 
 def counting(seed: int) -> str:
@@ -70,12 +74,21 @@ def test_scores_are_those_of_a_normalised_model_that_knows_word_order(spark):
     forward, backward, _ = scored = sorted(model.score(table(spark, enumerate(new))).collect())
     for text, row in zip(new, scored):
         tokens = tokens_of(text)
-        steps = [next_token_probabilities(model, counts, tokens[:place]) for place in range(len(tokens))]
-        chances = [step.get(token, step[None]) for step, token in zip(steps, tokens)]
+        chances = [next_token_probability(model, counts, tokens[:place], token) for place, token in enumerate(tokens)]
         assert row[1:] == (*unigram_figures(text, counts), pytest.approx(np.log10(chances).sum(), rel=1e-4))
     assert forward.score > 0.7 * forward.base_score and backward.score < backward.base_score
 
 
+def test_words_that_were_never_seen_are_judged_by_their_endings(spark):
+    # Two made-up languages in which no word occurs twice.
+    texts = [" ".join(f"{seed}-{place}{('os', 'en')[seed % 2]}" for place in range(60)) for seed in range(1500)]
+    model = train_language_model(table(spark, enumerate(texts)), SMALL)
+    new = [" ".join(["novos"] * 20 + ["neuen"] * 20), " ".join(["novos", "neuen"] * 20)]
+    steady, mixed = sorted(model.score(table(spark, enumerate(new))).collect())
+    assert steady.n_known == 1 and steady.base_score == pytest.approx(mixed.base_score)
+    assert steady.score > steady.base_score + 5 and mixed.score < mixed.base_score
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*odd_rows(), (1, "y" * 100_000), (2, "y" * 100_000 + " new")]
     docs = with_clashes(table(spark, rows), "word count score serial tail")

@@ -1,9 +1,10 @@
 """Scoring documents with a neural language model that is trained on the corpus itself.
 
 Tokens are the words, with A to Z in lower case, and one end token per text. A log-bilinear network predicts
-a token's class. Each of the most frequent tokens is a class of its own. All others share one, within which
-they divide the probability by their add-one counts, with one share left for unknown words. The model is thus
-normalised over an open vocabulary at the price of a small softmax.
+a token's class. Each of the most frequent tokens is a class of its own. All others are classed by their
+ending, which tells much about a word's language, inflection and punctuation even if it was never seen. The
+words of a class divide its probability by their add-one counts, with one share left for its unknown words.
+The model is thus normalised over an open vocabulary at the price of a small softmax.
 
 The counts cover every training token and stay a distributed table. Only a bounded head of it travels to the
 tasks. Other words are looked up by a join, which has no hot keys because those are all in the head.
@@ -33,15 +34,21 @@ WARM_UP_PASSES = 2
 SLICE_BYTES = 1_500_000
 # Changes to parameters are summed as integers in these units, so the order of the tasks does not matter.
 FIXED_POINT = 1 << 16
+# An ending is a word's last two bytes, so there are no more than this many.
+ENDINGS = 1 << 16
 
 
 @dataclass(frozen=True)
 class ModelSize:
-    """``classes`` counts the shared one. Tokens beyond the ``context_words`` most frequent share one input vector."""
+    """The ``word_classes`` most frequent tokens have an output vector each, and ``context_words`` an input vector.
+
+    Other tokens take the vectors of their ending. The last of the ``ending_classes`` holds all rarer endings.
+    """
 
     context: int = 3
     dimensions: int = 12
-    classes: int = 256
+    word_classes: int = 256
+    ending_classes: int = 128
     context_words: int = 8192
     head_words: int = 1 << 17
     warm_up_documents: int = 1000
@@ -60,28 +67,61 @@ def tokenise(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return Texts(LOWER_CASE.take(texts.data), texts.offsets).cut(spans).cast(pa.binary()), spans.counts
 
 
+def endings_of(words: pa.Array) -> np.ndarray:
+    """The last two bytes of each word as one number. Bytes that a short word lacks are zero."""
+    texts = Texts.of(words)
+    padded, stops, sizes = np.pad(texts.data, (2, 0)), texts.offsets[1:], np.diff(texts.offsets)
+    return (padded[stops] * (sizes > 1)).astype(np.uint16) << 8 | padded[stops + 1] * (sizes > 0)
+
+
 class Head(NamedTuple):
-    """The most frequent ``words`` in order with their ``counts``, and the sum of all add-one counts."""
+    """The most frequent ``words`` in order with their ``counts``, and the sum of all add-one counts.
+
+    ``ending_groups`` numbers the class of every ending, and ``class_masses`` has the add-one counts of each class.
+    """
 
     words: pa.Array
     counts: np.ndarray
     mass: int
+    ending_groups: np.ndarray
+    class_masses: np.ndarray
     size: ModelSize
 
+    @classmethod
+    def of(cls, counts: DataFrame, mass: int, size: ModelSize) -> "Head":
+        """The head of a table with the ``count`` of every ``word``. Equally frequent endings rank by their bytes."""
+        top = _most_frequent(counts.where(F.length("word") <= HEAD_WORD_BYTES), size.head_words)
+        words, top_counts = top["word"].combine_chunks().cast(pa.binary()), top["count"].to_numpy()
+        totals = counts.groupBy(F.expr("substring(word, -2) AS ending")).agg(F.expr("sum(count + 1) AS mass")).toArrow()
+        own, shared = top_counts[: size.word_classes] + 1, np.zeros(ENDINGS, np.int64)
+        np.add.at(shared, endings_of(totals["ending"].combine_chunks()), totals["mass"].to_numpy())
+        np.subtract.at(shared, endings_of(words[: size.word_classes]), own)
+
+        common = np.argsort(-shared, kind="stable")[: min(size.ending_classes - 1, np.count_nonzero(shared))]
+        groups = np.full(ENDINGS, len(common), np.int32)
+        groups[common] = np.arange(len(common))
+        group_masses = np.append(shared[common], shared.sum() - shared[common].sum()) + 1
+        return cls(words, top_counts, mass, groups, np.append(own, group_masses), size)
+
     def prior(self) -> np.ndarray:
         """The add-one probability of each class."""
-        own = self.counts[: self.size.classes - 1] + 1
-        return np.append(own, self.mass - own.sum()) / self.mass
+        return self.class_masses / self.class_masses.sum()
 
     def ranks(self, tokens: pa.Array) -> np.ndarray:
         """Each token's place in the head, or the head's length."""
         return pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy()
 
-    def examples(self, ranks: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def examples(self, tokens: pa.Array, ranks: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The context and the class of each token in texts of these ``lengths``. Input 0 pads a text's start."""
-        inputs, places = np.minimum(ranks, self.size.context_words) + 1, ranges_of(0, lengths)
+        groups = self.ending_groups.take(endings_of(tokens))
+
+        def numbered(words_apart: int) -> np.ndarray:
+            apart = min(words_apart, len(self.words))
+            return np.where(ranks < apart, ranks, apart + groups)
+
+        inputs, places = numbered(self.size.context_words) + 1, ranges_of(0, lengths)
         contexts = [np.roll(inputs, back) * (places >= back) for back in range(1, self.size.context + 1)]
-        return np.column_stack(contexts), np.minimum(ranks, self.size.classes - 1)
+        return np.column_stack(contexts), numbered(self.size.word_classes)
 
 
 @dataclass(frozen=True)
@@ -131,8 +171,7 @@ def train_language_model(docs: DataFrame, size: ModelSize = ModelSize(), seed: i
     counted = texts.mapInArrow(_count, "word binary, count long")
     counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     tokens, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    top = _most_frequent(counts.where(F.length("word") <= HEAD_WORD_BYTES), size.head_words)
-    head = Head(top["word"].combine_chunks().cast(pa.binary()), top["count"].to_numpy(), tokens + distinct + 1, size)
+    head = Head.of(counts, tokens + distinct + 1, size)
 
     start = _warm_up(texts, head, seed)
     changes = (
@@ -167,10 +206,11 @@ def _warm_up(texts: DataFrame, head: Head, seed: int) -> LogBilinear:
     size, prior = head.size, head.prior()
     short = texts.where(F.length("text") <= WARM_UP_TEXT_BYTES)
     tokens, lengths = tokenise(bounded_sample(short, size.warm_up_documents, "text").toArrow()["text"].combine_chunks())
-    start = LogBilinear.untrained(size.context_words + 2, len(prior), size.context, size.dimensions, seed)
-    trainer = Trainer(start, prior, seed)
+    inputs = 1 + size.context_words + size.ending_classes
+    trainer = Trainer(LogBilinear.untrained(inputs, len(prior), size.context, size.dimensions, seed), prior, seed)
+    examples = head.examples(tokens, head.ranks(tokens), lengths)
     for _ in range(WARM_UP_PASSES):
-        trainer.learn(*head.examples(head.ranks(tokens), lengths))
+        trainer.learn(*examples)
     return trainer.model
 
 
@@ -178,7 +218,7 @@ def _train(head: Head, start: LogBilinear, seed: int, batches: Iterator[pa.Recor
     trainer, seen = Trainer(start, head.prior(), seed), 0
     for batch in slices(batches, "text", SLICE_BYTES):
         tokens, lengths = tokenise(batch["text"])
-        trainer.learn(*head.examples(head.ranks(tokens), lengths))
+        trainer.learn(*head.examples(tokens, head.ranks(tokens), lengths))
         seen += len(tokens)
     change = np.rint((trainer.model.flat() - start.flat()) * FIXED_POINT).astype(np.int64) * seen
     yield pa.record_batch({"parameter": np.flatnonzero(change), "change": change[change != 0]})
@@ -193,11 +233,12 @@ def _score(head: Head, network: LogBilinear, batches: Iterator[pa.RecordBatch])
     A word's share within its class is the same under both models, so the ``gain`` depends on classes alone.
     """
     prior, log_counts = head.prior(), np.log10(np.append(head.counts, 0) + 1)
+    unigram_logs = np.log(head.class_masses / head.mass)
     for batch in slices(batches, "text", SLICE_BYTES):
         tokens, lengths = tokenise(batch["text"])
         ranks, owners = head.ranks(tokens), owners_of(lengths)
-        contexts, classes = head.examples(ranks, lengths)
-        gains = (network.log_probabilities(contexts, classes, prior) - np.log(prior)[classes]) / np.log(10)
+        contexts, classes = head.examples(tokens, ranks, lengths)
+        gains = (network.log_probabilities(contexts, classes, prior) - unigram_logs[classes]) / np.log(10)
         in_tail = ranks == len(head.words)
         tail_sizes = np.bincount(owners[in_tail], minlength=len(batch))
         yield pa.record_batch(
