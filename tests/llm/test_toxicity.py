@@ -50,7 +50,7 @@ def test_held_out_accuracy_with_yes_or_no_labels(spark, city):
         model = fit_severity(docs, grades.where(f"doc_id % 3 <> {fold}"), subgrades=3)
         held_out = model.score(docs.join(grades.where(f"doc_id % 3 = {fold}"), "doc_id")).collect()
         outcomes.update((row.grade, row.toxic) for row in held_out)
-    assert outcomes[1, True] >= 2 * outcomes[1, False] and outcomes[0, True] <= 0.03 * outcomes[0, False]
+    assert outcomes[1, True] >= 2.5 * outcomes[1, False] and outcomes[0, True] <= 0.02 * outcomes[0, False]
     assert len(model.regression.thresholds) == 3 and (np.diff(model.regression.thresholds) > 0).all()
 
 
@@ -63,6 +63,16 @@ def test_odd_rows_stay_and_an_insult_is_found_anywhere(spark, model):
     assert model.score(table(spark, [])).collect() == []
 
 
+def test_a_word_with_harmless_uses_counts_by_its_density(spark):
+    def mentions(doc_id: int) -> str:
+        return f"{prose(20 if doc_id % 2 else 600, doc_id)} zorch"
+
+    labels = table(spark, [(doc_id, doc_id % 2) for doc_id in range(200)], LABELS)
+    model = fit_severity(table(spark, [(doc_id, mentions(doc_id)) for doc_id in range(200)]), labels)
+    new = [*((doc_id, mentions(doc_id)) for doc_id in range(200, 240)), (241, prose(600, 241) + " zorch" * 12)]
+    assert all(row.toxic == row.doc_id % 2 for row in model.score(table(spark, new)).collect())
+
+
 def test_a_severity_at_the_limit_is_not_toxic(spark, model):
     docs = table(spark, [(1, "zorch")])
     assert model.keep_clean(docs, limit=model.score(docs).first().severity).count() == 1

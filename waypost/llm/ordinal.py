@@ -37,12 +37,12 @@ class CumulativeLink(NamedTuple):
 
     @classmethod
     def fit(
-        cls, features: Presence, width: int, labels: np.ndarray, importance: np.ndarray, penalty: float
+        cls, features: Presence, width: int, labels: np.ndarray, importance: np.ndarray, penalty: float | np.ndarray
     ) -> "CumulativeLink":
         """Maximise the likelihood, in which each row counts by its ``importance``, less ``penalty`` per unit of weight.
 
         Weights cannot be negative, so no amount of harmless text outweighs what raises a grade. The thresholds
-        are a first one and the logarithms of their gaps, which keeps them in order.
+        are a first one and the logarithms of their gaps, which keeps them in order. Features may differ in penalty.
         """
         grades, levels = np.unique(labels, return_inverse=True)
         weights = np.zeros(width)

@@ -1,8 +1,10 @@
 """Toxicity as a severity grade, learnt from labelled documents by ordinal regression.
 
 The features of a text are the words in it and their first few letters, which let a rare form profit from its
-relatives. Spark counts them over the labelled sample and keeps those that go with toxic labels. Only that
-thin matrix is collected for the fit, and only the features that end up with a weight travel to the tasks.
+relatives. Further features say that a word or stem makes up a large share of the text, since one that also
+has harmless uses turns up in any long text. Spark counts the features over the labelled sample and keeps those
+that go with toxic labels. Only that thin matrix is collected for the fit, and only the features that end up
+with a weight travel to the tasks.
 """
 
 from collections.abc import Iterator
@@ -13,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.llm.arrays import SLICE_ROWS, Texts, offsets_of, owners_of, slices
@@ -26,11 +28,16 @@ LETTERS = np.isin(np.arange(256), [*(ascii_lowercase + digits).encode(), *range(
 # Punctuation and spaces beyond ASCII: the Latin-1 signs, general punctuation and CJK punctuation.
 WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 STEM_BYTES = (4, 5, 6)
-# A feature is the upper bits of a hash. The lower bits have room for the number of a text in its slice.
+# A word or stem reaches a further level of density where it is at least one in so many of a text's words.
+DENSITIES = (256, 64)
+# A word or stem is the upper bits of a hash. The lower bits have room for the number of a text in its slice.
 ROW_BITS = (SLICE_ROWS - 1).bit_length()
+TERM_BITS = 64 - ROW_BITS
 # A feature is a candidate if it is so many times as common in toxic texts, and significant at the 1% level.
 MIN_LIFT = 2
 MIN_EVIDENCE = 6.63
+# Among very many words some pass that test by chance, so one that barely does pays this much per unit of weight.
+DOUBT_PENALTY = 4.0
 
 _EVERY_TEXT = -1
 
@@ -44,9 +51,11 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for size in STEM_BYTES:
         long = stops - starts >= size
         pairs.append(~texts.hashes(starts[long], starts[long] + size) << ROW_BITS | rows[long])
-    ordered = np.sort(np.concatenate(pairs))
-    distinct = np.delete(ordered, np.flatnonzero(ordered[1:] == ordered[:-1]))
-    return (distinct & (1 << ROW_BITS) - 1).view(np.int64), (distinct >> ROW_BITS).view(np.int64)
+    distinct, times = np.unique(np.concatenate(pairs), return_counts=True)
+    rows, terms = (distinct & (1 << ROW_BITS) - 1).view(np.int64), (distinct >> ROW_BITS).view(np.int64)
+    levels = [slice(None), *(times * words >= counts[rows] for words in DENSITIES)]
+    features = [terms[reached] | level << TERM_BITS for level, reached in enumerate(levels)]
+    return np.concatenate([rows[reached] for reached in levels]), np.concatenate(features)
 
 
 def presence(column: pa.Array, features: np.ndarray) -> Presence:
@@ -61,7 +70,8 @@ class SeverityModel(NamedTuple):
     """A fitted model. It scores every row on its own and shuffles nothing.
 
     Null and empty texts have no feature and get the lowest severity that the model gives. Long texts are read
-    whole, and length does not dilute a word. Repeated rows get equal scores. An empty table gives an empty result.
+    whole, and length dilutes only those words whose density told more than their presence in the examples.
+    Repeated rows get equal scores. An empty table gives an empty result.
     """
 
     features: np.ndarray
@@ -104,21 +114,23 @@ def fit_severity(
     At most ``max_examples`` harmless and as many toxic documents are read, and weighted back to their shares.
     Where labels only say yes or no, ask for several ``subgrades``: a first fit finds the telling features, and
     the toxic examples are then graded from 1 upwards, in equal parts, by how many of those they contain.
+    A unit of weight costs ``penalty`` for a well-attested feature, and more the weaker the evidence for it is.
 
     Labels with a null are ignored, and of several for one id the highest counts. An id with several texts gives
     one example. Without labels every text gets the grade 0, and with labels of one grade it gets that one.
     """
     sample, importance = _labelled_sample(labels, max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("text", readable("text"))
-    features = _telling_features(examples, max_features)
+    features, evidence = _telling_features(examples, max_features)
+    penalties = np.maximum(DOUBT_PENALTY * (MIN_EVIDENCE / evidence) ** 2, penalty)
     matrix, grades = _collect_matrix(examples, features)
     weights = np.where(grades > 0, importance[True], importance[False])
-    regression = CumulativeLink.fit(matrix, len(features), grades, weights, penalty)
+    regression = CumulativeLink.fit(matrix, len(features), grades, weights, penalties)
     if subgrades > 1 and regression.weights.any():
         signs = matrix.times(regression.weights > 0)
         limits = np.quantile(signs[grades > 0], np.arange(1, subgrades) / subgrades)
         grades = np.where(grades > 0, 1 + np.searchsorted(limits, signs), 0)
-        regression = CumulativeLink.fit(matrix, len(features), grades, weights, penalty)
+        regression = CumulativeLink.fit(matrix, len(features), grades, weights, penalties)
     used = regression.weights > 0
     return SeverityModel(features[used], regression._replace(weights=regression.weights[used]))
 
@@ -133,8 +145,11 @@ def _labelled_sample(labels: DataFrame, size: int) -> tuple[DataFrame, dict[bool
     return materialize(sample), {toxic: max(rows.count() / size, 1.0) for toxic, rows in kinds.items()}
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features that are significantly more common in toxic examples, by a likelihood-ratio test."""
+def _telling_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are significantly more common in toxic examples, with their likelihood-ratio statistics.
+
+    A level of density counts only if it tells more than all lower levels of the same word or stem.
+    """
     counts = materialize(
         examples.mapInArrow(_count_features, "feature long, toxic long, harmless long")
         .groupBy("feature")
@@ -147,14 +162,19 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         return " + ".join(f"coalesce(({n}) * ln(try_divide({n}, {hits} + {misses})), 0)" for n in (hits, misses))
 
     apart = f"{fit('toxic', 'harmless')} + {fit(f'{toxic} - toxic', f'{harmless} - harmless')}"
+    levels = Window.partitionBy(F.col("feature") % (1 << TERM_BITS)).orderBy("feature")
     chosen = (
         counts.where(f"toxic * {harmless} > {MIN_LIFT} * harmless * {toxic}")
         .selectExpr("feature", f"2 * ({apart} - ({fit(str(toxic), str(harmless))})) AS evidence")
         .where(f"evidence > {MIN_EVIDENCE}")
+        .withColumn("rival", F.max("evidence").over(levels.rowsBetween(Window.unboundedPreceding, -1)))
+        .where("rival IS NULL OR evidence > rival")
         .orderBy(F.desc("evidence"), "feature")
         .limit(limit)
+        .toArrow()
+        .sort_by("feature")
     )
-    return np.array(sorted(row.feature for row in chosen.collect()), np.int64)
+    return chosen["feature"].to_numpy(), chosen["evidence"].to_numpy()
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
