@@ -38,8 +38,8 @@ JOBS = [
     (vehicles.CommonVehicles, vehicles.common_vehicles_stream, 2),
     (occupancy.AreaOccupancy, occupancy.area_occupancy_stream, 3),
 ]
-# These two keep what came first, so the order of delivery is part of their result.
-ANY_ORDER = [job[:2] for job in JOBS if job[0] not in (health.CheckpointSilence, landing.PassageLanding)]
+# Landing keeps what came first, so the order of delivery is part of its result.
+ANY_ORDER = [job[:2] for job in JOBS if job[0] is not landing.PassageLanding]
 
 
 @pytest.fixture
@@ -214,6 +214,27 @@ def test_a_silence_alert_opens_and_then_closes(output, run):
     assert rows_of(job.result()) == [("0001", NOON, half_past, NOON + timedelta(hours=1))]
 
 
+def test_stragglers_shorten_split_and_withdraw_silence_alerts(output, run):
+    on_time = {"0001": [0, 40, 150], "0002": [0, 30, 60, 90, 120, 150], "0003": [100], "0004": [60, 150]}
+    behind = {"0001": [20, 100], "0002": [10], "0003": [5, 125], "0004": [60, 70]}
+    job = health.CheckpointSilence(output)
+    for batch in (on_time, behind):
+        run(job, [message(60 * minute, checkpoint) for checkpoint, minutes in batch.items() for minute in minutes])
+    silences = [("0001", 40, 100), ("0001", 100, 150), ("0003", 5, 100), ("0004", 70, 150)]
+    assert sorted(rows_of(job.result())) == [
+        (checkpoint, *(NOON + timedelta(minutes=minute) for minute in (start, start + 30, end)))
+        for checkpoint, start, end in silences
+    ]
+
+
+def test_a_lagging_batch_does_not_revive_a_silent_camera(spark, output, run):
+    registry = [passage("A", checkpoint, NOON)[1:3] for checkpoint in ("0001", "0002")]
+    job = health.CameraLiveness(output, frame(spark, "cameras", registry))
+    run(job, [message(0, "0001"), (1, NOON + timedelta(seconds=3601), "keep-alive")])
+    run(job, [message(3590, "0002")])
+    assert dict(rows_of(job.result().select("monitor_id", "status"))) == {"0001": "silent", "0002": "live"}
+
+
 def test_a_trip_is_put_in_order_and_stored_once_it_is_over(output, run):
     job = vehicles.VehicleTrips(output)
     run(job, [message(0, "0002", delay=-60)])

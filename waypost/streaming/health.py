@@ -18,11 +18,12 @@ class CameraLiveness(PromptJob):
     """A table of all registered cameras that says whether each is ``live``, ``silent`` or was ``never`` heard.
 
     Time is the feed's own: the arrival of its latest message. Bad lines and unknown cameras share one
-    group that only keeps that clock, so the state is as large as the registry.
+    group that only keeps that clock, so the state is as large as the registry. Every batch sees all of it,
+    so one that lags cannot set the clock back.
     """
 
     name = "camera_liveness"
-    output_mode = "update"
+    output_mode = "complete"
 
     def __init__(self, output: Folder, cameras: DataFrame, silent_minutes: int = 60):
         super().__init__(output)
@@ -41,26 +42,21 @@ class CameraLiveness(PromptJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> DataFrame:
-        return self.cameras.replace(self._updated(rows), label_of(batch))
+        return self.cameras.replace(self._states(rows), label_of(batch))
 
     def result(self) -> DataFrame:
         """The stored states, or before the first message the whole registry as never heard."""
         stored = self.cameras.read()
-        return self._updated(stored) if stored.isEmpty() else stored
+        return self._states(stored) if stored.isEmpty() else stored
 
-    def _updated(self, changed: DataFrame) -> DataFrame:
-        """All registered cameras after the totals in ``changed``, whose latest time is the feed's clock."""
-        now = changed.agg(F.max("last_received_at")).scalar()
+    def _states(self, totals: DataFrame) -> DataFrame:
+        """All registered cameras with their ``totals``, whose latest time is the feed's clock."""
+        now = totals.agg(F.max("last_received_at")).scalar()
         status = (
             F.when(F.col("line_count") == 0, "never")
             .when(shifted("last_received_at", self.silent_seconds) < now, "silent")
             .otherwise("live")
         )
-        totals = (
-            changed.unionByName(self.cameras.read(), allowMissingColumns=True)
-            .groupBy(*CAMERA_KEY)
-            .agg(*(F.max(name).alias(name) for name in ("line_count", "last_received_at")))
-        )
         return self.registry.join(totals, CAMERA_KEY, "left").fillna({"line_count": 0}).withColumn("status", status)
 
 
@@ -68,7 +64,8 @@ class CheckpointSilence(PromptJob):
     """Alerts for checkpoints that send nothing for too long. An open alert has no ``next_heard`` yet.
 
     A long silence cannot lie inside a slot of the same length, so a batch is first reduced to each
-    checkpoint's first and last line per slot.
+    checkpoint's first and last line per slot. A straggler shortens, splits or withdraws the alert that it
+    falls into, so the order of delivery does not matter. Only a batch with stragglers reads stored alerts.
     """
 
     name = "checkpoint_silence"
@@ -76,7 +73,9 @@ class CheckpointSilence(PromptJob):
     def __init__(self, output: Folder, silent_minutes: int = 30):
         super().__init__(output)
         self.silent_seconds = silent_minutes * MINUTE
-        self.last_heard = SnapshotTable(self.folder / "last_heard", "monitor_id string, last_heard timestamp")
+        self.heard = SnapshotTable(
+            self.folder / "last_heard", "monitor_id string, first_heard timestamp, last_heard timestamp"
+        )
         self.alerts = KeyedTable(
             self.folder / "alerts",
             "monitor_id string, last_heard timestamp, alert_at timestamp, next_heard timestamp",
@@ -88,28 +87,51 @@ class CheckpointSilence(PromptJob):
 
     def store(self, rows: DataFrame, batch: int) -> DataFrame:
         label = label_of(batch)
-        in_order = Window.partitionBy("monitor_id").orderBy("first_heard", "last_heard")
-        spells = materialize(
-            rows.groupBy("monitor_id", slot("received_at", self.silent_seconds).alias("slot"))
-            .agg(F.expr("min(received_at) AS first_heard"), F.expr("max(received_at) AS last_heard"))
-            .drop("slot")
-            .unionByName(self.last_heard.read(before=label).selectExpr("*", "last_heard AS first_heard"))
-            .withColumn("next_heard", F.lead("first_heard").over(in_order))
-            .withColumn("last_heard", F.max("last_heard").over(in_order))
+        earlier = self.heard.read(before=label)
+        new = (
+            rows.groupBy("monitor_id", slot("received_at", self.silent_seconds))
+            .agg(F.expr("array(min(received_at), max(received_at)) AS ends"))
+            .selectExpr("monitor_id", "explode(ends) AS moment")
         )
-        now = spells.agg(F.max("last_heard")).scalar()
-        alerts = (
-            spells.where("monitor_id IS NOT NULL")
-            .withColumn("alert_at", shifted("last_heard", self.silent_seconds))
-            .where(F.coalesce("next_heard", now) > F.col("alert_at"))
+        in_order = Window.partitionBy("monitor_id").orderBy("moment")
+        moments = materialize(
+            new.unionByName(self._silence_edges(earlier, new), allowMissingColumns=True)
+            .groupBy("monitor_id", "moment")
+            .agg(F.expr("max(falls_silent) AS falls_silent"), F.expr("max(alerted) AS alerted"))
+            .withColumn("in_silence", F.coalesce(F.last("falls_silent", ignorenulls=True).over(in_order), F.lit(True)))
+            .withColumn("next_heard", F.lead("moment").over(in_order))
+        )
+        now = moments.agg(F.max("moment")).scalar()
+        changes = (
+            moments.where("monitor_id IS NOT NULL AND in_silence")
+            .withColumns({"last_heard": F.col("moment"), "alert_at": shifted("moment", self.silent_seconds)})
+            .where(F.col("alerted") | (F.coalesce("next_heard", now) > F.col("alert_at")))
             .select(*self.alerts.schema.names)
         )
-        self.alerts.upsert(alerts, label)
-        self.last_heard.replace(spells.where("next_heard IS NULL"), label)
-        return alerts
+        self.alerts.upsert(changes, label)
+        ends = F.expr("min(moment) AS first_heard"), F.expr("max(moment) AS last_heard")
+        self.heard.replace(moments.groupBy("monitor_id").agg(*ends), label)
+        return changes
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        """The alerts that stand. A withdrawn one stays stored, with a ``next_heard`` that came in time."""
+        return self.alerts.read().where("next_heard IS NULL OR next_heard > alert_at")
+
+    def _silence_edges(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
+        """The moments at which those silences start and end that the ``new`` moments can change.
+
+        They are the time before a checkpoint's first line, the time after its last, and the alerts that
+        stragglers fall into. A line at any other time only shortens a pause that was too short already.
+        """
+        clock = earlier.agg(F.max("last_heard")).scalar()
+        silences = earlier.withColumn("alerted", shifted("last_heard", self.silent_seconds) < clock).selectExpr(
+            "monitor_id", "last_heard", "first_heard AS next_heard", "alerted"
+        )
+        if not new.join(earlier, "monitor_id").where("moment < last_heard").isEmpty():
+            broken = self.result().join(new, "monitor_id").where("last_heard < moment AND moment < next_heard")
+            silences = silences.union(broken.selectExpr("monitor_id", "last_heard", "next_heard", "true AS alerted"))
+        edges = "stack(2, last_heard, true, alerted, next_heard, false, false) AS (moment, falls_silent, alerted)"
+        return silences.selectExpr("monitor_id", edges)
 
 
 def camera_liveness_stream(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
