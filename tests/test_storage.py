@@ -150,6 +150,16 @@ def test_loads_set_aside_what_they_reject(spark, awkward, folder):
     assert Counter(set_aside) == Counter([("0001", ""), (None, "10010"), ("", None)])
 
 
+@pytest.mark.parametrize("values", [[], [1, None], [-1], [1, -1, None, -2]])
+def test_sifting_fills_both_tables_from_one_write(spark, folder, values):
+    rows = table(spark, [("a", value) for value in values], SCHEMA)
+    kept, rejects = SnapshotTable(folder / "kept", SCHEMA, ["key"]), SnapshotTable(folder / "rejects", "value bigint")
+    result = kept.replace_sifting(rows, rows["value"] < 0, rejects)
+    assert Counter(rows_of(result)) == Counter(("a", value) for value in values if (value or 0) >= 0)
+    assert Counter(rows_of(rejects.read())) == Counter((value,) for value in values if (value or 0) < 0)
+    assert not (kept.folder / "_staging").names("")
+
+
 def test_late_rows_correct_totals_and_tracks_once(spark, folder):
     first = [passage("A", "0001", "2021-02-01 08:00:00", 91), passage("A", "0003", "2021-02-02 08:00:00")]
     second = [passage("A", "0001", "2021-02-01 09:00:00", 61), passage("A", "0002", "2021-02-01 08:30:00", "ERR")]

@@ -57,9 +57,9 @@ def passage_lines_parse(spark: SparkSession, source: Source, *, output: str | No
     """Parse the feed's archive into ``parsed_passages``, with the lines that fail in ``quarantined_lines``."""
     folder = output_folder(spark, output)
     lines = feed.parse_lines(read_messages(spark, source))
-    SnapshotTable(folder / "quarantined_lines", feed.QUARANTINE_SCHEMA).replace(feed.rejected_lines(lines))
+    quarantine = SnapshotTable(folder / "quarantined_lines", feed.QUARANTINE_SCHEMA)
     table = SnapshotTable(folder / "parsed_passages", f"message_id bigint, {TYPED_PASSAGE_SCHEMA}", ["date"])
-    return table.replace(feed.good_lines(lines))
+    return table.replace_sifting(lines, lines["reason"].isNotNull(), quarantine)
 
 
 def rejected_line_counts(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,7 +13,7 @@ from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -256,13 +256,15 @@ class _VersionedTable(_Table):
         return [version.label for version in _versions(self.folder)]
 
     def _add_version(self, rows: DataFrame, kind: str, label: str | None, note: dict | None = None) -> None:
-        versions = _versions(self.folder)
-        new = _Version(versions[-1].number + 1 if versions else 1, kind, _checked(label))
-        if all(version.label != new.label for version in versions):
+        if (label := _checked(label)) not in self.labels():
             staged = self._staged(rows)
             if note is not None:
                 staged.write_note(note)
-            staged.move_to(self._written.claim(self.folder / new.name))
+            self._publish(staged, kind, label)
+
+    def _publish(self, staged: Folder, kind: str, label: str) -> None:
+        number = max((version.number for version in _versions(self.folder)), default=0) + 1
+        staged.move_to(self._written.claim(self.folder / _Version(number, kind, label).name))
 
     def _latest(self, before: str | None) -> list[str]:
         earlier = takewhile(lambda version: version.label != before, _versions(self.folder))
@@ -282,6 +284,27 @@ class SnapshotTable(_VersionedTable):
         self._written.remove(keep_latest=RETAINED_VERSIONS)
         return self.read()
 
+    def replace_sifting(self, rows: DataFrame, is_rejected: Column, rejects: "SnapshotTable") -> DataFrame:
+        """Replace ``rejects`` by the few rejected ``rows`` and this table by the others, computing them only once.
+
+        One write serves both tables, so this one's files have a further column ``_rejected`` that is always null.
+        """
+        staging, is_kept = OwnFolders(), ~is_rejected.eqNullSafe(True)
+        staged = staging.claim(self.folder / f"_staging/{uuid4().hex}")
+        rows.select(
+            *(F.when(is_kept, F.col(column.name)).cast(column.dataType).alias(column.name) for column in self.schema),
+            F.when(is_rejected, F.struct(*rejects.schema.names)).cast(rejects.schema).alias("_rejected"),
+            is_kept.alias("kept"),
+        ).write.partitionBy("kept", *self.partition_by).parquet(staged.path)
+        kept, set_aside = staged / "kept=true", staged / "kept=false"
+        kept.create()
+        set_aside.create()
+        reader = self.folder.spark.read.schema(StructType().add("_rejected", rejects.schema))
+        rejects.replace(reader.parquet(set_aside.path).select("_rejected.*"))
+        self._publish(kept, "full", _checked(None))
+        staging.remove()
+        return self.read()
+
     def read(self, before: str | None = None) -> DataFrame:
         """The content, or what it was before the write labelled ``before``, for a step that is repeated."""
         return self._rows(self._latest(before))
