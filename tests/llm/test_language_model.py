@@ -66,6 +66,15 @@ def test_gradients_equal_finite_differences():
             assert (loss() - before) / 1e-7 == pytest.approx(gradient[cell], abs=1e-4)
 
 
+@pytest.mark.parametrize("spread", [0.5, 4])
+def test_probabilities_sum_to_one_even_where_scores_are_extreme(spread):
+    random = np.random.default_rng(2)
+    model = LogBilinear(*(random.normal(0, spread, shape).astype(np.float32) for shape in [(5, 3), (6, 3), (4, 3), 4]))
+    contexts, classes = random.integers(5, size=(300, 2)).repeat(4, axis=0), np.tile(np.arange(4), 300)
+    logs = model.log_probabilities(contexts, classes, np.array([0.1, 0.2, 0.3, 0.4]))
+    assert np.isfinite(logs).all() and np.allclose(np.exp(logs).reshape(-1, 4).sum(axis=1), 1, atol=1e-3)
+
+
 def test_scores_are_those_of_a_normalised_model_that_knows_word_order(spark):
     texts = [counting(seed) for seed in range(1500)]
     counts = Counter(token for text in texts for token in tokens_of(text))

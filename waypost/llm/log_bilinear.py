@@ -18,6 +18,8 @@ RATE = 0.1
 # The start of AdaGrad's sums. It keeps the first steps of a rarely seen vector small.
 INITIAL_SQUARES = 4.0
 SCORING_TOKENS = 512
+# Single precision holds the exponential of anything between minus this and this.
+SAFE_EXPONENT = 60
 
 
 class LogBilinear(NamedTuple):
@@ -49,17 +51,25 @@ class LogBilinear(NamedTuple):
         return LogBilinear(*(new.reshape(old.shape) for new, old in zip(parts, self)))
 
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each class's probability after its context, normalised over all classes."""
+        """The natural logarithm of each class's probability after its context, normalised over all classes.
+
+        Noise-contrastive training keeps the normaliser near 1, so it is summed directly by a matrix product.
+        Only where that overflows or vanishes is it summed again in logarithms.
+        """
         result = np.empty(len(classes))
-        offsets = (self.biases + np.log(prior)).astype(np.float32)[:, None]
+        offsets = self.biases + np.log(prior)
+        factors = np.exp(offsets).astype(np.float32)
         for start in range(0, len(classes), SCORING_TOKENS):
             block = slice(start, start + SCORING_TOKENS)
-            scores = self.outputs @ (self._gathered(contexts[block]) @ self.positions).T
-            scores += offsets
-            scores -= scores.max(axis=0)
-            result[block] = scores[classes[block], np.arange(scores.shape[1])]
-            result[block] -= np.log(np.exp(scores, out=scores).sum(axis=0))
-        return result
+            predicted = self._gathered(contexts[block]) @ self.positions
+            scores = self.outputs @ predicted.T
+            result[block] = scores[classes[block], np.arange(len(predicted))]
+            with np.errstate(all="ignore"):
+                normalisers = np.log(factors @ np.exp(scores, out=scores))
+            if (extreme := ~(np.abs(normalisers) < SAFE_EXPONENT)).any():
+                normalisers[extreme] = np.logaddexp.reduce(predicted[extreme] @ self.outputs.T + offsets, axis=1)
+            result[block] -= normalisers
+        return result + offsets[classes]
 
     def gradients(self, contexts: np.ndarray, classes: np.ndarray, noise: np.ndarray) -> "LogBilinear":
         """The gradient of the loss in telling each true class from its group's row of ``noise``.
