@@ -1,7 +1,9 @@
 """Samples have their exact size, are repeatable and favour no row."""
 
 from collections import Counter
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import duckdb_rows, rows_of
@@ -53,6 +55,17 @@ def test_every_copy_of_a_row_has_the_same_chance(spark, size):
     assert dict(Counter(value for _, _, value in drawn)) == pytest.approx(expected, rel=0.12)
 
 
+def test_dividing_large_buckets_leaves_few_rows_to_sort_and_the_same_sample(spark):
+    rows = spark.range(40_000).selectExpr("id % 2 AS stratum", "id div 4 AS value")
+    whole, divided = (
+        proportional_sample(rows, [], "stratum", 10, seed=1, bucket_by=["value"], buckets=32, sorted_rows=limit)
+        for limit in (40_000, 100)
+    )
+    assert Counter(rows_of(divided)) == Counter(rows_of(whole)) and whole.count() == 10
+    stored = [pq.read_table(urlparse(file).path).to_pydict() for file in divided.inputFiles()]
+    assert 0 < sum(size for columns in stored for size in columns.get("_size", ())) <= 10 * 100
+
+
 def test_sampled_tracks_carry_the_whole_day(spark, awkward):
     drawn = rows_of(sampled_vehicle_tracks(spark, awkward))
     quotas = """

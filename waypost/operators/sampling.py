@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.operators.joins import broadcast_if_small
+from waypost.sources.workspace import materialize, tidied
 
-BUCKETS_PER_STRATUM = 1024
+BUCKETS_PER_LEVEL = 1024
+BUCKET_LEVELS = 4
+# A bucket with more rows than this is divided further instead of being sorted.
+SORTED_ROWS = 10_000
 
 
 def with_quotas(strata: DataFrame, pool: Sequence[str], size: int) -> DataFrame:
@@ -39,6 +43,34 @@ def _drawn_places(strata: Sequence[str], seed: int) -> Column:
     return F.expr(f"slice(IF(count <= 4 * quota, {shuffled}, {enough}), 1, int(quota))")
 
 
+def _layout(rows: DataFrame, strata: Sequence[str], buckets: int) -> DataFrame:
+    """Each ``_bucket`` one level above those of ``rows``, with its ``count`` and the places that its ``parts`` span."""
+    parent = [*strata, "_parent"]
+    return (
+        rows.groupBy(*strata, "_bucket")
+        .count()
+        .withColumn("_parent", F.expr(f"_bucket div {buckets}"))
+        .withColumn("upto", F.sum("count").over(Window.partitionBy(*parent).orderBy("_bucket")))
+        .groupBy(*parent)
+        .agg(
+            F.expr("sum(count) AS count"),
+            F.expr("collect_list(struct(_bucket, upto - count AS start, upto)) AS parts"),
+        )
+        .withColumnRenamed("_parent", "_bucket")
+    )
+
+
+def _hit_parts(layout: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """The parts into which the ``_places`` of a layout fall, each with its ``_size`` and the places within it."""
+    hit = "filter(parts, part -> part.start <= place AND place < part.upto)[0] AS hit"
+    return broadcast_if_small(
+        layout.selectExpr(*strata, f"inline(transform(_places, place -> struct(place, {hit})))")
+        .groupBy(*strata, F.expr("hit._bucket AS _bucket"), F.expr("hit.upto - hit.start AS _size"))
+        .agg(F.expr("collect_list(place - hit.start) AS _places"))
+    )
+
+
+@tidied
 def proportional_sample(
     rows: DataFrame,
     pool: Sequence[str],
@@ -46,44 +78,34 @@ def proportional_sample(
     size: int,
     seed: int,
     bucket_by: Sequence[str],
-    buckets: int = BUCKETS_PER_STRATUM,
+    buckets: int = BUCKETS_PER_LEVEL,
+    sorted_rows: int = SORTED_ROWS,
 ) -> DataFrame:
     """Draw each stratum's quota of rows without replacement. Equal rows are drawn separately.
 
-    A stratum's rows are thought of as lined up by a hash bucket of the ``bucket_by`` columns, which
-    should tell most rows apart, and then by their values. One scan counts the buckets, which turns the
-    drawn places into buckets and offsets. A second scan keeps only those buckets, at most ``size``
-    per pool, and they alone are shuffled. The sample does not depend on how the table is ordered or split.
+    A stratum's rows are thought of as lined up by a hash of the ``bucket_by`` columns, which should tell most
+    rows apart, and then by their values. One scan counts ranges of that hash, which turns the drawn places into
+    buckets and places within them. A second scan keeps only those buckets, at most ``size`` per pool. While one
+    has more than ``sorted_rows``, they are divided in the same way, so what is shuffled and sorted does not grow
+    with the table. The sample depends neither on that limit nor on how the table is ordered or split.
     """
     strata = [*pool, stratum]
     bucket = [*strata, "_bucket"]
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*bucket_by), buckets))
-    layout = (
-        bucketed.groupBy(*bucket)
-        .count()
-        .withColumn("upto", F.sum("count").over(Window.partitionBy(*strata).orderBy("_bucket")))
-        .groupBy(*strata)
-        .agg(
-            F.expr("sum(count) AS count"),
-            F.expr("collect_list(struct(_bucket, upto - count AS start, upto)) AS buckets"),
-        )
-    )
-    picks = (
-        with_quotas(layout, pool, size)
-        .withColumn("places", _drawn_places(strata, seed))
-        .selectExpr(
-            *strata,
-            "inline(transform(places, place -> "
-            "struct(place, filter(buckets, b -> b.start <= place AND place < b.upto)[0] AS hit)))",
-        )
-        .groupBy(*strata, F.col("hit._bucket").alias("_bucket"))
-        .agg(F.expr("collect_list(place - hit.start) AS _offsets"))
-    )
+    coarsest, *finer = (F.expr(f"_lot div {buckets**level}") for level in reversed(range(BUCKET_LEVELS)))
+    lot = F.pmod(F.xxhash64(*bucket_by), buckets**BUCKET_LEVELS)
+    candidates = rows.withColumn("_lot", lot).withColumn("_bucket", coarsest)
+    quotas = with_quotas(_layout(candidates, strata, buckets), pool, size)
+    picks = _hit_parts(quotas.withColumn("_places", _drawn_places(strata, seed)), strata)
+    for part in finer:
+        if picks.where(F.col("_size") > sorted_rows).isEmpty():
+            break
+        candidates = materialize(candidates.join(picks, bucket, "left_semi").withColumn("_bucket", part))
+        picks = _hit_parts(_layout(candidates, strata, buckets).join(picks, bucket), strata)
     return (
-        bucketed.join(broadcast_if_small(picks), bucket)
-        .groupBy(*rows.columns, "_bucket", "_offsets")
+        candidates.join(picks, bucket)
+        .groupBy(*rows.columns, "_bucket", "_lot", "_places")
         .agg(F.expr("count(*) AS _copies"))
-        .withColumn("_upto", F.sum("_copies").over(Window.partitionBy(*bucket).orderBy(*rows.columns)))
-        .withColumn("_drawn", F.expr("explode(filter(_offsets, o -> _upto - _copies <= o AND o < _upto))"))
+        .withColumn("_upto", F.sum("_copies").over(Window.partitionBy(*bucket).orderBy("_lot", *rows.columns)))
+        .withColumn("_drawn", F.expr("explode(filter(_places, place -> _upto - _copies <= place AND place < _upto))"))
         .select(*rows.columns)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waypost.analyses import samples
 from waypost.sources.inputs import Source, read_passages
 from waypost.sources.results import ResultTarget, append_result, for_task
-from waypost.sources.workspace import materialize
+from waypost.sources.workspace import materialize, tidied
 
 
 def hourly_quotas(spark: SparkSession, source: Source, *, size: int = 100) -> DataFrame:
@@ -13,6 +13,7 @@ def hourly_quotas(spark: SparkSession, source: Source, *, size: int = 100) -> Da
     return samples.hourly_quotas(read_passages(spark, source), size)
 
 
+@tidied
 def hourly_sample(
     spark: SparkSession,
     source: Source,
