@@ -4,6 +4,7 @@ import logging
 import math
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.sources.folders import Folder, OwnFolders
@@ -23,7 +24,12 @@ def _stream_session(spark: SparkSession, stores: int) -> SparkSession:
     """A session like ``spark`` whose streams keep ``stores`` partitions, so that nobody else's setting changes."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        try:
+            session.conf.set(name, value)
+        except AnalysisException as refusal:
+            # A session that joined a running application can list launch settings, which no session may change.
+            if not (refusal.getCondition() or "").startswith("CANNOT_MODIFY"):
+                raise
     session.conf.set(_SHUFFLE_PARTITIONS, stores)
     return session
 
