@@ -1,99 +1,28 @@
 """Vehicles that travel together, passing several checkpoints within seconds of each other."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.analyses.passages import usable_passages
 from waypost.analyses.tracks import POINT_KEY
 from waypost.operators.graphs import connected_components
-from waypost.operators.joins import broadcast_if_small, join_in_tiles
+from waypost.operators.meetings import meeting_totals
+from waypost.operators.partitions import in_bounded_tasks
 from waypost.sources.workspace import materialize, tidied
 
-PAIR = ["car_a", "car_b"]
-
-# A pair is a candidate once it has met at this many checkpoints.
-CANDIDATE_CHECKPOINTS = 2
-
-
-def _slots(first_second: str, last_second: str, width: int) -> Column:
-    return F.expr(f"explode(sequence(floor(({first_second}) / {width}), floor(({last_second}) / {width}))) AS slot")
-
-
-def _as_other(sightings: DataFrame) -> DataFrame:
-    return sightings.withColumnsRenamed({"car": "other_car", "second": "other_second"})
-
-
-def _pair_totals(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(F.expr("least(car, other_car) AS car_a"), F.expr("greatest(car, other_car) AS car_b")).agg(
-        F.expr("count(DISTINCT monitor_id) AS checkpoint_count"),
-        F.expr("count(*) AS meeting_count"),
-        F.expr("timestamp_seconds(min(least(second, other_second))) AS first_meeting"),
-        F.expr("timestamp_seconds(max(least(second, other_second))) AS last_meeting"),
-    )
-
-
-def _telling_sightings(sightings: DataFrame, min_checkpoints: int, spared: int) -> DataFrame:
-    """The sightings of plates seen at ``min_checkpoints`` or more, except at each plate's ``spared`` busiest.
-
-    All plates rank checkpoints alike. Of those where a pair meets, all but the ``spared`` busiest therefore have
-    that many busier ones in both plates' lists, and both keep them.
-    """
-    traffic = broadcast_if_small(sightings.groupBy("monitor_id").count())
-    busiest = (
-        sightings.join(traffic, "monitor_id")
-        .groupBy("car")
-        .agg(F.expr("sort_array(collect_set(struct(count, monitor_id)), false).monitor_id AS stops"))
-        .where(F.size("stops") >= min_checkpoints)
-        .select("car", F.slice("stops", 1, spared).alias("spared"))
-    )
-    kept = sightings.join(broadcast_if_small(busiest), "car").where("NOT array_contains(spared, monitor_id)")
-    return materialize(kept.drop("spared"))
-
-
-def _meetings(sightings: DataFrame, max_seconds: int, width: int) -> DataFrame:
-    """Each sighting joined to those of other plates that follow it closely at its checkpoint."""
-    cells = sightings.groupBy("monitor_id", "slot").count()
-    leaders = sightings.select("car", "monitor_id", "second", _slots("second", f"second + {max_seconds}", width))
-    return join_in_tiles(leaders, _as_other(sightings), cells, ("car", "other_car")).where(
-        f"car <> other_car AND other_second - second BETWEEN 0 AND {max_seconds} "
-        "AND (second < other_second OR car < other_car)"
-    )
-
-
-def _meetings_of(pairs: DataFrame, sightings: DataFrame, max_seconds: int, width: int) -> DataFrame:
-    """The meetings of given pairs: each sighting of the less seen plate looks up the other plate."""
-    counts = sightings.groupBy("car").count()
-    lookups = (
-        pairs.join(counts.toDF("car_a", "count_a"), "car_a")
-        .join(counts.toDF("car_b", "count_b"), "car_b")
-        .selectExpr("IF(count_a <= count_b, car_a, car_b) AS car", "IF(count_a <= count_b, car_b, car_a) AS other_car")
-        .join(sightings.drop("slot"), "car")
-        .select("*", _slots(f"second - {max_seconds}", f"second + {max_seconds}", width))
-    )
-    return lookups.join(_as_other(sightings), ["other_car", "monitor_id", "slot"]).where(
-        f"abs(other_second - second) <= {max_seconds}"
-    )
-
 
 @tidied
 def companion_vehicles(passages: DataFrame, max_seconds: int = 5, min_checkpoints: int = 5) -> DataFrame:
     """Pairs of plates that pass at least ``min_checkpoints`` checkpoints at most ``max_seconds`` apart.
 
-    Sightings are matched only within a short time slot of one checkpoint. Chance meetings still grow
-    with the square of a checkpoint's traffic, so each plate's busiest checkpoints are left out at first.
-    A true pair still meets at two of the others, and only such pairs are then looked up everywhere.
-    The result is exact.
+    Chance meetings grow with the square of a checkpoint's traffic, so they are counted in the task that finds
+    them and are neither shuffled nor stored. The result is exact.
     """
-    width = 2 * max_seconds + 1
+    row_count = passages.count()
     points = usable_passages(passages, POINT_KEY).selectExpr("car", "monitor_id", "unix_seconds(action_time) AS second")
-    sightings = materialize(points.distinct()).withColumn("slot", F.expr(f"floor(second / {width})"))
-    spared = max(min_checkpoints - CANDIDATE_CHECKPOINTS, 0)
-    met = _pair_totals(_meetings(_telling_sightings(sightings, min_checkpoints, spared), max_seconds, width))
-    candidates = materialize(met.where(F.col("checkpoint_count") >= min_checkpoints - spared).select(*PAIR))
-    plates = broadcast_if_small(candidates.selectExpr("explode(array(car_a, car_b)) AS car").distinct())
-    of_candidates = materialize(sightings.join(plates, "car", "left_semi"))
-    pairs = _pair_totals(_meetings_of(candidates, of_candidates, max_seconds, width))
-    return pairs.where(F.col("checkpoint_count") >= min_checkpoints)
+    sightings = in_bounded_tasks(points, row_count, *points.columns).distinct()
+    sizes = passages.groupBy("car").count()
+    return materialize(meeting_totals(sightings, sizes, row_count, max_seconds, min_checkpoints))
 
 
 @tidied
