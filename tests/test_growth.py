@@ -56,3 +56,9 @@ def test_companions_are_exact_across_blocks_portions_and_divided_plates(
     passages = frame(spark, "passages", [passage(*row) for row in seen])
     found = rows_of(companions.companion_vehicles(passages, max_seconds, min_checkpoints))
     assert expected and sorted(found) == sorted(expected)
+
+
+def test_chance_meetings_of_convoys_are_not_shuffled(spark):
+    found, shuffled = with_shuffled_bytes(spark, lambda: companions.convoy_groups(rush_hour(spark)))
+    assert found == [("P000", "P000", 3, 1), ("P001", "P000", 3, 2), ("P002", "P000", 3, 1)]
+    assert shuffled < 500_000
