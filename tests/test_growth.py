@@ -8,9 +8,9 @@ from itertools import combinations
 import pytest
 
 from tests.comparison import rows_of
-from tests.costs import with_shuffled_bytes
+from tests.costs import with_shuffled_bytes, with_task_counts
 from tests.made_up import frame, passage
-from waypost.analyses import companions
+from waypost.analyses import companions, plates, tracks
 from waypost.operators import meetings
 
 START = datetime(2021, 2, 10, 8)
@@ -62,3 +62,42 @@ def test_chance_meetings_of_convoys_are_not_shuffled(spark):
     found, shuffled = with_shuffled_bytes(spark, lambda: companions.convoy_groups(rush_hour(spark)))
     assert found == [("P000", "P000", 3, 1), ("P001", "P000", 3, 2), ("P002", "P000", 3, 1)]
     assert shuffled < 500_000
+
+
+def commutes():
+    """2,000 made-up passages: 200 plates pass five checkpoints on each of two days."""
+    return [
+        passage(f"P{plate:03d}", f"000{stop}", START + timedelta(days=day, seconds=plate + stop * (40 + plate % 30)))
+        for plate in range(200)
+        for day in range(2)
+        for stop in range(1, 6)
+    ]
+
+
+@pytest.fixture
+def divided_stages(spark, configure):
+    """How many stages of an analysis go beyond the session's partitions once a task is to hold only 50 rows."""
+
+    def count(analysis):
+        passages = frame(spark, "passages", commutes()).coalesce(2)
+        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+        expected, _ = with_task_counts(spark, lambda: analysis(passages))
+        configure("spark.waypost.rowsPerTask", "50")
+        found, tasks = with_task_counts(spark, lambda: analysis(passages))
+        assert expected and found == expected
+        return sum(number >= 40 for number in tasks)
+
+    return count
+
+
+def test_tasks_of_repaired_tracks_follow_the_rows(divided_stages):
+    assert divided_stages(plates.repaired_tracks) >= 2
+
+
+def test_a_large_table_with_enough_buckets_is_not_shuffled(spark, configure, tmp_path, capsys):
+    stored = frame(spark, "passages", commutes()).coalesce(1).write.bucketBy(20, "car")
+    stored.saveAsTable("finely_bucketed_passages", path=str(tmp_path / "bucketed"))
+    for rows_per_task, shuffles in (("100", 0), ("50", 1)):
+        configure("spark.waypost.rowsPerTask", rows_per_task)
+        tracks.vehicle_trips(spark.table("finely_bucketed_passages")).explain()
+        assert capsys.readouterr().out.count("Exchange") == shuffles

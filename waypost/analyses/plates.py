@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from waypost.analyses.passages import usable_passages
 from waypost.analyses.routes import LINK_KEY, with_rates
-from waypost.analyses.tracks import TRACK_ORDER, along_tracks, as_moments, by_plate, joined_points, visits
+from waypost.analyses.tracks import TRACK_ORDER, along_tracks, as_moments, joined_points, visits
 from waypost.functions.clock import seconds_between, slot, slots_around, utc_day
 from waypost.operators.joins import broadcast_if_small
+from waypost.operators.partitions import in_bounded_tasks
 from waypost.operators.sequences import merge_spans, with_previous
 from waypost.sources.workspace import materialize, tidied
 
@@ -61,7 +62,9 @@ def misread_plate_matches(passages: DataFrame, min_sightings: int = 5, max_secon
     A plate is known with at least ``min_sightings`` distinct times. Plates meet only if they share a
     mask, and a known plate's sightings are looked up only in the time slots around the rare one.
     """
-    sightings = materialize(usable_passages(passages, ["car", "action_time"]).distinct())
+    row_count = passages.count()
+    reads = usable_passages(passages, ["car", "action_time"])
+    sightings = materialize(in_bounded_tasks(reads, row_count, *reads.columns).distinct())
     plates = materialize(sightings.groupBy("car").agg(F.expr("count(*) AS times"), F.expr("min(action_time) AS seen")))
     rare = plates.where("times = 1").select("car", "seen")
     known = plates.where(F.col("times") >= min_sightings).selectExpr("car AS likely_car")
@@ -74,7 +77,7 @@ def misread_plate_matches(passages: DataFrame, min_sightings: int = 5, max_secon
     )
     by_slot = sightings.withColumnRenamed("car", "likely_car").withColumn("slot", slot("action_time", width))
     return materialize(
-        lookalikes.join(by_slot, ["likely_car", "slot"])
+        lookalikes.join(in_bounded_tasks(by_slot, row_count, "likely_car", "slot"), ["likely_car", "slot"])
         .withColumn("gap_seconds", F.abs(seconds_between("seen", "action_time")))
         .where(F.col("gap_seconds") <= max_seconds)
         .groupBy("car")
@@ -97,15 +100,13 @@ def repaired_tracks(
     read_totals = [F.expr("sum(read_count) AS read_count"), F.expr("sum(moved_count) AS moved_count")]
 
     def joined_crossings(points: DataFrame, sliced: bool) -> DataFrame:
-        reads = as_moments(by_plate(points, sliced)).selectExpr(
-            "*", "copies AS read_count", "IF(moved, copies, 0) AS moved_count"
-        )
+        reads = as_moments(points).selectExpr("*", "copies AS read_count", "IF(moved, copies, 0) AS moved_count")
         crossings = merge_spans(reads, ["car", "monitor_id"], read_seconds, read_totals, sliced=sliced).selectExpr(
             "*", "start_time AS action_time", "1L AS copies", "1L AS crossing_count"
         )
         return joined_points(crossings, sliced, ["car"], F.expr("sum(crossing_count) AS crossing_count"), *read_totals)
 
-    tracks = along_tracks(repaired, joined_crossings, ["moved"])
+    tracks = along_tracks(repaired, joined_crossings, ["moved"], by_plate=True)
     return tracks.select("car", "car_track", "crossing_count", "read_count", "moved_count")
 
 

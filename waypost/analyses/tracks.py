@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from waypost.analyses.passages import usable_passages
 from waypost.functions.clock import MINUTE, seconds_between, slot, utc_day, utc_hour
 from waypost.functions.text import TRACK_SEPARATOR, joined_track, point_track
+from waypost.operators.partitions import tasks_for
 from waypost.operators.sequences import SLICE_SECONDS, merge_spans, with_previous
-from waypost.operators.skew import hot_keys, split_by_heat
+from waypost.operators.skew import hot_keys, hot_keys_and_size, split_by_heat
+from waypost.sources.workspace import stored_buckets
 
 POINT_KEY = ["car", "action_time", "monitor_id"]
 TRACK_ORDER = ["action_time", "monitor_id"]
@@ -33,17 +35,31 @@ def track_points(passages: DataFrame, sliced: bool, extra: Sequence[str] = ()) -
 
 
 def along_tracks(
-    passages: DataFrame, build: Callable[[DataFrame, bool], DataFrame], extra: Sequence[str] = ()
+    passages: DataFrame,
+    build: Callable[[DataFrame, bool], DataFrame],
+    extra: Sequence[str] = (),
+    *,
+    by_plate: bool = False,
 ) -> DataFrame:
     """Apply ``build(points, sliced)`` to the track points of all plates, slicing only the hot ones.
 
-    Finding the hot plates reads the ``car`` column right away. The rest is lazy.
+    The ordinary plates of a large table are partitioned into as many tasks as their rows need. With ``by_plate``
+    those of a small one are partitioned too, which saves shuffles in steps whose keys are finer than the plate.
+    Finding the hot plates and the size reads the ``car`` column right away. The rest is lazy.
     """
+    hot_plates, row_count = hot_keys_and_size(passages, "car")
+    tasks = tasks_for(passages.sparkSession, row_count)
+
+    def partitioned(points: DataFrame) -> DataFrame:
+        if tasks is None:
+            return points.repartition("car") if by_plate else points
+        return points.repartition(tasks, "car") if tasks > stored_buckets(passages, "car") else points
 
     def from_passages(rows: DataFrame, hot: bool) -> DataFrame:
-        return build(track_points(rows, hot, extra), hot)
+        points = track_points(rows, hot, extra)
+        return build(points if hot else partitioned(points), hot)
 
-    return split_by_heat(passages, "car", hot_keys(passages, "car"), from_passages)
+    return split_by_heat(passages, "car", hot_plates, from_passages)
 
 
 def gathered_tracks(passages: DataFrame, hot: Sequence[str]) -> DataFrame:
@@ -56,11 +72,6 @@ def gathered_tracks(passages: DataFrame, hot: Sequence[str]) -> DataFrame:
     )
 
 
-def by_plate(points: DataFrame, sliced: bool) -> DataFrame:
-    """Partition ordinary plates once, ahead of steps whose keys are finer than the plate."""
-    return points if sliced else points.repartition("car")
-
-
 def track_steps(points: DataFrame, sliced: bool) -> DataFrame:
     """Add the ``prev_monitor_id`` and ``prev_action_time`` of the point before in the same track."""
     return with_previous(points, ["car"], TRACK_ORDER, TRACK_ORDER, sliced=sliced)
@@ -68,7 +79,7 @@ def track_steps(points: DataFrame, sliced: bool) -> DataFrame:
 
 def steps_with_speed(points: DataFrame, sliced: bool) -> DataFrame:
     """Track steps between distinct points, with the highest ``speed`` read at each and the ``prev_speed``."""
-    sightings = by_plate(points, sliced).groupBy(*POINT_KEY).agg(F.expr("max(speed) AS speed"))
+    sightings = points.groupBy(*POINT_KEY).agg(F.expr("max(speed) AS speed"))
     return with_previous(sightings, ["car"], TRACK_ORDER, [*TRACK_ORDER, "speed"], sliced=sliced)
 
 

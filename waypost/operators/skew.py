@@ -19,6 +19,11 @@ def hot_keys(rows: DataFrame, key: str) -> list[str]:
 
     There are fewer than ``PARTS_PER_PARTITION`` of them per shuffle partition, whatever the data.
     """
+    return hot_keys_and_size(rows, key)[0]
+
+
+def hot_keys_and_size(rows: DataFrame, key: str) -> tuple[list[str], int]:
+    """The ``hot_keys`` and, from the same sample, about how many rows have a non-empty key."""
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     parts = PARTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
@@ -26,7 +31,8 @@ def hot_keys(rows: DataFrame, key: str) -> list[str]:
     sample = rows.where(f"{key} <> ''").select(key).sample(fraction, seed=0)
     counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).limit(parts).collect())
     total = counts.pop(None, 0)
-    return sorted(value for value, count in counts.items() if count >= min_rows * fraction and count * parts > total)
+    hot = sorted(value for value, count in counts.items() if count >= min_rows * fraction and count * parts > total)
+    return hot, round(total / fraction)
 
 
 def split_by_heat(

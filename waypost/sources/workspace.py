@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import logging
+import re
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -71,6 +72,13 @@ def stored_bytes(scan: DataFrame) -> int:
     return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
+def stored_buckets(scan: DataFrame, key: str) -> int:
+    """The number of buckets of a table that is bucketed by ``key`` alone, and 0 for any other."""
+    layout = scan._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
+    found = re.fullmatch(rf"hashpartitioning\({key}#\d+, (\d+)\)", layout)
+    return int(found[1]) if found else 0
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends. Consume results inside it."""
