@@ -11,6 +11,7 @@ from tests.comparison import rows_of
 from tests.costs import with_shuffled_bytes, with_task_counts
 from tests.made_up import frame, passage
 from waypost.analyses import companions, plates, tracks
+from waypost.models.travel_times import predict_travel_times
 from waypost.operators import meetings
 
 START = datetime(2021, 2, 10, 8)
@@ -101,3 +102,11 @@ def test_a_large_table_with_enough_buckets_is_not_shuffled(spark, configure, tmp
         configure("spark.waypost.rowsPerTask", rows_per_task)
         tracks.vehicle_trips(spark.table("finely_bucketed_passages")).explain()
         assert capsys.readouterr().out.count("Exchange") == shuffles
+
+
+def test_tasks_of_travel_time_predictions_follow_the_rows(divided_stages):
+    def predicted(passages):
+        moves = predict_travel_times(passages, START.date() + timedelta(days=1))
+        return moves.withColumn("predicted_seconds", moves["predicted_seconds"].cast("decimal(12, 6)"))
+
+    assert divided_stages(predicted) >= 1

@@ -31,7 +31,7 @@ def predict_travel_times(passages: DataFrame, cutoff: date) -> DataFrame:
     The prediction is the pair's median time, scaled by factors for the vehicle's pace as it leaves
     and for the time of day. Nothing later than the departure enters it.
     """
-    timed = timed_moves(along_tracks(passages, steps_with_speed, ["speed"]), "prev_speed AS speed")
+    timed = timed_moves(along_tracks(passages, steps_with_speed, ["speed"], by_plate=True), "prev_speed AS speed")
     moves = materialize(timed).withColumn("prev_log_speed", log_speed())
     for_training = F.unix_seconds("from_time") + F.col("seconds") < F.unix_seconds(midnight(cutoff))
     known = moves.where(for_training)
