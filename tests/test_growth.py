@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import rows_of
 from tests.costs import with_shuffled_bytes, with_task_counts
 from tests.made_up import frame, passage
-from waypost.analyses import companions, plates, tracks
+from waypost.analyses import companions, plates, roads, tracks
 from waypost.models.travel_times import predict_travel_times
 from waypost.operators import meetings
 
@@ -110,3 +110,8 @@ def test_tasks_of_travel_time_predictions_follow_the_rows(divided_stages):
         return moves.withColumn("predicted_seconds", moves["predicted_seconds"].cast("decimal(12, 6)"))
 
     assert divided_stages(predicted) >= 1
+
+
+def test_tasks_of_section_speeding_follow_the_rows(spark, divided_stages):
+    links = frame(spark, "road_links", [("0001", "0002", 1000, 60)])
+    assert divided_stages(lambda passages: roads.section_speeding(passages, links)) >= 1

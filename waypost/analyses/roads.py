@@ -37,7 +37,7 @@ def section_speeding(passages: DataFrame, road_links: DataFrame, tolerance_perce
         .groupBy(*LINK_KEY)
         .agg(F.expr("min(length_m) AS length_m"), F.expr("max(speed_limit) AS speed_limit"))
     )
-    moves = along_tracks(passages, steps_with_speed, ["speed"]).selectExpr(
+    moves = along_tracks(passages, steps_with_speed, ["speed"], by_plate=True).selectExpr(
         "car",
         "prev_action_time AS from_time",
         "action_time AS to_time",
