@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import rows_of
 from tests.costs import with_shuffled_bytes, with_task_counts
 from tests.made_up import frame, passage
-from waypost.analyses import companions, plates, roads, tracks
+from waypost.analyses import companions, plates, roads, similarity, tracks
 from waypost.models.travel_times import predict_travel_times
 from waypost.operators import meetings
 
@@ -115,3 +115,13 @@ def test_tasks_of_travel_time_predictions_follow_the_rows(divided_stages):
 def test_tasks_of_section_speeding_follow_the_rows(spark, divided_stages):
     links = frame(spark, "road_links", [("0001", "0002", 1000, 60)])
     assert divided_stages(lambda passages: roads.section_speeding(passages, links)) >= 1
+
+
+def test_itineraries_that_share_a_band_by_chance_are_not_shuffled(spark):
+    # Made-up plates with 20 of 32 stops in common. Twenty twins have wider sketches and are right at the threshold.
+    stops = {f"P{plate:03d}": [*range(20), *range(500 + 12 * plate, 512 + 12 * plate)] for plate in range(2000)}
+    stops |= {f"T{n:03d}": [*stops[f"P{n:03d}"][2:], *range(20 + 18 * n, 38 + 18 * n)] for n in range(20)}
+    rows = [passage(car, f"{stop:04d}", START) for car, own in stops.items() for stop in own]
+    found, shuffled = with_shuffled_bytes(spark, lambda: similarity.similar_vehicles(frame(spark, "passages", rows)))
+    assert set(found) <= {(f"P{n:03d}", f"T{n:03d}", 0.6) for n in range(20)} and len(set(found)) >= 18
+    assert shuffled < 10_000_000

@@ -2,19 +2,21 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.analyses.passages import usable_passages
 from waypost.analyses.tracks import POINT_KEY
 from waypost.functions.clock import utc_day
 from waypost.functions.fields import evaluated_once
-from waypost.operators.joins import join_in_tiles, spread
+from waypost.operators.joins import TILE_ROWS, broadcast_if_small, join_in_tiles, spread
 from waypost.sources.workspace import materialize
 
 HASHES_PER_BAND = 5
 # The chance that a pair exactly at the threshold is not found. It falls quickly above the threshold.
 MISS_CHANCE = 0.01
+# A sketch has one 64-bit word for at most this many stops.
+STOPS_PER_WORD = 16
 
 
 def band_count(threshold: float) -> int:
@@ -24,26 +26,74 @@ def band_count(threshold: float) -> int:
     return math.ceil(math.log(MISS_CHANCE) / math.log1p(-(threshold**HASHES_PER_BAND)))
 
 
-def _band_keys(itineraries: DataFrame, bands: int) -> DataFrame:
+def _band_keys(stops: DataFrame, bands: int) -> DataFrame:
     """One ``key`` per itinerary and band. Two agree on it with a chance of their similarity to the fifth power."""
     minima = ", ".join(f"min(xxhash64(stop ^ (band * {HASHES_PER_BAND} + {row})))" for row in range(HASHES_PER_BAND))
     return (
-        spread(itineraries, "id")
-        .selectExpr("id", "size(stops) AS size", "explode(stops) AS stop")
-        .withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
+        stops.withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
         .groupBy("id", "size", "band")
         .agg(F.expr(f"xxhash64({minima}) AS key"))
         .drop("band")
     )
 
 
+def _sketches(stops: DataFrame) -> DataFrame:
+    """Each itinerary's ``sketch``: a power of two of words, in which every stop flips one bit."""
+    return (
+        stops.withColumn("width", F.expr(f"shiftleft(1, int(ceil(log2(ceil(size / {STOPS_PER_WORD})))))"))
+        .groupBy("id", "width", F.expr("int(pmod(shiftright(stop, 6), width)) AS place"))
+        .agg(F.expr("bit_xor(shiftleft(1L, int(stop & 63))) AS word"))
+        .groupBy("id", "width")
+        .agg(F.expr("map_from_entries(collect_list(struct(place, word))) AS words"))
+        .selectExpr("id", "transform(sequence(0, width - 1), place -> coalesce(words[place], 0L)) AS sketch")
+    )
+
+
+def _highest_similarity() -> Column:
+    """What the similarity of two itineraries can be at most, going by their sizes and sketches.
+
+    With the wider sketch folded to the width of the other, shared stops flip the same bits in both.
+    Each bit that differs therefore takes a stop that only one of them has.
+    """
+    width = "least(size(sketch_a), size(sketch_b))"
+    word_a, word_b = (
+        f"aggregate(sequence(place, size({sketch}) - 1, {width}), 0L, (word, part) -> word ^ {sketch}[part])"
+        for sketch in ("sketch_a", "sketch_b")
+    )
+    count = f"(bits, place) -> bits + bit_count({word_a} ^ {word_b})"
+    similarity = "bits -> (size_a + size_b - bits) / (size_a + size_b + bits)"
+    return F.expr(f"aggregate(sequence(0, {width} - 1), 0, {count}, {similarity})")
+
+
+def _sharing_a_band(keyed: DataFrame, row_count: int) -> DataFrame:
+    """``keyed`` joined to itself. Both sides read one shuffle, except for crowded keys, which are cut into tiles."""
+
+    def sides(rows: DataFrame) -> list[DataFrame]:
+        return [rows.withColumnsRenamed({name: f"{name}_{side}" for name in ("id", "size", "sketch")}) for side in "ab"]
+
+    crowded = broadcast_if_small(keyed.groupBy("key").count().where(f"count > {TILE_ROWS}"))
+    left, right = sides(spread(keyed.join(crowded, "key", "left_anti"), "key", row_count=row_count))
+    in_crowds = sides(keyed.join(crowded, "key", "left_semi"))
+    tiled = join_in_tiles(*in_crowds, crowded, ("id_a", "id_b"), row_count=row_count)
+    return left.join(right.hint("merge"), "key").unionByName(tiled)
+
+
 def _similar_itineraries(itineraries: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of distinct itineraries that share a band and prove similar enough when compared in full."""
-    keyed = materialize(_band_keys(itineraries, band_count(threshold)))
-    left, right = keyed.toDF("id_a", "size_a", "key"), keyed.toDF("id_b", "size_b", "key")
+    """Pairs of distinct itineraries that share a band and prove similar enough when compared in full.
+
+    Pairs that share a band by chance grow with the square of the traffic. Their sketches rule them out
+    inside the join, before they are shuffled, and never rule out a similar pair.
+    """
+    bands = band_count(threshold)
+    row_count = bands * itineraries.count()
+    stops = spread(itineraries, "id", row_count=row_count).selectExpr(
+        "id", "size(stops) AS size", "explode(stops) AS stop"
+    )
+    keyed = materialize(_band_keys(stops, bands).join(_sketches(stops).hint("shuffle_hash"), "id"))
     candidates = (
-        join_in_tiles(left, right, keyed.groupBy("key").count(), ("id_a", "id_b"))
+        _sharing_a_band(keyed, row_count)
         .where(f"id_a < id_b AND least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}D")
+        .where(_highest_similarity() >= threshold)
         .select("id_a", "id_b")
         .distinct()
     )

@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waypost.operators.partitions import tasks_for
 from waypost.sources.workspace import materialize, stored_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.waypost.broadcastLimitBytes"
@@ -41,13 +42,15 @@ def broadcast_first(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(first) if count <= BROADCAST_KEY_ROWS else first
 
 
-def spread(rows: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, at_most: int | None = None, row_count: int = 0) -> DataFrame:
     """Partition by ``keys`` into the session's full number of partitions, or ``at_most`` that many.
 
     This is for steps whose work is far larger than their input. Adaptive execution looks only at
-    the input and would merge their partitions into a few long tasks.
+    the input and would merge their partitions into a few long tasks. A step that holds ``row_count``
+    rows gets more partitions than the session's if it needs them.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_for(spark, row_count) or 0)
     return rows.repartition(min(partitions, at_most or partitions), *keys)
 
 
@@ -86,12 +89,14 @@ def join_in_tiles(
     sizes: DataFrame,
     ids: tuple[str, str],
     tile_rows: int = TILE_ROWS,
+    row_count: int = 0,
 ) -> DataFrame:
     """Inner equi-join for keys that can be crowded on both sides.
 
     ``sizes`` has the join keys and, in ``count``, about how many rows a side holds for them. A key
     with more than ``tile_rows`` is cut into a grid by hashes of the left and the right column in
-    ``ids``. Each match falls in exactly one tile, and the tiles go to different tasks.
+    ``ids``. Each match falls in exactly one tile, and the tiles go to different tasks, of which there are
+    enough for a side's ``row_count``.
     """
     keys = [name for name in sizes.columns if name != "count"]
     crowded = broadcast_if_small(
@@ -105,7 +110,7 @@ def join_in_tiles(
             f"pmod(xxhash64({identity}), coalesce(_tiles, 1)) AS {own_axis}",
             f"explode(sequence(0, coalesce(_tiles, 1) - 1)) AS {other_axis}",
         )
-        return spread(placed, *tile)
+        return spread(placed, *tile, row_count=row_count)
 
     rows = tiled(left, ids[0], "_row", "_column")
     columns = tiled(right, ids[1], "_column", "_row")
