@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import rows_of
 from tests.costs import with_shuffled_bytes, with_task_counts
 from tests.made_up import frame, passage
-from waypost.analyses import companions, plates, roads, similarity, tracks
+from waypost.analyses import cameras, companions, plates, roads, similarity, tracks
 from waypost.models.travel_times import predict_travel_times
 from waypost.operators import meetings
 
@@ -125,3 +125,8 @@ def test_itineraries_that_share_a_band_by_chance_are_not_shuffled(spark):
     found, shuffled = with_shuffled_bytes(spark, lambda: similarity.similar_vehicles(frame(spark, "passages", rows)))
     assert set(found) <= {(f"P{n:03d}", f"T{n:03d}", 0.6) for n in range(20)} and len(set(found)) >= 18
     assert shuffled < 10_000_000
+
+
+def test_tasks_of_camera_read_quality_follow_the_rows(spark, divided_stages):
+    registry = frame(spark, "cameras", [("0001", "10010")])
+    assert divided_stages(lambda passages: cameras.camera_read_quality(passages.union(passages), registry)) >= 1

@@ -8,6 +8,7 @@ from waypost.analyses.health import CAMERA_KEY, distinct_cameras, with_registere
 from waypost.analyses.passages import usable_passages
 from waypost.functions.clock import HOUR, seconds_between, slot, utc_day
 from waypost.functions.fields import text_or_null
+from waypost.operators.partitions import in_bounded_tasks
 from waypost.operators.quantiles import leave_one_out_medians
 
 
@@ -67,7 +68,9 @@ def camera_outages(
 def camera_read_quality(passages: DataFrame, cameras: DataFrame) -> DataFrame:
     """Per reporting camera, its repeated rows, missing plates, bad times and speeds, and late rows."""
     fields = (text_or_null(name) if kind == "string" else name for name, kind in passages.dtypes)
-    distinct_rows = passages.select(*fields).groupBy(*passages.columns).count()
+    # Nearly all rows are distinct, so counting them before the shuffle would hold a whole scan task in memory.
+    rows = in_bounded_tasks(passages.select(*fields), passages.count(), *passages.columns)
+    distinct_rows = rows.groupBy(*passages.columns).count()
     reads = usable_passages(distinct_rows, CAMERA_KEY, ["date", "car", "action_time", "speed", "count"])
     flaws = {
         "missing_plates": F.expr("car IS NULL"),
