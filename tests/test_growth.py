@@ -11,8 +11,10 @@ from tests.comparison import rows_of
 from tests.costs import with_shuffled_bytes, with_task_counts
 from tests.made_up import frame, passage
 from waypost.analyses import cameras, companions, plates, roads, similarity, tracks
+from waypost.incremental.history import PassageHistory
 from waypost.models.travel_times import predict_travel_times
 from waypost.operators import meetings
+from waypost.sources.folders import Folder
 
 START = datetime(2021, 2, 10, 8)
 
@@ -130,3 +132,21 @@ def test_itineraries_that_share_a_band_by_chance_are_not_shuffled(spark):
 def test_tasks_of_camera_read_quality_follow_the_rows(spark, divided_stages):
     registry = frame(spark, "cameras", [("0001", "10010")])
     assert divided_stages(lambda passages: cameras.camera_read_quality(passages.union(passages), registry)) >= 1
+
+
+@pytest.mark.parametrize(("broadcast_limit", "stages"), [("1000000", 5), ("0", 6)])
+def test_tasks_of_a_history_merge_follow_the_rows(
+    spark, divided_stages, configure, tmp_path_factory, broadcast_limit, stages
+):
+    configure("spark.waypost.broadcastLimitBytes", broadcast_limit)
+    sent = [row._replace(road_id=None) if number % 2 else row for number, row in enumerate(commutes())]
+    messages = frame(spark, "passage_lines", [(number, START, row.line()) for number, row in enumerate(sent)])
+
+    def merged(passages):
+        history = PassageHistory(Folder(spark, str(tmp_path_factory.mktemp("history"))))
+        history.start_from(passages)
+        history.merge(messages)
+        assert history.read().where("origin = 'feed'").count() == 1000
+        return history.read()
+
+    assert divided_stages(merged) >= stages

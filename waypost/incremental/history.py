@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from waypost.analyses.feed import QUARANTINE_SCHEMA, good_lines, parse_lines, rejected_lines, split_lines
 from waypost.functions.fields import valid_date
 from waypost.operators.joins import absent_from
+from waypost.operators.partitions import in_bounded_tasks, tasks_for
 from waypost.sources.folders import Folder
 from waypost.sources.inputs import PASSAGE_COLUMNS, TEXT_PASSAGE_SCHEMA
 from waypost.sources.tables import AppendTable, DailyAppendTable
@@ -17,6 +18,11 @@ def _filed(passages: DataFrame, origin: str) -> DataFrame:
     return fields.withColumns({"origin": F.lit(origin), "filed_on": valid_date(F.col("date"))})
 
 
+def _in_day_ranges(filed: DataFrame, tasks: int) -> DataFrame:
+    """Equal parts that each span few days. A writing task sorts all its rows by day and makes a file for each."""
+    return filed.repartitionByRange(tasks, "filed_on", F.xxhash64(*PASSAGE_COLUMNS))
+
+
 class PassageHistory:
     """Passages partitioned by the day they are filed under, each marked with its ``origin``."""
 
@@ -29,7 +35,8 @@ class PassageHistory:
         """Store the existing history in full, repeated and invalid rows included. Later calls do nothing."""
         if any(kind != "string" for _, kind in passages.select(*PASSAGE_COLUMNS).dtypes):
             raise ValueError("Feed lines are compared with the history by their exact text, which typed passages lack")
-        self.passages.append(_filed(passages, "history"), "history")
+        filed, tasks = _filed(passages, "history"), tasks_for(passages.sparkSession, passages.count())
+        self.passages.append(_in_day_ranges(filed, tasks) if tasks else filed, "history")
 
     def merge(self, messages: DataFrame) -> None:
         """Add each distinct good line that the history lacks, under its own date, and quarantine bad ones.
@@ -37,9 +44,12 @@ class PassageHistory:
         Only the days that the lines name are read, and nothing is rewritten.
         """
         lines = materialize(parse_lines(messages).select(*messages.columns, "reason"))
-        offered = materialize(_filed(split_lines(good_lines(lines).select("line").distinct()), "feed"))
-        held = self.passages.read(days_of=offered)
-        self.passages.append(absent_from(offered, held, PASSAGE_COLUMNS).hint("rebalance", "filed_on"))
+        line_count = lines.count()
+        distinct_lines = in_bounded_tasks(good_lines(lines).select("line"), line_count, "line").distinct()
+        offered = materialize(_filed(split_lines(distinct_lines), "feed"))
+        new = absent_from(offered, self.passages.read(days_of=offered), PASSAGE_COLUMNS, line_count)
+        tasks = tasks_for(messages.sparkSession, line_count)
+        self.passages.append(_in_day_ranges(new, tasks) if tasks else new.hint("rebalance", "filed_on"))
         self.quarantine.append(rejected_lines(lines).join(self.quarantine.read(), "message_id", "left_anti"))
 
     def read(self) -> DataFrame:

@@ -1,13 +1,11 @@
 """Joins that check sizes before they rely on them."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.operators.partitions import tasks_for
+from waypost.operators.partitions import in_bounded_tasks, tasks_for
 from waypost.sources.workspace import materialize, stored_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.waypost.broadcastLimitBytes"
@@ -54,17 +52,23 @@ def spread(rows: DataFrame, *keys: str, at_most: int | None = None, row_count: i
     return rows.repartition(min(partitions, at_most or partitions), *keys)
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str], row_count: int = 0) -> DataFrame:
     """The ``rows`` that no row of the much larger ``stored`` equals in ``keys``; null equals null.
 
     Hashes of the new keys first narrow ``stored`` down where it is read, so that only its likely
-    matches are shuffled, each once. The keys themselves then decide.
+    matches are shuffled, each once. The keys themselves then decide. A ``row_count`` that is too large
+    for the session's usual tasks has both steps divided further.
     """
-    digest = F.xxhash64(*keys).alias("_digest")
-    wanted = broadcast_if_small(rows.select(digest).distinct())
-    likely = stored.select(*keys, digest).join(wanted, "_digest", "left_semi")
-    held = likely.selectExpr(*(f"{key} AS _held_{key}" for key in keys)).distinct()
-    return rows.join(held, reduce(and_, (F.expr(f"{key} <=> _held_{key}") for key in keys)), "left_anti")
+    digest, key = F.xxhash64(*keys).alias("_digest"), F.struct(*keys)
+    wanted = materialize(in_bounded_tasks(rows.select(digest), row_count, "_digest").distinct())
+    hashed = stored.select(key.alias("_held"), digest)
+    if fits_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+    elif tasks_for(rows.sparkSession, row_count):
+        hashed = in_bounded_tasks(hashed, row_count + stored.count(), "_digest")
+    likely = hashed.join(wanted, "_digest", "left_semi").select("_held")
+    held = in_bounded_tasks(likely, row_count, "_held").distinct()
+    return in_bounded_tasks(rows, row_count, key).join(held, key == F.col("_held"), "left_anti")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
