@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import rows_of
 from tests.costs import with_shuffled_bytes, with_task_counts
 from tests.made_up import frame, passage
-from waypost.analyses import cameras, companions, plates, roads, similarity, tracks
+from waypost.analyses import cameras, companions, plates, roads, routes, similarity, tracks
 from waypost.incremental.history import PassageHistory
 from waypost.models.travel_times import predict_travel_times
 from waypost.operators import meetings
@@ -150,3 +150,7 @@ def test_tasks_of_a_history_merge_follow_the_rows(
         return history.read()
 
     assert divided_stages(merged) >= stages
+
+
+def test_tasks_of_frequent_routes_follow_the_rows(divided_stages):
+    assert divided_stages(routes.frequent_routes) >= 1

@@ -1,6 +1,6 @@
 """How traffic moves on from checkpoint to checkpoint."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -79,11 +79,17 @@ def link_travel_times(passages: DataFrame) -> DataFrame:
     return travel_time_summary(timed_moves(along_tracks(passages, track_steps)))
 
 
-def trails(passages: DataFrame, length: int, ending_at: Sequence[str] | None = None) -> DataFrame:
+def trails(
+    passages: DataFrame,
+    length: int,
+    ending_at: Sequence[str] | None = None,
+    per_plate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """For each visit, its plate and the ``length`` checkpoints that end with it, null before a track's start.
 
     With ``ending_at``, visits to other checkpoints are dropped early. A detour still shows in the
     ``trail``, as the last checkpoint that the vehicle came from, but the trail is not exact before that.
+    ``per_plate`` is a further step on each plate's trails, taken while an ordinary plate's are still in one task.
     """
 
     def with_trail(points: DataFrame, sliced: bool) -> DataFrame:
@@ -93,7 +99,7 @@ def trails(passages: DataFrame, length: int, ending_at: Sequence[str] | None = N
         if length > 2:
             kept = with_previous(kept, ["car"], TRACK_ORDER, ["prev_monitor_id"], sliced=sliced, depth=length - 2)
         earlier = (previous_name("prev_monitor_id", distance) for distance in reversed(range(length - 1)))
-        return kept.select("car", F.array(*earlier, "monitor_id").alias("trail"))
+        return per_plate(kept.select("car", F.array(*earlier, "monitor_id").alias("trail")))
 
     return along_tracks(passages, with_trail)
 
@@ -129,13 +135,19 @@ def frequent_routes(passages: DataFrame, shortest: int = 3, longest: int = 6, pe
     """For each length, the runs of consecutive checkpoints that the most vehicles drive."""
     if not 1 <= shortest <= longest:
         raise ValueError(f"Route lengths must run upward from at least 1, not from {shortest} to {longest}")
+
+    def own_routes(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("length", F.explode(F.lit(list(range(shortest, longest + 1)))))
+            .where(f"trail[{longest} - length] IS NOT NULL")
+            .groupBy("car", F.expr("slice(trail, -length, length) AS route"))
+            .count()
+        )
+
     routes = (
-        trails(passages, longest)
-        .withColumn("length", F.explode(F.lit(list(range(shortest, longest + 1)))))
-        .where(f"trail[{longest} - length] IS NOT NULL")
-        .selectExpr("car", "slice(trail, -length, length) AS route")
+        trails(passages, longest, per_plate=own_routes)
         .groupBy("route")
-        .agg(F.expr("count(DISTINCT car) AS vehicle_count"), F.expr("count(*) AS occurrence_count"))
+        .agg(F.expr("count(*) AS vehicle_count"), F.expr("sum(count) AS occurrence_count"))
         .withColumn("route_length", F.expr("bigint(size(route))"))
     )
     order = [F.desc("vehicle_count"), F.desc("occurrence_count"), "route"]
