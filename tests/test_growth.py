@@ -67,6 +67,45 @@ def test_chance_meetings_of_convoys_are_not_shuffled(spark):
     assert shuffled < 500_000
 
 
+def test_convoys_shuffle_each_sighting_once(spark):
+    # Made-up plates that pass twenty checkpoints a minute apart, except that the second follows the first closely.
+    rows = [
+        passage(f"P{plate:03d}", f"{stop:04d}", START + timedelta(seconds=997 * stop + max(60 * plate - 57, 0)))
+        for plate in range(1500)
+        for stop in range(20)
+    ]
+    passages = frame(spark, "passages", rows)
+    by_plate = passages.select("car", "monitor_id", "action_time").repartition(meetings.MIN_BLOCKS, "car")
+    _, once = with_shuffled_bytes(spark, lambda: by_plate)
+    found, shuffled = with_shuffled_bytes(spark, lambda: companions.convoy_groups(passages))
+    assert found == [("P000", "P000", 2, 1), ("P001", "P000", 2, 1)]
+    assert shuffled < 1.5 * once
+
+
+@pytest.mark.parametrize("repeats", [3, 200])
+def test_repeated_sightings_count_once_and_do_not_crowd_a_block(spark, monkeypatch, repeats):
+    pack = meetings._pack_block
+
+    def pack_if_small(sightings):
+        assert sightings.num_rows <= 30
+        return pack(sightings)
+
+    monkeypatch.setattr(meetings, "PLATE_ROWS", 20)
+    monkeypatch.setattr(meetings, "_pack_block", pack_if_small)
+    # Two made-up plates whose cameras send each passage several times.
+    cars = ["A", "B"] * 3 + ["B"] * (repeats - 3)
+    rows = [passage(car, f"000{stop}", START + timedelta(minutes=stop)) for car in cars for stop in range(5)]
+    found = rows_of(companions.companion_vehicles(frame(spark, "passages", rows)))
+    assert found == [("A", "B", 5, 5, START, START + timedelta(minutes=4))]
+
+
+def test_blocks_of_sightings_take_one_task_each(spark):
+    sightings = spark.range(600, numPartitions=2).selectExpr("string(id) AS car", "'1' AS monitor_id", "id AS second")
+    sizes, row_count = sightings.groupBy("car").count(), 30 * meetings.BLOCK_ROWS
+    blocks, tasks = with_task_counts(spark, lambda: meetings._blocks(sightings, sizes, row_count).select("block"))
+    assert len(blocks) == tasks[0] == 30
+
+
 def commutes():
     """2,000 made-up passages: 200 plates pass five checkpoints on each of two days."""
     return [

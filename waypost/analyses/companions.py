@@ -7,7 +7,6 @@ from waypost.analyses.passages import usable_passages
 from waypost.analyses.tracks import POINT_KEY
 from waypost.operators.graphs import connected_components
 from waypost.operators.meetings import meeting_totals
-from waypost.operators.partitions import in_bounded_tasks
 from waypost.sources.workspace import materialize, tidied
 
 
@@ -20,16 +19,15 @@ def companion_vehicles(passages: DataFrame, max_seconds: int = 5, min_checkpoint
     """
     row_count = passages.count()
     points = usable_passages(passages, POINT_KEY).selectExpr("car", "monitor_id", "unix_seconds(action_time) AS second")
-    sightings = in_bounded_tasks(points, row_count, *points.columns).distinct()
-    sizes = passages.groupBy("car").count()
-    return materialize(meeting_totals(sightings, sizes, row_count, max_seconds, min_checkpoints))
+    sizes = usable_passages(passages, ["car"]).groupBy("car").count()
+    return materialize(meeting_totals(points, sizes, row_count, max_seconds, min_checkpoints))
 
 
 @tidied
 def convoy_groups(passages: DataFrame, max_seconds: int = 5, min_checkpoints: int = 5) -> DataFrame:
     """Plates connected by chains of companions. A group is named by its lowest plate."""
     pairs = companion_vehicles(passages, max_seconds, min_checkpoints)
-    edges = materialize(pairs.selectExpr("car_a AS source", "car_b AS target"))
+    edges = pairs.selectExpr("car_a AS source", "car_b AS target")
     members = connected_components(edges).toDF("car", "group_id")
     sizes = members.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
     companions = edges.selectExpr("explode(array(source, target)) AS car").groupBy("car").count()

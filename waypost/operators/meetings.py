@@ -1,8 +1,8 @@
 """Totals of the meetings between plates, counted so that chance meetings never leave their task.
 
 Spark deals the plates into blocks and pairs the blocks. A pair of blocks holds all meetings between their plates,
-so its task can drop the pairs that met too seldom. Each sighting is stored once, and a task works on two blocks
-and one portion of their meetings at a time.
+so its task can drop the pairs that met too seldom. A sighting is shuffled straight to its block and stored once, and
+a task works on two blocks and one portion of their meetings at a time.
 """
 
 import math
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.operators.joins import broadcast_if_small
+from waypost.operators.partitions import in_bounded_tasks
 from waypost.sources.workspace import materialize
 
 # Task functions travel with their job, so executors need numpy and Arrow but no copy of this package.
@@ -32,7 +33,7 @@ PORTION_MEETINGS = 1_000_000
 CHECKPOINT_STRIDE = 1 << 40
 
 _BLOCK_SCHEMA = (
-    "block bigint, cars array<string>, checkpoints array<string>, origin bigint, "
+    "block int, cars array<string>, checkpoints array<string>, origin bigint, "
     "divided binary, sizes binary, seconds binary, plates binary"
 )
 _TOTALS = ("checkpoint_count", "meeting_count", "first_second", "last_second")
@@ -46,11 +47,13 @@ def _packed(numbers: np.ndarray) -> list[bytes]:
 
 
 def _pack_block(sightings: pa.Table) -> pa.Table:
-    """One row with a block's sightings, ordered by checkpoint and time."""
+    """One row with a block's distinct sightings, ordered by checkpoint and time."""
     cars, checkpoints = (sightings[name].combine_chunks().dictionary_encode() for name in ("car", "monitor_id"))
     plates, places = cars.indices.to_numpy(), checkpoints.indices.to_numpy().astype(np.int64)
     seconds = sightings["second"].to_numpy()
-    order = np.argsort(places * CHECKPOINT_STRIDE + seconds)
+    moments = places * CHECKPOINT_STRIDE + seconds
+    order = np.lexsort((plates, moments))
+    order = order[np.append(True, (np.diff(moments[order]) != 0) | (np.diff(plates[order]) != 0))]
     return pa.table(
         {
             "block": sightings["block"][:1],
@@ -58,7 +61,7 @@ def _pack_block(sightings: pa.Table) -> pa.Table:
             "checkpoints": pa.ListArray.from_arrays([0, len(checkpoints.dictionary)], checkpoints.dictionary),
             "origin": [seconds.min()],
             "divided": _packed(np.bincount(plates, sightings["divided"].to_numpy()) > 0),
-            "sizes": _packed(np.bincount(places)),
+            "sizes": _packed(np.bincount(places[order])),
             "seconds": _packed(seconds[order] - seconds.min()),
             "plates": _packed(plates[order]),
         }
@@ -128,16 +131,21 @@ def _pair_totals(left: _Block, right: _Block, mine: np.ndarray, theirs: np.ndarr
 
 
 def _blocks(sightings: DataFrame, sizes: DataFrame, row_count: int) -> DataFrame:
-    """The sightings, packed into one row per ``block`` of plates."""
+    """The distinct sightings, packed into one row per ``block`` of plates."""
     count = max(math.ceil(row_count / BLOCK_ROWS), MIN_BLOCKS)
-    large = sizes.where(f"count > {PLATE_ROWS}").selectExpr("car", f"ceil(count / {PLATE_ROWS}) AS parts")
-    dealt = sightings.join(broadcast_if_small(large), "car", "left").selectExpr(
+    large = materialize(sizes.where(f"count > {PLATE_ROWS}").selectExpr("car", f"ceil(count / {PLATE_ROWS}) AS parts"))
+    marked = sightings.join(broadcast_if_small(large), "car", "left")
+    if parts := large.selectExpr("sum(parts)").first()[0]:
+        # Only a divided plate can have more repeats than a block holds, so only its repeats are removed beforehand.
+        divided = in_bounded_tasks(marked.where("parts IS NOT NULL"), parts * PLATE_ROWS, *sightings.columns)
+        marked = marked.where("parts IS NULL").unionByName(divided.distinct())
+    dealt = marked.selectExpr(
         *sightings.columns,
         "parts IS NOT NULL AS divided",
-        f"pmod(xxhash64(car, pmod(xxhash64(monitor_id), parts)), {count}) AS block",
+        f"int(pmod(xxhash64(car, pmod(xxhash64(monitor_id), parts)), {count})) AS block",
     )
-    # With spare partitions, blocks seldom share a task.
-    grouped = dealt.repartition(8 * count, "block").groupBy("block")
+    # One task per block and no spare ones, because a shuffle into hundreds of partitions makes large scan tasks spill.
+    grouped = dealt.repartitionById(count, "block").groupBy("block")
     return materialize(grouped.applyInArrow(_pack_block, _BLOCK_SCHEMA))
 
 
@@ -146,8 +154,9 @@ def meeting_totals(
 ) -> DataFrame:
     """The pairs of plates that are seen at most ``max_seconds`` apart at ``min_checkpoints`` or more.
 
-    ``sightings`` has about ``row_count`` distinct rows of ``car``, ``monitor_id`` and ``second``, and ``sizes`` has
-    each ``car`` with about its ``count`` of them. These numbers divide the work and never change the result.
+    ``sightings`` has about ``row_count`` rows of ``car``, ``monitor_id`` and ``second``, and ``sizes`` has each
+    ``car`` with about its ``count`` of them. These numbers divide the work and never change the result, in which
+    equal sightings count once.
     """
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
