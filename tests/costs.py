@@ -1,4 +1,4 @@
-"""What a computation cost in shuffled bytes and in tasks."""
+"""What a computation cost in shuffled bytes, in rows read and in tasks."""
 
 from collections import Counter
 from collections.abc import Callable
@@ -17,6 +17,14 @@ def with_shuffled_bytes(spark: SparkSession, compute: Callable[[], DataFrame]) -
     return sorted(rows_of(compute())), written.getCount() - earlier
 
 
+def with_rows_read(spark: SparkSession, compute: Callable[[], DataFrame]) -> tuple[Counter, int]:
+    """The result's counted rows, and the rows that a local session read from files for it."""
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    read = executor.metricRegistry().counter("recordsRead")
+    earlier = read.getCount()
+    return Counter(rows_of(compute())), read.getCount() - earlier
+
+
 def with_task_counts(spark: SparkSession, compute: Callable[[], DataFrame]) -> tuple[Counter, list[int]]:
     """The result's rows as counted text, and the number of tasks of each stage that ran, the highest first."""
     context, group = spark.sparkContext, uuid4().hex

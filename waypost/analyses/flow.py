@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waypost.analyses.passages import usable_passages
 from waypost.functions.clock import DAY, HOUR, clock_hours, midnight, on_weekend, slot_start, utc_day, utc_hour
-from waypost.functions.speeds import IS_HIGH_SPEED
+from waypost.functions.speeds import IS_HIGH_SPEED, band_counts
 from waypost.operators.joins import broadcast_first
 from waypost.operators.ranking import numbered
 
@@ -17,8 +17,19 @@ def busiest_first() -> list[Column]:
     return [F.desc("car_count"), F.asc("monitor_id")]
 
 
-def checkpoint_flow(passages: DataFrame) -> DataFrame:
-    """The number of passage rows at each checkpoint, as ``car_count``."""
+def camera_totals(passages: DataFrame) -> DataFrame:
+    """The ``car_count`` and the speed bands of each camera at a checkpoint, passages without a camera id included.
+
+    One scan into this small table serves the checkpoints' health, flow and speed bands.
+    """
+    cameras = usable_passages(passages, ["monitor_id"], ["camera_id", "speed"]).groupBy("monitor_id", "camera_id")
+    return cameras.agg(F.expr("count(*) AS car_count"), *band_counts())
+
+
+def checkpoint_flow(passages: DataFrame, *, totalled: bool = False) -> DataFrame:
+    """The number of passage rows at each checkpoint, as ``car_count``. ``totalled`` rows are ``camera_totals``."""
+    if totalled:
+        return passages.groupBy("monitor_id").agg(F.expr("sum(car_count) AS car_count"))
     return usable_passages(passages, ["monitor_id"]).groupBy("monitor_id").agg(F.expr("count(*) AS car_count"))
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from waypost.analyses.tracks import (
     POINT_KEY,
     TRACK_ORDER,
+    PlateStats,
+    along_shared_tracks,
     along_tracks,
     gathered_tracks,
     timed_moves,
@@ -41,10 +43,14 @@ def _transitions(steps: DataFrame) -> DataFrame:
     return pairs.where("times > 0")
 
 
-def transition_counts(passages: DataFrame) -> DataFrame:
-    """The ``transition_count`` of each pair of track neighbours, from one scan. A track starts from null."""
-    hot = hot_keys(passages, "car")
-    if hot:
+def transition_counts(passages: DataFrame, stats: PlateStats | None = None) -> DataFrame:
+    """The ``transition_count`` of each pair of track neighbours, from one scan. A track starts from null.
+
+    Given the ``stats`` with which the same query builds tracks, the pairs are counted from the tracks' shuffle.
+    """
+    if stats:
+        moves = along_shared_tracks(passages, lambda points, sliced: _transitions(track_steps(points, sliced)), stats)
+    elif hot := hot_keys(passages, "car"):
         pairs = "transform(points, (p, i) -> struct(get(points, i - 1).monitor_id AS source, p.monitor_id AS target))"
         # Both kinds of plate shrink in one aggregation, and part only after it so that they share its shuffle.
         counted = (
@@ -62,10 +68,13 @@ def transition_counts(passages: DataFrame) -> DataFrame:
     return moves.groupBy(*LINK_KEY).agg(F.expr("sum(times) AS transition_count"))
 
 
-def checkpoint_transitions(passages: DataFrame) -> DataFrame:
-    """How often one checkpoint directly follows another or itself in a track, the most frequent pair first."""
-    counts = transition_counts(passages).where("from_monitor_id IS NOT NULL")
-    return with_rates(counts).orderBy(F.desc("transition_count"), *LINK_KEY)
+def checkpoint_transitions(passages: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """How often one checkpoint directly follows another or itself in a track, the most frequent pair first.
+
+    A caller that has the passages' ``transition_counts`` saves reading them by giving those as ``counts``.
+    """
+    counts = transition_counts(passages) if counts is None else counts
+    return with_rates(counts.where("from_monitor_id IS NOT NULL")).orderBy(F.desc("transition_count"), *LINK_KEY)
 
 
 def travel_time_summary(moves: DataFrame) -> DataFrame:

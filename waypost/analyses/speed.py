@@ -18,8 +18,11 @@ def _fastest_first() -> list[Column]:
     return [*(F.desc(band) for band in BAND_COLUMNS), F.asc("monitor_id")]
 
 
-def speed_bands(passages: DataFrame) -> DataFrame:
-    """The number of high, middle and low speeds at each checkpoint."""
+def speed_bands(passages: DataFrame, *, totalled: bool = False) -> DataFrame:
+    """The number of high, middle and low speeds at each checkpoint. ``totalled`` rows are ``camera_totals``."""
+    if totalled:
+        measured = passages.where(F.greatest(*BAND_COLUMNS) > 0)
+        return measured.groupBy("monitor_id").agg(*(F.sum(band).alias(band) for band in BAND_COLUMNS))
     return usable_passages(passages, ["monitor_id", "speed"]).groupBy("monitor_id").agg(*band_counts())
 
 
@@ -28,12 +31,16 @@ def speed_band_ranking(passages: DataFrame) -> DataFrame:
     return numbered(speed_bands(passages), _fastest_first(), "speed_rank")
 
 
-def fastest_passages(passages: DataFrame, checkpoints: int = 3, per_checkpoint: int = 10) -> DataFrame:
+def fastest_passages(
+    passages: DataFrame, checkpoints: int = 3, per_checkpoint: int = 10, bands: DataFrame | None = None
+) -> DataFrame:
     """The fastest passages, numbered by ``speed_rank``, at the checkpoints with most high-speed traffic.
 
     ``speed`` is the number and the other columns are as stored. Equal speeds put the later passage first.
+    A caller that has the passages' ``speed_bands`` saves a scan by giving them as ``bands``.
     """
-    at_leaders = at_leading_checkpoints(passages, speed_bands(passages).orderBy(*_fastest_first()), checkpoints)
+    bands = speed_bands(passages) if bands is None else bands
+    at_leaders = at_leading_checkpoints(passages, bands.orderBy(*_fastest_first()), checkpoints)
     measured = (
         with_parsed(at_leaders, "speed")
         .where("parsed_speed IS NOT NULL")

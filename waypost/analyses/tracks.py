@@ -22,6 +22,9 @@ POINT_KEY = ["car", "action_time", "monitor_id"]
 TRACK_ORDER = ["action_time", "monitor_id"]
 TRIP_PAUSE_SECONDS = 30 * MINUTE
 
+# The hot plates of a table and about how many of its rows have a plate, as ``hot_keys_and_size`` finds them.
+PlateStats = tuple[list[str], int]
+
 
 def track_points(passages: DataFrame, sliced: bool, extra: Sequence[str] = ()) -> DataFrame:
     """The plate, time, checkpoint and optional ``extra`` columns of the passages, each row ``copies`` times.
@@ -40,14 +43,15 @@ def along_tracks(
     extra: Sequence[str] = (),
     *,
     by_plate: bool = False,
+    stats: PlateStats | None = None,
 ) -> DataFrame:
     """Apply ``build(points, sliced)`` to the track points of all plates, slicing only the hot ones.
 
     The ordinary plates of a large table are partitioned into as many tasks as their rows need. With ``by_plate``
     those of a small one are partitioned too, which saves shuffles in steps whose keys are finer than the plate.
-    Finding the hot plates and the size reads the ``car`` column right away. The rest is lazy.
+    Without ``stats``, finding the hot plates and the size reads the ``car`` column right away. The rest is lazy.
     """
-    hot_plates, row_count = hot_keys_and_size(passages, "car")
+    hot_plates, row_count = stats or hot_keys_and_size(passages, "car")
     tasks = tasks_for(passages.sparkSession, row_count)
 
     def partitioned(points: DataFrame) -> DataFrame:
@@ -62,6 +66,13 @@ def along_tracks(
     return split_by_heat(passages, "car", hot_plates, from_passages)
 
 
+def along_shared_tracks(
+    passages: DataFrame, build: Callable[[DataFrame, bool], DataFrame], stats: PlateStats | None
+) -> DataFrame:
+    """``along_tracks``, laid out so that the steps of one query with the same ``stats`` share its scan and shuffle."""
+    return along_tracks(passages, build, by_plate=not stored_buckets(passages, "car"), stats=stats)
+
+
 def gathered_tracks(passages: DataFrame, hot: Sequence[str]) -> DataFrame:
     """A row per ordinary plate with its sorted ``points``, and one per distinct ``hot_point`` with its ``copies``."""
     is_hot, point = F.col("car").isin(*hot), F.struct(*TRACK_ORDER)
@@ -132,10 +143,10 @@ def vehicle_tracks(passages: DataFrame) -> DataFrame:
     return _joined_in_slices(pieces, ["car"])
 
 
-def counted_tracks(passages: DataFrame) -> DataFrame:
+def counted_tracks(passages: DataFrame, stats: PlateStats | None = None) -> DataFrame:
     """Each plate's whole track, and as ``copies`` the number of passages in it."""
     total = F.expr("sum(copies) AS copies")
-    return along_tracks(passages, lambda points, sliced: joined_points(points, sliced, ["car"], total))
+    return along_shared_tracks(passages, lambda points, sliced: joined_points(points, sliced, ["car"], total), stats)
 
 
 def daily_tracks(passages: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from waypost.analyses import flow, health, overlap, routes, samples, speed, tasks, tracks
 from waypost.analyses.passages import between_dates
+from waypost.operators.skew import hot_keys_and_size
 from waypost.sources.inputs import TEXT_PASSAGE_SCHEMA, Source, read_areas, read_cameras, read_passages, read_tasks
 from waypost.sources.results import ResultTarget, append_result, for_task, print_all
 from waypost.sources.tables import SnapshotTable, no_rows
-from waypost.sources.workspace import materialize, output_folder, tidied
+from waypost.sources.workspace import materialize, materialize_both, output_folder, tidied
 
 # For each result table, the item that its control totals are kept by, and what a row adds to them.
 _CONTROL_TOTALS = {
@@ -76,22 +77,27 @@ def task_analysis_run(
     passages = between_dates(read_passages(spark, source), task.start_date, task.end_date)
     target = output or output_folder(spark, None).path
 
-    status = materialize(health.checkpoint_status(passages, read_cameras(spark, source)))
-    counts = materialize(flow.checkpoint_flow(passages))
-    car_tracks = materialize(tracks.counted_tracks(passages))
+    by_camera = materialize(flow.camera_totals(passages))
+    status = materialize(health.checkpoint_status(by_camera, read_cameras(spark, source)))
+    counts = materialize(flow.checkpoint_flow(by_camera, totalled=True))
+    bands = speed.speed_bands(by_camera, totalled=True)
+    plate_stats = hot_keys_and_size(passages, "car")
+    car_tracks, moves = materialize_both(
+        tracks.counted_tracks(passages, plate_stats), routes.transition_counts(passages, plate_stats)
+    )
     results = {
         "monitor_state": health.summarised(status),
         "topn_monitor_car_count": counts,
         "topn_monitor_detail_info": flow.at_leading_checkpoints(
             passages, counts.orderBy(*flow.busiest_first()), task.top_num
         ),
-        "top10_speed_detail": speed.fastest_passages(passages, task.top_num),
+        "top10_speed_detail": speed.fastest_passages(passages, task.top_num, bands=bands),
         "car_track": car_tracks.withColumn("date", F.lit(datetime.now(UTC).date())),
         "random_extract_car": samples.sampled_plates(samples.hourly_sample(passages)),
     }
     stored = {table: append_result(for_task(rows, task_id), table, target) for table, rows in results.items()}
     print_all(overlap.common_vehicles(passages, area_a, area_b))
-    print_all(routes.checkpoint_transitions(passages))
+    print_all(routes.checkpoint_transitions(passages, moves))
 
     # Two tables hold their details as text, so they are counted from the rows that the text was made of.
     counted = stored | {"monitor_state": status, "car_track": car_tracks}

@@ -67,6 +67,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_both(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``materialize`` two tables with different columns in one query, so that a shuffle they share runs once."""
+    upper, lower = first.selectExpr("*", "1 AS _table"), second.selectExpr("*", "2 AS _table")
+    stored = materialize(upper.unionByName(lower, allowMissingColumns=True))
+    return stored.where("_table = 1").select(*first.columns), stored.where("_table = 2").select(*second.columns)
+
+
 def stored_bytes(scan: DataFrame) -> int:
     """The size of the files behind a plain scan of a stored table, which Spark knows without reading them."""
     return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
