@@ -10,7 +10,7 @@ from tests.costs import with_rows_read
 from tests.made_up import passage, write_inputs
 from waypost.analyses import flow, health, routes, speed, tracks
 from waypost.operators.skew import hot_keys_and_size
-from waypost.plans import tasks
+from waypost.plans import loads, tasks
 from waypost.sources.inputs import read_cameras, read_passages
 from waypost.sources.results import print_all
 from waypost.sources.workspace import materialize_both
@@ -62,3 +62,44 @@ def test_tracks_and_transitions_are_the_same_together_as_apart(spark, request, t
     built, moves = materialize_both(tracks.counted_tracks(passages, stats), routes.transition_counts(passages, stats))
     assert same_rows(built.drop("copies"), tracks.vehicle_tracks(passages))
     assert same_rows(moves, routes.transition_counts(passages))
+
+
+def merge_inputs(folder, history, sent):
+    lines = [(number, START, row.line()) for number, row in enumerate(sent)]
+    return write_inputs(folder, passages=history, passage_lines=lines)
+
+
+def test_a_history_with_a_busy_day_is_stored_in_even_files_from_two_scans(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", "2")
+    configure("spark.waypost.rowsPerTask", "500")
+    history = traffic([0])[:300] + traffic([1]) + [row._replace(date="no date") for row in traffic([2])[:700]]
+    source = merge_inputs(tmp_path, history, [])
+    merged, read = with_rows_read(spark, lambda: loads.passage_history_merge(spark, source, output=str(tmp_path)))
+    assert merged == Counter((*row, "history") for row in history)
+    assert read - merged.total() == 2 * len(history)
+    files = spark.read.parquet(str(tmp_path / "passage_history")).groupBy("_metadata.file_path").count()
+    sizes = [size for _, size in rows_of(files)]
+    assert len(sizes) <= 8 and max(sizes) < 600
+
+
+def test_lines_of_days_that_the_history_lacks_are_not_compared_with_it(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", "2")
+    configure("spark.waypost.rowsPerTask", "500")
+    history, new = traffic([0])[:10], traffic([1])
+    source = merge_inputs(tmp_path, history, history + new)
+    merged, read = with_rows_read(spark, lambda: loads.passage_history_merge(spark, source, output=str(tmp_path)))
+    assert merged == Counter([(*row, "history") for row in history] + [(*row, "feed") for row in new])
+    assert read - merged.total() < 6 * len(new)
+
+
+def test_a_merge_in_day_ranges_keeps_nulls_repeats_and_odd_dates(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", "2")
+    configure("spark.waypost.rowsPerTask", "4")
+    # Made-up rows without a plate. The days in October 1582 are missing from the Julian-Gregorian calendar.
+    row = passage(None, "0001", START)
+    held = [row._replace(date=day) for day in ("0001-01-01", "1582-10-10", "2021-02-10", "9999-12-31")]
+    history = held + held + [row._replace(date=day) for day in (None, "2021-2-10", "0000-00-00")]
+    new = [old._replace(speed="050") for old in held] + [row._replace(date="1582-10-11")]
+    source = merge_inputs(tmp_path, history, history + new + new)
+    merged = Counter(rows_of(loads.passage_history_merge(spark, source, output=str(tmp_path))))
+    assert merged == Counter([(*old, "history") for old in history] + [(*added, "feed") for added in new])

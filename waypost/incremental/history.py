passage_history_merge: plan the merge from counts per day

Symptom: The merge read the history three times and the feed's lines nine times.
Evidence: After a plain count, range partitioning decoded all 4.65 million passages again only to sample its boundaries, and lines of days that the history lacks were stored, hashed and joined although nothing could match them.
Fix: Both inputs are now counted by day; the counts cut the even ranges for writing and show which days need comparing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1033 -> 818 s, shuffle 3.48 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.69 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 179 -> 175 MB; at 6 GB of input CPU 4403 -> 3308 s, shuffle 21.74 -> 19.61 GB, spill 11.21 -> 11.49 GB, read 19.75 -> 16.46 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 1098 -> 814 s, shuffle 3.42 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.69 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 179 -> 175 MB.

@@ -1,6 +1,10 @@
 """The passage history, kept as text and filled up from the feed."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.analyses.feed import QUARANTINE_SCHEMA, good_lines, parse_lines, rejected_lines, split_lines
@@ -12,15 +16,41 @@ from waypost.sources.inputs import PASSAGE_COLUMNS, TEXT_PASSAGE_SCHEMA
 from waypost.sources.tables import AppendTable, DailyAppendTable
 from waypost.sources.workspace import materialize
 
+# The number of rows filed under each day, and under None that of the rows without a valid date.
+_DayCounts = dict[date | None, int]
+
 
 def _filed(passages: DataFrame, origin: str) -> DataFrame:
     fields = passages.selectExpr(*(f"nullif({name}, '') AS {name}" for name in PASSAGE_COLUMNS))
     return fields.withColumns({"origin": F.lit(origin), "filed_on": valid_date(F.col("date"))})
 
 
-def _in_day_ranges(filed: DataFrame, tasks: int) -> DataFrame:
-    """Equal parts that each span few days. A writing task sorts all its rows by day and makes a file for each."""
-    return filed.repartitionByRange(tasks, "filed_on", F.xxhash64(*PASSAGE_COLUMNS))
+def _distinct_passages(lines: DataFrame, line_count: int) -> DataFrame:
+    return _filed(split_lines(in_bounded_tasks(lines.select("line"), line_count, "line").distinct()), "feed")
+
+
+def _day_table(spark: SparkSession, counts: _DayCounts) -> DataFrame:
+    """Each day with its ``day_rows`` and their running total ``rows_so_far``."""
+    days = sorted(counts, key=str)
+    sizes = [counts[day] for day in days]
+    columns = {
+        "filed_on": pa.array(days, pa.date32()),
+        "day_rows": pa.array(sizes, pa.int64()),
+        "rows_so_far": pa.array(accumulate(sizes), pa.int64()),
+    }
+    return spark.createDataFrame(pa.table(columns))
+
+
+def _in_day_ranges(filed: DataFrame, counts: _DayCounts, tasks: int) -> DataFrame:
+    """Equal parts that each span few days. A writing task sorts all its rows by day and makes a file for each.
+
+    The parts are cut by the ``counts``, because ``repartitionByRange`` would compute all rows once more to sample them.
+    """
+    days = F.broadcast(_day_table(filed.sparkSession, counts).withColumnRenamed("filed_on", "day"))
+    place = F.expr("rows_so_far - day_rows") + F.pmod(F.xxhash64(*PASSAGE_COLUMNS), "day_rows")
+    task = (place * tasks / sum(counts.values())).cast("int")
+    placed = filed.join(days, F.expr("filed_on <=> day"), "left").select(*filed.columns, task.alias("task"))
+    return placed.repartitionById(tasks, "task").drop("task")
 
 
 class PassageHistory:
@@ -35,21 +65,31 @@ class PassageHistory:
         """Store the existing history in full, repeated and invalid rows included. Later calls do nothing."""
         if any(kind != "string" for _, kind in passages.select(*PASSAGE_COLUMNS).dtypes):
             raise ValueError("Feed lines are compared with the history by their exact text, which typed passages lack")
-        filed, tasks = _filed(passages, "history"), tasks_for(passages.sparkSession, passages.count())
-        self.passages.append(_in_day_ranges(filed, tasks) if tasks else filed, "history")
+        # Counting by the text first parses each distinct date once instead of once per row.
+        counts = dict(passages.groupBy("date").count().groupBy(valid_date(F.col("date"))).sum("count").collect())
+        filed, tasks = _filed(passages, "history"), tasks_for(passages.sparkSession, sum(counts.values()))
+        self.passages.append(_in_day_ranges(filed, counts, tasks) if tasks else filed, "history")
 
     def merge(self, messages: DataFrame) -> None:
         """Add each distinct good line that the history lacks, under its own date, and quarantine bad ones.
 
-        Only the days that the lines name are read, and nothing is rewritten.
+        Only the days that both the lines and the history have are compared, and nothing is rewritten.
         """
-        lines = materialize(parse_lines(messages).select(*messages.columns, "reason"))
-        line_count = lines.count()
-        distinct_lines = in_bounded_tasks(good_lines(lines).select("line"), line_count, "line").distinct()
-        offered = materialize(_filed(split_lines(distinct_lines), "feed"))
-        new = absent_from(offered, self.passages.read(days_of=offered), PASSAGE_COLUMNS, line_count)
-        tasks = tasks_for(messages.sparkSession, line_count)
-        self.passages.append(_in_day_ranges(new, tasks) if tasks else new.hint("rebalance", "filed_on"))
+        spark = messages.sparkSession
+        lines = materialize(parse_lines(messages).select(*messages.columns, "date", "reason"))
+        good = good_lines(lines)
+        counts = dict(good.groupBy("date").count().collect())
+        line_count = sum(counts.values())
+
+        # Days go in as text, because a Python date would pass through Java's old calendar on its way.
+        on_held_day = F.col("date").isin([F.expr(f"DATE '{day}'") for day in counts if self.passages.has_day(day)])
+        offered = materialize(_distinct_passages(good.where(on_held_day), line_count))
+        held = self.passages.read(days_of=_day_table(spark, counts))
+        missing = absent_from(offered, held, PASSAGE_COLUMNS, line_count)
+        new = missing.unionByName(_distinct_passages(good.where(~on_held_day), line_count))
+
+        tasks = tasks_for(spark, line_count)
+        self.passages.append(_in_day_ranges(new, counts, tasks) if tasks else new.hint("rebalance", "filed_on"))
         self.quarantine.append(rejected_lines(lines).join(self.quarantine.read(), "message_id", "left_anti"))
 
     def read(self) -> DataFrame:

@@ -8,7 +8,7 @@ renames and one writer per table.
 
 from collections import defaultdict
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
@@ -159,6 +159,10 @@ class DailyAppendTable(_Table):
             staged.move_to(finished)
         return self._rows(added)
 
+    def has_day(self, day: date) -> bool:
+        """Whether any load has reached the day. A day that none has reached holds no rows."""
+        return (self.folder / f"{self.day}={day}").exists()
+
     def read(self, days_of: DataFrame | None = None) -> DataFrame:
         """All rows, or those of the days that occur in another table."""
         return self._rows(_among_days_of(self.folder.names(f"{self.day}="), days_of, self.day))
