@@ -9,8 +9,9 @@ from tests.comparison import rows_of
 from tests.costs import with_rows_read
 from tests.made_up import passage, write_inputs
 from waypost.analyses import flow, health, routes, speed, tracks
+from waypost.operators import meetings
 from waypost.operators.skew import hot_keys_and_size
-from waypost.plans import loads, tasks
+from waypost.plans import investigations, loads, tasks
 from waypost.sources.inputs import read_cameras, read_passages
 from waypost.sources.results import print_all
 from waypost.sources.workspace import materialize_both
@@ -103,3 +104,27 @@ def test_a_merge_in_day_ranges_keeps_nulls_repeats_and_odd_dates(spark, configur
     source = merge_inputs(tmp_path, history, history + new + new)
     merged = Counter(rows_of(loads.passage_history_merge(spark, source, output=str(tmp_path))))
     assert merged == Counter([(*old, "history") for old in history] + [(*added, "feed") for added in new])
+
+
+def two_companions():
+    """Two made-up plates that pass five checkpoints together, with every row sent twice."""
+    return [passage(car, f"001{stop}", START + timedelta(minutes=stop)) for car in "ABAB" for stop in range(5)]
+
+
+def test_companions_are_found_in_two_scans(spark, tmp_path):
+    rows = traffic() + two_companions()
+    source = write_inputs(tmp_path, passages=rows)
+    found, read = with_rows_read(spark, lambda: investigations.companion_vehicles(spark, source))
+    assert found == Counter([("A", "B", 5, 5, START, START + timedelta(minutes=4))])
+    assert read < 2.5 * len(rows)
+
+
+def test_rows_without_a_plate_are_counted_but_never_divided_as_a_large_plate(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(meetings, "PLATE_ROWS", 20)
+    rows = two_companions() + [row._replace(car=car) for row in two_companions() * 5 for car in (None, "")]
+    source = write_inputs(tmp_path, passages=rows)
+    found, read = with_rows_read(spark, lambda: investigations.companion_vehicles(spark, source))
+    assert found == Counter([("A", "B", 5, 5, START, START + timedelta(minutes=4))])
+    assert read < 3 * len(rows)
+    sizes = read_passages(spark, source).selectExpr("nullif(car, '') AS car").groupBy("car").count()
+    assert rows_of(meetings._large_plates(sizes)) == [(None, None, len(rows))]

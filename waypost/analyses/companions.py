@@ -17,10 +17,10 @@ def companion_vehicles(passages: DataFrame, max_seconds: int = 5, min_checkpoint
     Chance meetings grow with the square of a checkpoint's traffic, so they are counted in the task that finds
     them and are neither shuffled nor stored. The result is exact.
     """
-    row_count = passages.count()
     points = usable_passages(passages, POINT_KEY).selectExpr("car", "monitor_id", "unix_seconds(action_time) AS second")
-    sizes = usable_passages(passages, ["car"]).groupBy("car").count()
-    return materialize(meeting_totals(points, sizes, row_count, max_seconds, min_checkpoints))
+    sizes = usable_passages(passages, [], ["car"]).groupBy("car").count()
+    pairs = meeting_totals(points, sizes, row_count=None, max_seconds=max_seconds, min_checkpoints=min_checkpoints)
+    return materialize(pairs)
 
 
 @tidied

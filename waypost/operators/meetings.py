@@ -130,12 +130,20 @@ def _pair_totals(left: _Block, right: _Block, mine: np.ndarray, theirs: np.ndarr
     return pa.record_batch([*names, *(total[wanted] for total in totals)], ["car", "other_car", *_TOTALS])
 
 
-def _blocks(sightings: DataFrame, sizes: DataFrame, row_count: int) -> DataFrame:
+def _large_plates(sizes: DataFrame) -> DataFrame:
+    """The few plates to divide into ``parts``, or else one row of nulls, beside the ``total`` of all sizes."""
+    plate = f"IF(car IS NOT NULL AND count > {PLATE_ROWS}, struct(car, ceil(count / {PLATE_ROWS}) AS parts), NULL)"
+    summary = sizes.selectExpr(f"collect_list({plate}) AS plates", "coalesce(sum(count), 0) AS total")
+    return summary.selectExpr("inline_outer(plates)", "total")
+
+
+def _blocks(sightings: DataFrame, sizes: DataFrame, row_count: int | None) -> DataFrame:
     """The distinct sightings, packed into one row per ``block`` of plates."""
-    count = max(math.ceil(row_count / BLOCK_ROWS), MIN_BLOCKS)
-    large = materialize(sizes.where(f"count > {PLATE_ROWS}").selectExpr("car", f"ceil(count / {PLATE_ROWS}) AS parts"))
-    marked = sightings.join(broadcast_if_small(large), "car", "left")
-    if parts := large.selectExpr("sum(parts)").first()[0]:
+    large = broadcast_if_small(_large_plates(sizes))
+    total, parts = large.selectExpr("max(total)", "sum(parts)").first()
+    count = max(math.ceil((row_count or total) / BLOCK_ROWS), MIN_BLOCKS)
+    marked = sightings.join(large, "car", "left")
+    if parts:
         # Only a divided plate can have more repeats than a block holds, so only its repeats are removed beforehand.
         divided = in_bounded_tasks(marked.where("parts IS NOT NULL"), parts * PLATE_ROWS, *sightings.columns)
         marked = marked.where("parts IS NULL").unionByName(divided.distinct())
@@ -150,13 +158,13 @@ def _blocks(sightings: DataFrame, sizes: DataFrame, row_count: int) -> DataFrame
 
 
 def meeting_totals(
-    sightings: DataFrame, sizes: DataFrame, row_count: int, max_seconds: int, min_checkpoints: int
+    sightings: DataFrame, sizes: DataFrame, row_count: int | None, max_seconds: int, min_checkpoints: int
 ) -> DataFrame:
     """The pairs of plates that are seen at most ``max_seconds`` apart at ``min_checkpoints`` or more.
 
     ``sightings`` has about ``row_count`` rows of ``car``, ``monitor_id`` and ``second``, and ``sizes`` has each
-    ``car`` with about its ``count`` of them. These numbers divide the work and never change the result, in which
-    equal sightings count once.
+    ``car`` with about its ``count`` of them. Without a ``row_count``, those are added up in the pass that finds the
+    large plates. These numbers divide the work and never change the result, in which equal sightings count once.
     """
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
